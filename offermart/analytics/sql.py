@@ -128,7 +128,7 @@ ADVISOR_SCORECARD = f"""
                  count(DISTINCT ite_item_id) AS target_items,
                  count(DISTINCT ite_item_id) FILTER (en_bb > 0) AS items_in_bb,
                  items_in_bb / target_items AS attainment
-          FROM ({plans.ADVISOR_TARGETS}) GROUP BY sit_site_id, asesor_id)"""
+          FROM ({plans.ADVISOR_CANDIDATES}) GROUP BY sit_site_id, asesor_id)"""
 
 TOP_OPTIN_OPPORTUNITIES = f"""
     SELECT sit_site_id, asesor_id, cus_cust_id_sel, ite_item_id, ifnull(sold, 0) AS gmv,
@@ -172,7 +172,7 @@ FORCED_BEFORE_AFTER = f"""
            if(si_before > 0, (si_after_site + si_after_bb) / si_before, NULL) AS lift
     FROM (SELECT *, sale_day - ite_auction_start AS age,
                  item = parent_item_id AND variation = parent_var_id AS of_parent
-          FROM ({plans.FORCED_LISTINGS})
+          FROM ({plans.FORCED_ITEMS})
           LEFT JOIN (SELECT sit_site_id, ite_item_id AS item, sale_day, units,
                             ifnull(ite_variation_id, 0) AS variation
                      FROM {LINES} WHERE {plans.IS_MAIN_SALE}) USING (sit_site_id))
@@ -188,3 +188,15 @@ FORCED_CLAIM_RATES = f"""
               PARTITION BY sit_site_id, ite_dom_domain_id, site_bb, claim_reason) AS with_reason
           FROM {plans.FORCED_PAIRS} {plans.issues_of_kind("claim")} WHERE ord_order_id NOTNULL)
     GROUP BY sit_site_id, ite_dom_domain_id, site_bb"""
+
+CANCELLATION_RATES = f"""
+    SELECT sit_site_id, dom_domain_id, segmento,
+           ite_catalog_listing IS NOT DISTINCT FROM 1 AS is_catalog,
+           count(DISTINCT ord_order_id) AS order_count,
+           count(DISTINCT ord_order_id) FILTER (issue_kind = 'cancellation') AS cancelled_orders,
+           count(DISTINCT ord_order_id) FILTER (issue_kind = 'case') AS case_orders,
+           count(DISTINCT ord_order_id) FILTER (issue_kind = 'claim') AS claim_orders,
+           cancelled_orders / order_count AS cancel_rate, case_orders / order_count AS case_rate,
+           claim_orders / order_count AS claim_rate
+    FROM ({plans.SEGMENTED_SALES_90D}) LEFT JOIN order_issues USING (ord_order_id, sit_site_id)
+    WHERE ord_order_id NOTNULL GROUP BY sit_site_id, dom_domain_id, segmento, is_catalog"""

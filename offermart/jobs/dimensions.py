@@ -45,15 +45,13 @@ def photo_rows(listings: DataFrame, photo: str) -> DataFrame:
     return listings.where(F.col("photo_id") == photo).distinct()
 
 
-def merge_listing_photo(
-    table: StoredTable, log: StoredTable, listings: DataFrame, photo: str
-) -> DataFrame:
+def merge_listing_photo(table: StoredTable, listings: DataFrame, photo: str) -> DataFrame:
     """Bring the stored listings up to `photo`, log what changed, and return this merge's log.
 
     The log is written first, under the table version that it was compared with. If the merge stops
     before the table changes, the next attempt replaces that entry, so nothing is logged twice.
     """
-    version = f"{table.version:010d}"
+    log, version = table.sibling(LISTING_CHANGES), f"{table.version:010d}"
     with staged(_differences(table.read(), photo_rows(listings, photo))) as changes:
         entries = changes.drop("new").withColumn("from_version", F.lit(version))
         log.replace(entries, lambda logged: logged == version)

@@ -63,7 +63,7 @@ def refresh_sellers_listings(warehouse: Warehouse, table: StoredTable, params: P
 
 def store_cancellations(warehouse: Warehouse, table: StoredTable, params: Params) -> None:
     """Replace the last 90 days, and any later ones, so that late issues reach their sale's day."""
-    rows = cancellations.cancellations(warehouse, params)
+    rows = cancellations.cancellations_mart(warehouse, params)
     window = params.last_days(cancellations.WINDOW_DAYS)
     table.replace(rows, _from(window.first), finished(table, params))
 

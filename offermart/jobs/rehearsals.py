@@ -204,8 +204,7 @@ def listing_photo_merge(
     rehearsal = _Rehearsal(spark, source_dir, target_dir, dimensions.LISTING_PHOTO)
     table, listings = rehearsal.table, rehearsal.warehouse["listings"]
     table.replace(dimensions.photo_rows(listings, old_photo))
-    log = table.sibling(dimensions.LISTING_CHANGES)
-    return dimensions.merge_listing_photo(table, log, listings, params.photo)
+    return dimensions.merge_listing_photo(table, listings, params.photo)
 
 
 class _PlannedStop(Exception):

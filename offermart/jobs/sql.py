@@ -28,11 +28,11 @@ SELLERS_LISTINGS_JOB = _of_nights(plans.sellers_listings, (-1, 0))
 SELLERS_LISTINGS_WINDOW_REFRESH = f"SELECT DISTINCT * FROM ({SELLERS_LISTINGS_JOB})"
 FORCED_STATUS_HISTORY_JOB = _of_nights(plans.forced_status_counts, (-1, 0, 0))
 PRODUCT_SNAPSHOT_JOB = plans.PRODUCT_SNAPSHOT
-ADVISOR_TARGETS_JOB = plans.ADVISOR_TARGETS
+ADVISOR_TARGETS_JOB = plans.ADVISOR_CANDIDATES
 
 CANCELLATIONS_JOB = f"""
     FROM ({plans.cancellations(_night(-2))}) WHERE tim_day_winning_date < {_night(-90)}
-    UNION ALL ({plans.CANCELLATIONS_MART})"""
+    UNION ALL ({plans.CANCELLATIONS})"""
 
 ORDER_COUNTERS_INCREMENTAL = plans.order_counters(
     plans.RUN_DATE, seen=f"{plans.utc_day('aud_ins_dt')} < {plans.RUN_DATE}"
@@ -44,7 +44,7 @@ def _control_rows(offsets: tuple[int, ...], core_control: str) -> dict[str, str]
     sale_day = "tim_day_winning_date"
     cancellations = f"""
         FROM ({plans.cancellations(_night(offsets[0]))}) WHERE {sale_day} < {_night(-90)}
-        UNION ALL ({plans.CANCELLATIONS_MART})"""
+        UNION ALL ({plans.CANCELLATIONS})"""
     stored = {
         "core_mart": (_core_mart(offsets), "tim_day", core_control),
         "product_snapshot": (plans.PRODUCT_SNAPSHOT, "NULL::DATE", "si"),
@@ -53,7 +53,7 @@ def _control_rows(offsets: tuple[int, ...], core_control: str) -> dict[str, str]
         "sellers_listings": (_of_nights(plans.sellers_listings, offsets), sale_day, "ll"),
         "cancellations": (cancellations, sale_day, "orders_domains_active"),
         "forced_status_history": (_of_nights(plans.forced_status_counts, offsets), sale_day, "items"),
-        "advisor_targets": (plans.ADVISOR_TARGETS, "tim_day", "optineable"),
+        "advisor_targets": (plans.ADVISOR_CANDIDATES, "tim_day", "optineable"),
     }
     return {
         target: f"(SELECT {day} AS stored_day, {control} AS control FROM ({rows}))"

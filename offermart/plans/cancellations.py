@@ -71,7 +71,7 @@ def issue_counts(warehouse: Warehouse, *kinds: str) -> DataFrame:
     return issues.groupBy(ORDER, SITE).agg(*(F.count_if(kind == name).alias(f"{name}s") for name in kinds))
 
 
-def cancellations(warehouse: Warehouse, params: Params) -> DataFrame:
+def cancellations_mart(warehouse: Warehouse, params: Params) -> DataFrame:
     """Value and orders per day, site, domain and segment, with the cancelled and disputed parts.
 
     A sale counts once per combination of its portfolio periods, cancellations and cases.

@@ -9,17 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offermart.operators.bags import repeat_rows
 from offermart.params import DEFAULTS, Params
-from offermart.plans import (
-    advisors,
-    cancellations,
-    catalog,
-    core,
-    counters,
-    forced,
-    orders,
-    products,
-    supply,
-)
+from offermart.plans import advisors, catalog, core, counters, forced, orders, products, supply
+from offermart.plans.cancellations import cancellations_mart, recent_sales, with_segment
 from offermart.sources.schemas import DOMAIN, SITE
 from offermart.sources.warehouse import Warehouse
 
@@ -41,7 +32,7 @@ def active_domains(spark: SparkSession, source_dir: str) -> DataFrame:
     return catalog.active_domains(Warehouse(spark, source_dir))
 
 
-def products_in_scope(spark: SparkSession, source_dir: str) -> DataFrame:
+def catalog_active(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every catalog product of an active domain, with the code by which bids refer to it."""
     return catalog.products_in_scope(Warehouse(spark, source_dir))
 
@@ -124,7 +115,7 @@ def product_snapshot(spark: SparkSession, source_dir: str, params: Params = DEFA
     return products.product_snapshot(Warehouse(spark, source_dir), params)
 
 
-def product_readiness(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def readiness_history(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """How many active products per domain had a catalog offer and a winner yesterday."""
     return products.readiness(Warehouse(spark, source_dir), params)
 
@@ -150,7 +141,7 @@ def orders_mart(spark: SparkSession, source_dir: str, params: Params = DEFAULTS)
     return orders.orders_mart(Warehouse(spark, source_dir), params)
 
 
-def supply_by_domain(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def live_listings_31d(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """Live listings and sellers per day and active domain over the last 31 days."""
     return supply.supply_by_domain(Warehouse(spark, source_dir), params)
 
@@ -165,6 +156,11 @@ def sellers_listings(spark: SparkSession, source_dir: str, params: Params = DEFA
     return supply.sellers_listings(Warehouse(spark, source_dir), params)
 
 
+def sales_90d(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """The last 90 days' sales in active domains, each once: the base of the cancellations mart."""
+    return recent_sales(Warehouse(spark, source_dir), params)
+
+
 def segmented_sales_90d(
     spark: SparkSession, source_dir: str, params: Params = DEFAULTS
 ) -> DataFrame:
@@ -173,18 +169,15 @@ def segmented_sales_90d(
     A sale is repeated for every portfolio period that covers its day.
     """
     warehouse = Warehouse(spark, source_dir)
-    sales = cancellations.recent_sales(warehouse, params)
-    return repeat_rows(cancellations.with_segment(warehouse, sales))
+    return repeat_rows(with_segment(warehouse, recent_sales(warehouse, params)))
 
 
-def cancellations_mart(
-    spark: SparkSession, source_dir: str, params: Params = DEFAULTS
-) -> DataFrame:
+def cancellations(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """The 90 days of cancelled value and service cases that one run recomputes."""
-    return cancellations.cancellations(Warehouse(spark, source_dir), params)
+    return cancellations_mart(Warehouse(spark, source_dir), params)
 
 
-def forced_listings(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def forced_items(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """The listings that were forced into the catalog, each with the one it was copied from."""
     return forced.forced_listings(Warehouse(spark, source_dir), params).drop("copies")
 
@@ -203,13 +196,13 @@ def forced_claims_report(
     return forced.claims_report(Warehouse(spark, source_dir), params)
 
 
-def forced_status_counts(
+def item_status_daily(
     spark: SparkSession, source_dir: str, params: Params = DEFAULTS
 ) -> DataFrame:
     """Forced listings by domain and status: the rows that one run adds to their history."""
     return forced.status_counts(Warehouse(spark, source_dir), params)
 
 
-def advisor_targets(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def advisor_candidates(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """Each advisor's managed listings that are ready for the competition, or already in it."""
     return advisors.advisor_targets(Warehouse(spark, source_dir), params)

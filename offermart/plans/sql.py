@@ -63,13 +63,13 @@ ACTIVE_PRODUCTS = f"""
            {utc_day("aud_ins_dt")} AS last_upd
     FROM {ACTIVE_STATUS} LEFT JOIN catalog_products product USING (prd_product_id, sit_site_id)"""
 
-PRODUCTS_IN_SCOPE = f"""
+CATALOG_ACTIVE = f"""
     SELECT dom_domain_id, sit_site_id, prd_product_id, prd_name,
            concat(trim(sit_site_id, ' '), prd_product_id) AS prd_id_string, prd_parent_id
     FROM catalog_products WHERE {is_active("dom_domain_id")}"""
 
 PRODUCT_HIERARCHY = f"""
-    WITH scoped AS ({PRODUCTS_IN_SCOPE})
+    WITH scoped AS ({CATALOG_ACTIVE})
     SELECT own.prd_id_string, own.dom_domain_id, own.sit_site_id, own.prd_product_id AS prd_id,
            own.prd_name, ifnull(above.prd_product_id, own.prd_product_id) AS par_id,
            ifnull(above.prd_name, own.prd_name) AS par_name,
@@ -252,7 +252,7 @@ def product_readiness(run_date: str) -> str:
     GROUP BY ALL"""
 
 
-PRODUCT_READINESS = product_readiness(RUN_DATE)
+READINESS_HISTORY = product_readiness(RUN_DATE)
 
 # Main marketplace sales, once per match in the two app lookups.
 CHANNELLED_SALES = f"""(
@@ -345,25 +345,31 @@ def sellers_listings(run_date: str) -> str:
     GROUP BY ALL"""
 
 
-SUPPLY_BY_DOMAIN = supply_by_domain(RUN_DATE)
+LIVE_LISTINGS_31D = supply_by_domain(RUN_DATE)
 OPTIN_CANDIDATES = optin_candidates(RUN_DATE)
 SELLERS_LISTINGS = sellers_listings(RUN_DATE)
 
 
-def segmented_sales(run_date: str) -> str:
+def recent_sales(run_date: str) -> str:
     return f"""
     SELECT tim_day_winning_date, sit_site_id, dom_domain_id, ord_order_id, ite_official_store_id,
-           bid_quantity_ok, bid_current_price, cus_cust_id_sel, ite_catalog_listing,
+           bid_quantity_ok, bid_current_price, cus_cust_id_sel, ite_catalog_listing
+    FROM {LINES}
+    WHERE {IS_MAIN_SALE} AND {ON_SITES} AND {is_active("dom_domain_id")}
+      AND {last_days("sale_day", 90, run_date)}"""
+
+
+def segmented_sales(run_date: str) -> str:
+    return f"""
+    SELECT sale.* EXCLUDE (store),
            if(store > 0, 'TIENDA OFICIAL',
               if(store = 0 AND since NOTNULL, 'CARTERA GESTIONADA', 'LONG TAIL')) AS segmento
-    FROM (SELECT *, ifnull(ite_official_store_id, 0) AS store FROM {LINES}
-          WHERE {IS_MAIN_SALE} AND {ON_SITES} AND {is_active("dom_domain_id")}
-            AND {last_days("sale_day", 90, run_date)})
+    FROM (SELECT *, ifnull(ite_official_store_id, 0) AS store FROM ({recent_sales(run_date)})) sale
     LEFT JOIN (SELECT cus_cust_id_sel AS managed_seller, ite_official_store_id AS managed_store,
                       fecha_desde AS since, ifnull(fecha_hasta, {run_date} + 1) AS until
                FROM seller_portfolio)
     ON managed_seller = cus_cust_id_sel AND managed_store = store
-       AND since <= sale_day AND sale_day <= until"""
+       AND since <= tim_day_winning_date AND tim_day_winning_date <= until"""
 
 
 def issues_of_kind(kind: str) -> str:
@@ -390,8 +396,9 @@ def cancellations(run_date: str) -> str:
     {issues_of_kind("cancellation")} {issues_of_kind("case")} GROUP BY ALL"""
 
 
+SALES_90D = recent_sales(RUN_DATE)
 SEGMENTED_SALES_90D = segmented_sales(RUN_DATE)
-CANCELLATIONS_MART = cancellations(RUN_DATE)
+CANCELLATIONS = cancellations(RUN_DATE)
 
 FORCED_ROWS = f"""(
     SELECT sit_site_id, ite_item_id, ite_dom_domain_id, ite_item_status, ite_auction_start,
@@ -399,7 +406,7 @@ FORCED_ROWS = f"""(
     FROM {CURRENT_LISTINGS}
     WHERE {ON_SITES} AND ite_auction_start >= {FORCING} AND ite_referrer_id = 128902916174848)"""
 
-FORCED_LISTINGS = f"SELECT DISTINCT * FROM {FORCED_ROWS}"
+FORCED_ITEMS = f"SELECT DISTINCT * FROM {FORCED_ROWS}"
 
 # Every pair of a forced listing's row and a sale of its own or of its original, of any day.
 ALL_FORCED_PAIRS = f"""(
@@ -437,9 +444,9 @@ def forced_status_counts(run_date: str) -> str:
     FROM {FORCED_ROWS} GROUP BY ALL"""
 
 
-FORCED_STATUS_COUNTS = forced_status_counts(RUN_DATE)
+ITEM_STATUS_DAILY = forced_status_counts(RUN_DATE)
 
-ADVISOR_TARGETS = f"""
+ADVISOR_CANDIDATES = f"""
     SELECT tim_day, sit_site_id, cus_cust_id_sel, dom_domain_id, cus_nickname, asesor, asesor_id,
            tipofoco, ite_item_id, ite_item_title, 1::DOUBLE AS optineable,
            avg(ite_var_opt_competing) AS en_bb

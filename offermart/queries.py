@@ -7,12 +7,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from offermart.analytics import advisors, forcing, optin, products, sellers, shares, sketches
+from offermart.analytics import advisors, forcing, issues, optin, products, sellers, shares, sketches
 from offermart.audits import keys, maturity, reconciliations, references, winners
 from offermart.graphs import listings as listing_graph
 from offermart.graphs import products as product_graph
 from offermart.graphs import sellers as seller_graph
 from offermart.jobs import rehearsals
+from offermart.models import (
+    cancellation,
+    clusters,
+    domains,
+    forcing_effect,
+    forecast,
+    matching,
+    propensity,
+)
 from offermart.plans import queries as datasets
 from offermart.streaming import replays
 
@@ -21,8 +30,9 @@ _MODULES = (
     rehearsals,
     replays,
     *(keys, references, reconciliations, maturity, winners),
-    *(shares, products, sellers, advisors, optin, forcing, sketches),
+    *(shares, products, sellers, issues, advisors, optin, forcing, sketches),
     *(product_graph, listing_graph, seller_graph),
+    *(cancellation, propensity, domains, matching, clusters, forecast, forcing_effect),
 )
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
