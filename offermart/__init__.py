@@ -2,6 +2,7 @@
 
 from offermart.params import DayRange, Params
 from offermart.session import build_session
+from offermart.sinks.table import open_table
 from offermart.sources.warehouse import Warehouse
 
-__all__ = ["DayRange", "Params", "Warehouse", "build_session"]
+__all__ = ["DayRange", "Params", "Warehouse", "build_session", "open_table"]

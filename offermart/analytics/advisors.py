@@ -51,7 +51,8 @@ def top_optin_opportunities(
 ) -> DataFrame:
     """Per advisor, the listings that could join the catalog and sold most over 31 days."""
     warehouse = Warehouse(spark, source_dir)
-    variations = optin_yesterday(warehouse, params).where(is_optin_candidate()).select(*LISTING, SELLER)
+    candidates = optin_yesterday(warehouse, params).where(is_optin_candidate())
+    variations = candidates.select(*LISTING, SELLER)
     advisors = current_portfolio(warehouse).select(SELLER, *_ADVISOR).dropna().distinct()
     sales = (
         counted_sales(warehouse["bids"], params, params.last_days(SALES_DAYS))

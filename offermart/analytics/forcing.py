@@ -26,12 +26,13 @@ def forced_before_after(
     `lift` is after over before. Listings too young to have two full weeks behind them are left out.
     """
     warehouse, span = Warehouse(spark, source_dir), timedelta(COMPARED_DAYS)
-    watched = forced.outlets(
-        forced.forced_listings(warehouse, params)
+    watched = (
+        forced.outlets(warehouse, params)
         .dropna(subset=["parent_item_id", "parent_var_id"])
         .where(F.col("ite_auction_start") <= params.run_date - span)
     )
-    sales = forced.watched_sales(warehouse, params, DayRange(params.forcing_date - span, params.yesterday))
+    days = DayRange(params.forcing_date - span, params.yesterday)
+    sales = forced.watched_sales(warehouse, params, days)
     offset = F.datediff(SALE_DAY, "ite_auction_start")
     compared = offset.between(-COMPARED_DAYS, COMPARED_DAYS - 1)
     original, after = F.col("site_bb") == ORIGINAL, offset >= 0
@@ -56,14 +57,18 @@ def forced_claim_rates(
     Each order counts once. `top_reason` is the reason given on the most orders.
     """
     warehouse, group = Warehouse(spark, source_dir), [SITE, "ite_dom_domain_id", "site_bb"]
-    watched = forced.outlets(forced.forced_listings(warehouse, params))
+    watched = forced.outlets(warehouse, params)
     domains = watched.select(*OUTLET, "ite_dom_domain_id").distinct()
-    sales = forced.watched_sales(warehouse, params).select(SITE, "sold_item", "sold_variation", ORDER).dropna()
-    orders = skew_join(forced.at_outlets(sales, watched), domains, OUTLET, "inner").select(*group, ORDER)
+    sales = forced.watched_sales(warehouse, params).drop(SALE_DAY, "units", "value").dropna()
+    lines = forced.at_outlets(sales, watched)
+    by_domain = skew_join(lines.distinct(), domains, OUTLET, "inner", probe=lines)
+    orders = by_domain.select(*group, ORDER)
 
-    # A claimed order gets a row per reason, and one with no reason that stands for the order itself.
+    # A claimed order gets a row per reason, and one without a reason that stands for the order.
     reason_or_none = F.explode(F.array(REASON, F.lit(None))).alias(REASON)
-    claims = forced.claims(warehouse).select(ORDER, SITE, reason_or_none, F.lit(True).alias("claimed"))
+    claims = forced.claims(warehouse).select(
+        ORDER, SITE, reason_or_none, F.lit(True).alias("claimed")
+    )
     by_reason = (
         skew_join(orders.distinct(), claims.distinct(), [ORDER, SITE], probe=sales)
         .groupBy(*group, REASON)

@@ -24,8 +24,9 @@ def cancellation_rates(
     Unlike in the cancellations mart, an order counts once per site, domain and segment.
     """
     warehouse, group = Warehouse(spark, source_dir), [SITE, DOMAIN, "segmento", "is_catalog"]
-    sales = recent_sales(warehouse, params).dropna(subset=[ORDER]).withColumn("is_catalog", in_catalog())
-    orders = with_segment(warehouse, sales).select(*group, ORDER).distinct()
+    sales = recent_sales(warehouse, params).dropna(subset=[ORDER])
+    labelled = with_segment(warehouse, sales).withColumn("is_catalog", in_catalog())
+    orders = labelled.select(*group, ORDER).distinct()
     troubled = {prefix: F.count_if(F.col(f"{kind}s") > 0) for prefix, kind in _KINDS.items()}
     return (
         skew_join(orders, issue_counts(warehouse, *_KINDS.values()), [ORDER, SITE], probe=sales)
@@ -35,6 +36,6 @@ def cancellation_rates(
             troubled["cancel"].alias("cancelled_orders"),
             troubled["case"].alias("case_orders"),
             troubled["claim"].alias("claim_orders"),
-            *(ratio(count, F.count("*")).alias(f"{prefix}_rate") for prefix, count in troubled.items()),
+            *(ratio(troubled[prefix], F.count("*")).alias(f"{prefix}_rate") for prefix in _KINDS),
         )
     )

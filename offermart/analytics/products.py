@@ -51,7 +51,8 @@ def products_to_activate(
         )
     )
     listed = warehouse["catalog_products"].select(*PRODUCT, DOMAIN, "prd_name")
-    candidates = listed.join(catalog.active_keys(warehouse), PRODUCT, "left_anti").join(sold, PRODUCT)
+    inactive = listed.join(catalog.active_keys(warehouse), PRODUCT, "left_anti")
+    candidates = inactive.join(sold, PRODUCT)
     best = top_per_group(candidates, [SITE, DOMAIN], [F.desc("gmv"), "prd_product_id"], count)
     flagged = catalog.domain_scope(warehouse).flag(best, DOMAIN, "domain_active")
     return flagged.select(

@@ -52,13 +52,14 @@ def seller_adoption_cohorts(
     sales = counted_sales(Warehouse(spark, source_dir)["bids"], params, params.since_launch)
     cohort = [SITE, "cohort_month"]
     first_catalog_month = F.min(F.when(F.col("in_catalog"), F.col("month")))
+    sellers = F.struct(F.count("*").alias("selling"), F.count_if("in_catalog").alias("bb"))
     activity = (
         sales.groupBy(SITE, SELLER, F.trunc(SALE_DAY, "month").alias("month"))
         .agg(F.bool_or(in_catalog()).alias("in_catalog"))
         .withColumn("cohort_month", first_catalog_month.over(Window.partitionBy(SITE, SELLER)))
         .where(F.col("month") >= F.col("cohort_month"))
         .groupBy(*cohort, _months_since_cohort(F.col("month")).alias("months_since"))
-        .agg(F.struct(F.count("*").alias("selling"), F.count_if("in_catalog").alias("bb")).alias("sellers"))
+        .agg(sellers.alias("sellers"))
     )
     by_month = F.map_from_entries(F.collect_list(F.struct("months_since", "sellers")))
     all_months = F.sequence(F.lit(0), _months_since_cohort(F.lit(params.month_to_date.first)))

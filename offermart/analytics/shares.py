@@ -27,7 +27,8 @@ def catalog_share_rollup(
     """
     sales = counted_sales(Warehouse(spark, source_dir)["bids"], params, params.since_launch)
     value = line_value("bid_current_price")
-    by_seller = sales.groupBy(SELLER, SITE, F.trunc(SALE_DAY, "month").alias("sale_month"), DOMAIN).agg(
+    month = F.trunc(SALE_DAY, "month").alias("sale_month")
+    by_seller = sales.groupBy(SELLER, SITE, month, DOMAIN).agg(
         total(value).alias("gmv"),
         total(value, in_catalog()).alias("gmv_bb"),
         F.count_if(in_catalog()).alias("lines_bb"),
@@ -60,10 +61,12 @@ def catalog_share_rolling(
     Shares are taken over the 7 and 31 calendar days up to each day. Days without sales are shown.
     """
     days, series = params.since_launch, [SITE, DOMAIN]
-    sales = counted_sales(Warehouse(spark, source_dir)["bids"], params, days).dropna(subset=[DOMAIN])
+    bids = Warehouse(spark, source_dir)["bids"]
+    sales = counted_sales(bids, params, days).dropna(subset=[DOMAIN])
     value = line_value("bid_current_price")
     daily = sales.groupBy(*series, F.col(SALE_DAY).alias("tim_day")).agg(
-        total(value, in_catalog()).alias("gmv_bb"), total(value, catalog_ready()).alias("gmv_optineable")
+        total(value, in_catalog()).alias("gmv_bb"),
+        total(value, catalog_ready()).alias("gmv_optineable"),
     )
     to_date = Window.partitionBy(*series).orderBy("tim_day")
 

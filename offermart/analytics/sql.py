@@ -46,7 +46,8 @@ PRODUCT_SUPPLY_DAILY = f"""
                 SELECT DISTINCT * RENAME (ctlg_prod_id AS prd_product_id) FROM live_listings)
             GROUP BY ALL))
     SELECT *, ll_bb <= 0 AND (tim_day - 1, sit_site_id, prd_product_id) IN (
-               SELECT (tim_day, sit_site_id, prd_product_id) FROM daily WHERE ll_bb > 0) AS lost_offer
+               SELECT (tim_day, sit_site_id, prd_product_id) FROM daily
+               WHERE ll_bb > 0) AS lost_offer
     FROM daily"""
 
 PRODUCTS_TO_ACTIVATE = f"""
@@ -91,7 +92,8 @@ SELLER_CONCENTRATION = f"""
 
 SELLER_ADOPTION_COHORTS = f"""
     WITH member AS (
-        SELECT sit_site_id, cus_cust_id_sel, date_trunc('month', min(sale_day))::DATE AS cohort_month
+        SELECT sit_site_id, cus_cust_id_sel,
+               date_trunc('month', min(sale_day))::DATE AS cohort_month
         FROM {SALES_SINCE_LAUNCH} WHERE is_catalog GROUP BY ALL),
     followed AS (
         SELECT *, unnest(range(date_diff('month', cohort_month, {RUN_DATE} - 1) + 1))::INT

@@ -36,7 +36,9 @@ REPEATED_KEYS = TableSpec(
 )
 
 
-def source_key_audit(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+def source_key_audit(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
     """Per audited table: its exact repeats, rows with a null key, and keys with several rows.
 
     The repeated keys themselves are stored, as JSON with their row counts, in the table

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offermart.functions.dates import utc_date
@@ -23,8 +23,11 @@ def issue_maturity(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     warehouse = Warehouse(spark, source_dir)
     group = [SITE, "issue_kind", "order_month"]
-    arrivals = tally(warehouse["order_issues"], ORDER, SITE, "issue_kind", utc_date(ARRIVAL).alias("arrived"))
-    orders = warehouse["purchase_orders"].selectExpr(f"odr_order_id AS {ORDER}", SITE, "odr_created_dt")
+    arrived = utc_date(ARRIVAL).alias("arrived")
+    arrivals = tally(warehouse["order_issues"], ORDER, SITE, "issue_kind", arrived)
+    orders = warehouse["purchase_orders"].selectExpr(
+        f"odr_order_id AS {ORDER}", SITE, "odr_created_dt"
+    )
     histogram = (
         arrivals.join(orders, [ORDER, SITE])
         .withColumn("order_month", F.trunc("odr_created_dt", "month"))
@@ -32,18 +35,22 @@ def issue_maturity(spark: SparkSession, source_dir: str) -> DataFrame:
         .agg(F.sum("copies").alias("issues"))
     )
     whole = Window.partitionBy(*group)
-    running = {"so_far": F.sum("issues").over(whole.orderBy("lag")), "all": F.sum("issues").over(whole)}
+    running = {
+        "so_far": F.sum("issues").over(whole.orderBy("lag")),
+        "all": F.sum("issues").over(whole),
+    }
     lag = F.col("lag")
+
+    def percentile(percent: int) -> Column:
+        return F.min(F.when(100 * F.col("so_far") >= percent * F.col("all"), lag))
+
     return (
         histogram.withColumns(running)
         .groupBy(*group)
         .agg(
             F.sum("issues").alias("issue_count"),
             *(total("issues", lag <= days).alias(f"within_{days}") for days in DEADLINES),
-            *(
-                F.min(F.when(100 * F.col("so_far") >= percent * F.col("all"), lag)).alias(f"lag_p{percent}")
-                for percent in PERCENTILES
-            ),
+            *(percentile(percent).alias(f"lag_p{percent}") for percent in PERCENTILES),
             F.max(lag).alias("lag_max"),
         )
     )

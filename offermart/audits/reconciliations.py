@@ -24,10 +24,12 @@ def orders_mart_reconciliation(
     """
     warehouse = Warehouse(spark, source_dir)
     sales = counted_sales(warehouse["bids"], params, params.since_launch)
-    apps = orders.app_channels(warehouse).groupBy("mapp_app_id").agg(F.sum("app_matches").alias("apps"))
+    channels = orders.app_channels(warehouse)
+    apps = channels.groupBy("mapp_app_id").agg(F.sum("app_matches").alias("apps"))
     accounts = tally(warehouse["sellers"], F.col("cus_cust_id").alias(SELLER), name="accounts")
 
-    value, active, no_domain = line_value("bid_current_price"), F.col("active"), F.col(DOMAIN).isNull()
+    value = line_value("bid_current_price")
+    active, no_domain = F.col("active"), F.col(DOMAIN).isNull()
     by_seller = (
         orders.join_on_app(catalog.domain_scope(warehouse).flag(sales, DOMAIN, "active"), apps)
         .groupBy(SALE_DAY, SITE, SELLER)
@@ -60,8 +62,11 @@ def order_payment_reconciliation(
     The order counters lose the ids that lack one of the three, and multiply those with several.
     """
     warehouse = Warehouse(spark, source_dir)
-    headers = warehouse["purchase_orders"].selectExpr(f"odr_order_id AS {ORDER}", SITE, "odr_status_id")
-    bids = tally(current_photo(warehouse["bids"], params).dropna(subset=[ORDER]), ORDER, name="bids")
+    headers = warehouse["purchase_orders"].selectExpr(
+        f"odr_order_id AS {ORDER}", SITE, "odr_status_id"
+    )
+    lines = current_photo(warehouse["bids"], params).dropna(subset=[ORDER])
+    bids = tally(lines, ORDER, name="bids")
     payments = (
         warehouse["payments"]
         .dropna(subset=[ORDER])

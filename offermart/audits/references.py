@@ -51,6 +51,7 @@ _ID_COLUMNS = {
     "catalog_products": "prd_product_id",
 }
 _NUMBERED_PER_SITE = {"listings", "catalog_products"}
+_EXACT_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX"}
 _POINTER = ["target", "target_site", "id"]
 
 
@@ -95,7 +96,9 @@ def _failed_ids(warehouse: Warehouse, params: Params) -> DataFrame:
         return warehouse[table].select(F.inline(F.array(*structs)))
 
     def known(target: str) -> DataFrame:
-        rows = current_photo(warehouse[target], params) if target == "listings" else warehouse[target]
+        rows = warehouse[target]
+        if target == "listings":
+            rows = current_photo(rows, params)
         return rows.select(*_pointer(target, _ID_COLUMNS[target]))
 
     used = stack(pointers(table, checks) for table, checks in _checks_by_table().items())
@@ -104,13 +107,15 @@ def _failed_ids(warehouse: Warehouse, params: Params) -> DataFrame:
 
 
 def _orphan_rows(warehouse: Warehouse, check: Check, failed: DataFrame) -> DataFrame:
-    rows = warehouse[check.table].select(F.struct("*").alias("row"), *_pointer(check.target, check.column))
+    rows = warehouse[check.table].select(
+        F.struct("*").alias("row"), *_pointer(check.target, check.column)
+    )
     ids = failed.where(F.col("check_name") == check.name).select(*_POINTER)
     return skew_join(rows, ids, _POINTER, "left_semi").select(
         F.lit(check.name).alias("check_name"),
         F.lit(check.table).alias("table_name"),
         "id",
-        F.to_json("row", {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX"}).alias("row"),
+        F.to_json("row", _EXACT_TIMES).alias("row"),
     )
 
 

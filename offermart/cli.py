@@ -9,14 +9,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from offermart.functions.dates import utc_midnight
 from offermart.jobs import bids_load, core_mart, dimensions, listings_load, marts, nightly, targets
 from offermart.params import DayRange, Params
 from offermart.queries import QUERIES
 from offermart.session import build_session
-from offermart.sinks.table import StoredTable
+from offermart.sinks.table import StoredTable, open_table
 from offermart.sources.schemas import SchemaError
 from offermart.sources.warehouse import Warehouse
 
@@ -46,7 +46,9 @@ def _nightly(spark: SparkSession, arguments: Arguments) -> None:
     jobs = [job for job in nightly.JOBS if not arguments.jobs or job.name in arguments.jobs]
     if arguments.keep_days_once:
         refresh = marts.refresh_sellers_listings
-        jobs = [replace(job, store=refresh) if job.name == "sellers_listings" else job for job in jobs]
+        jobs = [
+            replace(job, store=refresh) if job.name == "sellers_listings" else job for job in jobs
+        ]
     warehouse, params = Warehouse(spark, arguments.sources), Params(arguments.run_date)
     nightly.run_nightly(warehouse, arguments.targets, params, jobs, redo=arguments.redo)
     nightly.control_totals(spark, arguments.targets).show(truncate=False)
@@ -98,7 +100,21 @@ def _query(spark: SparkSession, arguments: Arguments) -> None:
     query = QUERIES[arguments.name]
     offered = {"params": Params(arguments.run_date), "target_dir": arguments.targets}
     taken = {name: offered[name] for name in inspect.signature(query).parameters if name in offered}
-    rows = query(spark, arguments.sources, **taken)
+    _deliver(query(spark, arguments.sources, **taken), arguments)
+
+
+def _read(spark: SparkSession, arguments: Arguments) -> None:
+    """Show the first rows of a stored table, or export all of them as plain Parquet."""
+    _deliver(open_table(spark, arguments.targets, arguments.table).read(), arguments)
+
+
+def _superseded(spark: SparkSession, arguments: Arguments) -> None:
+    """List the data folders that a stored table no longer uses, for a retention policy."""
+    for folder in open_table(spark, arguments.targets, arguments.table).superseded():
+        print(folder)
+
+
+def _deliver(rows: DataFrame, arguments: Arguments) -> None:
     if arguments.output:
         rows.write.parquet(arguments.output)
     else:
@@ -114,6 +130,7 @@ def _list_queries() -> None:
 _OPTIONS = {
     "--sources": {"help": "folder with the warehouse tables"},
     "--targets": {"help": "folder for the stored tables"},
+    "--table": {"help": "name of a stored table, such as core_mart"},
     "--extract": {"help": "folder with the comma-separated text files"},
     "--run-date": {"type": date.fromisoformat, "help": "YYYY-MM-DD; covers up to the day before"},
     "--first-day": {"type": date.fromisoformat, "help": "YYYY-MM-DD"},
@@ -133,7 +150,9 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     night = add("nightly", _nightly, "--sources", "--targets", "--run-date")
-    night.add_argument("--jobs", nargs="+", choices=[job.name for job in nightly.JOBS], metavar="JOB")
+    night.add_argument(
+        "--jobs", nargs="+", choices=[job.name for job in nightly.JOBS], metavar="JOB"
+    )
     night.add_argument("--redo", action="store_true", help="also run jobs that have finished")
     night.add_argument(
         "--keep-days-once",
@@ -150,5 +169,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--output", help="new folder for the result")
     query.add_argument("--targets", help="where to keep the tables that the query stores, if any")
+    read = add("read", _read, "--targets", "--table")
+    read.add_argument("--output", help="new folder for the export")
+    add("superseded", _superseded, "--targets", "--table")
     add("queries", _list_queries)
     return parser

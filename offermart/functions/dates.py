@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from offermart.params import DayRange
 
-_MICROS_PER_DAY = 86_400_000_000
+MICROS_PER_DAY = 86_400_000_000
 
 
 def utc_midnight(day: date) -> datetime:
@@ -20,8 +20,8 @@ def utc_midnight(day: date) -> datetime:
 def utc_date(timestamp: str) -> Column:
     """The UTC calendar day of a timestamp column."""
     micros = F.unix_micros(timestamp)
-    midnight = micros - F.pmod(micros, F.lit(_MICROS_PER_DAY))
-    return F.date_from_unix_date((midnight / _MICROS_PER_DAY).cast("int"))
+    midnight = micros - F.pmod(micros, F.lit(MICROS_PER_DAY))
+    return F.date_from_unix_date((midnight / MICROS_PER_DAY).cast("int"))
 
 
 def within(day: str, days: DayRange) -> Column:

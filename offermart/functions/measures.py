@@ -45,7 +45,7 @@ def total(value: Column | str, where: Column | None = None) -> Column:
 
 def sums(columns: Iterable[str]) -> list[Column]:
     """The sum of each column under its own name; nothing to add gives null."""
-    return [F.sum(column).alias(column) for column in columns]
+    return [F.expr(f"sum({column}) AS {column}") for column in columns]
 
 
 def ratio(part: Column | str, whole: Column | str) -> Column:

@@ -21,10 +21,10 @@ def listing_lineages(spark: SparkSession, source_dir: str, params: Params = DEFA
     end in the same root or loop. A lineage goes by its smallest listing id.
     """
     warehouse, key = Warehouse(spark, source_dir), [SITE, "node"]
-    item = F.col("ite_item_id").alias("node")
+    item, parent = F.col("ite_item_id").alias("node"), F.col("parent_item_id").alias("parent")
     listings = stage(
         current_photo(warehouse["listings"], params)
-        .select(SITE, item, F.col("parent_item_id").alias("parent"), "ite_catalog_listing", "ite_auction_start")
+        .select(SITE, item, parent, "ite_catalog_listing", "ite_auction_start")
         .distinct()
     )
     sales = (

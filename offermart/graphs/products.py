@@ -20,7 +20,7 @@ _NODE = [SITE, "node"]
 
 
 def product_links(products: DataFrame) -> DataFrame:
-    """Each product as a `node` with its `parent` on the same site, and whether it `names_parent`."""
+    """Each product as a `node` with its `parent` on the same site, and if it `names_parent`."""
     links = products.select(
         SITE,
         F.col("prd_product_id").alias("node"),
@@ -41,12 +41,13 @@ def product_tree_roots(spark: SparkSession, source_dir: str) -> DataFrame:
         SITE, "node AS top", "true AS dangling"
     )
     loops = F.col("depth").isNull()
+    outcome = F.when(loops, "loop").when(F.col("dangling"), "dangling").otherwise("rooted")
     return skew_join(climb(links, [SITE]), dangling, [SITE, "top"]).select(
         SITE,
         F.col("node").alias("prd_product_id"),
         F.when(~loops, F.col("top")).alias("root_id"),
         F.col("depth").cast("int").alias("depth"),
-        F.when(loops, "loop").when(F.col("dangling"), "dangling").otherwise("rooted").alias("outcome"),
+        outcome.alias("outcome"),
     )
 
 
@@ -55,8 +56,9 @@ def product_tree_sales(
 ) -> DataFrame:
     """Every product's own sales of 31 days, and those of its family: itself and all below it."""
     warehouse, value = Warehouse(spark, source_dir), line_value("bid_base_current_price")
+    days = params.last_days(SALES_DAYS)
     sales = stage(
-        counted_sales(warehouse["bids"], params, params.last_days(SALES_DAYS), all_marketplaces=True)
+        counted_sales(warehouse["bids"], params, days, all_marketplaces=True)
         .groupBy(SITE, F.col("ctlg_prod_id").alias("node"))
         .agg(total(value).alias("gmv"), total(value, in_catalog()).alias("gmv_bb"))
     )

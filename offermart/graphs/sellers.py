@@ -31,9 +31,8 @@ def seller_competition_groups(
     rows = by_product(live).select(*PRODUCT, F.col(SELLER).alias("one"))
     offers = rows.distinct()
     anchors = offers.groupBy(*PRODUCT).agg(F.min("one").alias("other"))
-    links = stage(
-        skew_join(offers, anchors, PRODUCT, "inner", probe=rows).groupBy(SITE, "one", "other").count()
-    )
+    anchored = skew_join(offers, anchors, PRODUCT, "inner", probe=rows)
+    links = stage(anchored.groupBy(SITE, "one", "other").count())
     # Every product has one anchor, so the products that its sellers anchor add up to a group's.
     sellers = links.groupBy(SITE, F.col("one").alias("node")).agg(
         F.sum("count").alias("own_products"),
@@ -44,5 +43,10 @@ def seller_competition_groups(
         F.count("*").alias("group_sellers"), F.sum("anchored").alias("group_products")
     )
     return skew_join(members, groups, [SITE, "top"], "inner").selectExpr(
-        SITE, f"node AS {SELLER}", "top AS group_id", "group_sellers", "group_products", "own_products"
+        SITE,
+        f"node AS {SELLER}",
+        "top AS group_id",
+        "group_sellers",
+        "group_products",
+        "own_products",
     )

@@ -1,4 +1,4 @@
-"""The graph reports as recursive DuckDB SQL, for the default `Params`. The tests compare the two."""
+"""The graph reports as recursive DuckDB SQL, for the default `Params`. Tests compare the two."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ from offermart.plans.sql import CURRENT_LISTINGS, IS_COUNTED, LINES, ON_SITES, l
 
 _PRODUCT_LINKS = """
     link AS (
-        SELECT own.sit_site_id, own.prd_product_id, own.prd_parent_id, above.prd_product_id AS parent
+        SELECT own.sit_site_id, own.prd_product_id, own.prd_parent_id,
+               above.prd_product_id AS parent
         FROM catalog_products own LEFT JOIN catalog_products above
         ON above.sit_site_id = own.sit_site_id
            AND own.prd_parent_id = concat(trim(above.sit_site_id, ' '), above.prd_product_id))"""
@@ -27,7 +28,8 @@ PRODUCT_TREE_ROOTS = f"""
 PRODUCT_TREE_SALES = f"""
     WITH RECURSIVE {_PRODUCT_LINKS},
     family AS (
-        SELECT sit_site_id, prd_product_id, prd_product_id AS ctlg_prod_id FROM link WHERE {ON_SITES}
+        SELECT sit_site_id, prd_product_id, prd_product_id AS ctlg_prod_id
+        FROM link WHERE {ON_SITES}
         UNION
         SELECT sit_site_id, parent, ctlg_prod_id FROM family NATURAL JOIN link WHERE parent NOTNULL)
     SELECT sit_site_id, prd_product_id, count(DISTINCT ctlg_prod_id) AS family_size,

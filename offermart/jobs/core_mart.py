@@ -5,8 +5,6 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
-
 from offermart.jobs.marts import finished
 from offermart.operators.joins import update_from
 from offermart.operators.staging import staged
@@ -64,16 +62,12 @@ def _rebuild(
     """Replace `days`, and rewrite those of the other stored days in which a counter has moved."""
     other_days = {day for (day,) in table.partitions() if day not in days}
     latest = counters.order_counters(warehouse, params, other_days | set(days.days()))
-
-    def new_days(counted: DataFrame) -> DataFrame:
-        return core.day_rows(warehouse, params, days).join(counted, core.KEY, "left")
-
     if not other_days:
-        table.replace(new_days(latest), marks=marks)
+        table.replace(core.day_rows(warehouse, params, days, latest), marks=marks)
         return
     with staged(latest) as counted:
         compared = update_from(table.read(lambda day: day in other_days), counted, core.KEY)
         stale = partitions_touched(table, compared.where("changed"))
         corrected = update_from(table.read(stale), counted, core.KEY).drop("changed")
-        rows = new_days(counted).unionByName(corrected)
+        rows = core.day_rows(warehouse, params, days, counted).unionByName(corrected)
         table.replace(rows, lambda day: day in days or stale(day), marks)

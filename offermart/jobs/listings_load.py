@@ -31,5 +31,6 @@ def load_listings_extract(spark: SparkSession, extract_dir: str, target_dir: str
         loaded.replace(records.where(fits).drop(UNREADABLE))
     outcomes = {"loaded": loaded, "quarantined": quarantine}
     return stack(
-        table.read().select(F.lit(outcome).alias("outcome"), "*") for outcome, table in outcomes.items()
+        table.read().select(F.lit(outcome).alias("outcome"), "*")
+        for outcome, table in outcomes.items()
     )

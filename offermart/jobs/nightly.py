@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import time
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offermart import files
 from offermart.functions.measures import total
 from offermart.jobs import marts, targets
 from offermart.jobs.core_mart import store_core_mart
 from offermart.operators.bags import stack
 from offermart.params import Params
+from offermart.session import concurrently
 from offermart.sinks.table import StoredTable, TableSpec
 from offermart.sources.schemas import SALE_DAY
 from offermart.sources.warehouse import Warehouse
@@ -81,26 +83,19 @@ def run_nightly(
     redo: bool = False,
     concurrency: int = 5,
 ) -> list[Outcome]:
-    """Run `jobs` for `params.run_date`, after checking all source schemas, and log each outcome.
+    """Run `jobs` for `params.run_date`, after checking all source schemas.
 
     The jobs don't depend on each other, so several run at once and one's failure doesn't stop the
-    rest. Those that have already finished for this date are skipped unless `redo` is set.
+    rest. Those that have already finished for this date are skipped unless `redo` is set. The
+    outcomes are logged, returned, and kept in `<target_dir>/runs/<run date>`.
 
     Raises:
         NightlyRunError: After all jobs have ended, if any of them failed.
     """
     warehouse.check()
-
-    @inheritable_thread_target(warehouse.spark)
-    def run(job: Job) -> Outcome:
-        outcome = _attempt(job, warehouse, target_dir, params, redo)
-        level = logging.ERROR if outcome.error else logging.INFO
-        message = "%s for %s: %s after %.1f s"
-        log.log(level, message, job.name, params.run_date, outcome.state, outcome.seconds, exc_info=outcome.error)
-        return outcome
-
-    with ThreadPoolExecutor(concurrency) as pool:
-        outcomes = list(pool.map(run, jobs))
+    attempt = partial(_attempt, warehouse, target_dir, params, redo)
+    outcomes = concurrently(warehouse.spark, attempt, jobs, concurrency)
+    _write_run_log(warehouse.spark, target_dir, params, outcomes)
     errors = [outcome.error for outcome in outcomes if outcome.error]
     if errors:
         raise NightlyRunError(outcomes) from errors[0]
@@ -132,16 +127,31 @@ def daily_control_totals(
     )
 
 
-def _attempt(job: Job, warehouse: Warehouse, target_dir: str, params: Params, redo: bool) -> Outcome:
-    started = time.monotonic()
+def _attempt(
+    warehouse: Warehouse, target_dir: str, params: Params, redo: bool, job: Job
+) -> Outcome:
+    started, state, error = time.monotonic(), "stored", None
     try:
         table = StoredTable(warehouse.spark, target_dir, job.target)
         if marts.is_finished(table, params) and not redo:
-            return Outcome(job.name, "skipped", time.monotonic() - started)
-        job.store(warehouse, table, params)
-    except Exception as error:
-        return Outcome(job.name, "failed", time.monotonic() - started, error)
-    return Outcome(job.name, "stored", time.monotonic() - started)
+            state = "skipped"
+        else:
+            job.store(warehouse, table, params)
+    except Exception as failure:
+        state, error = "failed", failure
+    seconds = round(time.monotonic() - started, 1)
+    level = logging.ERROR if error else logging.INFO
+    log.log(level, "%s for %s: %s, %s s", job.name, params.run_date, state, seconds, exc_info=error)
+    return Outcome(job.name, state, seconds, error)
+
+
+def _write_run_log(
+    spark: SparkSession, target_dir: str, params: Params, outcomes: Sequence[Outcome]
+) -> None:
+    folder = f"{target_dir}/runs/{params.run_date}"
+    attempt = len(files.find(spark, folder, "*.json")) + 1
+    text = json.dumps([vars(outcome) for outcome in outcomes], indent=1, default=repr)
+    files.create_text(spark, f"{folder}/attempt-{attempt}.json", text)
 
 
 def _control_rows(spark: SparkSession, target_dir: str, job: Job) -> DataFrame:

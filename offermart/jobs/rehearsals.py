@@ -28,7 +28,9 @@ _THREE_NIGHTS_AND_A_RERUN = (-2, -1, 0, 0)
 
 
 class _Rehearsal:
-    def __init__(self, spark: SparkSession, source_dir: str, target_dir: str | None, spec: TableSpec):
+    def __init__(
+        self, spark: SparkSession, source_dir: str, target_dir: str | None, spec: TableSpec
+    ):
         self.warehouse = Warehouse(spark, source_dir)
         self.table = StoredTable(spark, target_dir or scratch_folder(spark), spec)
 

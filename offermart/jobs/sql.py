@@ -45,6 +45,7 @@ def _control_rows(offsets: tuple[int, ...], core_control: str) -> dict[str, str]
     cancellations = f"""
         FROM ({plans.cancellations(_night(offsets[0]))}) WHERE {sale_day} < {_night(-90)}
         UNION ALL ({plans.CANCELLATIONS})"""
+    forced_status = _of_nights(plans.forced_status_counts, offsets)
     stored = {
         "core_mart": (_core_mart(offsets), "tim_day", core_control),
         "product_snapshot": (plans.PRODUCT_SNAPSHOT, "NULL::DATE", "si"),
@@ -52,7 +53,7 @@ def _control_rows(offsets: tuple[int, ...], core_control: str) -> dict[str, str]
         "orders_mart": (_of_nights(plans.orders_mart, offsets), sale_day, "si_ts"),
         "sellers_listings": (_of_nights(plans.sellers_listings, offsets), sale_day, "ll"),
         "cancellations": (cancellations, sale_day, "orders_domains_active"),
-        "forced_status_history": (_of_nights(plans.forced_status_counts, offsets), sale_day, "items"),
+        "forced_status_history": (forced_status, sale_day, "items"),
         "advisor_targets": (plans.ADVISOR_CANDIDATES, "tim_day", "optineable"),
     }
     return {

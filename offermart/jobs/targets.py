@@ -91,7 +91,10 @@ ORDERS_MART = TableSpec(
 
 SELLERS_LISTINGS = TableSpec(
     "sellers_listings",
-    {**_DAY_AND_DOMAIN, **_counts("ll", "ll_bb", "ls", "ls_bb", "ll_optineables", "ls_optineables")},
+    {
+        **_DAY_AND_DOMAIN,
+        **_counts("ll", "ll_bb", "ls", "ls_bb", "ll_optineables", "ls_optineables"),
+    },
     partition_by=(SALE_DAY,),
 )
 

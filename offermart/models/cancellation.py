@@ -21,7 +21,9 @@ from offermart.sources.slices import current_photo
 from offermart.sources.warehouse import Warehouse
 
 # The stored model: every seller's track record, and in the table's marks the fitted regression.
-RISK_MODEL = TableSpec("cancellation_model", {SELLER: "bigint", "kept": "bigint", "cancelled": "bigint"})
+RISK_MODEL = TableSpec(
+    "cancellation_model", {SELLER: "bigint", "kept": "bigint", "cancelled": "bigint"}
+)
 
 _REGRESSION = "regression_folder"
 _RECORD = ["kept", "cancelled"]
@@ -62,11 +64,13 @@ def train(orders: DataFrame, model: StoredTable) -> None:
     """
     monthly = orders.withColumn("month", F.trunc("odr_created_dt", "month"))
     records = monthly.groupBy(SELLER, "month").agg(
-        F.count_if(~F.col("was_cancelled")).alias("kept"), F.count_if("was_cancelled").alias("cancelled")
+        F.count_if(~F.col("was_cancelled")).alias("kept"),
+        F.count_if("was_cancelled").alias("cancelled"),
     )
     earlier = Window.partitionBy(SELLER).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
     so_far = records.withColumns({name: F.sum(name).over(earlier) for name in _RECORD})
-    regression = logistic.fit(_with_record(monthly, so_far, [SELLER, "month"]), "was_cancelled", _FEATURES)
+    examples = _with_record(monthly, so_far, [SELLER, "month"])
+    regression = logistic.fit(examples, "was_cancelled", _FEATURES)
     folder = f"regressions/{uuid4().hex}"
     regression.save(f"{model.path}/{folder}")
     model.replace(records.groupBy(SELLER).agg(*sums(_RECORD)), marks={_REGRESSION: folder})
@@ -77,7 +81,8 @@ def score(orders: DataFrame, model: StoredTable) -> DataFrame:
     if _REGRESSION not in model.marks:
         raise FileNotFoundError(f"No model has been trained in {model.path}")
     regression = PipelineModel.load(f"{model.path}/{model.marks[_REGRESSION]}")
-    scored = logistic.with_probability(regression, _with_record(orders, model.read(), [SELLER]), "risk")
+    described = _with_record(orders, model.read(), [SELLER])
+    scored = logistic.with_probability(regression, described, "risk")
     return scored.select(*orders.columns, "risk")
 
 

@@ -36,13 +36,15 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
     points = profiles.withColumn("point", array_to_vector(point))
     scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True)
     scaled = scaler.fit(points).transform(points)
-    k_means = KMeans(k=clusters, seed=1, maxIter=40, tol=0.01, predictionCol="cluster_id")
-    return k_means.fit(scaled).transform(scaled).select(*profiles.columns, "cluster_id")
+    # The default solver fails when there are fewer distinct points than clusters.
+    model = KMeans(k=clusters, seed=1, maxIter=40, tol=0.01, solver="row").fit(scaled)
+    return model.transform(scaled).selectExpr(*profiles.columns, "prediction AS cluster_id")
 
 
 def seller_behaviour_clusters(
     spark: SparkSession, source_dir: str, params: Params = DEFAULTS, clusters: int = 5
 ) -> DataFrame:
     """Segment the sellers of the last 90 days by size, breadth and use of the catalog."""
-    sales = counted_sales(Warehouse(spark, source_dir)["bids"], params, params.last_days(PROFILE_DAYS))
+    bids = Warehouse(spark, source_dir)["bids"]
+    sales = counted_sales(bids, params, params.last_days(PROFILE_DAYS))
     return cluster_profiles(stage(seller_profiles(sales)), clusters)

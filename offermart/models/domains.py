@@ -43,13 +43,14 @@ def learn_word_votes(listings: DataFrame) -> DataFrame:
 def predict_domains(listings: DataFrame, votes: DataFrame) -> DataFrame:
     """Replace the `words` of distinct listings by their `predicted_domain`."""
     kept = [name for name in listings.columns if name != "words"]
+    winner = F.max(F.struct("votes", "predicted_domain"))
     return (
         skew_join(listings.select(*kept, _each_word()), votes, ["word"])
         .groupBy(*kept, "predicted_domain")
         # Decimal sums don't depend on the order of the rows, so equal titles break ties alike.
         .agg(F.sum(F.col("weight").cast("decimal(8,7)")).alias("votes"))
         .groupBy(*kept)
-        .agg(F.max(F.struct("votes", "predicted_domain"))["predicted_domain"].alias("predicted_domain"))
+        .agg(winner["predicted_domain"].alias("predicted_domain"))
     )
 
 
@@ -57,7 +58,8 @@ def listing_domain_prediction(
     spark: SparkSession, source_dir: str, params: Params = DEFAULTS
 ) -> DataFrame:
     """Predict the domain of this month's listings and of those without one, from the others."""
-    established = F.col(_DOMAIN).isNotNull() & (F.col("ite_auction_start") < params.month_to_date.first)
+    older = F.col("ite_auction_start") < params.month_to_date.first
+    established = F.col(_DOMAIN).isNotNull() & older
     listings = stage(
         current_photo(Warehouse(spark, source_dir)["listings"], params)
         .select(*LISTING, _DOMAIN, "ite_item_title", established.eqNullSafe(True).alias("example"))

@@ -28,6 +28,8 @@ from offermart.sources.warehouse import Warehouse
 
 METRICS = ("units", "lines", "claimed_lines")
 
+# First and last day of the two periods, counted from the day of forcing.
+_PERIODS = {"before": (-COMPARED_DAYS, -1), "after": (0, COMPARED_DAYS - 1)}
 _OFFER = [SITE, "offer"]
 _STRATUM = [SITE, "ite_dom_domain_id"]
 _COHORT = [*_STRATUM, "forced_on"]
@@ -49,7 +51,8 @@ def forced_listing_effect(
     daily = stage(_daily_outcomes(warehouse, params, observed))
 
     forced_offers = (
-        offers.where(within("forced_on", forcing_days) & (F.col("forced_on") >= F.col("comparable_from")))
+        offers.where(within("forced_on", forcing_days))
+        .where("forced_on >= comparable_from")
         .join(daily, _OFFER, "left")
         .groupBy(*_COHORT, "offer")
         .agg(_before_and_after().alias("forced"))
@@ -58,10 +61,10 @@ def forced_listing_effect(
     outcomes = (
         F.struct(
             F.lit(metric).alias("metric"),
-            *(F.col(f"forced.{metric}_{when}").alias(f"forced_{when}") for when in ("before", "after")),
+            *(F.col(f"forced.{metric}_{when}").alias(f"forced_{when}") for when in _PERIODS),
             *(
                 ratio(or_zero(f"comparable.{metric}_{when}"), "offers").alias(f"comparable_{when}")
-                for when in ("before", "after")
+                for when in _PERIODS
             ),
         )
         for metric in METRICS
@@ -71,13 +74,15 @@ def forced_listing_effect(
 
 
 def _offers(warehouse: Warehouse, params: Params) -> DataFrame:
-    """Each offer with the day it was `forced_on`, if any, and its first day with two weeks' past."""
+    """Each offer with the day it was `forced_on`, if any, and the day it turned two weeks old."""
     first_copies = (
         forced.forced_listings(warehouse, params)
         .groupBy(SITE, F.col("parent_item_id").alias("offer"))
         .agg(F.min("ite_auction_start").alias("forced_on"))
     )
-    old_enough = F.greatest(F.date_add("ite_auction_start", COMPARED_DAYS), F.lit(params.forcing_date))
+    old_enough = F.greatest(
+        F.date_add("ite_auction_start", COMPARED_DAYS), F.lit(params.forcing_date)
+    )
     return (
         _listings(warehouse, params)
         .where(~_is_copy(params))
@@ -94,7 +99,11 @@ def _daily_outcomes(warehouse: Warehouse, params: Params, days: DayRange) -> Dat
     by_listing = (
         skew_join(sales, claimed, [ORDER, SITE])
         .groupBy(SITE, "sold_item", SALE_DAY)
-        .agg(total("units").alias("units"), F.count("*").alias("lines"), F.count("claims").alias("claimed_lines"))
+        .agg(
+            total("units").alias("units"),
+            F.count("*").alias("lines"),
+            F.count("claims").alias("claimed_lines"),
+        )
     )
     copies = _listings(warehouse, params).where(_is_copy(params))
     originals = copies.selectExpr(SITE, "ite_item_id AS sold_item", "parent_item_id").distinct()
@@ -115,7 +124,9 @@ def _comparable_totals(offers: DataFrame, daily: DataFrame, forcing_days: DayRan
         .groupBy(*_COHORT)
         .agg(F.sum("copies").alias("offers"))
     )
-    days_in_reach = F.sequence(F.date_sub(SALE_DAY, COMPARED_DAYS - 1), F.date_add(SALE_DAY, COMPARED_DAYS))
+    days_in_reach = F.sequence(
+        F.date_sub(SALE_DAY, COMPARED_DAYS - 1), F.date_add(SALE_DAY, COMPARED_DAYS)
+    )
     totals = (
         offers.join(daily, _OFFER)
         .groupBy(*_STRATUM, "comparable_from", SALE_DAY)
@@ -149,10 +160,12 @@ def _estimate(outcomes: DataFrame) -> DataFrame:
 
 def _before_and_after() -> Column:
     offset = F.datediff(SALE_DAY, "forced_on")
-    periods = {"before": offset.between(-COMPARED_DAYS, -1), "after": offset.between(0, COMPARED_DAYS - 1)}
-    return F.struct(
-        *(total(metric, days).alias(f"{metric}_{when}") for metric in METRICS for when, days in periods.items())
+    totals = (
+        total(metric, offset.between(first, last)).alias(f"{metric}_{when}")
+        for metric in METRICS
+        for when, (first, last) in _PERIODS.items()
     )
+    return F.struct(*totals)
 
 
 def _listings(warehouse: Warehouse, params: Params) -> DataFrame:

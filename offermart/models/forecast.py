@@ -34,7 +34,8 @@ def forecast_week(daily: DataFrame, first_day: date) -> DataFrame:
     recent = (
         past.withColumn("weeks_ago", F.ceil(F.datediff(F.lit(first_day), "tim_day") / 7))
         .where(F.col("weeks_ago") <= HISTORY_WEEKS)
-        .withColumns({"weekday": F.weekday("tim_day"), "weighted": units * WEEKLY_DECAY ** F.col("weeks_ago")})
+        .withColumn("weekday", F.weekday("tim_day"))
+        .withColumn("weighted", units * WEEKLY_DECAY ** F.col("weeks_ago"))
     )
     trend = F.coalesce(F.regr_intercept("units", "weeks_ago"), F.avg("units"))
     sites = (

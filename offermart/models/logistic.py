@@ -20,15 +20,18 @@ def fit(examples: DataFrame, outcome: str, features: Sequence[str]) -> PipelineM
     """Learn the probability of the boolean `outcome` from numeric and categorical `features`.
 
     Features are hashed, so the model has a fixed size and takes null and unseen values. One blank
-    example of each outcome acts as a prior, which keeps the fit defined when an outcome never occurs.
+    example of each outcome acts as a prior, so the fit is defined even if an outcome never occurs.
     """
     labelled = examples.select(F.col(outcome).cast("double").alias("label"), *features)
     prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label")
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES)
+    hasher = FeatureHasher(
+        inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES
+    )
     regression = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-5)
     return Pipeline(stages=[hasher, regression]).fit(stack([labelled, prior]))
 
 
 def with_probability(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
     """Add the estimated probability of the outcome to `rows`, as column `name`."""
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    probability = vector_to_array("probability")[1]
+    return model.transform(rows).select(*rows.columns, probability.alias(name))

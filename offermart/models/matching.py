@@ -74,7 +74,8 @@ def match_titles(listings: DataFrame, forms: DataFrame) -> DataFrame:
         .withColumn("run", F.explode(with_whole.otherwise(lengths)))
         .select(*LISTING, _combined(F.slice("hashes", start, F.col("run"))).alias("form"))
     )
-    best = skew_join(runs, forms, [SITE, "form"], "inner").groupBy(*LISTING).agg(F.min("best").alias("best"))
+    hits = skew_join(runs, forms, [SITE, "form"], "inner")
+    best = hits.groupBy(*LISTING).agg(F.min("best").alias("best"))
     return titles.join(best, LISTING, "left").select(
         *kept,
         F.col("best.prd_product_id").alias("matched_product_id"),
@@ -101,4 +102,6 @@ def _word_hashes(text: str) -> Column:
 
 def _combined(hashes: Column) -> Column:
     """One hash for a set of words. It ignores their order, and a word can be taken out again."""
-    return F.aggregate(hashes, F.lit(0).cast("bigint"), lambda so_far, word: so_far.bitwiseXOR(word))
+    return F.aggregate(
+        hashes, F.lit(0).cast("bigint"), lambda so_far, word: so_far.bitwiseXOR(word)
+    )

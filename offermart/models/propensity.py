@@ -37,14 +37,17 @@ def score_candidates(history: DataFrame, day: date) -> DataFrame:
         ((F.count_if("competing") + 1) / (F.count("*") + 2)).alias("seller_competing_share"),
         F.log(F.count("*")).alias("seller_log_listings"),
     )
-    candidates = skew_join(listings.where("eligible AND NOT competing"), sellers, [SELLER, "tim_day"])
+    candidates = skew_join(
+        listings.where("eligible AND NOT competing"), sellers, [SELLER, "tim_day"]
+    )
     model = logistic.fit(candidates.where(F.col("tim_day") <= last_example), "joins", _FEATURES)
-    scored = logistic.with_probability(model, candidates.where(F.col("tim_day") == day), "propensity")
+    current = candidates.where(F.col("tim_day") == day)
+    scored = logistic.with_probability(model, current, "propensity")
     return scored.select(*LISTING, "propensity")
 
 
 def optin_propensity(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
-    """The candidates of the last day whose two weeks are over: their score, and if they `joined`."""
+    """The candidates of the last day whose two weeks are over: their score, and if they joined."""
     history, horizon = Warehouse(spark, source_dir)["optin_history"], params.last_days(HORIZON_DAYS)
     competed = history.where(within("tim_day", horizon) & is_set("ite_var_opt_competing"))
     joined = competed.select(*LISTING, F.lit(True).alias("joined")).distinct()
@@ -53,7 +56,8 @@ def optin_propensity(spark: SparkSession, source_dir: str, params: Params = DEFA
 
 
 def _daily_standings(history: DataFrame) -> DataFrame:
-    coming_days = Window.partitionBy(*LISTING).orderBy(F.unix_date("tim_day")).rangeBetween(1, HORIZON_DAYS)
+    by_day = Window.partitionBy(*LISTING).orderBy(F.unix_date("tim_day"))
+    coming_days = by_day.rangeBetween(1, HORIZON_DAYS)
     return (
         history.groupBy(*LISTING, "tim_day")
         .agg(

@@ -6,7 +6,7 @@ the number of matches gives the same sums without ever producing the combination
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,14 @@ def tally(rows: DataFrame, *columns: Column | str, name: str = "copies") -> Data
     return rows.groupBy(*columns).agg(F.count("*").alias(name))
 
 
+def multiply(rows: DataFrame, measures: Collection[str], *, by: str) -> DataFrame:
+    """Scale `measures` by a count of matches, once where that is null, and drop the count."""
+    columns = (name for name in rows.columns if name != by)
+    return rows.selectExpr(
+        *(f"{name} * coalesce({by}, 1) AS {name}" if name in measures else name for name in columns)
+    )
+
+
 def repeat_rows(rows: DataFrame, count: str = "copies", block: int = 100_000) -> DataFrame:
     """The inverse of `tally`: each row as often as its `count` says, which is at least once.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from offermart.operators.staging import reads_little
 
 HOT_KEY_SETTING = "spark.offermart.hotKeyRows"
+BROADCAST_KEYS_SETTING = "spark.offermart.broadcastKeys"
 SALT = "_salt"
 
+_BROADCAST_KEYS = 5_000_000
 _HOT_KEY_ROWS = 100_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 _MAX_HOT_KEYS = 500
@@ -91,6 +93,18 @@ def add_salt(
     )
 
 
+def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows whose ids are among the staged, distinct `keys`.
+
+    The keys are counted. Up to five million are broadcast, which is more than Spark would on its
+    own but spares shuffling a long history for the sake of a few of its rows. More are joined.
+    """
+    limit = int(keys.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(_BROADCAST_KEYS)))
+    if keys.count() <= limit:
+        return lambda rows: rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    return lambda rows: skew_join(rows, keys, keys.columns, "left_semi")
+
+
 def update_from(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Overwrite columns of `target` with those of the `source` row that has the same keys.
 
@@ -101,7 +115,9 @@ def update_from(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Da
     columns = [column for column in source.columns if column not in keys]
     news = source.select(*keys, F.struct(*columns).alias("_new"))
     matched = F.col("_new").isNotNull()
-    updates = {name: F.when(matched, F.col(f"_new.{name}")).otherwise(F.col(name)) for name in columns}
+    updates = {
+        name: F.when(matched, F.col(f"_new.{name}")).otherwise(F.col(name)) for name in columns
+    }
     changed = matched & ~F.col("_new").eqNullSafe(F.struct(*columns))
     joined = target.join(news, list(keys), "left")
     return joined.withColumns({**updates, "changed": changed}).select(*target.columns, "changed")

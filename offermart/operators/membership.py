@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,19 +24,20 @@ class ValueSet:
     def __init__(self, values: DataFrame):
         limit = int(values.sparkSession.conf.get(INLINE_LIMIT_SETTING, str(_INLINE_LIMIT)))
         values = values.dropna()
-        self._inline = sorted(row[0] for row in values.take(limit + 1))
-        self._table = stage(values) if len(self._inline) > limit else None
+        fetched = sorted(row[0] for row in values.take(limit + 1))
+        self._table = stage(values) if len(fetched) > limit else None
+        self._is_listed = cache(lambda column: F.col(column).isin(fetched))
 
     def keep(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows whose `column` is a member."""
         if self._table is None:
-            return rows.where(F.col(column).isin(self._inline))
+            return rows.where(self._is_listed(column))
         return skew_join(rows, self._table.toDF(column), [column], "left_semi")
 
     def flag(self, rows: DataFrame, column: str, name: str) -> DataFrame:
         """All rows, with a boolean `name` that says whether `column` is a member."""
         if self._table is None:
-            flagged = rows.withColumn(name, F.col(column).isin(self._inline))
+            flagged = rows.withColumn(name, self._is_listed(column))
         else:
             members = self._table.toDF(column).withColumn(name, F.lit(True))
             flagged = skew_join(rows, members, [column])

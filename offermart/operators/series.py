@@ -39,8 +39,10 @@ def spells(daily: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     day after it, null if that day is missing.
     """
     by_day = Window.partitionBy(*keys).orderBy("tim_day")
-    before = F.when(F.datediff("tim_day", F.lag("tim_day").over(by_day)) == 1, F.lag(value).over(by_day))
-    after = F.when(F.datediff(F.lead("tim_day").over(by_day), "tim_day") == 1, F.lead(value).over(by_day))
+    follows = F.datediff("tim_day", F.lag("tim_day").over(by_day)) == 1
+    is_followed = F.datediff(F.lead("tim_day").over(by_day), "tim_day") == 1
+    before = F.when(follows, F.lag(value).over(by_day))
+    after = F.when(is_followed, F.lead(value).over(by_day))
     start = F.when(~before.eqNullSafe(F.col(value)), F.col("tim_day"))
     following = f"next_{value}"
     return (

@@ -38,8 +38,8 @@ def managed_targets(warehouse: Warehouse, params: Params) -> DataFrame:
         .agg(F.avg("ite_var_opt_competing").alias("en_bb"))
     )
     advisors = current_portfolio(warehouse).select(SELLER, SITE, *_ADVISOR).distinct()
-    nicknames = warehouse["sellers"].selectExpr(f"cus_cust_id AS {SELLER}", "cus_nickname").distinct()
-    accounts = advisors.join(nicknames, SELLER)
+    nicknames = warehouse["sellers"].selectExpr(f"cus_cust_id AS {SELLER}", "cus_nickname")
+    accounts = advisors.join(nicknames.distinct(), SELLER)
     return skew_join(listings, accounts, [SELLER, SITE], "inner", probe=variations)
 
 

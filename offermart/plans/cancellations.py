@@ -68,7 +68,8 @@ def issue_counts(warehouse: Warehouse, *kinds: str) -> DataFrame:
     """Per order and site with such issues: their number, in one column `<kind>s` per kind."""
     kind = F.col("issue_kind")
     issues = warehouse["order_issues"].where(kind.isin(*kinds))
-    return issues.groupBy(ORDER, SITE).agg(*(F.count_if(kind == name).alias(f"{name}s") for name in kinds))
+    counts = (F.count_if(kind == name).alias(f"{name}s") for name in kinds)
+    return issues.groupBy(ORDER, SITE).agg(*counts)
 
 
 def cancellations_mart(warehouse: Warehouse, params: Params) -> DataFrame:

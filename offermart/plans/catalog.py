@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offermart.functions.dates import utc_date
@@ -117,13 +117,22 @@ def hierarchy(warehouse: Warehouse) -> DataFrame:
 
 
 def product_dimension(warehouse: Warehouse) -> DataFrame:
-    """`hierarchy`, staged once per run because every part of the core mart reads it."""
-    return warehouse.shared("product_dimension", lambda: stage(hierarchy(warehouse)))
+    """The distinct rows of `hierarchy`, staged once per run for all parts of the core mart."""
+
+    def build() -> DataFrame:
+        alike = hierarchy(warehouse).groupBy(*PRODUCT, CODE, DOMAIN, *ATTRIBUTES)
+        rows = alike.agg(F.sum("copies").alias("copies"))
+        product = Window.partitionBy(*PRODUCT)
+        per_product = {
+            "hierarchy_rows": F.sum("copies").over(product),
+            "is_first": F.row_number().over(product.orderBy(*ATTRIBUTES)) == 1,
+        }
+        return stage(rows.withColumns(per_product))
+
+    return warehouse.shared("product_dimension", build)
 
 
 def product_codes(warehouse: Warehouse) -> DataFrame:
-    """Per site and code in scope: the product's id and its number of `hierarchy_rows`."""
-    by_code = product_dimension(warehouse).groupBy(SITE, CODE)
-    return by_code.agg(
-        F.max("prd_product_id").alias("prd_product_id"), F.sum("copies").alias("hierarchy_rows")
-    )
+    """Each product in scope once, with its code, `catalog_domain` and `hierarchy_rows`."""
+    firsts = product_dimension(warehouse).where("is_first")
+    return firsts.selectExpr(*PRODUCT, CODE, f"{DOMAIN} AS catalog_domain", "hierarchy_rows")

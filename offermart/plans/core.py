@@ -6,13 +6,13 @@ aggregation then serve all of them, for any number of days at once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offermart.functions.dates import each_day, within
 from offermart.functions.ids import product_code
-from offermart.functions.measures import in_catalog, line_value, sums, times
-from offermart.operators.bags import stack
+from offermart.functions.measures import in_catalog, line_value, sums
+from offermart.operators.bags import multiply, stack
 from offermart.operators.joins import skew_join
 from offermart.params import DayRange, Params
 from offermart.plans import catalog
@@ -90,12 +90,12 @@ def totals_by_product(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     counts = [name for name in lines.columns if name in _SELLER_COUNTS]
     pooled = catalog.domain_scope(warehouse).blank_others(lines, DOMAIN)
     rows = skew_join(pooled, catalog.product_codes(warehouse), [SITE, CODE], probe=lines)
-    group = [*KEY, "hierarchy_rows"]
+    group = [*KEY, "catalog_domain", "hierarchy_rows"]
     if counts:
-        flags = (F.max(name).alias(name) for name in counts)
+        flags = (F.expr(f"max({name}) AS {name}") for name in counts)
         rows = rows.groupBy(*group, SELLER).agg(*sums(amounts), *flags)
-    weighted = ((F.sum(name) * times("hierarchy_rows")).alias(name) for name in amounts)
-    return rows.groupBy(*group).agg(*weighted, *sums(counts)).drop("hierarchy_rows")
+    totals = rows.groupBy(*group).agg(*sums(amounts + counts))
+    return multiply(totals, amounts, by="hierarchy_rows")
 
 
 def with_known_product_sales(totals: DataFrame) -> DataFrame:
@@ -110,30 +110,41 @@ def with_known_product_sales(totals: DataFrame) -> DataFrame:
     )
 
 
-def day_rows(warehouse: Warehouse, params: Params, days: DayRange) -> DataFrame:
-    """The mart's rows for each of `days`, without the order counters.
+def day_rows(
+    warehouse: Warehouse, params: Params, days: DayRange, counters: DataFrame | None = None
+) -> DataFrame:
+    """The mart's rows for each of `days`, with the order `counters` of their key if given.
 
     Every product in scope has a row each day, with null measures if nothing happened to it. Totals
-    without an active domain of their own fall under their product's domain.
+    without an active domain of their own fall under their product's domain. The products' names
+    are attached last, so the shuffles before that carry only keys and numbers.
     """
     sources = (sale_lines, new_listing_lines, supply_lines)
     lines = stack(source(warehouse, params, days) for source in sources)
     totals = with_known_product_sales(totals_by_product(warehouse, lines))
-    products = catalog.product_dimension(warehouse).select(
-        each_day(days).alias("tim_day"),
-        *PRODUCT,
-        F.col(DOMAIN).alias("catalog_domain"),
-        *ATTRIBUTES,
-        "copies",
-    )
+    products = catalog.product_codes(warehouse)
+    blanks = products.select(each_day(days).alias("tim_day"), *PRODUCT, "catalog_domain")
     measures = LISTING_MEASURES + SALE_MEASURES + SUPPLY_MEASURES
-    copies = times("copies")
-    return (
-        totals.join(products, ["tim_day", *PRODUCT], "full")
+    rows = (
+        stack([totals.withColumn("totals", F.lit(1)), blanks])
         .withColumn(DOMAIN, F.coalesce(DOMAIN, "catalog_domain"))
-        .groupBy(*KEY, *ATTRIBUTES)
-        .agg(*(F.sum(F.col(name) * copies).alias(name) for name in measures))
+        .groupBy(*KEY)
+        .agg(*sums([*measures, "totals"]))
     )
+    if counters is not None:
+        rows = rows.join(counters, KEY, "left")
+    rows = _without_needless_blanks(rows)
+    described = catalog.product_dimension(warehouse).selectExpr(*PRODUCT, *ATTRIBUTES, "copies")
+    mart = multiply(rows.join(described, PRODUCT, "left"), measures, by="copies")
+    return mart.selectExpr(*KEY, *ATTRIBUTES, *rows.columns[len(KEY) :])
+
+
+def _without_needless_blanks(rows: DataFrame) -> DataFrame:
+    """Drop a product's blank row on the days on which it has totals under another domain."""
+    # Partitioned by product alone, so that the join with the products' names reuses the shuffle.
+    same_day = Window.partitionBy(*PRODUCT).orderBy("tim_day").rangeBetween(0, 0)
+    needed = F.col("totals").isNotNull() | (F.count("*").over(same_day) == 1)
+    return rows.withColumn("needed", needed).where("needed").drop("needed", "totals")
 
 
 def _code_of_linked_product() -> Column:

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offermart.functions.dates import utc_midnight, within
-from offermart.functions.measures import times
-from offermart.operators.bags import stack, tally
-from offermart.operators.joins import skew_join
+from offermart.functions.measures import sums, times
+from offermart.operators.bags import multiply, stack, tally
+from offermart.operators.joins import key_filter, skew_join
 from offermart.params import Params
 from offermart.plans import catalog
 from offermart.plans.catalog import CODE
@@ -39,15 +39,16 @@ def order_counters(
     orders = _settled_orders(warehouse, params)
     if created_on is not None:
         orders = orders.where(F.col("tim_day").isin(sorted(created_on)))
-    lines = skew_join(_catalog_lines(warehouse, params).drop(SALE_DAY, ARRIVAL), orders, [ORDER], "inner")
-    return _count(warehouse, lines, F.col("payments"))
+    lines = _catalog_lines(warehouse, params).drop(SALE_DAY, ARRIVAL)
+    return _count(warehouse, skew_join(lines, orders, [ORDER], "inner"), F.col("payments"))
 
 
 def distinct_order_counters(warehouse: Warehouse, params: Params) -> DataFrame:
     """The counters with each order counted once per group, and the `surplus` of the mart's."""
     lines = _catalog_lines(warehouse, params).drop(SALE_DAY, ARRIVAL)
+    pooled = _pool_domains(warehouse, lines)
     per_order = (
-        skew_join(_pool_domains(warehouse, lines), _products(warehouse), ["bid_site", CODE], probe=lines)
+        skew_join(pooled, _products(warehouse), ["bid_site", CODE], probe=lines)
         .groupBy(ORDER, "prd_product_id", DOMAIN)
         .agg(F.sum(times("hierarchy_rows")).alias("lines"))
     )
@@ -63,7 +64,7 @@ def distinct_order_counters(warehouse: Warehouse, params: Params) -> DataFrame:
 
 
 def changed_orders(warehouse: Warehouse, params: Params, previous_run: date) -> DataFrame:
-    """Ids of orders with a bid, payment or order row that counts now and didn't at `previous_run`."""
+    """Orders with a bid, payment or order row that counts now and didn't at `previous_run`."""
     feeds = [
         (_catalog_lines(warehouse, params), SALE_DAY),
         (_payments(warehouse, params), "pay_move_date"),
@@ -84,11 +85,12 @@ def counter_increments(
     A line is worth its order's payments of today, less those that it was already counted with.
     Only the orders in `changed` are looked at. Without a previous run, everything is a gain.
     """
+    only_changed = None if changed is None else key_filter(changed)
 
     def current(rows: DataFrame, day: str | None, flag: str) -> DataFrame:
         was_known = F.lit(False) if previous_run is None else _known_at(previous_run, day)
         rows = rows.where(_known_at(params.run_date, day)).withColumn(flag, was_known).drop(ARRIVAL)
-        return rows if changed is None else skew_join(rows, changed, [ORDER], "left_semi")
+        return only_changed(rows) if only_changed else rows
 
     payments = (
         current(_payments(warehouse, params), "pay_move_date", "old_payment")
@@ -97,7 +99,8 @@ def counter_increments(
     )
     orders = current(_orders(warehouse), None, "old_order").join(payments, ORDER)
     all_lines = _catalog_lines(warehouse, params)
-    lines = skew_join(current(all_lines, SALE_DAY, "old_line"), orders, [ORDER], "inner", probe=all_lines)
+    own_lines = current(all_lines, SALE_DAY, "old_line")
+    lines = skew_join(own_lines, orders, [ORDER], "inner", probe=all_lines)
     counted = F.when(F.col("old_line") & F.col("old_order"), F.col("old_payments")).otherwise(0)
     gain = F.col("payments") - counted
     return _count(warehouse, lines.where(gain > 0), gain)
@@ -113,11 +116,8 @@ def _count(warehouse: Warehouse, lines: DataFrame, weight: Column) -> DataFrame:
             *(F.sum(F.when(F.col(outcome), weight)).alias(outcome) for outcome in _OUTCOMES),
         )
     )
-    return (
-        by_code.join(_products(warehouse), ["bid_site", CODE], "left")
-        .groupBy(*KEY)
-        .agg(*(F.sum(F.col(name) * times("hierarchy_rows")).alias(name) for name in COUNTERS))
-    )
+    resolved = by_code.join(_products(warehouse), ["bid_site", CODE], "left")
+    return multiply(resolved, COUNTERS, by="hierarchy_rows").groupBy(*KEY).agg(*sums(COUNTERS))
 
 
 def _known_at(run_date: date, day: str | None) -> Column:
@@ -127,9 +127,15 @@ def _known_at(run_date: date, day: str | None) -> Column:
 
 def _catalog_lines(warehouse: Warehouse, params: Params) -> DataFrame:
     wanted = (F.col("ite_catalog_listing") == 1) & F.col(ORDER).isNotNull()
-    bids = current_photo(warehouse["bids"], params).where(wanted & within(SALE_DAY, params.since_launch))
+    in_range = within(SALE_DAY, params.since_launch)
+    bids = current_photo(warehouse["bids"], params).where(wanted & in_range)
     return bids.selectExpr(
-        ORDER, f"{SITE} AS bid_site", f"ite_catalog_product_id_str AS {CODE}", DOMAIN, SALE_DAY, ARRIVAL
+        ORDER,
+        f"{SITE} AS bid_site",
+        f"ite_catalog_product_id_str AS {CODE}",
+        DOMAIN,
+        SALE_DAY,
+        ARRIVAL,
     )
 
 

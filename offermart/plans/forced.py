@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offermart.functions.measures import line_value, or_zero, times, total
-from offermart.operators.bags import tally
+from offermart.operators.bags import multiply, tally
 from offermart.operators.joins import skew_join
+from offermart.operators.staging import stage
 from offermart.params import DayRange, Params
 from offermart.sources.schemas import DOMAIN, LISTING, ORDER, SALE_DAY, SITE
 from offermart.sources.slices import counted_sales, current_photo, on_sites
@@ -22,6 +23,8 @@ OWN, ORIGINAL = "BB", "SITE"
 OUTLET = [SITE, "sold_item", "site_bb", "sold_variation"]
 REASON = "cla_reason_detail"
 
+_REPORT_KEY = [SALE_DAY, SITE, "ite_dom_domain_id", "ite_item_id"]
+
 
 def forced_listings(warehouse: Warehouse, params: Params) -> DataFrame:
     """One row per forced listing, with the number of `copies` of its row in the source."""
@@ -33,8 +36,8 @@ def forced_listings(warehouse: Warehouse, params: Params) -> DataFrame:
     return tally(listings, *LISTING, *details, "parent_item_id", "parent_var_id")
 
 
-def outlets(forced: DataFrame) -> DataFrame:
-    """Each forced listing once per outlet. Its own outlet pools all variations under 0."""
+def outlets(warehouse: Warehouse, params: Params) -> DataFrame:
+    """Each forced listing once per outlet, staged. Its own outlet pools all variations under 0."""
     own = F.struct(
         F.col("ite_item_id").alias("sold_item"),
         F.lit(OWN).alias("site_bb"),
@@ -45,7 +48,8 @@ def outlets(forced: DataFrame) -> DataFrame:
         F.lit(ORIGINAL).alias("site_bb"),
         F.col("parent_var_id").alias("sold_variation"),
     )
-    return forced.select("*", F.inline(F.array(own, original))).dropna(subset=OUTLET)
+    both = forced_listings(warehouse, params).select("*", F.inline(F.array(own, original)))
+    return warehouse.shared(f"outlets for {params}", lambda: stage(both.dropna(subset=OUTLET)))
 
 
 def watched_sales(warehouse: Warehouse, params: Params, days: DayRange | None = None) -> DataFrame:
@@ -83,17 +87,10 @@ def claims(warehouse: Warehouse) -> DataFrame:
 
 def orders_report(warehouse: Warehouse, params: Params) -> DataFrame:
     """Units and value per day, forced listing and outlet."""
-    watched = outlets(forced_listings(warehouse, params))
+    watched = outlets(warehouse, params)
     daily = daily_outlet_sales(watched_sales(warehouse, params), watched)
-    return skew_join(watched, daily, OUTLET, "inner").select(
-        SALE_DAY,
-        SITE,
-        "ite_dom_domain_id",
-        "ite_item_id",
-        "ite_item_status",
-        "site_bb",
-        *((F.col(name) * F.col("copies")).alias(name) for name in ("si", "gmv")),
-    )
+    paired = multiply(skew_join(watched, daily, OUTLET, "inner"), ["si", "gmv"], by="copies")
+    return paired.select(*_REPORT_KEY, "ite_item_status", "site_bb", "si", "gmv")
 
 
 def claims_report(warehouse: Warehouse, params: Params) -> DataFrame:
@@ -102,7 +99,7 @@ def claims_report(warehouse: Warehouse, params: Params) -> DataFrame:
     Sales without a claim share the null reason with claims that give none. That row appears only
     if there is such a claim, and its value then includes those sales.
     """
-    watched = outlets(forced_listings(warehouse, params))
+    watched = outlets(warehouse, params)
     sales = watched_sales(warehouse, params)
     by_order = (
         at_outlets(sales, watched)
@@ -119,19 +116,14 @@ def claims_report(warehouse: Warehouse, params: Params) -> DataFrame:
         )
         .where(F.col("cant_cases").isNotNull())
     )
-    return skew_join(watched, daily, OUTLET, "inner").select(
-        SALE_DAY,
-        SITE,
-        "ite_dom_domain_id",
-        "ite_item_id",
-        "site_bb",
-        REASON,
-        *((F.col(name) * F.col("copies")).alias(name) for name in ("cant_cases", "gmv_bb")),
-    )
+    measures = ["cant_cases", "gmv_bb"]
+    paired = multiply(skew_join(watched, daily, OUTLET, "inner"), measures, by="copies")
+    return paired.select(*_REPORT_KEY, "site_bb", REASON, *measures)
 
 
 def status_counts(warehouse: Warehouse, params: Params) -> DataFrame:
     """The number of forced listings per site, domain and status, dated yesterday."""
     day = F.lit(params.yesterday).alias(SALE_DAY)
     domain = F.col("ite_dom_domain_id").alias(DOMAIN)
-    return tally(forced_listings(warehouse, params), day, SITE, domain, "ite_item_status", name="items")
+    listings = forced_listings(warehouse, params)
+    return tally(listings, day, SITE, domain, "ite_item_status", name="items")

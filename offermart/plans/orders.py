@@ -33,7 +33,8 @@ def app_channels(warehouse: Warehouse) -> DataFrame:
     described = F.col("mapp_app_desc")
     app_type = F.when(described.startswith(MOBILE_SITE_PREFIX), MOBILE_SITE).otherwise(described)
     types = apps.selectExpr("mapp_app_type AS app_type", "mapp_mobile_flag")
-    channels = apps.select("mapp_app_id", app_type.alias("app_type")).join(types, "app_type", "left")
+    typed = apps.select("mapp_app_id", app_type.alias("app_type"))
+    channels = typed.join(types, "app_type", "left")
     return tally(channels, "mapp_app_id", "app_type", "mapp_mobile_flag", name="app_matches")
 
 
@@ -82,9 +83,14 @@ def detail_rows(
         catalog.domain_scope(warehouse)
         .keep(sales, DOMAIN)
         .groupBy(SALE_DAY, SITE, DOMAIN, "bid_sell_rep_level", SELLER, "mapp_app_id", *flags)
-        .agg(F.sum("bid_quantity_ok").alias("si"), F.sum(line_value("bid_current_price")).alias("gmv"))
+        .agg(
+            F.sum("bid_quantity_ok").alias("si"),
+            F.sum(line_value("bid_current_price")).alias("gmv"),
+        )
+    )
+    accounts = warehouse["sellers"].selectExpr(
+        f"cus_cust_id AS {SELLER}", "seller_segmento AS segmento"
     )
-    accounts = warehouse["sellers"].selectExpr(f"cus_cust_id AS {SELLER}", "seller_segmento AS segmento")
     segments = tally(accounts, SELLER, "segmento", name="seller_matches")
     matches = times("seller_matches") * times("app_matches")
     conditions = {"ts": None, **{name: F.col(name) for name in standings}}

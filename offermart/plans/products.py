@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offermart.functions.measures import in_catalog, line_value, or_zero, times
-from offermart.operators.bags import tally
+from offermart.operators.bags import multiply, tally
 from offermart.operators.joins import skew_join
 from offermart.params import Params
 from offermart.plans import catalog
@@ -54,9 +54,7 @@ def product_sales(warehouse: Warehouse, params: Params) -> DataFrame:
         )
     )
     products = tally(_standings(warehouse), *PRODUCT, name="standings")
-    return products.join(sales, PRODUCT, "left").select(
-        *PRODUCT, *((F.col(name) * F.col("standings")).alias(name) for name in _SALES)
-    )
+    return multiply(products.join(sales, PRODUCT, "left"), _SALES, by="standings")
 
 
 def price_floor(warehouse: Warehouse, params: Params) -> DataFrame:
@@ -72,7 +70,8 @@ def ordinary_prices(warehouse: Warehouse, params: Params) -> DataFrame:
         & (F.col("ite_condition") == "new")
         & (F.col("ite_auction_start") >= params.launch_date)
     )
-    return by_product(listings).groupBy(*PRODUCT).agg(F.min("ite_current_price").alias("precio_vip"))
+    lowest = F.min("ite_current_price").alias("precio_vip")
+    return by_product(listings).groupBy(*PRODUCT).agg(lowest)
 
 
 def competitor_prices(warehouse: Warehouse, params: Params) -> DataFrame:

@@ -91,8 +91,8 @@ def order_counters_distinct(
 def core_mart(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """Yesterday's rows of the core mart, complete with their order counters."""
     warehouse = Warehouse(spark, source_dir)
-    rows = core.day_rows(warehouse, params, params.last_days(1))
-    return rows.join(counters.order_counters(warehouse, params, [params.yesterday]), core.KEY, "left")
+    counted = counters.order_counters(warehouse, params, [params.yesterday])
+    return core.day_rows(warehouse, params, params.last_days(1), counted)
 
 
 def product_offers(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
@@ -203,6 +203,8 @@ def item_status_daily(
     return forced.status_counts(Warehouse(spark, source_dir), params)
 
 
-def advisor_candidates(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def advisor_candidates(
+    spark: SparkSession, source_dir: str, params: Params = DEFAULTS
+) -> DataFrame:
     """Each advisor's managed listings that are ready for the competition, or already in it."""
     return advisors.advisor_targets(Warehouse(spark, source_dir), params)

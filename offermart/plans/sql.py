@@ -375,7 +375,8 @@ def segmented_sales(run_date: str) -> str:
 def issues_of_kind(kind: str) -> str:
     """A join that repeats a row per issue of `kind` on its order, and sets `has_<kind>`."""
     return f"""
-    LEFT JOIN (SELECT ord_order_id, sit_site_id, true AS has_{kind}, cla_reason_detail AS {kind}_reason
+    LEFT JOIN (SELECT ord_order_id, sit_site_id, true AS has_{kind},
+                      cla_reason_detail AS {kind}_reason
                FROM order_issues WHERE issue_kind = '{kind}') USING (ord_order_id, sit_site_id)"""
 
 

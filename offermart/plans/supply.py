@@ -64,5 +64,6 @@ def optin_candidates(warehouse: Warehouse, params: Params) -> DataFrame:
 
 def sellers_listings(warehouse: Warehouse, params: Params) -> DataFrame:
     """Supply and opt-in candidates side by side; a side without rows has null measures."""
-    both = supply_by_domain(warehouse, params).join(optin_candidates(warehouse, params), _KEY, "full")
+    supply, candidates = supply_by_domain(warehouse, params), optin_candidates(warehouse, params)
+    both = supply.join(candidates, _KEY, "full")
     return both.withColumnRenamed("tim_day", SALE_DAY)

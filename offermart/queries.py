@@ -7,7 +7,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from offermart.analytics import advisors, forcing, issues, optin, products, sellers, shares, sketches
+from offermart.analytics import (
+    advisors,
+    forcing,
+    issues,
+    optin,
+    products,
+    sellers,
+    shares,
+    sketches,
+)
 from offermart.audits import keys, maturity, reconciliations, references, winners
 from offermart.graphs import listings as listing_graph
 from offermart.graphs import products as product_graph

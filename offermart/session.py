@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from offermart import files
 
+T = TypeVar("T")
+R = TypeVar("R")
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -19,6 +25,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Sketches are kept per site and domain, which is more groups than the default of 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # A night has more distinct stages than the 100 whose compiled code Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -49,6 +57,16 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.set(key, value)
 
 
+def concurrently(
+    spark: SparkSession, function: Callable[[T], R], items: Iterable[T], threads: int
+) -> list[R]:
+    """`function` of each item, called from threads that keep the caller's job group and tags."""
+    with ThreadPoolExecutor(threads) as pool:
+        # Each call is wrapped anew, or the threads would share one set of Spark's job properties.
+        calls = [pool.submit(inheritable_thread_target(spark)(function), item) for item in items]
+    return [call.result() for call in calls]
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, empty folder that all executors reach. It goes away with the application."""
     folder = f"{_shared_root(spark).rstrip('/')}/offermart-{uuid4().hex}"
@@ -71,7 +89,7 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
 
 
 def _shared_root(spark: SparkSession) -> str:
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
     if configured:
         return configured
     master = spark.sparkContext.master

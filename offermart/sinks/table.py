@@ -14,8 +14,9 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
+from threading import Lock
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
@@ -24,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offermart import files
 from offermart.operators.staging import reads_little
-from offermart.sources.schemas import Columns, check_columns, ddl
+from offermart.session import scoped_settings
+from offermart.sources.schemas import Columns, SchemaError, check_columns, ddl
 
 # Takes one argument per partition column and says whether that partition is meant.
 PartitionFilter = Callable[..., bool]
@@ -33,6 +35,10 @@ Marks = Mapping[str, Any]
 # The folder name that Spark gives to a null or empty partition value.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+# Left alone, Spark lists every folder in a task of its own, which costs more than the listing.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTING = Lock()
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -71,9 +77,10 @@ class StoredTable:
         self.marks: Marks = {}
         self._data = f"{self.path}/data"
         self._folders: list[str] = []
-        versions = files.find(spark, self.path, "versions/*.json")
-        if versions:
-            self._adopt(json.loads(files.read_text(spark, f"{self.path}/{versions[-1]}")))
+        if state := _latest_state(spark, self.path):
+            if _spec_in(state) != spec:
+                raise SchemaError(f"{self.path} was stored with other columns or partitioning")
+            self._adopt(state)
 
     def sibling(self, spec: TableSpec) -> StoredTable:
         """Another table in the same folder."""
@@ -86,12 +93,14 @@ class StoredTable:
     def read(self, where: PartitionFilter = everything) -> DataFrame:
         """The rows of the partitions that `where` accepts. The others aren't even listed."""
         columns = self.spec.columns
-        paths = [f"{self._data}/{name}" for name in self._folders if where(*self._partition_of(name))]
-        if not paths:
+        wanted = [name for name in self._folders if where(*self._partition_of(name))]
+        if not wanted:
             nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
             return self.spark.range(0).selectExpr(*nulls).limit(0)
         reader = self.spark.read.schema(ddl(columns)).option("basePath", self._data)
-        rows = reader.parquet(*paths).selectExpr(*columns)
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with _LISTING, scoped_settings(self.spark, {_LISTING_TASKS: cores}):
+            rows = reader.parquet(*(f"{self._data}/{name}" for name in wanted)).selectExpr(*columns)
         # A folder name can't tell empty text from null, and text that names folders is never null.
         texts = {name: "" for name in self.spec.partition_by if columns[name] == "string"}
         return rows.fillna(texts) if texts else rows
@@ -116,7 +125,12 @@ class StoredTable:
 
     def publish(self, folders: list[str], marks: Marks) -> None:
         """Make the table consist of these data folders from now on."""
-        state = {"version": self.version + 1, "marks": {**self.marks, **marks}, "folders": folders}
+        state = {
+            "version": self.version + 1,
+            "spec": asdict(self.spec),
+            "marks": {**self.marks, **marks},
+            "folders": folders,
+        }
         path = f"{self.path}/versions/{state['version']:010d}.json"
         files.create_text(self.spark, path, json.dumps(state, indent=1))
         self._adopt(state)
@@ -150,6 +164,24 @@ class StoredTable:
         self.version, self.marks, self._folders = state["version"], state["marks"], state["folders"]
 
 
+def open_table(spark: SparkSession, folder: str, name: str) -> StoredTable:
+    """Open an existing table by name, with the columns that it was stored with."""
+    state = _latest_state(spark, f"{folder}/{name}")
+    if state is None:
+        raise FileNotFoundError(f"There is no table {name} in {folder}")
+    return StoredTable(spark, folder, _spec_in(state))
+
+
+def _latest_state(spark: SparkSession, path: str) -> dict[str, Any] | None:
+    versions = files.find(spark, path, "versions/*.json")
+    return json.loads(files.read_text(spark, f"{path}/{versions[-1]}")) if versions else None
+
+
+def _spec_in(state: Mapping[str, Any]) -> TableSpec:
+    stored = state["spec"]
+    return TableSpec(stored["name"], stored["columns"], tuple(stored["partition_by"]))
+
+
 def _parse(text: str, kind: str) -> date | str | None:
     if text == _NO_VALUE:
         return None if kind == "date" else ""

@@ -8,6 +8,7 @@ from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offermart.session import concurrently
 from offermart.sources.schemas import SOURCES, SchemaError, check_columns, ddl
 
 T = TypeVar("T")
@@ -31,12 +32,15 @@ class Warehouse:
 
     def check(self, tables: Iterable[str] = SOURCES) -> None:
         """Check several tables up front and report all of their schema problems together."""
-        problems = []
-        for table in tables:
+
+        def problem_of(table: str) -> str | None:
             try:
                 self[table]
             except SchemaError as error:
-                problems.append(str(error))
+                return str(error)
+            return None
+
+        problems = list(filter(None, concurrently(self.spark, problem_of, tables, len(SOURCES))))
         if problems:
             raise SchemaError("\n".join(problems))
 

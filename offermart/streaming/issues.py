@@ -45,7 +45,9 @@ def start_forced_issue_windows(
     A batch is counted per order before the lookup and per day before it is spread over windows.
     The counts live in the table, so no window is ever closed to late issues.
     """
-    orders = warehouse.shared(f"forced_orders for {params}", lambda: stage(_forced_orders(warehouse, params)))
+    orders = warehouse.shared(
+        f"forced_orders for {params}", lambda: stage(_forced_orders(warehouse, params))
+    )
     starts = F.sequence(F.date_sub("opened_dt", WINDOW_DAYS - 1), "opened_dt")
 
     def store(batch: DataFrame, marks: Marks) -> None:
@@ -59,7 +61,9 @@ def start_forced_issue_windows(
         )
         accumulate(table, windows.drop("opened_dt"), _KEY, marks)
 
-    return start_stream(issues.select(ORDER, SITE, "issue_kind", "opened_dt"), table, store, options)
+    return start_stream(
+        issues.select(ORDER, SITE, "issue_kind", "opened_dt"), table, store, options
+    )
 
 
 def _forced_orders(warehouse: Warehouse, params: Params) -> DataFrame:

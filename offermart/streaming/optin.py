@@ -36,7 +36,8 @@ def start_optin_progress(
     The state is six dates per listing, all of them a least or greatest day, so days may come in
     any order and any number of times.
     """
-    first_ready, competing = F.min(_day_if("ite_var_opt_ready_for_optin")), _day_if("ite_var_opt_competing")
+    first_ready = F.min(_day_if("ite_var_opt_ready_for_optin"))
+    competing = _day_if("ite_var_opt_competing")
     progress = history.groupBy(*LISTING).agg(
         F.min("tim_day").alias("first_seen"),
         F.max("tim_day").alias("last_seen"),

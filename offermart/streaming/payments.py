@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from offermart.functions.dates import MICROS_PER_DAY
 from offermart.operators.joins import SALT, add_salt
-from offermart.sinks.table import StoredTable, TableSpec
+from offermart.sinks.table import Marks, StoredTable, TableSpec
 from offermart.sources.schemas import ARRIVAL, ORDER, SITE
 from offermart.sources.slices import is_settled
 from offermart.streaming.runner import CATCH_UP, StreamOptions, start_stream
@@ -58,16 +59,27 @@ def start_order_payments(
         ORDER, "pay_status_id", "pay_move_date", f"{ARRIVAL} AS payment_arrival"
     )
     placed = orders.selectExpr(
-        f"odr_order_id AS {ORDER}", SITE, "odr_created_dt", "odr_status_id", f"{ARRIVAL} AS order_arrival"
+        f"odr_order_id AS {ORDER}",
+        SITE,
+        "odr_created_dt",
+        "odr_status_id",
+        f"{ARRIVAL} AS order_arrival",
     )
     keys = [ORDER]
     if table.marks[_HOT_ORDERS]:
         paid, placed = add_salt(paid, placed, keys, table.marks[_HOT_ORDERS], _SALTS)
         keys.append(SALT)
 
-    span = f"INTERVAL {PAIRING_DAYS} DAYS"
-    in_time = f"payment_arrival >= order_arrival - {span} AND payment_arrival <= order_arrival + {span}"
-    condition = F.expr(" AND ".join([*(f"paid.{key} = placed.{key}" for key in keys), in_time]))
+    # Spark derives from these bounds when to let rows go. Their days follow the session's time
+    # zone, so they are a day too wide, and the distance in microseconds has the last word.
+    held = f"INTERVAL {PAIRING_DAYS + 1} DAYS"
+    conditions = [
+        *(f"paid.{key} = placed.{key}" for key in keys),
+        f"payment_arrival >= order_arrival - {held}",
+        f"payment_arrival <= order_arrival + {held}",
+    ]
+    distance = F.abs(F.unix_micros("payment_arrival") - F.unix_micros("order_arrival"))
+    condition = F.expr(" AND ".join(conditions))
     pairs = (
         paid.withWatermark("payment_arrival", disorder)
         .alias("paid")
@@ -80,6 +92,11 @@ def start_order_payments(
             "pay_status_id",
             F.datediff("pay_move_date", "odr_created_dt").alias("days_to_pay"),
             F.greatest("order_arrival", "payment_arrival").alias("paired_at"),
+            (distance <= PAIRING_DAYS * MICROS_PER_DAY).alias("in_time"),
         )
     )
-    return start_stream(pairs, table, table.append, options)
+
+    def store(batch: DataFrame, marks: Marks) -> None:
+        table.append(batch.where("in_time").drop("in_time"), marks)
+
+    return start_stream(pairs, table, store, options)

@@ -7,7 +7,6 @@ checkpoint. It shows what the job makes of real data before it is pointed at a l
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -17,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from offermart.functions.measures import line_value, total
 from offermart.operators.joins import hot_keys
-from offermart.operators.staging import input_bytes
+from offermart.operators.staging import input_bytes, reads_little
 from offermart.params import DEFAULTS, Params
 from offermart.session import scratch_folder, temporary_folder
 from offermart.sinks.table import StoredTable, TableSpec
@@ -44,14 +43,14 @@ def replay(
     """
     spark = warehouse.spark
     target_dir = scratch_folder(spark)
-    needed = math.ceil(max(input_bytes(warehouse[feed]) for feed in feeds) / _BYTES_PER_PARTITION)
-    options = StreamOptions(partitions=min(needed, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    options = _options_for(max((warehouse[feed] for feed in feeds), key=input_bytes))
     with temporary_folder(spark) as landing:
         for delivery in _deliveries(warehouse[feeds[0]], deliveries):
             for feed in feeds:
                 warehouse[feed].where(delivery).write.mode("append").parquet(f"{landing}/{feed}")
             streams = (read_feed(spark, f"{landing}/{feed}", feed) for feed in feeds)
-            start(*streams, StoredTable(spark, target_dir, spec), options=options).awaitTermination()
+            table = StoredTable(spark, target_dir, spec)
+            start(*streams, table, options=options).awaitTermination()
     return StoredTable(spark, target_dir, spec)
 
 
@@ -59,8 +58,9 @@ def stream_site_totals(
     spark: SparkSession, source_dir: str, params: Params = DEFAULTS, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """The daily site totals of units and value, after all bids have streamed in."""
+    warehouse = Warehouse(spark, source_dir)
     start = partial(bids.start_site_totals, params=params)
-    return replay(Warehouse(spark, source_dir), ["bids"], bids.SITE_TOTALS, start, deliveries).read()
+    return replay(warehouse, ["bids"], bids.SITE_TOTALS, start, deliveries).read()
 
 
 def stream_orders_mart(
@@ -94,16 +94,18 @@ def stream_order_payments(
 ) -> DataFrame:
     """The pairs of order and settled payment, after both tables have streamed in side by side."""
     warehouse, feeds = Warehouse(spark, source_dir), ["purchase_orders", "payments"]
-    start = partial(payments.start_order_payments, hot_orders=hot_keys(warehouse["payments"], [ORDER]))
+    hot_orders = hot_keys(warehouse["payments"], [ORDER])
+    start = partial(payments.start_order_payments, hot_orders=hot_orders)
     return replay(warehouse, feeds, payments.ORDER_PAYMENTS, start, deliveries).read()
 
 
 def stream_winner_changes(
     spark: SparkSession, source_dir: str, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Each product's current winner and number of changes, after all status rows have streamed in."""
+    """Each product's winner and number of changes, after all status rows have streamed in."""
     warehouse, start = Warehouse(spark, source_dir), winners.start_winner_changes
-    return winners.read_winners(replay(warehouse, ["product_status"], winners.WINNERS, start, deliveries))
+    table = replay(warehouse, ["product_status"], winners.WINNERS, start, deliveries)
+    return winners.read_winners(table)
 
 
 def stream_optin_progress(
@@ -123,6 +125,15 @@ def stream_forced_issue_windows(
     return replay(warehouse, ["order_issues"], issues.ISSUE_WINDOWS, start, deliveries).read()
 
 
+def _options_for(feed: DataFrame) -> StreamOptions:
+    """Spark can't coalesce a stream's state, so a small feed is given few partitions up front."""
+    if not reads_little(feed):
+        return StreamOptions()
+    available = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = 1 + input_bytes(feed) // _BYTES_PER_PARTITION
+    return StreamOptions(partitions=min(needed, available), state_on_disk=False)
+
+
 def _deliveries(rows: DataFrame, count: int) -> list[Column]:
     """Conditions that split all of time into `count` spans, or fewer if `rows` has few times."""
     if ARRIVAL in rows.columns:

@@ -15,31 +15,35 @@ from offermart.sources.schemas import SOURCES, ddl
 _LAST_BATCH = "last_stream_batch"
 
 _STREAM_SETTINGS = {
-    # Keeps "90 days" equal to 90 times 24 hours in time arithmetic.
-    "spark.sql.session.timeZone": "UTC",
-    # State lives off the heap and only its changes are checkpointed, so it may outgrow memory.
+    # No job emits rows when only the watermark moves; old state goes with the next real batch.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No job emits rows when only the watermark moves; old state goes with the next real batch.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # One store per partition for both sides of a join, instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
 @dataclass(frozen=True)
 class StreamOptions:
-    """How a stream runs.
+    """How a stream runs. One that keeps state stays with the layout that it first started with.
 
     Attributes:
         interval: Time between batches, such as '1 minute'. Without one, the stream takes what has
             arrived and stops, to be started again by a scheduler.
-        partitions: Shuffle and state partitions, by default the session's. A stream that keeps
-            state stays with the number that it first started with.
+        partitions: Shuffle and state partitions, by default the session's.
+        state_on_disk: Whether state is kept in RocksDB, where it may outgrow memory. Spark's
+            default store is several times faster as long as it doesn't.
     """
 
     interval: str | None = None
     partitions: int | None = None
+    state_on_disk: bool = True
 
 
 CATCH_UP = StreamOptions()
@@ -71,7 +75,7 @@ def start_stream(
             # The stream's own state advances only if the batch is computed.
             batch.write.format("noop").mode("append").save()
 
-    settings = dict(_STREAM_SETTINGS)
+    settings = _STREAM_SETTINGS | (_STATE_ON_DISK if options.state_on_disk else {})
     if options.partitions:
         settings["spark.sql.shuffle.partitions"] = str(options.partitions)
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}

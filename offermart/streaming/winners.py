@@ -68,12 +68,16 @@ def _versions(rows: DataFrame) -> DataFrame:
 
 def _advance(stored: DataFrame, new_versions: DataFrame) -> DataFrame:
     """All stored products, with the `new_versions` folded into those that they belong to."""
-    news = new_versions.groupBy(*PRODUCT).agg(F.min("began").alias("oldest"), F.max("began").alias("newest"))
+    news = new_versions.groupBy(*PRODUCT).agg(
+        F.min("began").alias("oldest"), F.max("began").alias("newest")
+    )
     in_order = F.when(F.col("oldest") >= F.col("open_version"), F.col("open_version")).otherwise(
         F.raise_error(F.concat_ws(" ", F.lit("Status rows out of order for"), *PRODUCT))
     )
     affected = stored.join(news, PRODUCT)
-    reopened = affected.select(*PRODUCT, in_order.alias("began"), F.col("current_winner").alias("winner"))
+    reopened = affected.select(
+        *PRODUCT, in_order.alias("began"), F.col("current_winner").alias("winner")
+    )
     versions = _versions(new_versions.unionByName(reopened))
     versions = skew_join(versions, news, PRODUCT, "inner", probe=new_versions)
 
@@ -112,7 +116,8 @@ def _fold(stretches: DataFrame, *within: Column) -> DataFrame:
     """Join each product's consecutive stretches into one, or one per value of `within`."""
     by_time = Window.partitionBy(*PRODUCT, *within).orderBy("began")
     has_earlier = F.row_number().over(by_time) > 1
-    opens_with_change = has_earlier & ~F.lag("last_winner").over(by_time).eqNullSafe(F.col("first_winner"))
+    previous_winner = F.lag("last_winner").over(by_time)
+    opens_with_change = has_earlier & ~previous_winner.eqNullSafe(F.col("first_winner"))
     last_change = F.coalesce("last_change", F.when(F.col("opens_with_change"), F.col("began")))
     return (
         stretches.withColumn("opens_with_change", opens_with_change)

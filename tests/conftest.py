@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from offermart.operators.joins import HOT_KEY_SETTING
+from offermart.operators.joins import BROADCAST_KEYS_SETTING, HOT_KEY_SETTING
 from offermart.operators.membership import INLINE_LIMIT_SETTING
 from offermart.operators.staging import SMALL_INPUT_SETTING
 from offermart.session import build_session, scoped_settings
@@ -21,14 +21,14 @@ AS_IF_LARGE = {
     SMALL_INPUT_SETTING: "0",
     HOT_KEY_SETTING: "3",
     INLINE_LIMIT_SETTING: "1",
+    BROADCAST_KEYS_SETTING: "1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+def spark() -> SparkSession:
     settings = {
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
         # Not UTC, and with daylight saving time, so that any reliance on the time zone shows.

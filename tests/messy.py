@@ -27,7 +27,8 @@ _SELLERS = range(1, 9)
 _ORDERS = range(1, 301)
 _PRICES = [money(amount) for amount in (10, 0, 0.01, 7.5, 10, 19.99, 250, -3, 9_999_999_999.99)]
 # Days before the run date, dense around the ends of every window that a job uses.
-_AGES = [1, 1, 1, -1, 0, 2, 3, 4, 7, 8, 14, 15, 16, 29, 30, 31, 32, 60, 79, 80, 89, 90, 91, 92, 278, 279]
+_AGES = [1, 1, 1, -1, 0, 2, 3, 4, 7, 8, 14, 15, 16, 29, 30, 31, 32]
+_AGES += [60, 79, 80, 89, 90, 91, 92, 278, 279]
 
 
 class _Dice(Random):

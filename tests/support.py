@@ -88,6 +88,12 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan in full, as `explain("formatted")` prints it."""
+    utilities = frame.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(frame._jdf.queryExecution(), "formatted")
+
+
 def run_sql(statement: str, source_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in SOURCES:

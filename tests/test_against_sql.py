@@ -2,38 +2,62 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from offermart.queries import QUERIES
-from tests.support import assert_matches_sql
+from tests.conftest import AS_IF_LARGE
+from tests.support import assert_matches_sql, plan_of
 
 # A query's statement is the constant of the same name, in capitals, in its package's `sql` module.
 STATEMENTS = {
     name.lower(): statement
     for package in ("plans", "jobs", "audits", "analytics", "graphs", "streaming")
     for name, statement in vars(import_module(f"offermart.{package}.sql")).items()
-    if name.isupper()
+    if name.isupper() and name.lower() in QUERIES
 }
-CASES = [
-    pytest.param(query, STATEMENTS[name], id=name)
-    for name, query in QUERIES.items()
-    if name in STATEMENTS
-]
 
-
-@pytest.mark.parametrize(("query", "statement"), CASES)
-def test_on_the_sample_warehouse(spark, sample_dir, query, statement):
-    assert assert_matches_sql(query(spark, sample_dir), statement, sample_dir) > 0
-
-
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize(("query", "statement"), CASES)
-def test_on_messy_rows_with_salted_joins(spark, messy_dir, query, statement):
-    assert assert_matches_sql(query(spark, messy_dir), statement, messy_dir) > 0
-
-
-@pytest.mark.parametrize(("query", "statement"), CASES)
-def test_on_empty_tables(spark, empty_dir, query, statement):
-    assert_matches_sql(query(spark, empty_dir), statement, empty_dir)
+SETTINGS = {"sample_dir": {}, "messy_dir": AS_IF_LARGE, "empty_dir": {}}
+UNWANTED_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+
+
+def compare(spark, name, source_dir, settings):
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    rows = QUERIES[name](session, source_dir)
+    assert not [step for step in UNWANTED_STEPS if step in plan_of(rows)]
+    return assert_matches_sql(rows, STATEMENTS[name], source_dir)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected cases, started side by side, because one small query leaves most cores idle."""
+    cases = [
+        (item.callspec.params["name"], item.callspec.params["folder"])
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    paths = {folder: request.getfixturevalue(folder) for _, folder in cases}
+    pool = ThreadPoolExecutor(5)
+    yield {
+        (name, folder): pool.submit(compare, spark, name, paths[folder], SETTINGS[folder])
+        for name, folder in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("folder", SETTINGS)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_equals_its_statement(comparisons, name, folder):
+    rows = comparisons[name, folder].result()
+    assert rows > 0 or folder == "empty_dir"
+
+
+def test_only_sketches_and_models_lack_a_statement():
+    for name in QUERIES.keys() - STATEMENTS.keys():
+        assert QUERIES[name].__module__.startswith(
+            ("offermart.models", "offermart.analytics.sketches")
+        )
