@@ -14,7 +14,7 @@ from offermart.params import DEFAULTS, Params
 from offermart.plans.advisors import current_portfolio, managed_targets, optin_yesterday
 from offermart.plans.products import SALES_DAYS
 from offermart.sources.schemas import LISTING, SELLER, SITE
-from offermart.sources.slices import counted_sales, is_optin_candidate
+from offermart.sources.slices import by_seller, counted_sales, is_optin_candidate
 from offermart.sources.warehouse import Warehouse
 
 _ADVISOR = [SITE, "asesor_id"]
@@ -32,9 +32,12 @@ def portfolio_periods_merged(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def advisor_scorecard(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """Rank each site's advisors by the share of their target listings that already compete."""
+    warehouse = Warehouse(spark, source_dir)
+    advisors = current_portfolio(warehouse).select(SELLER, *_ADVISOR).distinct()
+    accounts = advisors.join(by_seller(warehouse["sellers"]).select(SELLER).distinct(), SELLER)
     competing = F.when(F.col("en_bb") > 0, F.col("ite_item_id"))
     scores = (
-        managed_targets(Warehouse(spark, source_dir), params)
+        managed_targets(warehouse, params, accounts)
         .groupBy(*_ADVISOR)
         .agg(
             F.count_distinct(SELLER).alias("sellers"),

@@ -121,3 +121,19 @@ WINNER_AUDIT = f"""
                 WHEN own_price IS NULL THEN 'unpriced'
                 WHEN own_price = best_price THEN 'cheapest' ELSE 'undercut' END AS verdict
     FROM compared"""
+
+SOURCE_FRESHNESS = f"""
+    WITH dated(table_name, sit_site_id, day) AS (
+        SELECT 'bids', sit_site_id, tim_day_winning_date FROM bids WHERE photo_id = 'TODATE'
+        UNION ALL SELECT 'purchase_orders', sit_site_id, odr_created_dt FROM purchase_orders
+        UNION ALL SELECT 'payments', NULL, pay_move_date FROM payments
+        UNION ALL SELECT 'order_issues', sit_site_id, opened_dt FROM order_issues
+        UNION ALL SELECT 'listings', sit_site_id, ite_auction_start FROM {plans.CURRENT_LISTINGS}
+        UNION ALL SELECT 'live_listings', sit_site_id, tim_day FROM live_listings
+        UNION ALL SELECT 'optin_history', sit_site_id, tim_day FROM optin_history)
+    SELECT table_name, sit_site_id, count(*) FILTER (age = 1) AS row_count,
+           count(*) FILTER (age > 1) / 4 AS usual_rows,
+           CASE WHEN 2 * row_count >= usual_rows THEN 'loaded' WHEN row_count > 0 THEN 'thin'
+                ELSE 'missing' END AS verdict
+    FROM (SELECT *, {plans.RUN_DATE} - day AS age FROM dated)
+    WHERE age IN (1, 8, 15, 22, 29) GROUP BY table_name, sit_site_id"""

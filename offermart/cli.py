@@ -8,22 +8,38 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from offermart.functions.dates import utc_midnight
 from offermart.jobs import bids_load, core_mart, dimensions, listings_load, marts, nightly, targets
-from offermart.params import DayRange, Params
+from offermart.params import DEFAULTS, DayRange, Params
 from offermart.queries import QUERIES
 from offermart.session import build_session
 from offermart.sinks.table import StoredTable, open_table
 from offermart.sources.schemas import SchemaError
 from offermart.sources.warehouse import Warehouse
+from offermart.streaming import bids, issues, optin, payments, winners
+from offermart.streaming.runner import StreamOptions, read_feed
 
 log = logging.getLogger(__name__)
 
 Arguments = argparse.Namespace
 
+_STREAMS = {
+    spec.name: (spec, start, feeds)
+    for spec, start, *feeds in [
+        (bids.SITE_TOTALS, bids.start_site_totals, "bids"),
+        (bids.ORDERS_DETAIL, bids.start_orders_detail, "bids"),
+        (bids.DISTINCT_BIDS, bids.start_distinct_bids, "bids"),
+        (payments.ORDER_PAYMENTS, payments.start_order_payments, "purchase_orders", "payments"),
+        (winners.WINNERS, winners.start_winner_changes, "product_status"),
+        (optin.OPTIN_PROGRESS, optin.start_optin_progress, "optin_history"),
+        (issues.ISSUE_WINDOWS, issues.start_forced_issue_windows, "order_issues"),
+    ]
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one subcommand and return the exit code: 0, or 1 if a schema check or a job failed."""
@@ -58,7 +74,7 @@ def _backfill(spark: SparkSession, arguments: Arguments) -> None:
     """Rebuild a range of days of the core mart."""
     table = StoredTable(spark, arguments.targets, targets.CORE_MART)
     days = DayRange(arguments.first_day, arguments.last_day)
-    core_mart.backfill_core_mart(Warehouse(spark, arguments.sources), table, Params(), days)
+    core_mart.backfill_core_mart(Warehouse(spark, arguments.sources), table, DEFAULTS, days)
 
 
 def _advance_counters(spark: SparkSession, arguments: Arguments) -> None:
@@ -71,8 +87,8 @@ def _advance_counters(spark: SparkSession, arguments: Arguments) -> None:
 def _load_bids(spark: SparkSession, arguments: Arguments) -> None:
     """Land the bids that arrived before a run date in folders by photo and day."""
     table = StoredTable(spark, arguments.targets, bids_load.LANDED_BIDS)
-    bids = Warehouse(spark, arguments.sources)["bids"]
-    bids_load.load_bids(table, bids, utc_midnight(arguments.run_date))
+    source = Warehouse(spark, arguments.sources)["bids"]
+    bids_load.load_bids(table, source, utc_midnight(arguments.run_date))
 
 
 def _load_listings(spark: SparkSession, arguments: Arguments) -> None:
@@ -91,16 +107,28 @@ def _merge_listings(spark: SparkSession, arguments: Arguments) -> None:
     """Bring the stored listings up to the current photo and log the changes."""
     table = StoredTable(spark, arguments.targets, dimensions.LISTING_PHOTO)
     listings = Warehouse(spark, arguments.sources)["listings"]
-    changes = dimensions.merge_listing_photo(table, listings, Params().photo)
+    changes = dimensions.merge_listing_photo(table, listings, DEFAULTS.photo)
     changes.groupBy("change_kind").count().show()
 
 
+def _stream(spark: SparkSession, arguments: Arguments) -> None:
+    """Keep a table current from the Parquet files that arrive in <landing>/<source table>."""
+    spec, start, feeds = _STREAMS[arguments.table]
+    streams = (read_feed(spark, f"{arguments.landing}/{feed}", feed) for feed in feeds)
+    scope = _those_taken_by(
+        start,
+        warehouse=Warehouse(spark, arguments.sources),
+        params=Params(arguments.run_date),
+        options=StreamOptions(interval=arguments.interval),
+    )
+    start(*streams, StoredTable(spark, arguments.targets, spec), **scope).awaitTermination()
+
+
 def _query(spark: SparkSession, arguments: Arguments) -> None:
     """Run a query by name, and show its first rows or write all of them as Parquet."""
     query = QUERIES[arguments.name]
-    offered = {"params": Params(arguments.run_date), "target_dir": arguments.targets}
-    taken = {name: offered[name] for name in inspect.signature(query).parameters if name in offered}
-    _deliver(query(spark, arguments.sources, **taken), arguments)
+    scope = _those_taken_by(query, params=Params(arguments.run_date), target_dir=arguments.targets)
+    _deliver(query(spark, arguments.sources, **scope), arguments)
 
 
 def _read(spark: SparkSession, arguments: Arguments) -> None:
@@ -114,6 +142,11 @@ def _superseded(spark: SparkSession, arguments: Arguments) -> None:
         print(folder)
 
 
+def _those_taken_by(function: Callable[..., Any], **offered: Any) -> dict[str, Any]:
+    taken = inspect.signature(function).parameters
+    return {name: value for name, value in offered.items() if name in taken}
+
+
 def _deliver(rows: DataFrame, arguments: Arguments) -> None:
     if arguments.output:
         rows.write.parquet(arguments.output)
@@ -131,6 +164,7 @@ _OPTIONS = {
     "--sources": {"help": "folder with the warehouse tables"},
     "--targets": {"help": "folder for the stored tables"},
     "--table": {"help": "name of a stored table, such as core_mart"},
+    "--landing": {"help": "folder with one subfolder of arriving files per source table"},
     "--extract": {"help": "folder with the comma-separated text files"},
     "--run-date": {"type": date.fromisoformat, "help": "YYYY-MM-DD; covers up to the day before"},
     "--first-day": {"type": date.fromisoformat, "help": "YYYY-MM-DD"},
@@ -165,6 +199,9 @@ def _parser() -> argparse.ArgumentParser:
     add("load-listings", _load_listings, "--extract", "--targets")
     add("merge-status", _merge_status, "--sources", "--targets")
     add("merge-listings", _merge_listings, "--sources", "--targets")
+    stream = add("stream", _stream, "--landing", "--sources", "--targets", "--run-date")
+    stream.add_argument("table", choices=_STREAMS)
+    stream.add_argument("--interval", help="such as '5 minutes'; without it, catch up and stop")
     query = add("query", _query, "--sources", "--run-date")
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--output", help="new folder for the result")

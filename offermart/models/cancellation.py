@@ -49,7 +49,7 @@ def describe_orders(warehouse: Warehouse, params: Params) -> DataFrame:
         .agg(
             *(F.min(name).alias(name) for name in (SELLER, DOMAIN, "bid_sell_rep_level")),
             F.bool_or(in_catalog()).alias("in_catalog"),
-            F.log1p(price).alias("log_price"),
+            F.round(F.log1p(price), 1).alias("log_price"),
         )
     )
     cancelled = F.col("odr_status_id").eqNullSafe("cancelled").alias("was_cancelled")
@@ -103,9 +103,10 @@ def cancellation_risk(
 
 def _with_record(orders: DataFrame, records: DataFrame, keys: list[str]) -> DataFrame:
     kept, cancelled = or_zero("kept"), or_zero("cancelled")
+    odds = (cancelled + _PRIOR_CANCELLED) / (kept + _PRIOR_KEPT)
     return skew_join(orders, records, keys).withColumns(
         {
-            "seller_log_odds": F.log((cancelled + _PRIOR_CANCELLED) / (kept + _PRIOR_KEPT)),
-            "seller_log_orders": F.log1p(kept + cancelled),
+            "seller_log_odds": F.round(F.log(odds), 1),
+            "seller_log_orders": F.round(F.log1p(kept + cancelled)),
         }
     )

@@ -11,7 +11,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offermart.operators.bags import stack
+from offermart.operators.bags import stack, tally
+from offermart.operators.staging import stage
 
 _HASHED_FEATURES = 1 << 13
 
@@ -19,16 +20,21 @@ _HASHED_FEATURES = 1 << 13
 def fit(examples: DataFrame, outcome: str, features: Sequence[str]) -> PipelineModel:
     """Learn the probability of the boolean `outcome` from numeric and categorical `features`.
 
-    Features are hashed, so the model has a fixed size and takes null and unseen values. One blank
-    example of each outcome acts as a prior, so the fit is defined even if an outcome never occurs.
+    Equal examples are counted and learned from once, so with rounded numbers the training set stops
+    growing with the data. Features are hashed, so the model has a fixed size and takes null and
+    unseen values. One blank example of each outcome acts as a prior, which keeps the fit defined
+    even if an outcome never occurs.
     """
     labelled = examples.select(F.col(outcome).cast("double").alias("label"), *features)
     prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label")
+    counted = tally(stack([labelled, prior]), *labelled.columns)
     hasher = FeatureHasher(
         inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES
     )
-    regression = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-5)
-    return Pipeline(stages=[hasher, regression]).fit(stack([labelled, prior]))
+    regression = LogisticRegression(weightCol="copies", regParam=0.01, maxIter=30, tol=1e-5)
+    # Sorted, so that the same examples are summed in the same order and give the same model.
+    training = stage(counted.sortWithinPartitions(labelled.columns))
+    return Pipeline(stages=[hasher, regression]).fit(training)
 
 
 def with_probability(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:

@@ -33,9 +33,10 @@ def score_candidates(history: DataFrame, day: date) -> DataFrame:
     last_example = day - timedelta(HORIZON_DAYS)
     known = DayRange(last_example - timedelta(TRAINING_DAYS - 1), day)
     listings = stage(_daily_standings(history.where(within("tim_day", known))))
+    competing_share = (F.count_if("competing") + 1) / (F.count("*") + 2)
     sellers = listings.groupBy(SELLER, "tim_day").agg(
-        ((F.count_if("competing") + 1) / (F.count("*") + 2)).alias("seller_competing_share"),
-        F.log(F.count("*")).alias("seller_log_listings"),
+        F.round(competing_share, 2).alias("seller_competing_share"),
+        F.round(F.log(F.count("*")), 1).alias("seller_log_listings"),
     )
     candidates = skew_join(
         listings.where("eligible AND NOT competing"), sellers, [SELLER, "tim_day"]

@@ -47,10 +47,10 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
 
     A quantile sketch with a guaranteed rank error brackets the middle of a large group. Moving
     the values outside the bracket to its ends leaves the median where it is and collapses them to
-    two, so at most about a thousandth of the group is sorted. `rows` is read twice.
+    two, so about a 500th of the group at most is sorted. `rows` is read twice.
     """
     values = rows.select(F.struct(*keys).alias("_group"), value).dropna(subset=[value])
-    margin = 3 / _SKETCH_ACCURACY
+    margin = 10 / _SKETCH_ACCURACY
     bracket = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], _SKETCH_ACCURACY)
     brackets = values.groupBy("_group").agg(
         F.when(F.count("*") >= _SKETCH_ACCURACY, bracket).alias("_bracket")

@@ -34,7 +34,7 @@ class Params:
         forcing_referrer: Code of the tool that makes those forced copies.
     """
 
-    run_date: date = date(2020, 3, 1)
+    run_date: date
     sites: tuple[str, ...] = ("MLA", "MLB", "MLM")
     photo: str = "TODATE"
     marketplace: str = "TM"
@@ -67,4 +67,5 @@ class Params:
         return replace(self, run_date=self.run_date + timedelta(days))
 
 
-DEFAULTS = Params()
+# What a query reports on when it is given no parameters. Jobs always take theirs explicitly.
+DEFAULTS = Params(run_date=date(2020, 3, 1))

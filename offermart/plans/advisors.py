@@ -9,9 +9,10 @@ from offermart.operators.joins import skew_join
 from offermart.params import Params
 from offermart.plans import catalog
 from offermart.sources.schemas import DOMAIN, LISTING, PRODUCT, SELLER, SITE
-from offermart.sources.slices import by_product, on_sites
+from offermart.sources.slices import by_product, by_seller, on_sites
 from offermart.sources.warehouse import Warehouse
 
+_TABLES = ["optin_history", "catalog_products", "seller_portfolio", "sellers", "listings"]
 _ADVISOR = ["asesor", "asesor_id", "tipofoco"]
 
 
@@ -25,8 +26,8 @@ def optin_yesterday(warehouse: Warehouse, params: Params) -> DataFrame:
     return on_sites(warehouse["optin_history"], params).where(F.col("tim_day") == params.yesterday)
 
 
-def managed_targets(warehouse: Warehouse, params: Params) -> DataFrame:
-    """Yesterday's target listings, once per distinct advisor and nickname of their seller.
+def managed_targets(warehouse: Warehouse, params: Params, accounts: DataFrame) -> DataFrame:
+    """Yesterday's target listings, once per row that their seller and site have in `accounts`.
 
     `en_bb` is the share of the listing's target variations that already compete. Repeats in the
     lookups would weigh all of them alike, so it is taken before those are joined.
@@ -37,17 +38,18 @@ def managed_targets(warehouse: Warehouse, params: Params) -> DataFrame:
         .groupBy("tim_day", *LISTING, SELLER, DOMAIN)
         .agg(F.avg("ite_var_opt_competing").alias("en_bb"))
     )
-    advisors = current_portfolio(warehouse).select(SELLER, SITE, *_ADVISOR).distinct()
-    nicknames = warehouse["sellers"].selectExpr(f"cus_cust_id AS {SELLER}", "cus_nickname")
-    accounts = advisors.join(nicknames.distinct(), SELLER)
     return skew_join(listings, accounts, [SELLER, SITE], "inner", probe=variations)
 
 
 def advisor_targets(warehouse: Warehouse, params: Params) -> DataFrame:
-    """`managed_targets`, once per title that the listing has in any photo."""
+    """The target listings, once per distinct advisor, seller nickname and title in any photo."""
+    warehouse.check(_TABLES)
+    advisors = current_portfolio(warehouse).select(SELLER, SITE, *_ADVISOR).distinct()
+    nicknames = by_seller(warehouse["sellers"]).select(SELLER, "cus_nickname")
+    accounts = skew_join(nicknames.distinct(), advisors, [SELLER], "inner", probe=nicknames)
+    targets = managed_targets(warehouse, params, accounts)
     titles = warehouse["listings"].select(*LISTING, "ite_item_title").distinct()
-    variations = _target_variations(warehouse, params)
-    return skew_join(managed_targets(warehouse, params), titles, LISTING, probe=variations).select(
+    return skew_join(targets, titles, LISTING, probe=_target_variations(warehouse, params)).select(
         "tim_day",
         SITE,
         SELLER,

@@ -77,6 +77,7 @@ def cancellations_mart(warehouse: Warehouse, params: Params) -> DataFrame:
 
     A sale counts once per combination of its portfolio periods, cancellations and cases.
     """
+    warehouse.check(["bids", "order_issues", "seller_portfolio", *catalog.TABLES])
     sales = recent_sales(warehouse, params)
     issues = issue_counts(warehouse, "cancellation", "case")
     lines = skew_join(with_segment(warehouse, sales), issues, [ORDER, SITE], probe=sales)

@@ -19,6 +19,7 @@ from offermart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+TABLES = ["product_status", "catalog_products"]
 CODE = "prd_id_string"
 ATTRIBUTES = ["prd_name", "par_id", "last_upd", "par_name", "rama", "status_bb"]
 
@@ -35,8 +36,8 @@ def active_keys(warehouse: Warehouse) -> DataFrame:
 
 def active_domains(warehouse: Warehouse) -> DataFrame:
     """The catalog domains of the active products; null if one has no domain or isn't listed."""
-    listed = active_keys(warehouse).join(product_domains(warehouse), PRODUCT, "left")
-    return listed.select(DOMAIN).distinct()
+    active = active_status(warehouse).select(*PRODUCT)
+    return skew_join(active, product_domains(warehouse), PRODUCT).select(DOMAIN).distinct()
 
 
 def domain_scope(warehouse: Warehouse) -> ValueSet:
@@ -120,7 +121,9 @@ def product_dimension(warehouse: Warehouse) -> DataFrame:
     """The distinct rows of `hierarchy`, staged once per run for all parts of the core mart."""
 
     def build() -> DataFrame:
-        alike = hierarchy(warehouse).groupBy(*PRODUCT, CODE, DOMAIN, *ATTRIBUTES)
+        # One shuffle by product serves both the grouping and the windows.
+        by_product = hierarchy(warehouse).repartition(*PRODUCT)
+        alike = by_product.groupBy(*PRODUCT, CODE, DOMAIN, *ATTRIBUTES)
         rows = alike.agg(F.sum("copies").alias("copies"))
         product = Window.partitionBy(*PRODUCT)
         per_product = {

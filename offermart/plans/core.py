@@ -119,6 +119,7 @@ def day_rows(
     without an active domain of their own fall under their product's domain. The products' names
     are attached last, so the shuffles before that carry only keys and numbers.
     """
+    warehouse.check(["bids", "listings", "live_listings", *catalog.TABLES])
     sources = (sale_lines, new_listing_lines, supply_lines)
     lines = stack(source(warehouse, params, days) for source in sources)
     totals = with_known_product_sales(totals_by_product(warehouse, lines))
@@ -126,10 +127,10 @@ def day_rows(
     blanks = products.select(each_day(days).alias("tim_day"), *PRODUCT, "catalog_domain")
     measures = LISTING_MEASURES + SALE_MEASURES + SUPPLY_MEASURES
     rows = (
-        stack([totals.withColumn("totals", F.lit(1)), blanks])
+        stack([totals, blanks])
         .withColumn(DOMAIN, F.coalesce(DOMAIN, "catalog_domain"))
         .groupBy(*KEY)
-        .agg(*sums([*measures, "totals"]))
+        .agg(*sums(measures))
     )
     if counters is not None:
         rows = rows.join(counters, KEY, "left")
@@ -143,8 +144,10 @@ def _without_needless_blanks(rows: DataFrame) -> DataFrame:
     """Drop a product's blank row on the days on which it has totals under another domain."""
     # Partitioned by product alone, so that the join with the products' names reuses the shuffle.
     same_day = Window.partitionBy(*PRODUCT).orderBy("tim_day").rangeBetween(0, 0)
-    needed = F.col("totals").isNotNull() | (F.count("*").over(same_day) == 1)
-    return rows.withColumn("needed", needed).where("needed").drop("needed", "totals")
+    # Each kind of line adds to one of these three, so only a blank row has none of them.
+    has_totals = F.coalesce("sellers_site", "nols_site", "ls").isNotNull()
+    needed = has_totals | (F.count("*").over(same_day) == 1)
+    return rows.withColumn("needed", needed).where("needed").drop("needed")
 
 
 def _code_of_linked_product() -> Column:

@@ -30,12 +30,14 @@ COUNTERS = ["orders_totales", "orders_paid", "orders_cancelled", "cancelled_by_s
 SELLER_REFUND = "Seller has refunded all the payments"
 
 _OUTCOMES = COUNTERS[1:]
+_TABLES = ["bids", "purchase_orders", "payments", *catalog.TABLES]
 
 
 def order_counters(
     warehouse: Warehouse, params: Params, created_on: Collection[date] | None = None
 ) -> DataFrame:
     """The mart's four counters, for all creation days or only those in `created_on`."""
+    warehouse.check(_TABLES)
     orders = _settled_orders(warehouse, params)
     if created_on is not None:
         orders = orders.where(F.col("tim_day").isin(sorted(created_on)))
@@ -45,6 +47,7 @@ def order_counters(
 
 def distinct_order_counters(warehouse: Warehouse, params: Params) -> DataFrame:
     """The counters with each order counted once per group, and the `surplus` of the mart's."""
+    warehouse.check(_TABLES)
     lines = _catalog_lines(warehouse, params).drop(SALE_DAY, ARRIVAL)
     pooled = _pool_domains(warehouse, lines)
     per_order = (
@@ -85,6 +88,7 @@ def counter_increments(
     A line is worth its order's payments of today, less those that it was already counted with.
     Only the orders in `changed` are looked at. Without a previous run, everything is a gain.
     """
+    warehouse.check(_TABLES)
     only_changed = None if changed is None else key_filter(changed)
 
     def current(rows: DataFrame, day: str | None, flag: str) -> DataFrame:

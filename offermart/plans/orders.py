@@ -11,7 +11,7 @@ from offermart.operators.joins import skew_join
 from offermart.params import DayRange, Params
 from offermart.plans import catalog
 from offermart.sources.schemas import DOMAIN, MONEY, SALE_DAY, SELLER, SITE
-from offermart.sources.slices import counted_sales
+from offermart.sources.slices import by_seller, counted_sales
 from offermart.sources.warehouse import Warehouse
 
 KEY = [SALE_DAY, SITE, DOMAIN, "bid_sell_rep_level", "segmento", "mapp_mobile_flag"]
@@ -71,6 +71,7 @@ def detail_rows(
     (`optineable`), eligible ones outside it (`optineable_fuera_bb`), those on a listing that has a
     catalog copy (`clon`), and those in the catalog (`bb`).
     """
+    warehouse.check(["sellers", "apps", *catalog.TABLES])
     sales = counted_sales(bids, params, days, all_sites=True)
     standings = {
         "optineable": catalog_ready(),
@@ -79,7 +80,7 @@ def detail_rows(
         "bb": in_catalog(),
     }
     flags = (condition.alias(name) for name, condition in standings.items())
-    by_seller = (
+    per_seller = (
         catalog.domain_scope(warehouse)
         .keep(sales, DOMAIN)
         .groupBy(SALE_DAY, SITE, DOMAIN, "bid_sell_rep_level", SELLER, "mapp_app_id", *flags)
@@ -88,10 +89,8 @@ def detail_rows(
             F.sum(line_value("bid_current_price")).alias("gmv"),
         )
     )
-    accounts = warehouse["sellers"].selectExpr(
-        f"cus_cust_id AS {SELLER}", "seller_segmento AS segmento"
-    )
-    segments = tally(accounts, SELLER, "segmento", name="seller_matches")
+    segment = F.col("seller_segmento").alias("segmento")
+    segments = tally(by_seller(warehouse["sellers"]), SELLER, segment, name="seller_matches")
     matches = times("seller_matches") * times("app_matches")
     conditions = {"ts": None, **{name: F.col(name) for name in standings}}
     measures = (
@@ -99,7 +98,7 @@ def detail_rows(
         for measure in ("si", "gmv")
         for standing in STANDINGS
     )
-    segmented = skew_join(by_seller, segments, [SELLER], probe=sales)
+    segmented = skew_join(per_seller, segments, [SELLER], probe=sales)
     return join_on_app(segmented, app_channels(warehouse)).groupBy(*KEY).agg(*measures)
 
 

@@ -83,6 +83,7 @@ def competitor_prices(warehouse: Warehouse, params: Params) -> DataFrame:
 
 def product_snapshot(warehouse: Warehouse, params: Params) -> DataFrame:
     """`product_offers` with each product's 31-day sales and lowest prices."""
+    warehouse.check(["bids", "listings", "live_listings", *catalog.TABLES])
     products = product_sales(warehouse, params).join(_prices(warehouse, params), PRODUCT, "left")
     extras = [*_SALES, "precio_vip", "precio_comp"]
     return _per_standing(warehouse, _with_offers(warehouse, params, products), *extras)

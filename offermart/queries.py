@@ -17,7 +17,7 @@ from offermart.analytics import (
     shares,
     sketches,
 )
-from offermart.audits import keys, maturity, reconciliations, references, winners
+from offermart.audits import freshness, keys, maturity, reconciliations, references, winners
 from offermart.graphs import listings as listing_graph
 from offermart.graphs import products as product_graph
 from offermart.graphs import sellers as seller_graph
@@ -38,7 +38,7 @@ _MODULES = (
     datasets,
     rehearsals,
     replays,
-    *(keys, references, reconciliations, maturity, winners),
+    *(freshness, keys, references, reconciliations, maturity, winners),
     *(shares, products, sellers, issues, advisors, optin, forcing, sketches),
     *(product_graph, listing_graph, seller_graph),
     *(cancellation, propensity, domains, matching, clusters, forecast, forcing_effect),

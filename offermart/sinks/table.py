@@ -16,7 +16,6 @@ import json
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
 from datetime import date
-from threading import Lock
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
@@ -37,7 +36,6 @@ _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 # Left alone, Spark lists every folder in a task of its own, which costs more than the listing.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_LISTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -77,9 +75,8 @@ class StoredTable:
         self.marks: Marks = {}
         self._data = f"{self.path}/data"
         self._folders: list[str] = []
+        self._stored_spec = spec
         if state := _latest_state(spark, self.path):
-            if _spec_in(state) != spec:
-                raise SchemaError(f"{self.path} was stored with other columns or partitioning")
             self._adopt(state)
 
     def sibling(self, spec: TableSpec) -> StoredTable:
@@ -88,18 +85,18 @@ class StoredTable:
 
     def partitions(self) -> set[tuple]:
         """The values of the partition columns that have rows."""
-        return {self._partition_of(folder) for folder in self._folders}
+        return {self._partition_of(folder) for folder in self._matching(everything)}
 
     def read(self, where: PartitionFilter = everything) -> DataFrame:
         """The rows of the partitions that `where` accepts. The others aren't even listed."""
         columns = self.spec.columns
-        wanted = [name for name in self._folders if where(*self._partition_of(name))]
+        wanted = self._matching(where)
         if not wanted:
             nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
             return self.spark.range(0).selectExpr(*nulls).limit(0)
         reader = self.spark.read.schema(ddl(columns)).option("basePath", self._data)
         cores = str(self.spark.sparkContext.defaultParallelism)
-        with _LISTING, scoped_settings(self.spark, {_LISTING_TASKS: cores}):
+        with scoped_settings(self.spark, {_LISTING_TASKS: cores}):
             rows = reader.parquet(*(f"{self._data}/{name}" for name in wanted)).selectExpr(*columns)
         # A folder name can't tell empty text from null, and text that names folders is never null.
         texts = {name: "" for name in self.spec.partition_by if columns[name] == "string"}
@@ -115,13 +112,14 @@ class StoredTable:
         """Drop the partitions that `where` accepts, all by default, and add `rows`, in one step.
 
         `rows` must have exactly the declared columns and types, and may be read from this table.
+        Replacing everything recreates the table, and is the only way to change its layout.
         """
-        kept = [name for name in self._folders if not where(*self._partition_of(name))]
+        kept = [] if where is everything else self._matching(lambda *values: not where(*values))
         self.publish(kept + self._write(rows), marks or {})
 
     def record(self, marks: Marks) -> None:
         """Store marks without changing any rows."""
-        self.publish(self._folders, marks)
+        self.publish(self._matching(everything), marks)
 
     def publish(self, folders: list[str], marks: Marks) -> None:
         """Make the table consist of these data folders from now on."""
@@ -140,6 +138,11 @@ class StoredTable:
         found = files.find(self.spark, self._data, self._pattern("write=*"))
         return [f"{self._data}/{name}" for name in sorted(set(found) - set(self._folders))]
 
+    def _matching(self, where: PartitionFilter) -> list[str]:
+        if self._stored_spec != self.spec:
+            raise SchemaError(f"{self.path} was stored with other columns or partitioning")
+        return [name for name in self._folders if where(*self._partition_of(name))]
+
     def _write(self, rows: DataFrame) -> list[str]:
         check_columns(self.spec.name, rows, self.spec.columns, allow_extra=False)
         rows, partition_by = rows.selectExpr(*self.spec.columns), self.spec.partition_by
@@ -161,7 +164,8 @@ class StoredTable:
         return tuple(_parse(text, kind) for text, kind in zip(texts, kinds, strict=True))
 
     def _adopt(self, state: Mapping[str, Any]) -> None:
-        self.version, self.marks, self._folders = state["version"], state["marks"], state["folders"]
+        self.version, self.marks = state["version"], state["marks"]
+        self._folders, self._stored_spec = state["folders"], _spec_in(state)
 
 
 def open_table(spark: SparkSession, folder: str, name: str) -> StoredTable:

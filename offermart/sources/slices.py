@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offermart.functions.dates import within
 from offermart.params import DayRange, Params
-from offermart.sources.schemas import SALE_DAY, SITE
+from offermart.sources.schemas import SALE_DAY, SELLER, SITE
 
 # Payment states in which money has moved.
 SETTLED_STATES = ("approved", "refunded")
@@ -46,6 +46,11 @@ def by_product(rows: DataFrame) -> DataFrame:
     return linked.withColumnRenamed("ctlg_prod_id", "prd_product_id")
 
 
+def by_seller(accounts: DataFrame) -> DataFrame:
+    """Seller accounts with the key called as in the other tables."""
+    return accounts.withColumnRenamed("cus_cust_id", SELLER)
+
+
 def is_settled() -> Column:
     """Whether a payment has moved money."""
     return F.col("pay_status_id").isin(*SETTLED_STATES)

@@ -31,7 +31,7 @@ class Warehouse:
         return self.shared(table, lambda: self._read(table))
 
     def check(self, tables: Iterable[str] = SOURCES) -> None:
-        """Check several tables up front and report all of their schema problems together."""
+        """Open several tables side by side, and report all of their schema problems together."""
 
         def problem_of(table: str) -> str | None:
             try:
@@ -40,7 +40,8 @@ class Warehouse:
                 return str(error)
             return None
 
-        problems = list(filter(None, concurrently(self.spark, problem_of, tables, len(SOURCES))))
+        unopened = [table for table in tables if table not in self._results]
+        problems = list(filter(None, concurrently(self.spark, problem_of, unopened, len(SOURCES))))
         if problems:
             raise SchemaError("\n".join(problems))
 

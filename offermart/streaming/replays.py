@@ -94,7 +94,7 @@ def stream_order_payments(
 ) -> DataFrame:
     """The pairs of order and settled payment, after both tables have streamed in side by side."""
     warehouse, feeds = Warehouse(spark, source_dir), ["purchase_orders", "payments"]
-    hot_orders = hot_keys(warehouse["payments"], [ORDER])
+    hot_orders = hot_keys(warehouse["payments"].dropna(subset=[ORDER]), [ORDER])
     start = partial(payments.start_order_payments, hot_orders=hot_orders)
     return replay(warehouse, feeds, payments.ORDER_PAYMENTS, start, deliveries).read()
 
@@ -145,4 +145,6 @@ def _deliveries(rows: DataFrame, count: int) -> list[Column]:
     cuts = [from_number(F.lit(number)) for number in sorted(set((quantiles or [])[:-1]))]
     from_cut = [F.lit(True), *(time >= cut for cut in cuts)]
     before_cut = [*(time < cut for cut in cuts), F.lit(True)]
-    return [lower & upper for lower, upper in zip(from_cut, before_cut, strict=True)]
+    spans = [lower & upper for lower, upper in zip(from_cut, before_cut, strict=True)]
+    # A table without arrival times may send its days in any order, so the oldest are sent last.
+    return spans if ARRIVAL in rows.columns else spans[1:] + spans[:1]

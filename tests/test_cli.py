@@ -85,3 +85,13 @@ def test_a_bad_schema_gives_exit_code_one(source_dir, tmp_path, caplog):
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["queries"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
+
+
+def test_a_stream_catches_up_with_its_landing_folder_and_stops(spark, source_dir, tmp_path):
+    folders = f"--landing {tmp_path}/in --sources {source_dir} --targets {tmp_path}"
+    (tmp_path / "in/bids").mkdir(parents=True)
+    for delivery in (1, 2):
+        pq.write_table(arrow_table("bids", [{}]), tmp_path / f"in/bids/{delivery}.parquet")
+        assert run(f"stream live_orders_detail {folders} --run-date 2020-03-01") == 0
+        stored = open_table(spark, tmp_path, "live_orders_detail").read()
+        assert rows_of(stored, "si_ts") == [(delivery,)]

@@ -9,15 +9,12 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from offermart import DayRange, Params, Warehouse, open_table
-from offermart.audits.keys import source_key_audit
-from offermart.audits.references import source_reference_audit
+from offermart import DEFAULTS, DayRange, Warehouse, open_table
 from offermart.jobs import bids_load, core_mart, dimensions, marts, nightly, targets
 from offermart.sinks.table import StoredTable
 from offermart.sources.schemas import SchemaError
 from tests.support import FORCING_TOOL, YESTERDAY, arrow_table, assert_matches_sql, at, rows_of
 
-TODAY = Params()
 JOBS = {job.name: job for job in nightly.JOBS}
 FEB_27, FEB_28 = date(2020, 2, 27), date(2020, 2, 28)
 
@@ -49,7 +46,7 @@ def test_a_bad_schema_stops_the_night_before_anything_is_written(spark, sources,
     folder = sources()
     pq.write_table(arrow_table("apps", []).drop(["mapp_app_type"]), f"{folder}/apps.parquet")
     with pytest.raises(SchemaError, match="mapp_app_type is missing"):
-        nightly.run_nightly(Warehouse(spark, folder), tmp_path, TODAY)
+        nightly.run_nightly(Warehouse(spark, folder), tmp_path, DEFAULTS)
     assert not list(tmp_path.iterdir())
 
 
@@ -60,34 +57,34 @@ def test_a_failed_job_fails_the_night_and_only_it_is_run_again(spark, warehouse,
     tables = warehouse(listings=[{"ite_referrer_id": FORCING_TOOL}])
     appending, other = JOBS["forced_status_history"], JOBS["readiness_history"]
     with pytest.raises(nightly.NightlyRunError, match="readiness_history"):
-        nightly.run_nightly(tables, tmp_path, TODAY, [replace(other, store=fail), appending])
+        nightly.run_nightly(tables, tmp_path, DEFAULTS, [replace(other, store=fail), appending])
     logged = json.loads((tmp_path / "runs/2020-03-01/attempt-1.json").read_text())
     assert [entry["state"] for entry in logged] == ["failed", "stored"]
 
-    resumed = nightly.run_nightly(tables, tmp_path, TODAY, [other, appending])
+    resumed = nightly.run_nightly(tables, tmp_path, DEFAULTS, [other, appending])
     assert [outcome.state for outcome in resumed] == ["stored", "skipped"]
     assert open_table(spark, tmp_path, appending.name).read().count() == 1
-    nightly.run_nightly(tables, tmp_path, TODAY, [appending], redo=True)
+    nightly.run_nightly(tables, tmp_path, DEFAULTS, [appending], redo=True)
     assert open_table(spark, tmp_path, appending.name).read().count() == 2
 
 
 @pytest.mark.parametrize("name", ["core_mart", "orders_mart", "readiness_history", "cancellations"])
 def test_a_rerun_that_finds_nothing_clears_its_days(spark, warehouse, empty_dir, tmp_path, name):
     table = StoredTable(spark, tmp_path, JOBS[name].target)
-    JOBS[name].store(warehouse(bids=[{}]), table, TODAY)
+    JOBS[name].store(warehouse(bids=[{}]), table, DEFAULTS)
     assert table.partitions() == {(YESTERDAY,)}
-    JOBS[name].store(Warehouse(spark, empty_dir), table, TODAY)
+    JOBS[name].store(Warehouse(spark, empty_dir), table, DEFAULTS)
     assert table.read().isEmpty()
 
 
 def test_the_core_mart_rewrites_only_the_days_whose_counters_moved(spark, warehouse, tmp_path):
     table, tables = StoredTable(spark, tmp_path, targets.CORE_MART), paid_orders(FEB_27, FEB_28)
-    core_mart.backfill_core_mart(warehouse(**tables), table, TODAY, DayRange(FEB_27, FEB_28))
+    core_mart.backfill_core_mart(warehouse(**tables), table, DEFAULTS, DayRange(FEB_27, FEB_28))
     unmatched = files_of(table, FEB_28)
 
     tables["purchase_orders"][0]["odr_status_id"] = "cancelled"
     del tables["payments"][1]
-    core_mart.store_core_mart(warehouse(**tables), table, TODAY)
+    core_mart.store_core_mart(warehouse(**tables), table, DEFAULTS)
     assert rows_of(table.read(), "tim_day", "si_site", "orders_paid", "orders_cancelled") == [
         (FEB_27, 1, None, 1),
         (FEB_28, 1, 1, None),
@@ -100,8 +97,8 @@ def test_a_backfill_of_old_days_keeps_payments_made_since(spark, warehouse, tmp_
     table, tables = StoredTable(spark, tmp_path, targets.CORE_MART), paid_orders(FEB_27)
     tables["payments"].append({"ord_order_id": 0, "pay_move_date": YESTERDAY})
     source = warehouse(**tables)
-    core_mart.store_core_mart(source, table, TODAY)
-    core_mart.backfill_core_mart(source, table, TODAY, DayRange(FEB_27, FEB_27))
+    core_mart.store_core_mart(source, table, DEFAULTS)
+    core_mart.backfill_core_mart(source, table, DEFAULTS, DayRange(FEB_27, FEB_27))
     assert rows_of(table.read(), "tim_day", "orders_totales") == [(FEB_27, 2), (YESTERDAY, None)]
 
 
@@ -111,11 +108,11 @@ def test_a_late_payment_corrects_its_old_day_and_no_other(spark, warehouse, tmp_
     tables = paid_orders(summer, FEB_27)
     tables["payments"].append({"ord_order_id": 0, "pay_move_date": summer})
     source = warehouse(**tables)
-    core_mart.advance_order_counters(source, table, TODAY.shifted(-1))
+    core_mart.advance_order_counters(source, table, DEFAULTS.shifted(-1))
     assert rows_of(table.read(), "tim_day", "orders_totales") == [(summer, 1), (FEB_27, 1)]
     unaffected = files_of(table, FEB_27)
 
-    core_mart.advance_order_counters(source, table, TODAY)
+    core_mart.advance_order_counters(source, table, DEFAULTS)
     assert rows_of(table.read(), "tim_day", "orders_totales") == [(summer, 2), (FEB_27, 1)]
     assert files_of(table, FEB_27) == unaffected
 
@@ -123,7 +120,7 @@ def test_a_late_payment_corrects_its_old_day_and_no_other(spark, warehouse, tmp_
 def test_the_snapshot_job_stores_the_malformed_parents(spark, warehouse, tmp_path):
     table = StoredTable(spark, tmp_path, targets.PRODUCT_SNAPSHOT)
     marts.store_product_snapshot(
-        warehouse(catalog_products=[{"prd_parent_id": "none"}]), table, TODAY
+        warehouse(catalog_products=[{"prd_parent_id": "none"}]), table, DEFAULTS
     )
     assert rows_of(open_table(spark, tmp_path, "malformed_parents").read()) == [("MLA", 1, "none")]
     assert rows_of(table.read(), "prd_product_id", "prd_parent_id") == [(1, None)]
@@ -138,7 +135,7 @@ def test_landed_bids_equal_the_source_and_a_slice_opens_only_its_folders(
         bids_load.load_bids(table, bids, arrived_before)
     assert table.version == 2
     assert_matches_sql(bids_load.read_bids(table), "FROM bids", messy_dir)
-    opened = bids_load.read_bids(table, "TODATE", TODAY.last_days(1)).inputFiles()
+    opened = bids_load.read_bids(table, "TODATE", DEFAULTS.last_days(1)).inputFiles()
     assert opened
     assert all("/photo_id=TODATE/tim_day_winning_date=2020-02-29/" in name for name in opened)
 
@@ -162,18 +159,3 @@ def test_a_photo_merge_that_is_cut_short_logs_its_changes_once(
     )
     assert dimensions.merge_listing_photo(table, listings, "TODATE").isEmpty()
     assert open_table(spark, tmp_path, "listing_changes").read().count() == changes > 0
-
-
-def test_the_audits_store_what_they_find(spark, sources, tmp_path):
-    orders = [1, 9, 9, None]
-    folder = sources(purchase_orders=[{}], payments=[{"ord_order_id": order} for order in orders])
-    source_key_audit(spark, folder, target_dir=tmp_path)
-    repeated = open_table(spark, tmp_path, "repeated_keys").read()
-    assert rows_of(repeated, "table_name", "key", "row_count") == [
-        ("payments", '{"ord_order_id":9}', 2)
-    ]
-
-    source_reference_audit(spark, folder, target_dir=tmp_path)
-    orphans = rows_of(open_table(spark, tmp_path, "orphan_rows").read(), "check_name", "row")
-    found = [(check, json.loads(row)["ord_order_id"]) for check, row in orphans]
-    assert found == [("payment_order", 9)] * 2

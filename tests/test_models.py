@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from offermart import Params, Warehouse, open_table
+from offermart import DEFAULTS, Warehouse, open_table
 from offermart.models import cancellation
 from offermart.models.cancellation import cancellation_risk
 from offermart.models.clusters import seller_behaviour_clusters
@@ -122,7 +122,7 @@ def test_a_stored_risk_model_scores_orders_on_its_own(spark, messy_dir, tmp_path
     trained = dict(
         rows_of(cancellation_risk(spark, messy_dir, target_dir=tmp_path), "odr_order_id", "risk")
     )
-    orders = cancellation.describe_orders(Warehouse(spark, messy_dir), Params())
+    orders = cancellation.describe_orders(Warehouse(spark, messy_dir), DEFAULTS)
     scored = cancellation.score(orders, open_table(spark, tmp_path, "cancellation_model"))
     assert trained.items() <= dict(rows_of(scored, "odr_order_id", "risk")).items()
 

@@ -70,9 +70,15 @@ def test_rows_must_have_the_declared_columns(table, columns, complaint):
         table.append(table.read().selectExpr(*columns))
 
 
-def test_a_table_is_not_opened_under_another_layout(table):
+def test_the_layout_changes_only_by_replacing_everything(table, frame):
+    unpartitioned = table.sibling(TableSpec(COUNTS.name, COUNTS.columns))
     with pytest.raises(SchemaError):
-        table.sibling(TableSpec(COUNTS.name, COUNTS.columns))
+        unpartitioned.read()
+    with pytest.raises(SchemaError):
+        unpartitioned.append(frame(START[0]))
+    unpartitioned.replace(frame(START[0]))
+    assert reopened(table).spec == unpartitioned.spec
+    assert rows_of(reopened(table).read()) == [START[0]]
 
 
 def test_a_failed_write_changes_neither_rows_nor_marks(table):

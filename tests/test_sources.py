@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from offermart import Params, Warehouse
+from offermart import DEFAULTS, Warehouse
 from offermart.plans import queries
 from offermart.sources.extracts import read_extract, write_extract
 from offermart.sources.schemas import SchemaError
@@ -53,7 +53,7 @@ def test_a_partitioned_source_is_pruned_by_photo_and_day(spark, tmp_path):
         "bids", [{}, {"photo_id": "M-1"}, {"tim_day_winning_date": date(2020, 3, 1)}]
     )
     pq.write_to_dataset(bids, tmp_path / "bids.parquet", ["photo_id", "tim_day_winning_date"])
-    sales = counted_sales(Warehouse(spark, tmp_path)["bids"], Params(), Params().last_days(1))
+    sales = counted_sales(Warehouse(spark, tmp_path)["bids"], DEFAULTS, DEFAULTS.last_days(1))
     (pruning,) = (
         line for line in plan_of(sales).splitlines() if line.startswith("PartitionFilters")
     )

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from offermart import Params, Warehouse
+from offermart import DEFAULTS, Warehouse
 from offermart.sinks.table import StoredTable
 from offermart.streaming import bids, issues, optin, payments, sql, winners
 from offermart.streaming.runner import StreamOptions, read_feed
@@ -74,7 +74,7 @@ class Rig:
 def test_any_order_of_rows_and_a_batch_delivered_twice_change_nothing(
     spark, messy_dir, tmp_path, feed, spec, start, statement
 ):
-    scope = {"warehouse": Warehouse(spark, messy_dir), "params": Params()}
+    scope = {"warehouse": Warehouse(spark, messy_dir), "params": DEFAULTS}
     needed = scope.keys() & signature(start).parameters.keys()
     start = partial(start, **{name: scope[name] for name in needed})
     rig, shuffled = Rig(spark, tmp_path, spec, start), pq.read_table(f"{messy_dir}/{feed}.parquet")
