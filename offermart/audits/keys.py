@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from offermart.functions.measures import or_zero, total
 from offermart.operators.bags import stack, tally
+from offermart.operators.joins import keep_keys
+from offermart.operators.staging import staged
 from offermart.session import scratch_folder
 from offermart.sinks.table import StoredTable, TableSpec
 from offermart.sources.schemas import LISTING, ORDER, PRODUCT, SITE
@@ -42,13 +44,20 @@ def source_key_audit(
     """Per audited table: its exact repeats, rows with a null key, and keys with several rows.
 
     The repeated keys themselves are stored, as JSON with their row counts, in the table
-    `repeated_keys` of `target_dir`. The summary needs only that table and a count of each source,
-    so every source is shuffled once.
+    `repeated_keys` of `target_dir`. The summary needs only that table and a count of each source.
+    Hashes of the keys are counted first, so whole rows are shuffled only where a hash repeats.
     """
     warehouse = Warehouse(spark, source_dir)
     warehouse.check(AUDITED_KEYS)
     report = StoredTable(spark, target_dir or scratch_folder(spark), REPEATED_KEYS)
-    report.replace(stack(_repeated_keys(name, warehouse[name]) for name in AUDITED_KEYS))
+    hashed = {
+        name: warehouse[name].withColumn("key_hash", F.xxhash64(F.lit(name), *keys))
+        for name, keys in AUDITED_KEYS.items()
+    }
+    hashes = tally(stack(rows.select("key_hash") for rows in hashed.values()), "key_hash")
+    with staged(hashes.where("copies > 1").drop("copies")) as suspects:
+        found = (_repeated_keys(name, keep_keys(rows, suspects)) for name, rows in hashed.items())
+        report.replace(stack(found))
 
     rows, complete = F.col("row_count"), F.col("key_is_complete")
     repeats = (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from offermart.functions.measures import total
 from offermart.operators.bags import stack, tally
-from offermart.operators.joins import skew_join
+from offermart.operators.joins import keep_keys
 from offermart.operators.staging import stage
 from offermart.params import DEFAULTS, Params
 from offermart.session import scratch_folder
@@ -110,8 +110,8 @@ def _orphan_rows(warehouse: Warehouse, check: Check, failed: DataFrame) -> DataF
     rows = warehouse[check.table].select(
         F.struct("*").alias("row"), *_pointer(check.target, check.column)
     )
-    ids = failed.where(F.col("check_name") == check.name).select(*_POINTER)
-    return skew_join(rows, ids, _POINTER, "left_semi").select(
+    ids = failed.where(F.col("check_name") == check.name).select("target_site", "id")
+    return keep_keys(rows, ids).select(
         F.lit(check.name).alias("check_name"),
         F.lit(check.table).alias("table_name"),
         "id",

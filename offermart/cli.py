@@ -18,10 +18,9 @@ from offermart.params import DEFAULTS, DayRange, Params
 from offermart.queries import QUERIES
 from offermart.session import build_session
 from offermart.sinks.table import StoredTable, open_table
-from offermart.sources.schemas import SchemaError
 from offermart.sources.warehouse import Warehouse
 from offermart.streaming import bids, issues, optin, payments, winners
-from offermart.streaming.runner import StreamOptions, read_feed
+from offermart.streaming.runner import StreamOptions, check_feed, read_feed
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +41,7 @@ _STREAMS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one subcommand and return the exit code: 0, or 1 if a schema check or a job failed."""
+    """Run one subcommand. The exit code is 0, or 1 if the input is wrong or a job failed."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("offermart").setLevel(logging.INFO)
@@ -51,7 +50,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         arguments.command(SparkSession.getActiveSession() or build_session(), arguments)
-    except (SchemaError, nightly.NightlyRunError) as error:
+    except (ValueError, FileNotFoundError, nightly.NightlyRunError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -114,6 +113,8 @@ def _merge_listings(spark: SparkSession, arguments: Arguments) -> None:
 def _stream(spark: SparkSession, arguments: Arguments) -> None:
     """Keep a table current from the Parquet files that arrive in <landing>/<source table>."""
     spec, start, feeds = _STREAMS[arguments.table]
+    for feed in feeds:
+        check_feed(spark, f"{arguments.landing}/{feed}", feed)
     streams = (read_feed(spark, f"{arguments.landing}/{feed}", feed) for feed in feeds)
     scope = _those_taken_by(
         start,

@@ -14,6 +14,11 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = resolve(spark, path)
+    return system.exists(location)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Sorted paths that match the glob `pattern` below `folder`, relative to that folder."""
     system, glob = resolve(spark, f"{folder}/{pattern}")

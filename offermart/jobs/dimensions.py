@@ -41,8 +41,8 @@ def merge_product_status(table: StoredTable, batch: DataFrame) -> None:
 
 
 def photo_rows(listings: DataFrame, photo: str) -> DataFrame:
-    """The listings of one photo, each once."""
-    return listings.where(F.col("photo_id") == photo).distinct()
+    """The listings of one photo, each once. Within a photo, a listing's rows are all alike."""
+    return listings.where(F.col("photo_id") == photo).dropDuplicates(LISTING)
 
 
 def merge_listing_photo(table: StoredTable, listings: DataFrame, photo: str) -> DataFrame:

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offermart.operators.staging import reads_little
 
+# The hash of each hot key, and the number of salts over which its rows are spread.
+HotKeys = Sequence[tuple[int, int]]
+
 HOT_KEY_SETTING = "spark.offermart.hotKeyRows"
 BROADCAST_KEYS_SETTING = "spark.offermart.broadcastKeys"
 SALT = "_salt"
 
-_BROADCAST_KEYS = 5_000_000
+_BROADCAST_KEYS = 2_000_000
+_BITMAP_WORDS = 1 << 22
 _HOT_KEY_ROWS = 100_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
-_MAX_HOT_KEYS = 500
-_SALTS_PER_PARTITION = 4
+_SLICES_PER_PARTITION = 4
 
 
 def skew_join(
@@ -44,8 +48,7 @@ def skew_join(
     keys = list(keys)
     hot = hot_keys(facts if probe is None else probe, keys)
     if hot:
-        partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        facts, lookup = add_salt(facts, lookup, keys, hot, partitions * _SALTS_PER_PARTITION)
+        facts, lookup = add_salt(facts, lookup, keys, hot)
         keys.append(SALT)
     theirs = {key: f"_lookup_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"{key} = {other}" for key, other in theirs.items()))
@@ -55,54 +58,69 @@ def skew_join(
     return joined.drop(SALT, *theirs.values())
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys, null included, that a sample shows to have too many rows for one task.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The keys, null included, that a sample shows to have too many rows for one task.
 
-    The list holds the heaviest 500 at most. Any other key has under 0.2% of the rows and is joined
-    without salt; a wrong guess in either direction costs time, never rows.
+    Each gets salts in proportion to its rows. Only the heaviest are fetched, four per shuffle
+    partition, so any other key fills less than a quarter of an average task and is joined without
+    salt. A wrong guess in either direction costs time, never rows.
     """
     if reads_little(rows):
         return []
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_HOT_KEY_ROWS)))
+    settings = rows.sparkSession.conf
+    hot_rows = int(settings.get(HOT_KEY_SETTING, str(_HOT_KEY_ROWS)))
+    slices = _SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     heaviest = (
         rows.select(*keys)
         .sample(fraction=fraction, seed=0)
         .groupBy(F.xxhash64(*keys).alias("key_hash"))
-        .count()
-        .where(F.col("count") >= hot_rows * fraction)
-        .orderBy(F.desc("count"), "key_hash")
-        .take(_MAX_HOT_KEYS)
+        .agg((F.count("*") / (hot_rows * fraction)).alias("heat"))
+        .where("heat >= 1")
+        .orderBy(F.desc("heat"), "key_hash")
+        .take(slices)
     )
-    return [row.key_hash for row in heaviest]
+    # Powers of four keep the distinct salt counts few, and with them the tests made on each row.
+    return [(key, min(slices, 4 ** (1 + math.ceil(math.log(heat, 4))))) for key, heat in heaviest]
 
 
 def add_salt(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: Sequence[int], salts: int
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: HotKeys
 ) -> tuple[DataFrame, DataFrame]:
-    """Add the join key `SALT`: a hot key's facts get one of `salts` values, its lookup rows all."""
-    key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
-    is_hot = key_hash.isin(*hot)
+    """Add the join key `SALT`: a fact gets one of its key's salts, a lookup row all of them."""
+    key_hash = _hash_as_in(facts, keys)
+    salts = F.lit(1)
+    for count in sorted({count for _, count in hot}):
+        hashes = ", ".join(f"{key}L" for key, its_count in hot if its_count == count)
+        salts = F.when(F.expr(f"_hash IN ({hashes})"), count).otherwise(salts)
     # A task that is run again must send each row to the same place, which rules out random salt.
     # The partition id separates exact copies, which a hash of the row alone would keep together.
-    spread = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(salts))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
+    one = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)
+    every = F.explode(F.sequence(F.lit(0), salts - 1))
     return (
-        facts.withColumn(SALT, F.when(is_hot, spread).otherwise(0)),
-        lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt))),
+        facts.withColumn("_hash", key_hash).select(*facts.columns, one.alias(SALT)),
+        lookup.withColumn("_hash", key_hash).select(*lookup.columns, every.alias(SALT)),
     )
 
 
-def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A function that keeps the rows whose ids are among the staged, distinct `keys`.
+def keep_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The few `rows` of a long table whose keys are among the staged, distinct keys `wanted`.
 
-    The keys are counted. Up to five million are broadcast, which is more than Spark would on its
-    own but spares shuffling a long history for the sake of a few of its rows. More are joined.
+    The keys are counted, and up to two million are broadcast. More are first hashed into a bitmap
+    of fixed size, which is broadcast instead and stops most other rows before the exact join.
     """
-    limit = int(keys.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(_BROADCAST_KEYS)))
-    if keys.count() <= limit:
-        return lambda rows: rows.join(F.broadcast(keys), keys.columns, "left_semi")
-    return lambda rows: skew_join(rows, keys, keys.columns, "left_semi")
+    keys = wanted.columns
+    if reads_little(rows):
+        return rows.join(wanted, keys, "left_semi")
+    limit = int(rows.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(_BROADCAST_KEYS)))
+    if wanted.count() <= limit:
+        return rows.join(F.broadcast(wanted), keys, "left_semi")
+    key_hash = _hash_as_in(rows, keys)
+    word, position = F.pmod(F.shiftright(key_hash, 6), _BITMAP_WORDS), key_hash.bitwiseAND(63)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position.cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return skew_join(rows.join(F.broadcast(bitmap), is_set, "left_semi"), wanted, keys, "left_semi")
 
 
 def update_from(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -128,3 +146,8 @@ def without_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
     theirs = others.selectExpr(*(f"{key} AS _other_{key}" for key in keys))
     same = F.expr(" AND ".join(f"{key} <=> _other_{key}" for key in keys))
     return rows.join(theirs, same, "left_anti")
+
+
+def _hash_as_in(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys in the types they have in `rows`, so that both sides of a join agree."""
+    return F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))

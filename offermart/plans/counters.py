@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from offermart.functions.dates import utc_midnight, within
 from offermart.functions.measures import sums, times
 from offermart.operators.bags import multiply, stack, tally
-from offermart.operators.joins import key_filter, skew_join
+from offermart.operators.joins import keep_keys, skew_join
 from offermart.params import Params
 from offermart.plans import catalog
 from offermart.plans.catalog import CODE
@@ -89,12 +89,11 @@ def counter_increments(
     Only the orders in `changed` are looked at. Without a previous run, everything is a gain.
     """
     warehouse.check(_TABLES)
-    only_changed = None if changed is None else key_filter(changed)
 
     def current(rows: DataFrame, day: str | None, flag: str) -> DataFrame:
         was_known = F.lit(False) if previous_run is None else _known_at(previous_run, day)
         rows = rows.where(_known_at(params.run_date, day)).withColumn(flag, was_known).drop(ARRIVAL)
-        return only_changed(rows) if only_changed else rows
+        return rows if changed is None else keep_keys(rows, changed)
 
     payments = (
         current(_payments(warehouse, params), "pay_move_date", "old_payment")

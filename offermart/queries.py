@@ -1,53 +1,27 @@
-"""Every query that can be run by name: a function of a session and the source folder."""
+"""Every query that can be run by name: a function whose first arguments are `spark, source_dir`."""
 
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+import pkgutil
+from collections.abc import Callable, Iterator
+from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-from offermart.analytics import (
-    advisors,
-    forcing,
-    issues,
-    optin,
-    products,
-    sellers,
-    shares,
-    sketches,
-)
-from offermart.audits import freshness, keys, maturity, reconciliations, references, winners
-from offermart.graphs import listings as listing_graph
-from offermart.graphs import products as product_graph
-from offermart.graphs import sellers as seller_graph
-from offermart.jobs import rehearsals
-from offermart.models import (
-    cancellation,
-    clusters,
-    domains,
-    forcing_effect,
-    forecast,
-    matching,
-    propensity,
-)
-from offermart.plans import queries as datasets
-from offermart.streaming import replays
-
-_MODULES = (
-    datasets,
-    rehearsals,
-    replays,
-    *(freshness, keys, references, reconciliations, maturity, winners),
-    *(shares, products, sellers, issues, advisors, optin, forcing, sketches),
-    *(product_graph, listing_graph, seller_graph),
-    *(cancellation, propensity, domains, matching, clusters, forecast, forcing_effect),
-)
-
-QUERIES: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "source_dir"]
+Query = Callable[..., DataFrame]
+
+_PACKAGES = ("plans", "jobs", "streaming", "audits", "analytics", "graphs", "models")
+
+
+def _queries_of(package: str) -> Iterator[Query]:
+    for found in pkgutil.iter_modules(import_module(package).__path__, f"{package}."):
+        for member in vars(import_module(found.name)).values():
+            if inspect.isfunction(member) and member.__module__ == found.name:
+                if list(inspect.signature(member).parameters)[:2] == ["spark", "source_dir"]:
+                    yield member
+
+
+QUERIES: dict[str, Query] = {
+    query.__name__: query for name in _PACKAGES for query in _queries_of(f"offermart.{name}")
 }

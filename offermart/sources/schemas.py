@@ -149,7 +149,7 @@ SOURCES: Mapping[str, Columns] = {
 
 
 class SchemaError(ValueError):
-    """A table's columns are not the declared ones."""
+    """A table is missing, or its columns are not the declared ones."""
 
 
 def ddl(columns: Columns) -> str:

@@ -8,6 +8,7 @@ from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offermart import files
 from offermart.session import concurrently
 from offermart.sources.schemas import SOURCES, SchemaError, check_columns, ddl
 
@@ -54,6 +55,8 @@ class Warehouse:
 
     def _read(self, table: str) -> DataFrame:
         path, columns = f"{self.folder}/{table}.parquet", SOURCES[table]
+        if not files.exists(self.spark, path):
+            raise SchemaError(f"{table}: there is no {path}")
         # A declared schema alone would turn a missing column into nulls without complaint.
         check_columns(table, self.spark.read.parquet(path), columns, allow_extra=True)
         return self.spark.read.schema(ddl(columns)).parquet(path).selectExpr(*columns)

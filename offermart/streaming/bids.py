@@ -12,7 +12,7 @@ from offermart.jobs.targets import ORDERS_MART
 from offermart.operators.joins import without_matches
 from offermart.params import Params
 from offermart.plans import orders
-from offermart.sinks.merges import accumulate, partitions_touched, upsert
+from offermart.sinks.merges import accumulate, upsert
 from offermart.sinks.table import Marks, StoredTable, TableSpec
 from offermart.sources.schemas import ARRIVAL, MONEY, SALE_DAY, SITE, SOURCES
 from offermart.sources.slices import counted_sales
@@ -81,12 +81,17 @@ def start_distinct_bids(
 ) -> StreamingQuery:
     """Land each distinct bid once, however long after the first its copies come.
 
-    Copies share their arrival time, so a batch is compared only with the stored days of arrival
-    that it contains. The table is the memory, and the stream holds no state that could grow.
+    Copies share their arrival time, so a batch is compared only with the stored rows of its own
+    days and span of arrival. The table is the memory; the stream holds no state that could grow.
     """
 
     def store(batch: DataFrame, marks: Marks) -> None:
-        stored = table.read(partitions_touched(table, batch))
-        table.append(without_matches(batch.distinct(), stored, batch.columns), marks)
+        arrival = F.unix_micros(ARRIVAL)
+        extent = batch.agg(F.collect_set("arrival_day"), F.min(arrival), F.max(arrival))
+        days, earliest, latest = extent.first()
+        rivals = table.read(lambda day: day in days).where(
+            F.col(ARRIVAL).between(*(F.timestamp_micros(F.lit(end)) for end in (earliest, latest)))
+        )
+        table.append(without_matches(batch.distinct(), rivals, batch.columns), marks)
 
     return start_stream(bids.withColumn("arrival_day", utc_date(ARRIVAL)), table, store, options)

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from offermart.functions.dates import MICROS_PER_DAY
-from offermart.operators.joins import SALT, add_salt
+from offermart.operators.joins import SALT, HotKeys, add_salt
 from offermart.sinks.table import Marks, StoredTable, TableSpec
 from offermart.sources.schemas import ARRIVAL, ORDER, SITE
 from offermart.sources.slices import is_settled
@@ -30,8 +28,7 @@ ORDER_PAYMENTS = TableSpec(
     },
 )
 
-_HOT_ORDERS = "hot_order_hashes"
-_SALTS = 1_024
+_HOT_ORDERS = "hot_orders"
 
 
 def start_order_payments(
@@ -41,7 +38,7 @@ def start_order_payments(
     options: StreamOptions = CATCH_UP,
     *,
     disorder: str = "2 days",
-    hot_orders: Sequence[int] = (),
+    hot_orders: HotKeys = (),
 ) -> StreamingQuery:
     """Append a row per settled payment whose order arrived within 90 days of it, either way.
 
@@ -67,7 +64,7 @@ def start_order_payments(
     )
     keys = [ORDER]
     if table.marks[_HOT_ORDERS]:
-        paid, placed = add_salt(paid, placed, keys, table.marks[_HOT_ORDERS], _SALTS)
+        paid, placed = add_salt(paid, placed, keys, table.marks[_HOT_ORDERS])
         keys.append(SALT)
 
     # Spark derives from these bounds when to let rows go. Their days follow the session's time

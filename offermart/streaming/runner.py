@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from offermart.session import scoped_settings
 from offermart.sinks.table import Marks, StoredTable
-from offermart.sources.schemas import SOURCES, ddl
+from offermart.sources.schemas import SOURCES, check_columns, ddl
 
 _LAST_BATCH = "last_stream_batch"
 
@@ -54,6 +54,12 @@ def read_feed(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.readStream.schema(ddl(SOURCES[table])).parquet(folder)
 
 
+def check_feed(spark: SparkSession, folder: str, table: str) -> None:
+    """Hold the files that have arrived so far, if any, to the source `table`'s schema."""
+    if not spark.read.schema(ddl(SOURCES[table])).parquet(folder).isEmpty():
+        check_columns(table, spark.read.parquet(folder), SOURCES[table], allow_extra=True)
+
+
 def start_stream(
     rows: DataFrame,
     table: StoredTable,

@@ -95,3 +95,10 @@ def test_a_stream_catches_up_with_its_landing_folder_and_stops(spark, source_dir
         assert run(f"stream live_orders_detail {folders} --run-date 2020-03-01") == 0
         stored = open_table(spark, tmp_path, "live_orders_detail").read()
         assert rows_of(stored, "si_ts") == [(delivery,)]
+
+
+def test_a_stream_refuses_a_feed_that_lacks_a_column(source_dir, tmp_path):
+    folders = f"--landing {tmp_path} --sources {source_dir} --targets {tmp_path}/out"
+    (tmp_path / "bids").mkdir()
+    pq.write_table(arrow_table("bids", [{}]).drop(["ite_gmv_flag"]), tmp_path / "bids/1.parquet")
+    assert run(f"stream live_site_totals {folders} --run-date 2020-03-01") == 1

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from offermart import DayRange
 from offermart.functions.dates import utc_date
 from offermart.operators.bags import repeat_rows, tally
-from offermart.operators.joins import HOT_KEY_SETTING, key_filter, skew_join, update_from
+from offermart.operators.joins import (
+    BROADCAST_KEYS_SETTING,
+    HOT_KEY_SETTING,
+    hot_keys,
+    keep_keys,
+    skew_join,
+    update_from,
+)
 from offermart.operators.membership import INLINE_LIMIT_SETTING, ValueSet
 from offermart.operators.periods import count_covering_periods, merge_periods
 from offermart.operators.ranking import exact_median, rank_by_share, top_per_group
@@ -54,18 +61,28 @@ def test_copies_that_make_up_a_third_of_the_rows_are_spread_over_tasks(spark):
         assert largest_share(skew_join(facts, lookup, ["k"], "inner")) < 0.12
 
 
+def test_a_key_gets_salts_in_proportion_to_its_rows(spark):
+    rows = spark.range(1_000).selectExpr(
+        "CASE WHEN id < 900 THEN 0 WHEN id < 903 THEN 1 ELSE id END k"
+    )
+    with scoped_settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "50"}):
+        assert [salts for _, salts in hot_keys(rows, ["k"])] == [200, 4]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_evenly_spread_keys_are_not_salted(spark):
     keys = spark.range(100).toDF("k")
     assert "_salt" not in plan_of(skew_join(keys, keys, ["k"], "inner"))
 
 
-@pytest.mark.parametrize(("settings", "broadcast"), [({}, True), (AS_IF_LARGE, False)])
-def test_keys_are_broadcast_only_while_they_are_few(spark, settings, broadcast):
-    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", **settings}):
-        kept = key_filter(spark.range(2, 4))(spark.range(10))
-        assert ("Broadcast" in plan_of(kept)) == broadcast
-        assert rows_of(kept) == [(2,), (3,)]
+@pytest.mark.parametrize(("limit", "by_bitmap"), [("50000", False), ("49999", True)])
+def test_keys_are_broadcast_while_few_and_then_only_as_a_bitmap(spark, limit, by_bitmap):
+    wanted = spark.range(-250_000, 250_000, 10)
+    with scoped_settings(spark, AS_IF_LARGE | {BROADCAST_KEYS_SETTING: limit}):
+        kept = keep_keys(spark.range(-300_000, 300_000), wanted)
+        assert plan_of(kept).count("BroadcastHashJoin LeftSemi") == 1
+        assert ("bit_or" in plan_of(kept)) == by_bitmap
+        assert rows_of(kept) == rows_of(wanted)
 
 
 def test_update_sets_nulls_too_and_never_matches_a_null_key(spark):
