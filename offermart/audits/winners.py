@@ -17,7 +17,7 @@ _WINNER = "ite_item_id_winner"
 
 
 def winner_audit(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
-    """Judge each recorded winner of an active product against its live catalog offers.
+    """Check each recorded winner of an active product against its live catalog offers.
 
     The verdict is 'no_offer' or 'no_winner' without a winner, 'unknown' if the winner isn't a
     current listing, 'not_an_offer' if it isn't a live offer on this product, 'unpriced',

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from offermart.functions.measures import or_zero, sums
 from offermart.operators.bags import stack
 from offermart.operators.joins import skew_join
-from offermart.operators.staging import stage
+from offermart.operators.staging import Passes, stage
 
 
 def drop_unknown_parents(nodes: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -33,7 +33,7 @@ def climb(nodes: DataFrame, scope: Sequence[str]) -> DataFrame:
     the depth is null.
     """
     is_root = F.col("parent").isNull()
-    latest = stage(
+    passes = Passes(
         nodes.select(
             *scope,
             "node",
@@ -43,15 +43,13 @@ def climb(nodes: DataFrame, scope: Sequence[str]) -> DataFrame:
             is_root.alias("settled"),
         )
     )
-    settled: list[DataFrame] = []
-    while not (walking := latest.where("NOT settled")).isEmpty():
-        ahead = stack([*settled, latest]).selectExpr(
+    while not (walking := passes.latest.where("NOT settled")).isEmpty():
+        ahead = stack([passes.so_far().where("settled"), walking]).selectExpr(
             *scope, "node AS top", "struct(top, depth, smallest, settled) AS ahead"
         )
-        settled.append(latest.where("settled"))
         # If both halves of a walk have the same smallest node, the walk has gone around a loop.
         looped = "(NOT ahead.settled AND smallest = ahead.smallest)"
-        latest = stage(
+        passes.add(
             skew_join(walking, ahead, [*scope, "top"], "inner").selectExpr(
                 *scope,
                 "node",
@@ -61,7 +59,7 @@ def climb(nodes: DataFrame, scope: Sequence[str]) -> DataFrame:
                 f"ahead.settled OR {looped} AS settled",
             )
         )
-    return stack([*settled, latest]).select(*scope, "node", "top", "depth")
+    return passes.so_far().where("settled").select(*scope, "node", "top", "depth")
 
 
 def subtree_totals(nodes: DataFrame, scope: Sequence[str], measures: Sequence[str]) -> DataFrame:

@@ -19,14 +19,32 @@ _SMALL_INPUT_BYTES = 32 << 20
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and return a reader of the result, valid until the application ends."""
-    return _write_and_read(rows, scratch_folder(rows.sparkSession))
+    return _write_and_read(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `stage`, for a result that is needed only inside a `with` block."""
     with temporary_folder(rows.sparkSession) as folder:
-        yield _write_and_read(rows, folder)
+        yield _write_and_read(rows, f"{folder}/rows")
+
+
+class Passes:
+    """The staged results of an iteration, which can be read together in a single scan."""
+
+    def __init__(self, first: DataFrame):
+        self._folder = scratch_folder(first.sparkSession)
+        self._paths: list[str] = []
+        self.add(first)
+
+    def add(self, rows: DataFrame) -> None:
+        """Stage the result of a further pass, and make it the `latest`."""
+        self._paths.append(f"{self._folder}/pass-{len(self._paths)}")
+        self.latest = _write_and_read(rows, self._paths[-1])
+
+    def so_far(self) -> DataFrame:
+        """The rows of all passes, the latest included."""
+        return self.latest.sparkSession.read.schema(self.latest.schema).parquet(*self._paths)
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -41,7 +59,6 @@ def reads_little(rows: DataFrame) -> bool:
     return input_bytes(rows) < int(limit)
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    path = f"{folder}/rows"
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -47,7 +47,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    """The sample warehouse at a tenth of the base scale, enough to judge models and sketches."""
+    """The sample warehouse at a tenth of the base scale, enough to measure model quality."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 
