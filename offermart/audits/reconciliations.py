@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offermart.functions.measures import line_value, times, total
-from offermart.operators.bags import tally
+from offermart.functions.measures import line_value, sums, times, total
+from offermart.operators.bags import stack, tally
 from offermart.params import DEFAULTS, Params
 from offermart.plans import catalog, orders
 from offermart.sources.schemas import DOMAIN, ORDER, SALE_DAY, SELLER, SITE
@@ -65,14 +65,11 @@ def order_payment_reconciliation(
     headers = warehouse["purchase_orders"].selectExpr(
         f"odr_order_id AS {ORDER}", SITE, "odr_status_id"
     )
-    lines = current_photo(warehouse["bids"], params).dropna(subset=[ORDER])
-    bids = tally(lines, ORDER, name="bids")
-    payments = (
-        warehouse["payments"]
-        .dropna(subset=[ORDER])
-        .groupBy(ORDER)
-        .agg(F.count_if(is_settled()).alias("settled"))
-    )
+    bids = current_photo(warehouse["bids"], params).select(ORDER, F.lit(1).alias("bids"))
+    settles = F.when(is_settled(), 1).otherwise(0)
+    payments = warehouse["payments"].select(ORDER, settles.alias("settled"))
+    mentions = stack([bids, payments]).dropna(subset=[ORDER])
+    counts = mentions.groupBy(ORDER).agg(*sums(["bids", "settled"]))
     settled = F.col("settled")
     state = (
         F.when(settled.isNull(), "none")
@@ -81,8 +78,7 @@ def order_payment_reconciliation(
         .otherwise("several")
     )
     return (
-        headers.join(bids, ORDER, "full")
-        .join(payments, ORDER, "full")
+        headers.join(counts, ORDER, "full")
         .groupBy(
             SITE,
             "odr_status_id",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -19,9 +20,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def literal(path: str) -> str:
+    """A glob that matches exactly `path`. Hadoop and Spark's readers take every path as a glob."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Sorted paths that match the glob `pattern` below `folder`, relative to that folder."""
-    system, glob = resolve(spark, f"{folder}/{pattern}")
+    system, glob = resolve(spark, f"{literal(folder)}/{pattern}")
     paths = (match.getPath().toString() for match in system.globStatus(glob) or [])
     depth = pattern.count("/") + 1
     return sorted("/".join(path.split("/")[-depth:]) for path in paths)

@@ -18,7 +18,7 @@ BROADCAST_KEYS_SETTING = "spark.offermart.broadcastKeys"
 SALT = "_salt"
 
 _BROADCAST_KEYS = 2_000_000
-_BITMAP_WORDS = 1 << 22
+_BITMAP_WORDS = 1 << 21
 _HOT_KEY_ROWS = 100_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 _SLICES_PER_PARTITION = 4

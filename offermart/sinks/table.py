@@ -95,9 +95,10 @@ class StoredTable:
             nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
             return self.spark.range(0).selectExpr(*nulls).limit(0)
         reader = self.spark.read.schema(ddl(columns)).option("basePath", self._data)
+        paths = [files.literal(f"{self._data}/{name}") for name in wanted]
         cores = str(self.spark.sparkContext.defaultParallelism)
         with scoped_settings(self.spark, {_LISTING_TASKS: cores}):
-            rows = reader.parquet(*(f"{self._data}/{name}" for name in wanted)).selectExpr(*columns)
+            rows = reader.parquet(*paths).selectExpr(*columns)
         # A folder name can't tell empty text from null, and text that names folders is never null.
         texts = {name: "" for name in self.spec.partition_by if columns[name] == "string"}
         return rows.fillna(texts) if texts else rows

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from offermart.functions.dates import MICROS_PER_DAY
-from offermart.operators.joins import SALT, HotKeys, add_salt
+from offermart.operators.joins import SALT, add_salt, hot_keys
 from offermart.sinks.table import Marks, StoredTable, TableSpec
 from offermart.sources.schemas import ARRIVAL, ORDER, SITE
 from offermart.sources.slices import is_settled
+from offermart.sources.warehouse import Warehouse
 from offermart.streaming.runner import CATCH_UP, StreamOptions, start_stream
 
 PAIRING_DAYS = 90
@@ -38,20 +39,21 @@ def start_order_payments(
     options: StreamOptions = CATCH_UP,
     *,
     disorder: str = "2 days",
-    hot_orders: HotKeys = (),
+    warehouse: Warehouse | None = None,
 ) -> StreamingQuery:
     """Append a row per settled payment whose order arrived within 90 days of it, either way.
 
-    Rows are let go once the other stream has moved more than 90 days past them.
+    Rows are let go once the other stream has moved 91 days and `disorder` past them.
 
     Args:
         disorder: How far a row's arrival time may lie behind that of rows delivered before it.
-        hot_orders: Orders with so many payments that they must be spread over the state stores, as
-            found by `operators.joins.hot_keys` in past payments. The list given at the first start
-            stays in force, because the held rows are placed by it.
+        warehouse: Past payments, in which to find orders with so many that they must be spread
+            over the state stores. Those found at the first start stay in force, because the held
+            rows are placed accordingly.
     """
     if _HOT_ORDERS not in table.marks:
-        table.record({_HOT_ORDERS: list(hot_orders)})
+        found = hot_keys(warehouse["payments"].dropna(subset=[ORDER]), [ORDER]) if warehouse else []
+        table.record({_HOT_ORDERS: found})
     paid = payments.where(is_settled()).selectExpr(
         ORDER, "pay_status_id", "pay_move_date", f"{ARRIVAL} AS payment_arrival"
     )

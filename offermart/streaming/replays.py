@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from offermart.functions.measures import line_value, total
-from offermart.operators.joins import hot_keys
 from offermart.operators.staging import input_bytes, reads_little
 from offermart.params import DEFAULTS, Params
 from offermart.session import scratch_folder, temporary_folder
 from offermart.sinks.table import StoredTable, TableSpec
-from offermart.sources.schemas import ARRIVAL, ORDER, SALE_DAY, SITE
+from offermart.sources.schemas import ARRIVAL, SALE_DAY, SITE
 from offermart.sources.warehouse import Warehouse
 from offermart.streaming import bids, issues, optin, payments, winners
 from offermart.streaming.runner import StreamOptions, read_feed
@@ -94,8 +93,7 @@ def stream_order_payments(
 ) -> DataFrame:
     """The pairs of order and settled payment, after both tables have streamed in side by side."""
     warehouse, feeds = Warehouse(spark, source_dir), ["purchase_orders", "payments"]
-    hot_orders = hot_keys(warehouse["payments"].dropna(subset=[ORDER]), [ORDER])
-    start = partial(payments.start_order_payments, hot_orders=hot_orders)
+    start = partial(payments.start_order_payments, warehouse=warehouse)
     return replay(warehouse, feeds, payments.ORDER_PAYMENTS, start, deliveries).read()
 
 

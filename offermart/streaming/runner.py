@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from offermart import files
 from offermart.session import scoped_settings
 from offermart.sinks.table import Marks, StoredTable
 from offermart.sources.schemas import SOURCES, check_columns, ddl
@@ -73,6 +74,9 @@ def start_stream(
     so a batch that Spark delivers again after a failure is recognised. The stream's checkpoint
     lies inside the table's folder, because the two only make sense together.
     """
+    checkpoint = f"{table.path}/stream"
+    if _LAST_BATCH in table.marks and not files.exists(table.spark, checkpoint):
+        raise FileNotFoundError(f"{checkpoint} is gone, so new batches would pass for stored ones")
 
     def store_once(batch: DataFrame, number: int) -> None:
         if number > table.marks.get(_LAST_BATCH, -1):
@@ -88,7 +92,7 @@ def start_stream(
     with scoped_settings(rows.sparkSession, settings):
         return (
             rows.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", f"{table.path}/stream")
+            .option("checkpointLocation", checkpoint)
             .foreachBatch(store_once)
             .trigger(**trigger)
             .start()

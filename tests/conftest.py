@@ -9,21 +9,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from offermart.operators.joins import BROADCAST_KEYS_SETTING, HOT_KEY_SETTING
-from offermart.operators.membership import INLINE_LIMIT_SETTING
-from offermart.operators.staging import SMALL_INPUT_SETTING
 from offermart.session import build_session, scoped_settings
 from tests.messy import write_messy_sources
-from tests.support import write_sources
-
-# Makes a few rows behave like a large warehouse: nothing is broadcast, and busy keys are salted.
-AS_IF_LARGE = {
-    SMALL_INPUT_SETTING: "0",
-    HOT_KEY_SETTING: "3",
-    INLINE_LIMIT_SETTING: "1",
-    BROADCAST_KEYS_SETTING: "1",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-}
+from tests.support import AS_IF_LARGE, write_sources
 
 
 @pytest.fixture(scope="session")

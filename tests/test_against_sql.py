@@ -8,8 +8,7 @@ from importlib import import_module
 import pytest
 
 from offermart.queries import QUERIES
-from tests.conftest import AS_IF_LARGE
-from tests.support import assert_matches_sql, plan_of
+from tests.support import AS_IF_LARGE, assert_matches_sql, plan_of
 
 # A query's statement is the constant of the same name, in capitals, in its package's `sql` module.
 STATEMENTS = {

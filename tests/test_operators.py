@@ -25,8 +25,7 @@ from offermart.operators.periods import count_covering_periods, merge_periods
 from offermart.operators.ranking import exact_median, rank_by_share, top_per_group
 from offermart.operators.series import fill_days
 from offermart.session import scoped_settings
-from tests.conftest import AS_IF_LARGE
-from tests.support import at, plan_of, rows_of
+from tests.support import AS_IF_LARGE, at, plan_of, rows_of
 
 
 def day(number):

@@ -46,6 +46,14 @@ def test_replacing_a_day_with_no_rows_clears_it(table, frame):
     assert rows_of(reopened(table).read()) == [(TUESDAY, "a", 3)]
 
 
+def test_folder_names_are_not_taken_for_patterns(spark, tmp_path, frame):
+    rows = [(MONDAY, name, 1) for name in ("", "*", "a/b", "a}", "x")]
+    table = StoredTable(spark, tmp_path / "run [1]", TableSpec("t", COUNTS.columns, ("name",)))
+    table.append(frame(*rows))
+    assert rows_of(reopened(table).read()) == rows
+    assert rows_of(table.read(lambda name: name == "*")) == [rows[1]]
+
+
 def test_appending_keeps_repeats(table, frame):
     table.append(frame(START[-1]))
     assert rows_of(reopened(table).read()) == [*START, START[-1]]

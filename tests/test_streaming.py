@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 from inspect import signature
+from shutil import copytree, ignore_patterns
 from uuid import uuid4
 
 import pyarrow.parquet as pq
@@ -85,6 +86,15 @@ def test_any_order_of_rows_and_a_batch_delivered_twice_change_nothing(
     assert_matches_sql(rig.table().read().drop("arrival_day"), statement, messy_dir)
 
 
+def test_a_table_that_was_copied_without_its_checkpoint_is_refused(spark, tmp_path):
+    rig = Rig(spark, tmp_path, bids.DISTINCT_BIDS, bids.start_distinct_bids)
+    rig.deliver(bids=[{}])
+    rig.folder = tmp_path / "copy"
+    copytree(tmp_path / rig.spec.name, rig.folder / rig.spec.name, ignore=ignore_patterns("stream"))
+    with pytest.raises(FileNotFoundError, match="is gone"):
+        rig.deliver(bids=[{"ord_order_id": 2}])
+
+
 def test_a_version_split_across_batches_can_undo_its_change(spark, tmp_path):
     def status(day, winner):
         return {"aud_ins_dt": at(f"2020-01-0{day}"), "ite_item_id_winner": winner}
