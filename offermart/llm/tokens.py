@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -25,6 +26,7 @@ _REMEMBERED_CHUNKS = 750_000
 _CHUNKS_PER_CALL = 512
 # The last byte but one of the white space characters beyond ASCII, in UTF-8.
 _WIDE_SPACE_MARKS = [0x80, 0x81, 0x9A, 0xC2]
+_COMMA, _FULL_STOP = b",."
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int) -> DataFrame:
@@ -61,15 +63,15 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
 class Encoder:
     """Gives a tokenizer's own ids, but encodes each distinct word only once where that is safe.
 
-    The byte-level pre-tokenizer always parts white space from a character before it that is none.
-    Texts can be cut into chunks there, and most chunks have been seen before.
+    The byte-level pre-tokenizer always parts white space from a character before it that is none,
+    and punctuation from a letter. Texts can be cut there into chunks, which mostly recur.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._may_cut = _parts_before_spaces(json.loads(definition))
+        self._may_cut = _is_plain_byte_level(json.loads(definition))
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -109,7 +111,7 @@ def _encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def _parts_before_spaces(definition: dict) -> bool:
+def _is_plain_byte_level(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     return (
         splitter.get("type") == "ByteLevel"
@@ -118,19 +120,21 @@ def _parts_before_spaces(definition: dict) -> bool:
         and not definition.get("normalizer")
         and not definition["model"].get("dropout")
         and not any(
-            token["rstrip"] or token["single_word"] or any(map(str.isspace, token["content"]))
+            token["rstrip"] or token["single_word"] or re.search(r"[\s,.]", token["content"])
             for token in definition.get("added_tokens", [])
         )
     )
 
 
 def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The text bounds, and each ASCII white space after a character that surely is none."""
+    """The text bounds, and the places inside at which the pre-tokenizer surely cuts as well."""
     space = is_space(data)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = space[1:] & ~space[:-1]
     after_wide = np.flatnonzero(is_cut[1:] & (data >= 0x80)) + 1
     is_cut[after_wide] = ~np.isin(data[after_wide - 2], _WIDE_SPACE_MARKS)
+    is_letter = (data | np.uint8(0x20)) - np.uint8(ord("a")) < 26
+    is_cut[1:-1] |= is_letter[:-1] & ((data[1:] == _COMMA) | (data[1:] == _FULL_STOP))
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)
 
