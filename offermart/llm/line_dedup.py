@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from offermart.llm.cluster import Hold, workspace
 from offermart.llm.documents import DOCUMENT, annotate, keyed, text_or_empty
 from offermart.llm.expressions import NOT_SPACE, indexes, let
-from offermart.llm.similar_lines import LineSimilarity, line_components, with_buckets
+from offermart.llm.similar_lines import LineSimilarity, line_components, shared_buckets, sign_lines
+from offermart.operators.joins import keep_keys
 from offermart.operators.staging import stage
 
-_PLACE = [*DOCUMENT, "number"]
-
 
 def remove_duplicate_lines(
     docs: DataFrame, similarity: LineSimilarity = LineSimilarity()
@@ -30,26 +29,16 @@ def remove_duplicate_lines(
     lines = (
         keyed(docs, text=text_or_empty())
         .select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .where(F.col("line").rlike(NOT_SPACE))
-        .withColumns({"line_id": F.xxhash64("line"), "size": F.octet_length("line")})
+        .withColumn("line_id", F.xxhash64("line"))
     )
     with workspace(docs.sparkSession) as hold:
-        occurrences = hold(with_buckets(lines, similarity))
-        distinct = hold(
-            occurrences.groupBy("line_id").agg(
-                F.min(F.struct(*_PLACE)).alias("first"),
-                F.count("*").alias("copies"),
-                F.first("size").alias("size"),
-                F.first("buckets").alias("buckets"),
-            )
-        )
-        components = line_components(distinct, lines.select("line_id", "line"), similarity, hold)
-        removed = stage(
-            occurrences.join(hold(_keepers(distinct, components, hold)), "line_id")
-            .where(F.struct(*_PLACE) != F.col("first"))
-            .groupBy(*DOCUMENT)
-            .agg(F.sort_array(F.collect_list("number")).alias("numbers"))
-        )
+        signed = hold(sign_lines(lines.where(F.col("line").rlike(NOT_SPACE)), similarity))
+        members = hold(shared_buckets(signed, hold))
+        doubtful = signed.where("copies > 1").select("line_id").union(members.select("line_id"))
+        suspects = hold(keep_keys(lines, hold(doubtful.distinct())))
+        texts = hold(suspects.select("line_id", "line").distinct())
+        components = line_components(members, texts, similarity, hold)
+        removed = stage(_all_but_the_first(suspects.drop("line"), components, hold))
 
     def results(found: Column) -> dict[str, Column]:
         numbers = found["numbers"]
@@ -62,15 +51,14 @@ def remove_duplicate_lines(
     return annotate(docs, removed, results)
 
 
-def _keepers(distinct: DataFrame, components: DataFrame, hold: Hold) -> DataFrame:
-    """For each `line_id` with a duplicate, the `first` place of any line of its component."""
-    doubled = hold(
-        distinct.join(components, "line_id", "left")
-        .where("copies > 1 OR component IS NOT NULL")
-        .selectExpr("line_id", "first", "coalesce(component, line_id) AS component")
-    )
-    firsts = hold(doubled.groupBy("component").agg(F.min("first").alias("first")))
-    return doubled.drop("first").join(firsts, "component").drop("component")
+def _all_but_the_first(lines: DataFrame, components: DataFrame, hold: Hold) -> DataFrame:
+    """Per document, the `numbers` of its lines that aren't the first of their component."""
+    place = F.struct(*DOCUMENT, "number")
+    lines = lines.join(components, "line_id", "left")
+    lines = lines.withColumn("component", F.coalesce("component", "line_id"))
+    firsts = hold(lines.groupBy("component").agg(F.min(place).alias("first")))
+    later = lines.join(firsts, "component").where(place != F.col("first"))
+    return later.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_list("number")).alias("numbers"))
 
 
 def _without(lines: Column, numbers: Column) -> Column:

@@ -4,8 +4,8 @@ Lines that agree on a band of their signatures share a *bucket*. Any two lines o
 exact Jaccard similarity reaches the threshold end up in one component, yet large buckets never
 yield all their pairs:
 
-1. The lines of a small bucket are compared with each other, those of a large one with its shortest.
-   That settles a bucket of near copies in linear time.
+1. The lines of a small bucket are compared with each other. A line in large buckets is compared
+   with their most central line, which settles a group of near copies in linear time.
 2. Where a large bucket still spans several components, as lines from one template do, an exact
    prefix filter on rare shingles names the few pairs across components that can still be similar.
 """
@@ -15,7 +15,7 @@ from __future__ import annotations
 import random
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offermart.llm.cluster import Hold
@@ -26,6 +26,8 @@ from offermart.operators.joins import keep_keys
 _SMALL_BUCKET = 4
 # Shingles that one row brings to the aggregation, which costs more per row than per shingle.
 _SHINGLES_PER_ROW = 4
+# In a sort key, the bits of a shingle's hash below the six that tell how common it is.
+_KEY_HASH_BITS = 57
 
 
 @dataclass(frozen=True)
@@ -50,56 +52,61 @@ class LineSimilarity:
         if min(self.shingle_chars, self.bands, self.band_rows) < 1 or not 0 < self.threshold <= 1:
             raise ValueError("The sizes must be positive, and threshold above 0 and at most 1")
 
+    def overlap(self, one_size: Column, other_size: Column) -> Column:
+        """How many shingles two sets of these sizes have to share."""
+        return at_least(self.threshold / (1 + self.threshold), one_size + other_size)
 
-def with_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The distinct rows of `lines`, with `line` replaced by `buckets`, the hashes of its bands.
+
+def sign_lines(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Per `line_id` of `lines`, its `copies` and the `buckets` of its `line`, one for each band.
 
     Each shingle is hashed once. A permutation flips bits of that hash, and the permutations differ
     in their top bits, so that they pick their minima from different parts of the shingles.
     """
-    keys = [name for name in lines.columns if name != "line"]
-    hashes = [f"hash_{n}" for n in range(_SHINGLES_PER_ROW)]
-    data, last, chars = F.col("data"), F.col("last"), similarity.shingle_chars
-    shingles = (
-        lines.select(*keys, _fixed_width(F.col("line")).alias("data"))
-        .withColumn("last", _last_shingle(data, chars))
-        .withColumn("at", F.explode(F.sequence(F.lit(1), last, F.lit(2 * _SHINGLES_PER_ROW))))
-        .withColumns(
-            {
-                name: _shingle_hash(data, F.least(F.col("at") + 2 * n, last), chars)
-                for n, name in enumerate(hashes)
-            }
-        )
-    )
+    data, at, last, chars = F.col("data"), F.col("at"), F.col("last"), similarity.shingle_chars
+    hashes = {
+        f"hash_{n}": F.shiftright(_shingle_hash(data, F.least(at + 2 * n, last), chars), 32)
+        for n in range(_SHINGLES_PER_ROW)
+    }
     count, noise = similarity.bands * similarity.band_rows, random.Random(0)
-    masks = [(n * 2**64 + noise.getrandbits(64)) // count - 2**63 for n in range(count)]
+    masks = [(n * 2**32 + noise.getrandbits(32)) // count - 2**31 for n in range(count)]
     minima = [F.min(_least([F.col(name).bitwiseXOR(mask) for name in hashes])) for mask in masks]
     bands = (F.xxhash64(*minima[band :: similarity.bands]) for band in range(similarity.bands))
-    return shingles.groupBy(*keys).agg(F.array(*bands).alias("buckets"))
+    return (
+        lines.select("line_id", _fixed_width(F.col("line")).alias("data"))
+        .withColumn("last", _last_shingle(data, chars))
+        .withColumn("at", F.explode(F.sequence(F.lit(1), last, F.lit(2 * _SHINGLES_PER_ROW))))
+        .withColumns({name: value.cast("int") for name, value in hashes.items()})
+        .groupBy("line_id")
+        .agg(F.count_if(at == 1).alias("copies"), F.array(*bands).alias("buckets"))
+    )
+
+
+def shared_buckets(signed: DataFrame, hold: Hold) -> DataFrame:
+    """Each `line_id` and its `copies`, once for each `bucket` of several `lines` that it is in."""
+    members = signed.select("line_id", "copies", F.explode("buckets").alias("bucket"))
+    sizes = hold(members.groupBy("bucket").agg(F.count("*").alias("lines")).where("lines > 1"))
+    return keep_keys(members, sizes.select("bucket")).join(sizes, "bucket")
 
 
 def line_components(
-    signed: DataFrame, texts: DataFrame, similarity: LineSimilarity, hold: Hold
+    members: DataFrame, texts: DataFrame, similarity: LineSimilarity, hold: Hold
 ) -> DataFrame:
     """The `component` of each `line_id` that is similar to another.
 
     Args:
-        signed: One staged row per `line_id`, with its `size` and `buckets`.
-        texts: The `line` of each `line_id`, any number of times.
+        members: The staged result of `shared_buckets`.
+        texts: One staged row with the `line` of each of their ids.
     """
-    members = signed.select("line_id", "size", F.explode("buckets").alias("bucket"))
-    sizes = hold(members.groupBy("bucket").agg(F.count("*").alias("lines")).where("lines > 1"))
-    members = hold(keep_keys(members, sizes.select("bucket")).join(sizes, "bucket"))
-    texts = hold(keep_keys(texts, hold(members.select("line_id").distinct())).distinct())
-
     large = members.where(F.col("lines") > _SMALL_BUCKET)
     pairs = _few_pairs(members.where(F.col("lines") <= _SMALL_BUCKET)).union(_stars(large, hold))
     components = hold(_components(hold(_verified(hold(pairs.distinct()), texts, similarity))))
 
-    unsettled = hold(_unsettled(large, components, hold).join(texts, "line_id"))
+    unsettled = hold(_unsettled(large, components, hold))
     if unsettled.isEmpty():
         return components
-    links = hold(_verified(hold(_prefix_pairs(unsettled, similarity, hold)), texts, similarity))
+    pairs = _prefix_pairs(unsettled.join(texts, "line_id"), similarity, hold)
+    links = hold(_verified(hold(pairs), texts, similarity))
     if links.isEmpty():
         return components
     return hold(_components(links.union(components.select("line_id", "component"))))
@@ -112,11 +119,15 @@ def _few_pairs(members: DataFrame) -> DataFrame:
 
 
 def _stars(members: DataFrame, hold: Hold) -> DataFrame:
-    shortest = F.min(F.struct("size", "line_id"))["line_id"].alias("centre")
-    rays = members.join(hold(members.groupBy("bucket").agg(shortest)), "bucket")
-    return rays.where("line_id != centre").selectExpr(
-        "least(line_id, centre) AS one", "greatest(line_id, centre) AS other"
-    )
+    """Each line with the most central line that it shares a bucket with.
+
+    The original of a group has the most exact copies, and shares buckets with the most lines.
+    """
+    reach = members.groupBy("line_id").agg(F.sum("lines").alias("reach"))
+    best = F.max(F.struct("copies", "reach", "line_id")).alias("centre")
+    centres = hold(members.join(reach, "line_id").groupBy("bucket").agg(best))
+    rays = members.join(centres, "bucket").groupBy("line_id").agg(F.max("centre").alias("centre"))
+    return _as_pairs(rays.where("line_id != centre.line_id"), "line_id", "centre.line_id")
 
 
 def _unsettled(members: DataFrame, components: DataFrame, hold: Hold) -> DataFrame:
@@ -132,49 +143,61 @@ def _unsettled(members: DataFrame, components: DataFrame, hold: Hold) -> DataFra
 def _prefix_pairs(lines: DataFrame, similarity: LineSimilarity, hold: Hold) -> DataFrame:
     """All pairs from different components that may be similar (Xiao and others, 2008).
 
-    Shingles are ordered from rare to common. Two lines can only overlap in what is `left` of each
-    from their first shared shingle on, so that one must come early in both.
+    With shingles in order from rare to common, two lines can only overlap in what is `left` of each
+    from their first shared shingle on. So that one must come early, most of all in the smaller.
     """
-    share = similarity.threshold / (1 + similarity.threshold)
-    shingles = hold(
-        lines.select("line_id", "component", _shingle_set("line", similarity).alias("shingles"))
-    ).selectExpr("line_id", "component", "size(shingles) AS size", "explode(shingles) AS shingle")
-    shared = hold(shingles.groupBy("shingle").agg(F.count("*").alias("uses")).where("uses > 1"))
-    common_first = Window.partitionBy("line_id").orderBy(F.desc("uses"), "shingle")
-    prefixes = hold(
-        shingles.join(shared, "shingle")
-        .withColumn("left", F.row_number().over(common_first))
-        .where(F.col("left") >= at_least(similarity.threshold, F.col("size")))
-    )
-    smaller = prefixes.where(F.col("left") >= at_least(2 * share, F.col("size"))).selectExpr(
+    size, left = F.col("size"), F.col("left")
+    prefixes = hold(_prefixes(lines, similarity, hold))
+    smaller = prefixes.where(left >= similarity.overlap(size, size)).selectExpr(
         "shingle", "component AS partner", "struct(line_id, size, left) AS smaller"
     )
-    overlap = at_least(share, F.col("size") + F.col("smaller.size"))
-    return (
+    partners = hold(smaller.groupBy("shingle", "partner").agg(F.min("smaller.size").alias("least")))
+
+    def fits(other_size: Column, overlap: Column) -> Column:
+        return (other_size <= size) & (overlap >= similarity.overlap(size, other_size))
+
+    matches = (
         # Components meet before their lines do, so no pairs within a component are formed.
-        prefixes.join(hold(smaller.select("shingle", "partner").distinct()), "shingle")
-        .where("component != partner")
+        prefixes.join(partners, "shingle")
+        .where(F.expr("component != partner") & fits(F.col("least"), left))
         .join(smaller, ["shingle", "partner"])
-        .where(F.expr("smaller.size <= size") & (F.least("left", "smaller.left") >= overlap))
-        .selectExpr(
-            "least(line_id, smaller.line_id) AS one", "greatest(line_id, smaller.line_id) AS other"
-        )
-        .distinct()
+        .where(fits(F.col("smaller.size"), F.least("left", "smaller.left")))
+    )
+    return _as_pairs(matches, "line_id", "smaller.line_id").distinct()
+
+
+def _prefixes(lines: DataFrame, similarity: LineSimilarity, hold: Hold) -> DataFrame:
+    """Each line's rarest shared shingles, as far as enough are `left` to reach the threshold."""
+    sets = hold(lines.select("line_id", "component", _shingle_set("line", similarity).alias("set")))
+    uses = sets.select("line_id", F.explode("set").alias("shingle"))
+    commonness = F.shiftleft(F.floor(F.log2("count")), _KEY_HASH_BITS)
+    key = commonness + F.shiftrightunsigned("shingle", 64 - _KEY_HASH_BITS)
+    shared = hold(uses.groupBy("shingle").count().where("count > 1").select("shingle", key.alias("key")))
+    spare = F.size("keys") - at_least(similarity.threshold, F.col("size"))
+    prefix = F.slice("keys", 1, F.greatest(spare + 1, F.lit(0)).cast("int"))
+    return (
+        uses.join(shared, "shingle")
+        .groupBy("line_id")
+        .agg(F.sort_array(F.collect_list("key")).alias("keys"))
+        .join(sets.selectExpr("line_id", "component", "size(set) AS size"), "line_id")
+        .select("*", F.posexplode(prefix).alias("place", "shingle"))
+        .selectExpr("line_id", "component", "size", "shingle", "size(keys) - place AS left")
     )
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The `pairs` whose exact Jaccard similarity reaches the threshold."""
-
-    def similar(sets: Column) -> Column:
-        shared = F.size(F.array_intersect(sets[0], sets[1]))
-        sizes = F.size(sets[0]) + F.size(sets[1])
-        return shared >= at_least(similarity.threshold / (1 + similarity.threshold), sizes)
-
     for end in ("one", "other"):
         pairs = pairs.join(texts.selectExpr(f"line_id AS {end}", f"line AS {end}_line"), end)
-    sets = F.array(_shingle_set("one_line", similarity), _shingle_set("other_line", similarity))
-    return pairs.where(let(sets, similar)).select("one", "other")
+    sets = F.struct(_shingle_set("one_line", similarity), _shingle_set("other_line", similarity))
+    # As a generator's output, the sets are built once and not again for each use in the filter.
+    compared = pairs.select("one", "other", F.inline(F.array(sets)).alias("ours", "theirs"))
+    needed = similarity.overlap(F.size("ours"), F.size("theirs"))
+    return compared.where(F.size(F.array_intersect("ours", "theirs")) >= needed).select("one", "other")
+
+
+def _as_pairs(rows: DataFrame, *ends: str) -> DataFrame:
+    return rows.select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other"))
 
 
 def _components(links: DataFrame) -> DataFrame:
