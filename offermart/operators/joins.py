@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offermart.operators.staging import reads_little
@@ -18,7 +18,8 @@ BROADCAST_KEYS_SETTING = "spark.offermart.broadcastKeys"
 SALT = "_salt"
 
 _BROADCAST_KEYS = 2_000_000
-_BITMAP_WORDS = 1 << 21
+_KEYS_PER_WORD = 8
+_MOST_WORDS = 1 << 22
 _HOT_KEY_ROWS = 100_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 _SLICES_PER_PARTITION = 4
@@ -32,6 +33,7 @@ def skew_join(
     *,
     residual: Column | None = None,
     probe: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join `facts` to a lookup with few rows per key, spreading hot keys over all tasks.
 
@@ -44,9 +46,11 @@ def skew_join(
     Args:
         residual: A further join condition on columns other than the keys.
         probe: Rows to look for hot keys in, when `facts` is costly to compute twice.
+        hot: The hot keys, if a `key_profile` has found them already.
     """
     keys = list(keys)
-    hot = hot_keys(facts if probe is None else probe, keys)
+    if hot is None:
+        hot = hot_keys(facts if probe is None else probe, keys)
     if hot:
         facts, lookup = add_salt(facts, lookup, keys, hot)
         keys.append(SALT)
@@ -65,23 +69,34 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     partition, so any other key fills less than a quarter of an average task and is joined without
     salt. A wrong guess in either direction costs time, never rows.
     """
+    return key_profile(rows, {"key": keys})["key"]
+
+
+def key_profile(rows: DataFrame, keys: Mapping[str, Sequence[Column | str]]) -> dict[str, HotKeys]:
+    """The `hot_keys` of `rows` for several named keys, from one sampled scan for all of them."""
+    profile: dict[str, list[tuple[int, int]]] = {name: [] for name in keys}
     if reads_little(rows):
-        return []
+        return profile
     settings = rows.sparkSession.conf
     hot_rows = int(settings.get(HOT_KEY_SETTING, str(_HOT_KEY_ROWS)))
     slices = _SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
+    hashes = F.map_from_arrays(F.lit(list(keys)), F.array(*(F.xxhash64(*k) for k in keys.values())))
+    heaviest_first = Window.partitionBy("name").orderBy(F.desc("heat"), "key_hash")
     heaviest = (
-        rows.select(*keys)
-        .sample(fraction=fraction, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("key_hash"))
+        rows.sample(fraction=fraction, seed=0)
+        .select(F.explode(hashes).alias("name", "key_hash"))
+        .groupBy("name", "key_hash")
         .agg((F.count("*") / (hot_rows * fraction)).alias("heat"))
         .where("heat >= 1")
-        .orderBy(F.desc("heat"), "key_hash")
-        .take(slices)
+        .withColumn("place", F.row_number().over(heaviest_first))
+        .where(F.col("place") <= slices)
+        .collect()
     )
-    # Powers of four keep the distinct salt counts few, and with them the tests made on each row.
-    return [(key, min(slices, 4 ** (1 + math.ceil(math.log(heat, 4))))) for key, heat in heaviest]
+    for name, key, heat, _ in sorted(heaviest, key=lambda row: row.place):
+        # Powers of four keep the distinct salt counts few, and with them the tests on each row.
+        profile[name].append((key, min(slices, 4 ** (1 + math.ceil(math.log(heat, 4))))))
+    return profile
 
 
 def add_salt(
@@ -103,24 +118,36 @@ def add_salt(
     )
 
 
+def broadcast_if_few(lookup: DataFrame) -> DataFrame:
+    """A staged `lookup` of a few numbers per row, marked for broadcast if counting shows it fits."""
+    return F.broadcast(lookup) if lookup.count() <= _broadcast_limit(lookup) else lookup
+
+
 def keep_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The few `rows` of a long table whose keys are among the staged, distinct keys `wanted`.
+    """The few `rows` of a long table whose keys are among the distinct keys `wanted`.
 
-    The keys are counted, and up to two million are broadcast. More are first hashed into a bitmap
-    of fixed size, which is broadcast instead and stops most other rows before the exact join.
+    The keys are counted, so stage them if they are costly. Up to two million are broadcast. More
+    are hashed into a bitmap that grows with them, and that stops most other rows before the exact
+    join. Beyond what a bitmap of 32 MB can tell apart, the exact join does all the work.
     """
     keys = wanted.columns
     if reads_little(rows):
         return rows.join(wanted, keys, "left_semi")
-    limit = int(rows.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(_BROADCAST_KEYS)))
-    if wanted.count() <= limit:
+    count = wanted.count()
+    if count <= _broadcast_limit(rows):
         return rows.join(F.broadcast(wanted), keys, "left_semi")
-    key_hash = _hash_as_in(rows, keys)
-    word, position = F.pmod(F.shiftright(key_hash, 6), _BITMAP_WORDS), key_hash.bitwiseAND(63)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position.cast("int"))
-    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return skew_join(rows.join(F.broadcast(bitmap), is_set, "left_semi"), wanted, keys, "left_semi")
+    if count <= 4 * _KEYS_PER_WORD * _MOST_WORDS:
+        key_hash, one = _hash_as_in(rows, keys), F.lit(1).cast("bigint")
+        word = F.pmod(F.shiftright(key_hash, 12), min(count // _KEYS_PER_WORD + 1, _MOST_WORDS))
+        low, high = (
+            F.call_function("shiftleft", one, F.shiftright(key_hash, shift).bitwiseAND(63).cast("int"))
+            for shift in (0, 6)
+        )
+        bits = low.bitwiseOR(high)
+        bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+        rows = rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return skew_join(rows, wanted, keys, "left_semi")
 
 
 def update_from(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -148,6 +175,10 @@ def without_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
     return rows.join(theirs, same, "left_anti")
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(_BROADCAST_KEYS)))
+
+
 def _hash_as_in(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A hash of the keys in the types they have in `rows`, so that both sides of a join agree."""
     return F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
