@@ -7,7 +7,9 @@ were given. An empty table passes through every stage as an empty one.
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,15 +17,20 @@ from pyspark.sql import functions as F
 from offermart.llm.decontamination import flag_contamination
 from offermart.llm.expressions import NOT_SPACE
 from offermart.llm.line_dedup import remove_duplicate_lines
+from offermart.llm.packing import pack
 from offermart.llm.quality_rules import apply_quality_rules
 from offermart.llm.queries import (
+    END_OF_DOCUMENT,
+    SEQUENCE_TOKENS,
     SIMHASH_MAX_DISTANCE,
     SIMHASH_SHINGLE_WORDS,
-    packing_plan,
+    default_tokenizer,
     read_table,
 )
 from offermart.llm.simhash import drop_near_duplicates
-from offermart.operators.staging import stage
+from offermart.llm.tokens import token_pieces
+from offermart.operators.staging import stage, staged
+from offermart.session import build_session
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -63,8 +70,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its place in a sequence. A null text is packed as empty."""
-    return packing_plan(docs)
+    """Cut every row into pieces of token `ids`, each with its place in a sequence.
+
+    A null text is packed as an empty one, and a repeated row again.
+    """
+    pieces = token_pieces(docs, default_tokenizer(), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return pack(pieces, SEQUENCE_TOKENS)
 
 
 STAGES: list[tuple[str, Stage]] = [
@@ -77,11 +88,25 @@ STAGES: list[tuple[str, Stage]] = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is written to the shared folder and reread."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to `documents`.
+
+    Each result is written to the shared folder as Parquet, and removed once the next is there.
+    """
+    docs, earlier = read_table(spark, sf_dir, "documents"), ExitStack()
+    *filters, last = (apply for _, apply in STAGES)
+    for apply in filters:
+        with earlier.pop_all():
+            docs = earlier.enter_context(staged(apply(spark, docs, sf_dir)))
+    with earlier:
+        return stage(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("sources", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.sources).write.parquet(arguments.output)
 
 
 def _boxed(docs: DataFrame, *also: str) -> DataFrame:
@@ -96,3 +121,7 @@ def _unboxed(docs: DataFrame) -> list[str]:
 
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
+
+
+if __name__ == "__main__":
+    main()
