@@ -70,7 +70,7 @@ class BlockMaxIndex:
     def _score(
         self, blocks: np.ndarray, block_count: int, cells: np.ndarray, factors: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The vectors of `blocks` that have one of the query's `cells`, with their exact cosines."""
+        """The vectors of `blocks` that have one of the query's `cells`, with their cosines."""
         self.blocks_read += len(blocks)
         turns = np.full(block_count, -1)
         turns[blocks] = np.arange(len(blocks))

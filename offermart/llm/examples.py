@@ -10,7 +10,9 @@ from offermart.llm.documents import text_or_empty
 
 def usable_labels(labels: DataFrame, column: str) -> DataFrame:
     """One `label`, 0 or 1, per `doc_id`. Nulls, other values and ids with both are left out."""
-    given = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(column).alias("label"))
+    given = labels.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.col(column).alias("label")
+    )
     return (
         given.where("doc_id IS NOT NULL AND double(label) IN (0, 1)")
         .groupBy("doc_id")

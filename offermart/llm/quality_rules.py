@@ -82,7 +82,8 @@ def apply_quality_rules(
     """
     with workspace(docs.sparkSession) as hold:
         measured = hold(_measure(docs, stratum, policy))
-        judged = _with_cutoffs(measured, hold(_certify(measured, labels, label_column, policy, hold)))
+        cutoffs = hold(_certify(measured, labels, label_column, policy, hold))
+        judged = _with_cutoffs(measured, cutoffs)
         failed = F.filter(F.lit(list(RULES)), lambda _, n: _excesses()[n] > 0)
         verdicts = stage(
             judged.select(
@@ -198,12 +199,13 @@ def _certify(
     good, rejected = F.col("good"), F.col("rejected")
     # From the expected number of rejections on, the tail is over a half and needn't be summed.
     hopeful = rejected < policy.false_rejection * good
+    p_value = F.when(hopeful, binomial_tail(rejected, good, policy.false_rejection))
     passed = (
         counts.groupBy("stratum", "slack")
         .agg(F.sum("texts").alias("texts"))
         .withColumn("good", F.sum("texts").over(in_stratum))
         .withColumn("rejected", good - F.sum("texts").over(in_stratum.orderBy("slack")))
-        .withColumn("p_value", F.when(hopeful, binomial_tail(rejected, good, policy.false_rejection)))
+        .withColumn("p_value", p_value)
         .where(F.col("p_value") <= policy.risk / max(proposals.count(), 1))
         .groupBy("stratum")
         .agg(F.min(F.struct("slack", "good", "rejected", "p_value")).alias("strictest"))

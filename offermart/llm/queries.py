@@ -53,7 +53,7 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """What each document loses to strings of 200 bytes that occur twice, and a digest of the rest."""
+    """What each document loses to 200 bytes that occur twice, and a digest of the rest."""
     cleaned = remove_repeated_bytes(read_table(spark, source_dir, "documents"), window=200)
     size = F.octet_length(text_or_empty()).cast("long")
     return cleaned.select(
@@ -67,13 +67,8 @@ def repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return packing_plan(read_table(spark, source_dir, "documents"))
-
-
-def packing_plan(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """The pieces of `docs` with their checksums, sequences and offsets, but without their ids."""
-    tokenizer_file = tokenizer_file or default_tokenizer()
-    pieces = token_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    docs = read_table(spark, source_dir, "documents")
+    pieces = token_pieces(docs, default_tokenizer(), SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return pack(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 

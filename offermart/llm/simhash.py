@@ -15,7 +15,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -142,7 +142,8 @@ def link_fingerprints(
         .selectExpr(*_BUCKET, "explode(sequence(0L, last)) AS tile", "asking")
     )
     # Most matches are single fingerprints that met by chance, and those never leave the join.
-    near = f"exists(asking, a -> exists(stored, b -> bit_count(a ^ b) BETWEEN 1 AND {max_distance}))"
+    linked = f"bit_count(a ^ b) BETWEEN 1 AND {max_distance}"
+    near = f"exists(asking, a -> exists(stored, b -> {linked}))"
     matches = probes.join(table, [*_BUCKET, "tile"]).select("asking", "stored")
     promising = matches.where(f"size(asking) * size(stored) > {tile_size} OR {near}")
     return promising.mapInArrow(partial(_verify, max_distance=max_distance), "one long, other long")

@@ -225,7 +225,7 @@ class _Block:
         return located
 
     def stretches(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The words at which runs of consecutive `chosen` windows begin, and before which they end."""
+        """The words at which runs of `chosen` windows begin, and before which they end."""
         windows = np.sort(self._windows[chosen])
         firsts, counts = runs(windows - np.arange(len(windows)), self._owners[windows])
         return windows[firsts], windows[firsts] + counts + self._length - 1

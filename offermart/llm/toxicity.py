@@ -127,7 +127,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def isotonic_curve(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Points of a rising curve from votes to the share of label 1, by pooling adjacent violators."""
+    """A rising curve from votes to the share of label 1, by pooling adjacent violators."""
     values, groups, sizes = np.unique(votes, return_inverse=True, return_counts=True)
     pools: list[np.ndarray] = []
     for pool in np.column_stack((sizes, np.bincount(groups, labels), values * sizes)):

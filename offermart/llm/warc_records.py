@@ -89,7 +89,7 @@ class Archive:
         """Check that records follow each other from `start` for more than a stored block.
 
         A payload may itself be an archive, whose members then show in the file as valid records.
-        Their chain breaks where the stored block ends, while a true one runs to the end of the file.
+        Their chain breaks where the stored block ends, while a true one runs to the file's end.
         """
         at = start
         while at < self._size and at - start <= _STORED_BLOCK:

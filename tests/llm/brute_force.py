@@ -114,7 +114,9 @@ def line_similarity(one: str, other: str, size: int = 10) -> Fraction:
 def duplicate_lines(texts: Texts, size: int = 10) -> dict[int, list[int]]:
     lines = {doc: (texts[doc] or "").split("\n") for doc in sorted(texts)}
     shingles = {
-        line: set(windows(line, size) or [line]) for own in lines.values() for line in own if words(line)
+        line: set(
+            windows(line, size) or [line]
+        ) for own in lines.values() for line in own if words(line)
     }
 
     def similar(one: str, other: str) -> bool:

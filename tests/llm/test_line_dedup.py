@@ -33,7 +33,9 @@ def test_the_first_line_of_each_component_stays(spark):
     ]
     texts = dict(enumerate(texts))
     found = by_id(remove_duplicate_lines(documents(spark, texts)), "removed_lines", "text")
-    assert {doc: removed for doc, (removed, _) in found.items()} == brute_force.duplicate_lines(texts)
+    assert {
+        doc: removed for doc, (removed, _) in found.items()
+    } == brute_force.duplicate_lines(texts)
     assert found[1] == ([0, 3, 6], f"\n{prose(3, 30)}\nShort\n ")
     assert [found[doc][1] for doc in (3, 4, 6)] == ["", chain[-1], "before\nafter"]
     assert all(removed or text == texts[doc] for doc, (removed, text) in found.items())
@@ -53,7 +55,10 @@ def test_lines_at_the_threshold_nearly_always_share_a_bucket(spark):
 @pytest.mark.usefixtures("as_if_large")
 def test_one_crowded_bucket_loses_no_link(spark):
     template, noise = letters("template", 150), random.Random(1)
-    lines = {letters((n % 25, 0), noise.randint(0, 60)) + template + letters(n, n % 40) for n in range(120)}
+    lines = {
+        letters((n % 25, 0), noise.randint(0, 60)) + template + letters(n, n % 40)
+        for n in range(120)
+    }
     run = letters("limit", 110)
     # Exactly at the threshold, just under it, and a central line that is like no other.
     lines |= {run[:99], run[10:109], letters("under", 110)[:99], letters("under", 110)[11:], "tiny"}
@@ -81,4 +86,8 @@ def test_a_large_group_of_near_copies_keeps_one_line(spark):
 def test_repeated_rows_keep_the_same_lines_and_a_null_id_is_last(spark):
     rows = [(4, "one\none\ntwo"), (4, "one\none\ntwo"), (None, "two\nthree"), (None, None)]
     cleaned = remove_duplicate_lines(documents(spark, rows))
-    assert rows_of(cleaned, "doc_id", "text") == [(None, None), (None, "three"), *[(4, "one\ntwo")] * 2]
+    assert rows_of(cleaned, "doc_id", "text") == [
+        (None, None),
+        (None, "three"),
+        *[(4, "one\ntwo")] * 2,
+    ]
