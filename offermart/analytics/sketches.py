@@ -10,7 +10,7 @@ from offermart.functions.measures import in_catalog
 from offermart.params import DEFAULTS, DayRange, Params
 from offermart.session import scratch_folder
 from offermart.sinks.table import StoredTable, TableSpec
-from offermart.sources.schemas import DOMAIN, SELLER, SITE
+from offermart.sources.schemas import DOMAIN, PRICE, SELLER, SITE
 from offermart.sources.slices import counted_sales, on_sites
 from offermart.sources.warehouse import Warehouse
 
@@ -32,8 +32,8 @@ SELLER_SKETCHES = TableSpec(
 
 # HyperLogLog with 2^14 registers: 16 KB at most, and a standard error of 0.8%.
 _HLL_LG_K = 14
-# Quantiles are off by at most one 2,000th of a group's rows in rank.
-_QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size is exact up to as many rows, and then off by about 0.07% in rank.
+_KLL_K = 4_096
 # With 1,000 counters a seller's lines are off by less than 0.3% of the group. So a cut at 1.5%
 # keeps everyone with 2% and no one with under 1%, and at most 100 sellers can pass it.
 _TRACKED_SELLERS = 1_000
@@ -94,8 +94,10 @@ def approx_price_quantiles(
     """The spread of unit prices since launch per site and domain, catalog against ordinary."""
     price, group = "bid_base_current_price", [SITE, DOMAIN, "is_catalog"]
     sales = counted_sales(Warehouse(spark, source_dir)["bids"], params, params.since_launch)
-    fractions = [percent / 100 for percent in PRICE_PERCENTILES]
-    quantiles = F.percentile_approx(price, fractions, _QUANTILE_ACCURACY)
+    # Whole cents keep all 18 digits of a price, which a sketch of doubles would not.
+    sketch = F.kll_sketch_agg_bigint((F.col(price) * 100).cast("bigint"), _KLL_K)
+    cents = F.kll_sketch_get_quantile_bigint(sketch, F.lit([n / 100 for n in PRICE_PERCENTILES]))
+    quantiles = F.transform(cents, lambda some: (some.cast("decimal(20,0)") / 100).cast(PRICE))
     return (
         sales.dropna(subset=[price])
         .withColumn("is_catalog", in_catalog())

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from offermart.analytics.forcing import COMPARED_DAYS
 from offermart.functions.dates import within
-from offermart.functions.measures import in_catalog, or_zero, ratio, sums, total
-from offermart.operators.bags import tally
+from offermart.functions.measures import in_catalog, ratio, sums, total
+from offermart.operators.bags import stack, tally
 from offermart.operators.joins import skew_join
 from offermart.operators.staging import stage
 from offermart.params import DEFAULTS, DayRange, Params
@@ -26,7 +26,15 @@ from offermart.sources.schemas import ORDER, SALE_DAY, SITE
 from offermart.sources.slices import current_photo, on_sites
 from offermart.sources.warehouse import Warehouse
 
-METRICS = ("units", "lines", "claimed_lines")
+OUTCOMES = ("units", "lines", "claimed_lines")
+# Each metric is the ratio of two totals.
+METRICS = {
+    **{name: (name, "offers") for name in OUTCOMES},
+    "claim_rate": ("claimed_lines", "lines"),
+}
+# Why a forced listing is left out: its original is unknown or on no product, was forced less than
+# two weeks ago, was less than two weeks old then, or has no comparable offer.
+EXCLUSIONS = ("without_original", "too_recent", "too_young", "without_comparison")
 
 # First and last day of the two periods, counted from the day of forcing.
 _PERIODS = {"before": (-COMPARED_DAYS, -1), "after": (0, COMPARED_DAYS - 1)}
@@ -40,9 +48,10 @@ def forced_listing_effect(
 ) -> DataFrame:
     """A difference-in-differences estimate per metric, for each site and, under null, for all.
 
-    The before and after columns are means per offer over two weeks. `effect` is `forced_after`
-    less what the forced offers would have reached by growing like the comparable ones.
-    `std_error` reflects the spread among the forced offers and takes that growth as known.
+    The before and after columns are means per offer over two weeks, or for `claim_rate` the share
+    of lines with a claim. `effect` is `forced_after` less what the forced offers would have reached
+    by growing like the comparable ones. `std_error` reflects the spread among both kinds of offers.
+    `forced_listings` counts all forced listings, and the `EXCLUSIONS` those that are left out.
     """
     warehouse, span = Warehouse(spark, source_dir), timedelta(COMPARED_DAYS)
     forcing_days = DayRange(params.forcing_date, params.run_date - span)
@@ -50,27 +59,36 @@ def forced_listing_effect(
     observed = DayRange(params.forcing_date - span, params.yesterday)
     daily = stage(_daily_outcomes(warehouse, params, observed))
 
-    forced_offers = (
-        offers.where(within("forced_on", forcing_days))
-        .where("forced_on >= comparable_from")
-        .join(daily, _OFFER, "left")
-        .groupBy(*_COHORT, "offer")
-        .agg(_before_and_after().alias("forced"))
+    never_forced = offers.where("forced_on IS NULL").where(within("comparable_from", forcing_days))
+    ages = tally(never_forced, *_STRATUM, "comparable_from").withColumn(
+        "forced_on", F.explode(F.sequence("comparable_from", F.lit(forcing_days.last)))
     )
-    comparable = _comparable_totals(offers.where("forced_on IS NULL"), daily, forcing_days)
-    outcomes = (
-        F.struct(
-            F.lit(metric).alias("metric"),
-            *(F.col(f"forced.{metric}_{when}").alias(f"forced_{when}") for when in _PERIODS),
-            *(
-                ratio(or_zero(f"comparable.{metric}_{when}"), "offers").alias(f"comparable_{when}")
-                for when in _PERIODS
-            ),
-        )
-        for metric in METRICS
+    rivals = ages.groupBy(*_COHORT).agg(F.sum("copies").alias("rivals"))
+    reason = (
+        F.when(~within("forced_on", forcing_days), "too_recent")
+        .when(F.expr("forced_on < comparable_from"), "too_young")
+        .when(F.col("rivals").isNull(), "without_comparison")
+    )
+    treated = skew_join(offers.where("forced_on IS NOT NULL"), rivals, _COHORT)
+    treated = stage(treated.withColumn("left_out", reason))
+
+    studied = treated.where("left_out IS NULL")
+    forced_units = (
+        studied.join(daily, _OFFER, "left")
+        .groupBy(*_OFFER)
+        .agg(*_weighted_totals({when: _in_period(when).cast("double") for when in _PERIODS}))
+        .withColumn("is_forced", F.lit(True))
+    )
+    units = stage(stack([forced_units, _comparable_units(never_forced, ages, studied, daily)]))
+    scopes = _exclusions(warehouse, params, treated).withColumn(
+        "metric", F.explode(F.lit([*METRICS]))
+    )
+    estimates = _estimate(units).withColumnRenamed(SITE, "scope").withColumnRenamed("metric", "of")
+    figures = [name for name in estimates.columns if name not in ("scope", "of")]
+    joined = scopes.join(estimates, F.expr(f"{SITE} <=> scope AND metric = of"), "left")
+    return joined.select(SITE, "metric", *figures, "forced_listings", *EXCLUSIONS).fillna(
+        {"forced_offers": 0}
     )
-    matched = skew_join(forced_offers, comparable, _COHORT, "inner", probe=offers)
-    return _estimate(matched.select(SITE, F.inline(F.array(*outcomes))))
 
 
 def _offers(warehouse: Warehouse, params: Params) -> DataFrame:
@@ -110,62 +128,110 @@ def _daily_outcomes(warehouse: Warehouse, params: Params, days: DayRange) -> Dat
     return (
         by_listing.join(originals, [SITE, "sold_item"], "left")
         .groupBy(SITE, F.coalesce("parent_item_id", "sold_item").alias("offer"), SALE_DAY)
-        .agg(*sums(METRICS))
-    )
-
-
-def _comparable_totals(offers: DataFrame, daily: DataFrame, forcing_days: DayRange) -> DataFrame:
-    """Per stratum and possible forcing day: the `offers` old enough by then, and their totals."""
-    offers = offers.where(within("comparable_from", forcing_days))
-    later_days = F.sequence("comparable_from", F.lit(forcing_days.last))
-    sizes = (
-        tally(offers, *_STRATUM, "comparable_from")
-        .withColumn("forced_on", F.explode(later_days))
-        .groupBy(*_COHORT)
-        .agg(F.sum("copies").alias("offers"))
-    )
-    days_in_reach = F.sequence(
-        F.date_sub(SALE_DAY, COMPARED_DAYS - 1), F.date_add(SALE_DAY, COMPARED_DAYS)
-    )
-    totals = (
-        offers.join(daily, _OFFER)
-        .groupBy(*_STRATUM, "comparable_from", SALE_DAY)
-        .agg(*sums(METRICS))
-        .withColumn("forced_on", F.explode(days_in_reach))
-        .where(F.col("forced_on") >= F.col("comparable_from"))
-        .groupBy(*_COHORT)
-        .agg(_before_and_after().alias("comparable"))
-    )
-    return sizes.join(totals, _COHORT, "left")
-
-
-def _estimate(outcomes: DataFrame) -> DataFrame:
-    means = ("forced_before", "forced_after", "comparable_before", "comparable_after")
-    growth = ratio(F.avg("comparable_after"), F.avg("comparable_before"))
-    expected = F.avg("forced_before") * growth
-    effect = F.avg("forced_after") - expected
-    variance = (
-        F.var_samp("forced_after")
-        - 2 * growth * F.covar_samp("forced_after", "forced_before")
-        + growth**2 * F.var_samp("forced_before")
-    )
-    return outcomes.groupingSets([["metric"], [SITE, "metric"]], SITE, "metric").agg(
-        F.count("*").alias("forced_offers"),
-        *(F.avg(name).alias(name) for name in means),
+        .agg(*sums(OUTCOMES))
+    )
+
+
+def _comparable_units(
+    offers: DataFrame, ages: DataFrame, studied: DataFrame, daily: DataFrame
+) -> DataFrame:
+    """Each comparable offer's totals, with each day weighted by the forced offers it matches.
+
+    A cohort's comparable offers together weigh as much as its forced ones.
+    """
+    shares = studied.groupBy(*_COHORT).agg(F.sum(1 / F.col("rivals")).alias("share"))
+    days = F.sequence(
+        F.date_sub("forced_on", COMPARED_DAYS), F.date_add("forced_on", COMPARED_DAYS - 1)
+    )
+    dated = [*_STRATUM, "comparable_from", SALE_DAY]
+    weights = (
+        ages.join(shares, _COHORT)
+        .withColumn(SALE_DAY, F.explode(days))
+        .groupBy(*dated)
+        .agg(*(total("share", _in_period(when)).alias(when) for when in _PERIODS))
+    )
+    return (
+        skew_join(stage(offers.join(daily, _OFFER)), weights, dated, "inner")
+        .groupBy(*_OFFER)
+        .agg(*_weighted_totals({when: F.col(when) for when in _PERIODS}))
+        .withColumn("is_forced", F.lit(False))
+    )
+
+
+def _estimate(units: DataFrame) -> DataFrame:
+    """The effect per site and metric. Its variance adds up each offer's squared influence on it."""
+    is_forced = F.col("is_forced")
+
+    def part(name: str, when: str) -> Column:
+        return is_forced.cast("double") if name == "offers" else F.col(f"{name}_{when}")
+
+    metrics = (
+        F.struct(
+            F.lit(metric).alias("metric"),
+            F.lit(below == "offers").alias("per_offer"),
+            *(part(above, when).alias(f"above_{when}") for when in _PERIODS),
+            *(part(below, when).alias(f"below_{when}") for when in _PERIODS),
+        )
+        for metric, (above, below) in METRICS.items()
+    )
+    rows = (
+        units.select(SITE, "is_forced", F.inline(F.array(*metrics)))
+        .withColumn(SITE, F.explode(F.array(SITE, F.lit(None))))
+        .withColumn("scope", F.struct(SITE, "metric"))
+    )
+    means, bases = [], []
+    for side, own in (("forced", is_forced), ("comparable", ~is_forced)):
+        for when in _PERIODS:
+            base = total(f"below_{when}", own | F.col("per_offer"))
+            bases.append(base.alias(f"{side}_base_{when}"))
+            means.append(ratio(total(f"above_{when}", own), base).alias(f"{side}_{when}"))
+    totals = stage(
+        rows.groupBy("scope").agg(F.count_if(is_forced).alias("forced_offers"), *means, *bases)
+    )
+    growth, count = ratio("comparable_after", "comparable_before"), F.col("forced_offers")
+
+    def influence(side: str) -> Column:
+        before, after = (
+            ratio(F.expr(f"above_{when} - {side}_{when} * below_{when}"), f"{side}_base_{when}")
+            for when in _PERIODS
+        )
+        return (after - growth * before) ** 2
+
+    squared = F.when(is_forced, influence("forced") * ratio(count, count - 1)).otherwise(
+        influence("comparable") * ratio("forced_before", "comparable_before") ** 2
+    )
+    variances = rows.join(totals, "scope").groupBy("scope").agg(F.sum(squared).alias("variance"))
+    expected = F.col("forced_before") * growth
+    effect = F.col("forced_after") - expected
+    return totals.join(variances, "scope").select(
+        "scope.*",
+        "forced_offers",
+        *(f"{side}_{when}" for side in ("forced", "comparable") for when in _PERIODS),
         effect.alias("effect"),
-        F.sqrt(F.abs(variance) / F.count("*")).alias("std_error"),
+        F.when(count > 1, F.sqrt("variance")).alias("std_error"),
         ratio(effect, expected).alias("relative_effect"),
     )
 
 
-def _before_and_after() -> Column:
-    offset = F.datediff(SALE_DAY, "forced_on")
-    totals = (
-        total(metric, offset.between(first, last)).alias(f"{metric}_{when}")
-        for metric in METRICS
-        for when, (first, last) in _PERIODS.items()
-    )
-    return F.struct(*totals)
+def _exclusions(warehouse: Warehouse, params: Params, treated: DataFrame) -> DataFrame:
+    listings = forced.forced_listings(warehouse, params)
+    copies = tally(listings, SITE, F.col("parent_item_id").alias("offer"), name="listings")
+    reason = F.when(F.col("forced_on").isNull(), "without_original").otherwise(F.col("left_out"))
+    counts = (total("listings", reason == name).alias(name) for name in EXCLUSIONS)
+    judged = copies.join(treated, _OFFER, "left")
+    return judged.rollup(SITE).agg(total("listings").alias("forced_listings"), *counts)
+
+
+def _in_period(when: str) -> Column:
+    return F.datediff(SALE_DAY, "forced_on").between(*_PERIODS[when])
+
+
+def _weighted_totals(weights: dict[str, Column]) -> list[Column]:
+    return [
+        total(F.col(name) * weight).alias(f"{name}_{when}")
+        for name in OUTCOMES
+        for when, weight in weights.items()
+    ]
 
 
 def _listings(warehouse: Warehouse, params: Params) -> DataFrame:

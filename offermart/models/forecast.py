@@ -1,15 +1,15 @@
 """A week of daily units per site and domain, as a baseline for commercial targets.
 
 Single domains are too noisy to show a trend or a weekly rhythm, so both are taken from the whole
-site: its next week follows the line through its last eight, and is then shared out over domains and
-weekdays as recent weeks were.
+site: its next week follows the line through all its weeks so far, and is then shared out over
+domains and weekdays as those weeks were. Throughout, a week counts less the older it is.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offermart.functions.dates import each_day
@@ -20,8 +20,7 @@ from offermart.sources.schemas import DOMAIN, SALE_DAY, SITE
 from offermart.sources.slices import counted_sales
 from offermart.sources.warehouse import Warehouse
 
-HISTORY_WEEKS = 8
-# What a week counts for in the shares, relative to the week after it.
+# What a week counts for, relative to the week after it.
 WEEKLY_DECAY = 0.6
 
 _SERIES = [SITE, DOMAIN]
@@ -31,21 +30,22 @@ def forecast_week(daily: DataFrame, first_day: date) -> DataFrame:
     """`si_forecast` for the seven days from `first_day`, from the earlier rows of daily `si`."""
     past = daily.where(F.col("tim_day") < first_day)
     units = F.greatest("si", F.lit(0))
-    recent = (
+    history = (
         past.withColumn("weeks_ago", F.ceil(F.datediff(F.lit(first_day), "tim_day") / 7))
-        .where(F.col("weeks_ago") <= HISTORY_WEEKS)
         .withColumn("weekday", F.weekday("tim_day"))
         .withColumn("weighted", units * WEEKLY_DECAY ** F.col("weeks_ago"))
     )
-    trend = F.coalesce(F.regr_intercept("units", "weeks_ago"), F.avg("units"))
+    weeks = history.groupBy(SITE, "weeks_ago").agg(F.sum(units).alias("units"))
+    since_first_sale = F.explode(F.sequence(F.lit(1), F.max("weeks_ago"))).alias("weeks_ago")
     sites = (
-        recent.groupBy(SITE, "weeks_ago")
-        .agg(F.sum(units).alias("units"), F.sum("weighted").alias("weighted"))
+        weeks.groupBy(SITE)
+        .agg(since_first_sale)
+        .join(weeks, [SITE, "weeks_ago"], "left")
         .groupBy(SITE)
-        .agg(F.greatest(trend, F.lit(0.0)).alias("next_week"), F.sum("weighted").alias("of_site"))
+        .agg(*_trend(F.col("weeks_ago"), or_zero("units")))
     )
-    domains = recent.groupBy(*_SERIES).agg(F.sum("weighted").alias("of_domain"))
-    weekdays = recent.groupBy(SITE, "weekday").agg(F.sum("weighted").alias("of_weekday"))
+    domains = history.groupBy(*_SERIES).agg(F.sum("weighted").alias("of_domain"))
+    weekdays = history.groupBy(SITE, "weekday").agg(F.sum("weighted").alias("of_weekday"))
     forecast = F.col("next_week") * ratio("of_domain", "of_site") * ratio("of_weekday", "of_site")
     return (
         past.select(*_SERIES)
@@ -71,3 +71,16 @@ def domain_units_forecast(
     )
     compared = forecast_week(daily, week.first).join(daily, [*_SERIES, "tim_day"], "left")
     return compared.select(*_SERIES, "tim_day", or_zero("si").alias("si"), "si_forecast")
+
+
+def _trend(age: Column, units: Column) -> list[Column]:
+    """Where the weighted least-squares line of `units` stands at age 0, and their weighted sum."""
+    weight = WEEKLY_DECAY**age
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value) / F.sum(weight)
+
+    spread = F.when(F.count("*") > 1, mean(age * age) - mean(age) ** 2)
+    slope = or_zero((mean(age * units) - mean(age) * mean(units)) / spread)
+    next_week = F.greatest(mean(units) - slope * mean(age), F.lit(0.0))
+    return [next_week.alias("next_week"), F.sum(weight * units).alias("of_site")]

@@ -1,10 +1,10 @@
 """The catalog product that a listing's title names.
 
 A title names a product if some run of its words is the product's name, in any order and possibly
-without the name's first word, its last word and one other. Every such form of a name and every run
-of a title is reduced to one hash. The best product for a form is chosen before the join, so a run
-meets at most one row, titles are never compared with names pair by pair, and the work is linear in
-the length of the texts.
+without the name's first word, its last word and one other. Every such form of a name is reduced to
+one hash, and so is every run of a title that could be one: it holds one of some name's rarest words
+and is as long as a form of that name. So names and titles may be of any length. The best product
+for a form is chosen before the join, and titles are never compared with names pair by pair.
 """
 
 from __future__ import annotations
@@ -16,17 +16,18 @@ from offermart.functions.measures import or_zero
 from offermart.functions.text import words
 from offermart.operators.bags import tally
 from offermart.operators.joins import skew_join
+from offermart.operators.ranking import top_per_group
 from offermart.operators.staging import stage
 from offermart.params import DEFAULTS, Params
 from offermart.sources.schemas import LISTING, PRODUCT, SITE
 from offermart.sources.slices import by_product, current_photo
 from offermart.sources.warehouse import Warehouse
 
-# Names of up to this many words are found inside a title. Longer ones have to be the whole title.
-LONGEST_RUN = 12
 # A shortened name has to keep this share of its words.
 MIN_SHARE_OF_NAME = 0.4
 
+_MOST_LEFT_OUT = 3
+
 
 def name_forms(products: DataFrame, linked: DataFrame) -> DataFrame:
     """Per site and `form`, the `best` product that has it, as a struct that sorts better first.
@@ -58,21 +59,51 @@ def name_forms(products: DataFrame, linked: DataFrame) -> DataFrame:
     )
 
 
-def match_titles(listings: DataFrame, forms: DataFrame) -> DataFrame:
+def name_anchors(products: DataFrame) -> DataFrame:
+    """Per site and `word`, the `lengths` of the forms of the names in which it is among the rarest.
+
+    A form lacks three words at most, so it holds one of its name's four rarest.
+    """
+    named = products.select(*PRODUCT, _word_hashes("prd_name"))
+    uses = named.select(
+        *PRODUCT, F.size("hashes").alias("words"), F.explode("hashes").alias("word")
+    )
+    counted = skew_join(uses, tally(uses, SITE, "word", name="names"), [SITE, "word"], "inner")
+    shortest = F.greatest(F.col("words") - _MOST_LEFT_OUT, F.lit(1))
+    return (
+        top_per_group(counted, PRODUCT, ["names", "word"], _MOST_LEFT_OUT + 1)
+        .select(SITE, "word", F.explode(F.sequence(shortest, "words")).alias("length"))
+        .groupBy(SITE, "word")
+        .agg(F.collect_set("length").alias("lengths"))
+    )
+
+
+def match_titles(listings: DataFrame, forms: DataFrame, anchors: DataFrame) -> DataFrame:
     """Replace the title of distinct listings by `matched_product_id` and `score`, or by nulls.
 
     The score is the share of the words of title and name together that the two have in common.
     """
     kept = [name for name in listings.columns if name != "ite_item_title"]
     titles = stage(listings.select(*kept, _word_hashes("ite_item_title")))
-    length, start = F.size("hashes"), F.col("start")
-    lengths = F.sequence(F.lit(1), F.least(length - start + 1, F.lit(LONGEST_RUN)))
-    with_whole = F.when((start == 1) & (length > LONGEST_RUN), F.array_append(lengths, length))
-    runs = (
-        titles.where(length > 0)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), length)))
-        .withColumn("run", F.explode(with_whole.otherwise(lengths)))
-        .select(*LISTING, _combined(F.slice("hashes", start, F.col("run"))).alias("form"))
+    length, place, run = F.size("hashes"), F.col("place") + 1, F.col("run")
+    placed = titles.select(
+        *LISTING, length.alias("words"), F.posexplode("hashes").alias("place", "word")
+    )
+    starts = F.sequence(
+        F.greatest(place - run + 1, F.lit(1)), F.least(place, F.col("words") - run + 1)
+    )
+    spans = (
+        skew_join(placed, anchors, [SITE, "word"], "inner")
+        .withColumn("run", F.explode("lengths"))
+        .where("run <= words")
+        .withColumn("start", F.explode(starts))
+        .groupBy(*LISTING)
+        .agg(F.collect_set(F.struct("start", "run")).alias("spans"))
+    )
+    runs = stage(
+        titles.join(spans, LISTING)
+        .select(*LISTING, "hashes", F.inline("spans"))
+        .select(*LISTING, _combined(F.slice("hashes", F.col("start"), run)).alias("form"))
     )
     hits = skew_join(runs, forms, [SITE, "form"], "inner")
     best = hits.groupBy(*LISTING).agg(F.min("best").alias("best"))
@@ -93,7 +124,9 @@ def listing_product_matching(
     established = (F.col("ctlg_prod_id").isNotNull() & older).eqNullSafe(True)
     linked = by_product(listings.where(established)).select(*PRODUCT, "ite_item_id").distinct()
     open_listings = listings.where(~established).select(*LISTING, "ctlg_prod_id", "ite_item_title")
-    return match_titles(open_listings.distinct(), name_forms(warehouse["catalog_products"], linked))
+    products = warehouse["catalog_products"]
+    forms, anchors = name_forms(products, linked), name_anchors(products)
+    return match_titles(open_listings.distinct(), forms, anchors)
 
 
 def _word_hashes(text: str) -> Column:

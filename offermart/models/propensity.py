@@ -12,27 +12,31 @@ from offermart.functions.measures import is_set
 from offermart.models import logistic
 from offermart.operators.joins import skew_join
 from offermart.operators.staging import stage
-from offermart.params import DEFAULTS, DayRange, Params
+from offermart.params import DEFAULTS, Params
 from offermart.sources.schemas import LISTING, SELLER
 from offermart.sources.slices import is_optin_candidate
 from offermart.sources.warehouse import Warehouse
 
 HORIZON_DAYS = 14
-TRAINING_DAYS = 28
 
 _FEATURES = ["ready", "seller_competing_share", "seller_log_listings"]
 
 
-def score_candidates(history: DataFrame, day: date) -> DataFrame:
+def score_candidates(history: DataFrame, day: date, training_days: int | None = None) -> DataFrame:
     """The listings that are candidates on `day`, with their `propensity` to join.
 
-    The model learns from the candidates of the last four weeks whose two weeks were over by `day`.
-    It looks at whether a listing is ready, and at how far its seller has moved into the catalog.
-    No row after `day` is read.
+    The model learns from the earlier candidates whose two weeks were over by `day`. It looks at
+    whether a listing is ready, and at how far its seller has moved into the catalog. No row after
+    `day` is read.
+
+    Args:
+        training_days: Learn only from the candidates of the last so many such days, not from all.
     """
     last_example = day - timedelta(HORIZON_DAYS)
-    known = DayRange(last_example - timedelta(TRAINING_DAYS - 1), day)
-    listings = stage(_daily_standings(history.where(within("tim_day", known))))
+    known = history.where(F.col("tim_day") <= day)
+    if training_days is not None:
+        known = known.where(F.col("tim_day") > last_example - timedelta(training_days))
+    listings = stage(_daily_standings(known))
     competing_share = (F.count_if("competing") + 1) / (F.count("*") + 2)
     sellers = listings.groupBy(SELLER, "tim_day").agg(
         F.round(competing_share, 2).alias("seller_competing_share"),
@@ -47,12 +51,18 @@ def score_candidates(history: DataFrame, day: date) -> DataFrame:
     return scored.select(*LISTING, "propensity")
 
 
-def optin_propensity(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def optin_propensity(
+    spark: SparkSession,
+    source_dir: str,
+    params: Params = DEFAULTS,
+    training_days: int | None = None,
+) -> DataFrame:
     """The candidates of the last day whose two weeks are over: their score, and if they joined."""
     history, horizon = Warehouse(spark, source_dir)["optin_history"], params.last_days(HORIZON_DAYS)
     competed = history.where(within("tim_day", horizon) & is_set("ite_var_opt_competing"))
     joined = competed.select(*LISTING, F.lit(True).alias("joined")).distinct()
-    scored = score_candidates(history, horizon.first - timedelta(1)).join(joined, LISTING, "left")
+    scored = score_candidates(history, horizon.first - timedelta(1), training_days)
+    scored = scored.join(joined, LISTING, "left")
     return scored.fillna({"joined": False}).select(*LISTING, "joined", "propensity")
 
 

@@ -15,7 +15,7 @@ from offermart.models.cancellation import cancellation_risk
 from offermart.models.clusters import seller_behaviour_clusters
 from offermart.models.domains import listing_domain_prediction
 from offermart.models.forcing_effect import forced_listing_effect
-from offermart.models.forecast import domain_units_forecast
+from offermart.models.forecast import domain_units_forecast, forecast_week
 from offermart.models.matching import listing_product_matching
 from offermart.models.propensity import optin_propensity
 from offermart.plans import sql
@@ -197,6 +197,23 @@ def test_matching_prefers_the_fullest_name_on_the_listings_own_site(spark, sourc
     assert found == list(enumerate(expected.values()))
 
 
+def test_long_names_are_found_inside_longer_titles(spark, sources):
+    # Names and titles made up for the test.
+    stem, other = (
+        " ".join(f"{letter}{n}" for n in range(size)) for letter, size in (("w", 12), ("x", 160))
+    )
+    names = [f"{stem} rojo", f"{stem} azul", other]
+    folder = sources(
+        catalog_products=[{"prd_product_id": n, "prd_name": name} for n, name in enumerate(names)],
+        listings=[
+            {"ite_item_id": n, "ite_item_title": f"oferta {name} hoy"}
+            for n, name in enumerate(names)
+        ],
+    )
+    found = rows_of(listing_product_matching(spark, folder), "ite_item_id", "matched_product_id")
+    assert found == [(0, 0), (1, 1), (2, 2)]
+
+
 def test_clusters_are_tight_and_sellers_lie_nearest_their_own(spark, sample_dir):
     sellers = as_pandas(seller_behaviour_clusters(spark, sample_dir))
     sizes = np.log1p(sellers[["line_count", "domain_count"]])
@@ -224,6 +241,26 @@ def test_the_forecast_beats_the_ninety_day_mean(spark, large_sample_dir):
     assert (days.si - days.si_forecast).abs().sum() < 0.8 * (days.si - days.naive).abs().sum()
 
 
+def test_the_forecast_takes_empty_weeks_as_zero_and_forgets_no_week(spark):
+    first_day = date(2020, 2, 23)
+    sold = [("faded", "A", 8, 10), ("faded", "A", 7, 100), ("steady", "old", 12, 70)]
+    sold += [("steady", "A", weeks, 70) for weeks in range(1, 12)]
+    daily = spark.createDataFrame(
+        [
+            (site, domain, first_day - timedelta(weeks=weeks), si)
+            for site, domain, weeks, si in sold
+        ],
+        ["sit_site_id", "dom_domain_id", "tim_day", "si"],
+    )
+    weekly = forecast_week(daily, first_day).groupBy(
+        "sit_site_id", "dom_domain_id"
+    ).sum("si_forecast")
+    faded, steady, old = (row[2] for row in rows_of(weekly))
+    assert faded == 0
+    assert 0 < old < 1
+    assert steady + old == pytest.approx(70)
+
+
 def test_the_forcing_effect_is_what_remains_after_the_common_growth(spark, sources):
     forced_on = date(2020, 1, 15)
     before = forced_on - timedelta(14)
@@ -253,4 +290,41 @@ def test_the_forcing_effect_is_what_remains_after_the_common_growth(spark, sourc
         ],
     )
     effects = forced_listing_effect(spark, folder).where("metric = 'units' AND sit_site_id IS NULL")
-    assert rows_of(effects)[0][2:] == pytest.approx((2, 10, 25, 3, 6, 5, 1, 0.25))
+    assert rows_of(effects)[0][2:] == pytest.approx((2, 10, 25, 3, 6, 5, 1, 0.25, 2, 0, 0, 0, 0))
+
+
+def test_a_planted_effect_on_claims_is_found_and_a_placebo_shows_none(spark, sources):
+    forced_on, noise = date(2020, 1, 15), np.random.default_rng(1)
+    copy = {"ite_referrer_id": FORCING_TOOL, "ite_auction_start": forced_on}
+    listings, bids, claims = [], [], []
+    for site, planted in (("MLA", 0.2), ("MLB", 0)):
+        for item in range(1, 401):
+            own, is_forced = {"sit_site_id": site, "ite_item_id": item}, item % 2
+            listings.append({**own, "ite_catalog_listing": 0, **LAST_YEAR})
+            listings += [{**own, "ite_item_id": -item, "parent_item_id": item, **copy}] * is_forced
+            for offset in range(-14, 14):
+                order = {"sit_site_id": site, "ord_order_id": len(bids)}
+                bids.append({**own, **order, "tim_day_winning_date": forced_on + timedelta(offset)})
+                claims += [order] * (
+                    noise.random() < 0.2 + (offset >= 0) * (0.1 + is_forced * planted)
+                )
+    originals = [
+        LAST_YEAR,
+        {"ite_auction_start": forced_on},
+        {"ite_dom_domain_id": "TENTS", **LAST_YEAR},
+    ]
+    listings += [
+        {"ite_item_id": 501 + n, "ite_catalog_listing": 0, **row} for n, row in enumerate(originals)
+    ]
+    listings += [{"ite_item_id": -n, "parent_item_id": n, **copy} for n in (500, 502, 503)]
+    listings += [{"ite_item_id": -501, "parent_item_id": 501, "ite_referrer_id": FORCING_TOOL}]
+
+    effects = forced_listing_effect(
+        spark, sources(listings=listings, bids=bids, order_issues=claims)
+    )
+    _, real, placebo = effects.where("metric = 'claim_rate'").orderBy("sit_site_id").collect()
+    assert abs(real.effect - 0.2) < 3 * real.std_error < 0.1
+    assert abs(placebo.effect) < 3 * placebo.std_error
+    # Four binomial shares of 2,800 lines each, two of them scaled by the growth of 1.5.
+    assert placebo.std_error == pytest.approx((2 * (0.21 + 1.5**2 * 0.16) / 2800) ** 0.5, rel=0.15)
+    assert (real.forced_offers, *real[-5:]) == (200, 204, 1, 1, 1, 1)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import timedelta
+from decimal import Decimal
 from random import Random
 
 import pytest
@@ -101,3 +102,10 @@ def test_heavy_sellers_include_all_above_two_percent_and_none_below_one(spark, s
     for key, estimate in found.items():
         assert exact[key] >= 0.01 * key[-1]
         assert abs(estimate - exact[key]) <= 0.005 * key[-1]
+
+
+def test_prices_of_eighteen_digits_come_back_unchanged(spark, sources):
+    prices = [Decimal("99999999999999.99"), Decimal("9999999999999999.99")]
+    folder = sources(bids=[{"bid_base_current_price": price} for price in prices])
+    found = rows_of(sketches.approx_price_quantiles(spark, folder), "p10", "p50", "p90", "p99")
+    assert found == [(prices[0], *prices, prices[1])]
