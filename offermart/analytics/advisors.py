@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offermart.functions.measures import line_value, or_zero, ratio
+from offermart.functions.measures import in_catalog, line_value, or_zero, ratio, total
 from offermart.operators.joins import skew_join
 from offermart.operators.periods import merge_periods
 from offermart.operators.ranking import rank_by_share, top_per_group
@@ -13,7 +13,7 @@ from offermart.operators.staging import stage
 from offermart.params import DEFAULTS, Params
 from offermart.plans.advisors import current_portfolio, managed_targets, optin_yesterday
 from offermart.plans.products import SALES_DAYS
-from offermart.sources.schemas import LISTING, SELLER, SITE
+from offermart.sources.schemas import LISTING, SALE_DAY, SELLER, SITE
 from offermart.sources.slices import by_seller, counted_sales, is_optin_candidate
 from offermart.sources.warehouse import Warehouse
 
@@ -30,6 +30,43 @@ def portfolio_periods_merged(spark: SparkSession, source_dir: str) -> DataFrame:
     return merge_periods(periods, store, first="fecha_desde", last="fecha_hasta")
 
 
+def advisor_sales_credit(
+    spark: SparkSession, source_dir: str, params: Params = DEFAULTS
+) -> DataFrame:
+    """Monthly sales per advisor, each shared equally by those who managed its seller that day.
+
+    Sales of sellers without an advisor go to a null one. Bids are totalled per seller and day and
+    an advisor's periods merged before they meet, so even the largest seller brings a calendar.
+    """
+    warehouse, seller = Warehouse(spark, source_dir), [SELLER, SITE]
+    value = line_value("bid_current_price")
+    daily = (
+        counted_sales(warehouse["bids"], params, params.since_launch)
+        .groupBy(*seller, SALE_DAY)
+        .agg(
+            F.count("*").alias("lines"),
+            total(value).alias("gmv"),
+            total(value, in_catalog()).alias("gmv_bb"),
+        )
+    )
+    periods = warehouse["seller_portfolio"].dropna(subset=["asesor_id"])
+    managed = merge_periods(
+        periods, [*seller, "asesor_id"], first="fecha_desde", last="fecha_hasta"
+    )
+    covers = F.col(SALE_DAY).between(F.col("fecha_desde"), F.coalesce("fecha_hasta", SALE_DAY))
+    return (
+        skew_join(daily, managed, seller, residual=covers, hot=[])
+        .withColumn("advisors", F.count("*").over(Window.partitionBy(*seller, SALE_DAY)))
+        .groupBy(SITE, F.trunc(SALE_DAY, "month").alias("sale_month"), "asesor_id")
+        .agg(
+            F.count_distinct(SELLER).alias("sellers"),
+            total("lines").alias("line_count"),
+            total("lines", F.col("advisors") > 1).alias("shared_lines"),
+            *(F.sum(ratio(name, "advisors")).alias(name) for name in ("gmv", "gmv_bb")),
+        )
+    )
+
+
 def advisor_scorecard(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """Rank each site's advisors by the share of their target listings that already compete."""
     warehouse = Warehouse(spark, source_dir)

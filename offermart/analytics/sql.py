@@ -202,3 +202,37 @@ CANCELLATION_RATES = f"""
            claim_orders / order_count AS claim_rate
     FROM ({plans.SEGMENTED_SALES_90D}) LEFT JOIN order_issues USING (ord_order_id, sit_site_id)
     WHERE ord_order_id NOTNULL GROUP BY sit_site_id, dom_domain_id, segmento, is_catalog"""
+
+_NUMBERED_SALES = f"""(
+    SELECT *, row_number() OVER () AS line, date_trunc('month', sale_day)::DATE AS sale_month
+    FROM {plans.SALES_SINCE_LAUNCH})"""
+
+ADVISOR_SALES_CREDIT = f"""
+    SELECT sit_site_id, sale_month, asesor_id, count(DISTINCT cus_cust_id_sel) AS sellers,
+           count(*) AS line_count, count(*) FILTER (advisors > 1) AS shared_lines,
+           ifnull(fsum(amount::DOUBLE / advisors), 0) AS gmv,
+           ifnull(fsum(amount::DOUBLE / advisors) FILTER (is_catalog), 0) AS gmv_bb
+    FROM (SELECT *, count(*) OVER (PARTITION BY line) AS advisors
+          FROM (SELECT DISTINCT sale.*, asesor_id
+                FROM {_NUMBERED_SALES} sale LEFT JOIN seller_portfolio period
+                ON period.cus_cust_id_sel = sale.cus_cust_id_sel AND asesor_id NOTNULL
+                AND period.sit_site_id = sale.sit_site_id
+                AND sale_day BETWEEN fecha_desde AND ifnull(fecha_hasta, DATE '9999-12-31')))
+    GROUP BY ALL"""
+
+WINNER_SALES_CAPTURE = f"""
+    SELECT sit_site_id, dom_domain_id, sale_month,
+           CASE WHEN recorded ISNULL THEN 'no_state'
+                WHEN status IS DISTINCT FROM 'active' THEN 'not_active'
+                WHEN winner ISNULL THEN 'no_winner' WHEN winner = ite_item_id THEN 'winner'
+                ELSE 'other' END AS outcome,
+           count(*) AS line_count, ifnull(sum(base_amount), 0) AS gmv
+    FROM (SELECT DISTINCT ON (line) sale.*, state.aud_ins_dt AS recorded, status,
+                 ite_item_id_winner AS winner
+          FROM {_NUMBERED_SALES} sale LEFT JOIN product_status state
+          ON state.sit_site_id = sale.sit_site_id AND prd_product_id = ctlg_prod_id
+          AND {plans.utc_day("state.aud_ins_dt")} < sale_day
+          WHERE is_catalog
+          ORDER BY recorded DESC, winner DESC NULLS LAST, ite_price_winner DESC NULLS LAST,
+                   status DESC NULLS LAST)
+    GROUP BY ALL"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from offermart.functions.measures import total
 from offermart.operators.bags import stack, tally
 from offermart.params import DEFAULTS, Params
-from offermart.sources.schemas import SALE_DAY, SITE
+from offermart.sources.schemas import SALE_DAY, SITE, SOURCES
 from offermart.sources.slices import current_photo
 from offermart.sources.warehouse import Warehouse
 
@@ -28,13 +28,30 @@ COMPARED_WEEKS = 4
 THIN_SHARE = 0.5
 
 
+class StaleSourcesError(ValueError):
+    """Yesterday is missing from a table that the night would read."""
+
+
 def source_freshness(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """Per daily table and site: yesterday's rows against those of the same weekday before.
 
     `usual_rows` is the mean over four weeks. The verdict is 'missing' without rows, 'thin' with
-    under half the usual ones, and otherwise 'loaded'. Payments have no site.
+    under half the usual ones, and otherwise 'loaded'. Every rolled-out site is listed, however
+    long a table has been silent, and other sites where they have rows. Payments have no site.
     """
-    warehouse = Warehouse(spark, source_dir)
+    return _freshness(Warehouse(spark, source_dir), params)
+
+
+def require_fresh(warehouse: Warehouse, params: Params) -> None:
+    """Raise a `StaleSourcesError` if a daily table lacks yesterday on a rolled-out site."""
+    watched = F.col(SITE).isNull() | F.col(SITE).isin(*params.sites)
+    missing = _freshness(warehouse, params).where(watched & (F.col("verdict") == "missing"))
+    if places := missing.select(F.concat_ws(" ", "table_name", SITE)).collect():
+        named = ", ".join(sorted(place for (place,) in places))
+        raise StaleSourcesError(f"{params.yesterday} is missing from {named}")
+
+
+def _freshness(warehouse: Warehouse, params: Params) -> DataFrame:
     warehouse.check(DAILY_TABLES)
     days = [params.yesterday - timedelta(weeks=weeks) for weeks in range(COMPARED_WEEKS + 1)]
 
@@ -46,6 +63,12 @@ def source_freshness(spark: SparkSession, source_dir: str, params: Params = DEFA
         return rows.selectExpr(f"'{table}' AS table_name", site, f"{day} AS day")
 
     rows = stack(dated(table, day) for table, day in DAILY_TABLES.items())
+    places = (
+        F.struct(F.lit(table).alias("table_name"), F.lit(site).cast("string").alias(SITE))
+        for table in DAILY_TABLES
+        for site in (params.sites if SITE in SOURCES[table] else [None])
+    )
+    expected = warehouse.spark.range(1).select(F.inline(F.array(*places)))
     is_yesterday, found = F.col("day") == params.yesterday, F.col("row_count")
     verdict = (
         F.when(found == 0, "missing")
@@ -53,7 +76,7 @@ def source_freshness(spark: SparkSession, source_dir: str, params: Params = DEFA
         .otherwise("loaded")
     )
     return (
-        tally(rows, "table_name", SITE, "day")
+        stack([tally(rows, "table_name", SITE, "day"), expected])
         .groupBy("table_name", SITE)
         .agg(
             total("copies", is_yesterday).alias("row_count"),

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from offermart.functions.measures import or_zero, total
 from offermart.operators.bags import stack, tally
-from offermart.operators.joins import keep_keys
-from offermart.operators.staging import staged
 from offermart.session import scratch_folder
 from offermart.sinks.table import StoredTable, TableSpec
 from offermart.sources.schemas import LISTING, ORDER, PRODUCT, SITE
@@ -45,19 +43,12 @@ def source_key_audit(
 
     The repeated keys themselves are stored, as JSON with their row counts, in the table
     `repeated_keys` of `target_dir`. The summary needs only that table and a count of each source.
-    Hashes of the keys are counted first, so whole rows are shuffled only where a hash repeats.
+    No whole row is shuffled: each travels as its key and a 128-bit digest of its contents.
     """
     warehouse = Warehouse(spark, source_dir)
     warehouse.check(AUDITED_KEYS)
     report = StoredTable(spark, target_dir or scratch_folder(spark), REPEATED_KEYS)
-    hashed = {
-        name: warehouse[name].withColumn("key_hash", F.xxhash64(F.lit(name), *keys))
-        for name, keys in AUDITED_KEYS.items()
-    }
-    hashes = tally(stack(rows.select("key_hash") for rows in hashed.values()), "key_hash")
-    with staged(hashes.where("copies > 1").drop("copies")) as suspects:
-        found = (_repeated_keys(name, keep_keys(rows, suspects)) for name, rows in hashed.items())
-        report.replace(stack(found))
+    report.replace(stack(_repeated_keys(name, warehouse[name]) for name in AUDITED_KEYS))
 
     rows, complete = F.col("row_count"), F.col("key_is_complete")
     repeats = (
@@ -86,8 +77,12 @@ def source_key_audit(
 def _repeated_keys(name: str, rows: DataFrame) -> DataFrame:
     # Copies are folded before the shuffle, and a hot key's other rows spread by their contents.
     keys = AUDITED_KEYS[name]
+    # A hash passes over nulls, so their places are hashed as well.
+    values = [F.to_json(n) if kind.startswith("array") else F.col(n) for n, kind in rows.dtypes]
+    contents = [*values, *(value.isNull() for value in values)]
+    digest = (F.xxhash64(F.lit(half), *contents).alias(f"digest_{half}") for half in (0, 1))
     return (
-        tally(rows, *rows.columns)
+        tally(rows, *keys, *digest)
         .groupBy(*keys)
         .agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
         .where("row_count > 1")

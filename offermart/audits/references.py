@@ -62,13 +62,14 @@ def source_reference_audit(
 
     The orphans are stored whole, as JSON with the name of their check, in the table `orphan_rows`
     of `target_dir`. Ids are counted before they are looked up, and the wide rows are then fetched
-    by the few ids that failed.
+    by the few ids that failed, in one scan per table.
     """
     warehouse = Warehouse(spark, source_dir)
     warehouse.check(sorted({check.table for check in CHECKS} | set(_ID_COLUMNS)))
     failed = stage(_failed_ids(warehouse, params))
     orphans = StoredTable(spark, target_dir or scratch_folder(spark), ORPHAN_ROWS)
-    orphans.replace(stack(_orphan_rows(warehouse, check, failed) for check in CHECKS))
+    by_table = _checks_by_table().items()
+    orphans.replace(stack(_orphan_rows(warehouse[table], own, failed) for table, own in by_table))
 
     is_null = F.col("id").isNull()
     failures = failed.groupBy("check_name").agg(
@@ -88,32 +89,32 @@ def source_reference_audit(
 def _failed_ids(warehouse: Warehouse, params: Params) -> DataFrame:
     """Per check and id that is null or matches nothing: the number of rows that hold it."""
 
-    def pointers(table: str, checks: list[Check]) -> DataFrame:
-        structs = (
-            F.struct(F.lit(check.name).alias("check_name"), *_pointer(check.target, check.column))
-            for check in checks
-        )
-        return warehouse[table].select(F.inline(F.array(*structs)))
-
     def known(target: str) -> DataFrame:
         rows = warehouse[target]
         if target == "listings":
             rows = current_photo(rows, params)
         return rows.select(*_pointer(target, _ID_COLUMNS[target]))
 
-    used = stack(pointers(table, checks) for table, checks in _checks_by_table().items())
+    used = stack(_pointers(warehouse[table], own) for table, own in _checks_by_table().items())
     existing = stack(map(known, _ID_COLUMNS)).distinct()
     return tally(used, "check_name", *_POINTER).join(existing, _POINTER, "left_anti")
 
 
-def _orphan_rows(warehouse: Warehouse, check: Check, failed: DataFrame) -> DataFrame:
-    rows = warehouse[check.table].select(
-        F.struct("*").alias("row"), *_pointer(check.target, check.column)
+def _pointers(rows: DataFrame, checks: list[Check], *kept: Column) -> DataFrame:
+    """Each row once per check, as what it points to."""
+    structs = (
+        F.struct(F.lit(check.name).alias("check_name"), *_pointer(check.target, check.column))
+        for check in checks
     )
-    ids = failed.where(F.col("check_name") == check.name).select("target_site", "id")
-    return keep_keys(rows, ids).select(
-        F.lit(check.name).alias("check_name"),
-        F.lit(check.table).alias("table_name"),
+    return rows.select(F.inline(F.array(*structs)), *kept)
+
+
+def _orphan_rows(rows: DataFrame, checks: list[Check], failed: DataFrame) -> DataFrame:
+    own = failed.where(F.col("check_name").isin([check.name for check in checks]))
+    pointing = _pointers(rows, checks, F.struct(*rows.columns).alias("row"))
+    return keep_keys(pointing, own.select("check_name", "target_site", "id")).select(
+        "check_name",
+        F.lit(checks[0].table).alias("table_name"),
         "id",
         F.to_json("row", _EXACT_TIMES).alias("row"),
     )

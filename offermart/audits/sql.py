@@ -133,7 +133,11 @@ SOURCE_FRESHNESS = f"""
         UNION ALL SELECT 'optin_history', sit_site_id, tim_day FROM optin_history)
     SELECT table_name, sit_site_id, count(*) FILTER (age = 1) AS row_count,
            count(*) FILTER (age > 1) / 4 AS usual_rows,
-           CASE WHEN 2 * row_count >= usual_rows THEN 'loaded' WHEN row_count > 0 THEN 'thin'
-                ELSE 'missing' END AS verdict
-    FROM (SELECT *, {plans.RUN_DATE} - day AS age FROM dated)
-    WHERE age IN (1, 8, 15, 22, 29) GROUP BY table_name, sit_site_id"""
+           CASE WHEN row_count = 0 THEN 'missing' WHEN 2 * row_count >= usual_rows THEN 'loaded'
+                ELSE 'thin' END AS verdict
+    FROM (SELECT *, {plans.RUN_DATE} - day AS age FROM dated WHERE age IN (1, 8, 15, 22, 29)
+          UNION ALL BY NAME SELECT 'payments' AS table_name
+          UNION ALL BY NAME SELECT table_name, unnest(['MLA', 'MLB', 'MLM']) AS sit_site_id
+          FROM unnest(['bids', 'purchase_orders', 'order_issues', 'listings', 'live_listings',
+                       'optin_history']) expected(table_name))
+    GROUP BY table_name, sit_site_id"""

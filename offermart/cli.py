@@ -12,12 +12,17 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offermart.audits.builds import compare_builds
+from offermart.audits.freshness import require_fresh
 from offermart.functions.dates import utc_midnight
 from offermart.jobs import bids_load, core_mart, dimensions, listings_load, marts, nightly, targets
+from offermart.jobs.publishing import publish_targets
 from offermart.params import DEFAULTS, DayRange, Params
 from offermart.queries import QUERIES
 from offermart.session import build_session
+from offermart.sinks.compaction import FILE_BYTES, compact
 from offermart.sinks.table import StoredTable, open_table
+from offermart.sinks.views import publish_view
 from offermart.sources.warehouse import Warehouse
 from offermart.streaming import bids, issues, optin, payments, winners
 from offermart.streaming.runner import StreamOptions, check_feed, read_feed
@@ -50,7 +55,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         arguments.command(SparkSession.getActiveSession() or build_session(), arguments)
-    except (ValueError, FileNotFoundError, nightly.NightlyRunError) as error:
+    except (ValueError, FileNotFoundError, FileExistsError, nightly.NightlyRunError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -64,7 +69,14 @@ def _nightly(spark: SparkSession, arguments: Arguments) -> None:
         jobs = [
             replace(job, store=refresh) if job.name == "sellers_listings" else job for job in jobs
         ]
-    warehouse, params = Warehouse(spark, arguments.sources), Params(arguments.run_date)
+    names = dict(binding.split("=", 1) for binding in arguments.source)
+    for source in arguments.landed:
+        names[source] = publish_view(
+            open_table(spark, arguments.targets, source), f"landed_{source}"
+        )
+    warehouse, params = Warehouse(spark, arguments.sources, names), Params(arguments.run_date)
+    if arguments.require_fresh:
+        require_fresh(warehouse, params)
     nightly.run_nightly(warehouse, arguments.targets, params, jobs, redo=arguments.redo)
     nightly.control_totals(spark, arguments.targets).show(truncate=False)
 
@@ -90,6 +102,12 @@ def _load_bids(spark: SparkSession, arguments: Arguments) -> None:
     bids_load.load_bids(table, source, utc_midnight(arguments.run_date))
 
 
+def _compact(spark: SparkSession, arguments: Arguments) -> None:
+    """Merge a stored table's small files. The replaced folders are then listed as superseded."""
+    table = open_table(spark, arguments.targets, arguments.table)
+    log.info("%d partitions rewritten", compact(table, arguments.file_mb << 20))
+
+
 def _load_listings(spark: SparkSession, arguments: Arguments) -> None:
     """Load a text extract of the listings, and quarantine the records that don't fit."""
     records = listings_load.load_listings_extract(spark, arguments.extract, arguments.targets)
@@ -121,6 +139,7 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
         warehouse=Warehouse(spark, arguments.sources),
         params=Params(arguments.run_date),
         options=StreamOptions(interval=arguments.interval),
+        max_delay_days=arguments.max_delay_days,
     )
     start(*streams, StoredTable(spark, arguments.targets, spec), **scope).awaitTermination()
 
@@ -137,6 +156,23 @@ def _read(spark: SparkSession, arguments: Arguments) -> None:
     _deliver(open_table(spark, arguments.targets, arguments.table).read(), arguments)
 
 
+def _sql(spark: SparkSession, arguments: Arguments) -> None:
+    """Run a statement in which the nightly targets have their names."""
+    publish_targets(spark, arguments.targets)
+    _deliver(spark.sql(arguments.statement), arguments)
+
+
+def _publish(spark: SparkSession, arguments: Arguments) -> None:
+    """Keep the names of the nightly targets in a database of the session's catalog."""
+    print("\n".join(publish_targets(spark, arguments.targets, arguments.database)))
+
+
+def _compare(spark: SparkSession, arguments: Arguments) -> None:
+    """Compare two builds of the reporting tables, and store their differences under --targets."""
+    summary = compare_builds(spark, arguments.old, arguments.new, arguments.targets)
+    summary.orderBy("target", "column_name").show(1000, truncate=False)
+
+
 def _superseded(spark: SparkSession, arguments: Arguments) -> None:
     """List the data folders that a stored table no longer uses, for a retention policy."""
     for folder in open_table(spark, arguments.targets, arguments.table).superseded():
@@ -184,7 +220,25 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(option, required=True, **_OPTIONS[option])
         return subparser
 
-    night = add("nightly", _nightly, "--sources", "--targets", "--run-date")
+    night = add("nightly", _nightly, "--targets", "--run-date")
+    night.add_argument("--sources", **_OPTIONS["--sources"])
+    night.add_argument(
+        "--source",
+        action="append",
+        default=[],
+        metavar="SOURCE=TABLE",
+        help="read a source from this table or view of the session's catalog",
+    )
+    night.add_argument(
+        "--landed",
+        nargs="+",
+        default=[],
+        choices=["bids", "listings"],
+        help="read these sources from the tables that their loads keep under --targets",
+    )
+    night.add_argument(
+        "--require-fresh", action="store_true", help="stop if yesterday is missing from a source"
+    )
     night.add_argument(
         "--jobs", nargs="+", choices=[job.name for job in nightly.JOBS], metavar="JOB"
     )
@@ -197,18 +251,30 @@ def _parser() -> argparse.ArgumentParser:
     add("backfill", _backfill, "--sources", "--targets", "--first-day", "--last-day")
     add("advance-counters", _advance_counters, "--sources", "--targets", "--run-date")
     add("load-bids", _load_bids, "--sources", "--targets", "--run-date")
+    merge = add("compact", _compact, "--targets", "--table")
+    merge.add_argument("--file-mb", type=int, default=FILE_BYTES >> 20, help="size to aim for")
     add("load-listings", _load_listings, "--extract", "--targets")
     add("merge-status", _merge_status, "--sources", "--targets")
     add("merge-listings", _merge_listings, "--sources", "--targets")
     stream = add("stream", _stream, "--landing", "--sources", "--targets", "--run-date")
     stream.add_argument("table", choices=_STREAMS)
     stream.add_argument("--interval", help="such as '5 minutes'; without it, catch up and stop")
+    stream.add_argument(
+        "--max-delay-days", type=int, help="order_payments: let go of what no row this late needs"
+    )
     query = add("query", _query, "--sources", "--run-date")
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--output", help="new folder for the result")
     query.add_argument("--targets", help="where to keep the tables that the query stores, if any")
     read = add("read", _read, "--targets", "--table")
     read.add_argument("--output", help="new folder for the export")
+    statement = add("sql", _sql, "--targets")
+    statement.add_argument("statement")
+    statement.add_argument("--output", help="new folder for the result")
+    add("publish", _publish, "--targets").add_argument("database")
+    builds = add("compare", _compare, "--targets")
+    builds.add_argument("old", help="folder with one build")
+    builds.add_argument("new", help="folder with the other")
     add("superseded", _superseded, "--targets", "--table")
     add("queries", _list_queries)
     return parser

@@ -27,10 +27,12 @@ def literal(path: str) -> str:
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Sorted paths that match the glob `pattern` below `folder`, relative to that folder."""
-    system, glob = resolve(spark, f"{literal(folder)}/{pattern}")
-    paths = (match.getPath().toString() for match in system.globStatus(glob) or [])
-    depth = pattern.count("/") + 1
-    return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+    return list(_matches(spark, folder, pattern))
+
+
+def sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """The bytes of each file that `find` finds."""
+    return {path: status.getLen() for path, status in _matches(spark, folder, pattern).items()}
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -53,3 +55,10 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(path)
+
+
+def _matches(spark: SparkSession, folder: str, pattern: str) -> dict[str, JavaObject]:
+    system, glob = resolve(spark, f"{literal(folder)}/{pattern}")
+    found = {status.getPath().toString(): status for status in system.globStatus(glob) or []}
+    depth = pattern.count("/") + 1
+    return {"/".join(path.split("/")[-depth:]): found[path] for path in sorted(found)}

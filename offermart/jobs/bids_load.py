@@ -2,37 +2,47 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offermart.functions.dates import within
+from offermart.functions.dates import utc_date, utc_midnight, within
 from offermart.functions.measures import line_value, total
 from offermart.params import DayRange, Params
+from offermart.sinks.merges import partitions_touched
 from offermart.sinks.table import StoredTable, TableSpec
 from offermart.sources.schemas import ARRIVAL, SALE_DAY, SITE, SOURCES
 
 LANDED_BIDS = TableSpec("bids", SOURCES["bids"], partition_by=("photo_id", SALE_DAY))
 
-_LOADED_THROUGH = "arrivals_loaded_through"
-_EPOCH = datetime.fromtimestamp(0, UTC)
+_OFFERED = "offered_by_arrival_day"
 
 
 def load_bids(table: StoredTable, bids: DataFrame, arrived_before: datetime | None = None) -> None:
-    """Add the bids that arrived after those already loaded, up to `arrived_before` if given.
+    """Add those of `bids`, up to `arrived_before` if given, that the table doesn't have yet.
 
-    Loads advance by arrival time and not by sale day, so late rows become extra files in the
-    folders of their old days and nothing is rewritten. The newest arrival time is stored with the
-    rows, so a repeated load adds nothing. Rows with one arrival time must be offered together.
+    `bids` may be the whole source or any part of it, however old; a row is stored as often as the
+    fullest offer held it. A count and checksum of each arrival day are stored with the rows, so
+    only the days on which the offer has changed are compared row by row, and a repeated load adds
+    nothing. Late rows become extra files in the folders of their sale days.
     """
     if arrived_before is not None:
         bids = bids.where(F.col(ARRIVAL) < arrived_before)
-    if _LOADED_THROUGH in table.marks:
-        bids = bids.where(F.col(ARRIVAL) > datetime.fromisoformat(table.marks[_LOADED_THROUGH]))
-    (newest,) = bids.agg(F.max(F.unix_micros(ARRIVAL))).first()
-    if newest is not None:
-        table.append(bids, {_LOADED_THROUGH: (_EPOCH + timedelta(microseconds=newest)).isoformat()})
+    # A hash passes over nulls, so their places are hashed as well.
+    row_hash = F.xxhash64(*bids.columns, *(F.isnull(name) for name in bids.columns))
+    summary = F.concat_ws(" ", F.count("*"), F.sum(row_hash.cast("decimal(20,0)")))
+    offered = dict(bids.groupBy(utc_date(ARRIVAL).cast("string")).agg(summary).collect())
+    loaded = table.marks.get(_OFFERED, {})
+    changed = [day for day in offered if offered[day] != loaded.get(day)]
+    if not changed:
+        return
+    rows = bids.where(_arrived_on([day for day in changed if day not in loaded]))
+    if known := [day for day in changed if day in loaded]:
+        again = bids.where(_arrived_on(known))
+        stored = table.read(partitions_touched(table, again)).where(_arrived_on(known))
+        rows = rows.unionByName(again.exceptAll(stored.select(*bids.columns)))
+    table.append(rows, {_OFFERED: loaded | offered})
 
 
 def read_bids(
@@ -65,3 +75,12 @@ def slice_totals(bids: DataFrame, params: Params) -> DataFrame:
         .groupBy("slice_name", "photo_id", SITE)
         .agg(*(total(name).alias(name) for name in ("row_count", "si", "gmv")))
     )
+
+
+def _arrived_on(days: list[str]) -> Column:
+    """Whether a row arrived on one of `days`. Their span is stated too, as it reaches the scan."""
+    if not days:
+        return F.lit(False)
+    dates = [date.fromisoformat(day) for day in days]
+    span = F.col(ARRIVAL).between(utc_midnight(min(dates)), utc_midnight(max(dates) + timedelta(1)))
+    return span & utc_date(ARRIVAL).isin(dates)

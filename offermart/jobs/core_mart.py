@@ -5,13 +5,18 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import date, timedelta
 
+from pyspark.sql import functions as F
+
 from offermart.jobs.marts import finished
-from offermart.operators.joins import update_from
+from offermart.jobs.targets import ORDER_FACTS
+from offermart.operators.joins import keep_keys, without_matches
 from offermart.operators.staging import staged
 from offermart.params import DayRange, Params
 from offermart.plans import core, counters
-from offermart.sinks.merges import accumulate, partitions_touched
+from offermart.sinks.compaction import fold_changes
+from offermart.sinks.merges import accumulate
 from offermart.sinks.table import Marks, StoredTable
+from offermart.sources.schemas import ORDER
 from offermart.sources.warehouse import Warehouse
 
 _COUNTED_UNTIL = "arrivals_counted_until"
@@ -39,35 +44,44 @@ def backfill_core_mart(
 def advance_order_counters(warehouse: Warehouse, table: StoredTable, params: Params) -> None:
     """Add to the stored counters what has arrived, or come into range, since the last run.
 
-    The first run counts everything that arrived before its date. Later ones join only the orders
-    that have a new bid, payment or order row, and rewrite only the days that gain. A run date that
-    is already covered changes nothing. Orders keep the product and domain they were first counted
-    under; after a change in the catalog's scope, start a new table to restate the past.
+    The first run counts everything that arrived before its date. Later ones read only the sources'
+    new rows. What came before is looked up in a narrow table of facts per order that is kept beside
+    the counters, and only the days that gain are rewritten. A run date that is already covered
+    changes nothing. Orders keep the product and domain they were first counted under; after a
+    change in the catalog's scope, start a new table to restate the past.
     """
-    marks = {_COUNTED_UNTIL: params.run_date.isoformat()}
-    if _COUNTED_UNTIL not in table.marks:
-        table.replace(counters.counter_increments(warehouse, params, None, None), marks=marks)
-        return
-    previous_run = date.fromisoformat(table.marks[_COUNTED_UNTIL])
-    if previous_run >= params.run_date:
+    today, counted_until = params.run_date, table.marks.get(_COUNTED_UNTIL)
+    previous_run = date.fromisoformat(counted_until) if counted_until else None
+    if previous_run and previous_run >= today:
         return
-    with staged(counters.changed_orders(warehouse, params, previous_run)) as changed:
-        gains = counters.counter_increments(warehouse, params, previous_run, changed)
-        accumulate(table, gains, core.KEY, marks)
+    facts = table.sibling(ORDER_FACTS)
+    if previous_run and not facts.version:
+        raise FileNotFoundError(f"{facts.path} is gone, so earlier rows of orders would be missed")
+    news = counters.new_facts(warehouse, params, previous_run).withColumn("run_date", F.lit(today))
+    # Facts that are newer than the counters were left by a run that didn't finish.
+    facts.replace(news, lambda run_date: run_date > (previous_run or date.min))
+
+    changed = facts.read(lambda run_date: run_date == today).select(ORDER).distinct()
+    with staged(changed) as changed:
+        # Where ids rise with time, their range lets the scan skip the files of older orders.
+        in_range = F.col(ORDER).between(*changed.agg(F.min(ORDER), F.max(ORDER)).first())
+        related = keep_keys(facts.read().where(in_range), changed) if previous_run else facts.read()
+        with staged(related.withColumn("is_old", F.col("run_date") < today)) as related:
+            gains = counters.counter_gains(warehouse, related)
+            accumulate(table, gains, core.KEY, {_COUNTED_UNTIL: today.isoformat()})
 
 
 def _rebuild(
     warehouse: Warehouse, table: StoredTable, params: Params, days: DayRange, marks: Marks
 ) -> None:
-    """Replace `days`, and rewrite those of the other stored days in which a counter has moved."""
-    other_days = {day for (day,) in table.partitions() if day not in days}
-    latest = counters.order_counters(warehouse, params, other_days | set(days.days()))
-    if not other_days:
-        table.replace(core.day_rows(warehouse, params, days, latest), marks=marks)
-        return
-    with staged(latest) as counted:
-        compared = update_from(table.read(lambda day: day in other_days), counted, core.KEY)
-        stale = partitions_touched(table, compared.where("changed"))
-        corrected = update_from(table.read(stale), counted, core.KEY).drop("changed")
-        rows = core.day_rows(warehouse, params, days, counted).unionByName(corrected)
-        table.replace(rows, lambda day: day in days or stale(day), marks)
+    """Replace `days`, and add the counters that have moved on other days to the mart's annex.
+
+    The counters go first. They are right for the stored rows too, and the rows carry the marks.
+    """
+    annex, stored_days = table.annex(), {day for (day,) in table.partitions()}
+    latest = counters.order_counters(warehouse, params, stored_days | set(days.days()))
+    standing = annex.read(lambda day: day not in days)
+    moved = without_matches(latest.dropna(subset=core.KEY), standing, standing.columns)
+    annex.replace(moved, lambda day: day in days)
+    table.replace(core.day_rows(warehouse, params, days), lambda day: day in days, marks)
+    fold_changes(annex)

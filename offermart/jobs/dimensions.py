@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offermart.operators.joins import keep_keys
 from offermart.operators.ranking import top_per_group
 from offermart.operators.staging import staged
+from offermart.sinks.merges import upsert
 from offermart.sinks.table import StoredTable, TableSpec
 from offermart.sources.schemas import ARRIVAL, DOMAIN, LISTING, PRICE, PRODUCT, SITE, SOURCES
 
-CURRENT_STATUS = TableSpec("current_product_status", SOURCES["product_status"])
+CURRENT_STATUS = TableSpec("current_product_status", SOURCES["product_status"], key=tuple(PRODUCT))
 LISTING_PHOTO = TableSpec("listing_photo", SOURCES["listings"])
 LISTING_CHANGES = TableSpec(
     "listing_changes",
@@ -30,14 +32,20 @@ LISTING_CHANGES = TableSpec(
 _PRECEDENCE = [ARRIVAL, "ite_item_id_winner", "ite_price_winner", "status", DOMAIN]
 
 
+def newest_status(rows: DataFrame, *within: str) -> DataFrame:
+    """The newest status row of each product, or of each product and value of `within`."""
+    order = [F.desc(name) for name in _PRECEDENCE]
+    return top_per_group(rows, [*PRODUCT, *within], order, 1).drop("place")
+
+
 def merge_product_status(table: StoredTable, batch: DataFrame) -> None:
-    """Keep the newest row per product among the stored rows and `batch`.
+    """Keep the newest row per product among the stored rows and `batch`, writing only changes.
 
     An older row never replaces a newer one, so batches may come late or twice.
     """
-    candidates = table.read().unionByName(batch)
-    newest = top_per_group(candidates, PRODUCT, [F.desc(name) for name in _PRECEDENCE], 1)
-    table.replace(newest.drop("place"))
+    with staged(newest_status(batch)) as news:
+        rivals = keep_keys(table.read(), news.select(*PRODUCT))
+        upsert(table, newest_status(rivals.unionByName(news)).subtract(rivals))
 
 
 def photo_rows(listings: DataFrame, photo: str) -> DataFrame:

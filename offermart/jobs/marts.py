@@ -26,12 +26,18 @@ def finished(table: StoredTable, params: Params) -> Marks:
     return {_FINISHED: sorted({*table.marks.get(_FINISHED, []), params.run_date.isoformat()})}
 
 
+def finished_last(table: StoredTable, params: Params) -> Marks:
+    """Like `finished`, for a run that removes the rows of later runs, which are then due again."""
+    today = params.run_date.isoformat()
+    return {_FINISHED: [day for day in finished(table, params)[_FINISHED] if day <= today]}
+
+
 def store_product_snapshot(warehouse: Warehouse, table: StoredTable, params: Params) -> None:
     """Reload the whole snapshot, and list malformed parent ids in a table beside it."""
     malformed = table.sibling(targets.MALFORMED_PARENTS)
     malformed.replace(catalog.malformed_parents(warehouse))
     catalog.warn_of_malformed_parents(malformed.read())
-    table.replace(products.product_snapshot(warehouse, params), marks=finished(table, params))
+    table.replace(products.product_snapshot(warehouse, params), marks=finished_last(table, params))
 
 
 def store_readiness_history(warehouse: Warehouse, table: StoredTable, params: Params) -> None:
@@ -58,14 +64,14 @@ def store_sellers_listings(warehouse: Warehouse, table: StoredTable, params: Par
 def refresh_sellers_listings(warehouse: Warehouse, table: StoredTable, params: Params) -> None:
     """Replace the last 31 days, and any later ones, of the sellers and listings mart."""
     rows, window = supply.sellers_listings(warehouse, params), params.last_days(supply.WINDOW_DAYS)
-    table.replace(rows, _from(window.first), finished(table, params))
+    table.replace(rows, _from(window.first), finished_last(table, params))
 
 
 def store_cancellations(warehouse: Warehouse, table: StoredTable, params: Params) -> None:
     """Replace the last 90 days, and any later ones, so that late issues reach their sale's day."""
     rows = cancellations.cancellations_mart(warehouse, params)
     window = params.last_days(cancellations.WINDOW_DAYS)
-    table.replace(rows, _from(window.first), finished(table, params))
+    table.replace(rows, _from(window.first), finished_last(table, params))
 
 
 def store_forced_status_history(warehouse: Warehouse, table: StoredTable, params: Params) -> None:
@@ -75,17 +81,17 @@ def store_forced_status_history(warehouse: Warehouse, table: StoredTable, params
 
 def store_advisor_targets(warehouse: Warehouse, table: StoredTable, params: Params) -> None:
     """Recreate the advisors' target list from scratch."""
-    table.replace(advisors.advisor_targets(warehouse, params), marks=finished(table, params))
+    table.replace(advisors.advisor_targets(warehouse, params), marks=finished_last(table, params))
 
 
 def store_forced_orders_report(warehouse: Warehouse, table: StoredTable, params: Params) -> None:
     """Deliver the report on forced listings' sales in place of the previous one."""
-    table.replace(forced.orders_report(warehouse, params), marks=finished(table, params))
+    table.replace(forced.orders_report(warehouse, params), marks=finished_last(table, params))
 
 
 def store_forced_claims_report(warehouse: Warehouse, table: StoredTable, params: Params) -> None:
     """Deliver the report on forced listings' claims in place of the previous one."""
-    table.replace(forced.claims_report(warehouse, params), marks=finished(table, params))
+    table.replace(forced.claims_report(warehouse, params), marks=finished_last(table, params))
 
 
 def _only(wanted: date) -> PartitionFilter:

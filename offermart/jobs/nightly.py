@@ -20,7 +20,7 @@ from offermart.operators.bags import stack
 from offermart.params import Params
 from offermart.session import concurrently
 from offermart.sinks.table import StoredTable, TableSpec
-from offermart.sources.schemas import SALE_DAY
+from offermart.sources.schemas import SALE_DAY, SITE
 from offermart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -118,11 +118,11 @@ def control_totals(spark: SparkSession, target_dir: str, jobs: Sequence[Job] = J
 
 
 def daily_control_totals(
-    spark: SparkSession, target_dir: str, jobs: Sequence[Job] = JOBS
+    spark: SparkSession, target_dir: str, jobs: Sequence[Job] = JOBS, *, by_site: bool = False
 ) -> DataFrame:
-    """Per stored target and day with rows: their number and control total."""
+    """Per stored target and day, and site if wanted: the number of rows and the control total."""
     rows = stack(_control_rows(spark, target_dir, job) for job in jobs if job.control)
-    return rows.groupBy("target", "tim_day").agg(
+    return rows.groupBy("target", "tim_day", *([SITE] if by_site else [])).agg(
         F.count("*").alias("row_count"), total("control").alias("control_total")
     )
 
@@ -160,5 +160,6 @@ def _control_rows(spark: SparkSession, target_dir: str, job: Job) -> DataFrame:
     return rows.select(
         F.lit(job.name).alias("target"),
         next(days, F.lit(None).cast("date")).alias("tim_day"),
+        SITE,
         F.col(job.control).cast("bigint").alias("control"),
     )

@@ -1,8 +1,8 @@
 """Rehearsals: a job played through a few nights, with reruns, against targets of its own.
 
 They show what a job would store from a set of sources before it is let near production tables.
-Each takes the last night as `params.run_date`, starts from the tables in `target_dir`, by default
-a new scratch folder, and returns what is stored at the end.
+Each takes the last night as `params.run_date` and returns what is stored at the end. Its tables go
+to a new scratch folder, or to a `target_dir` that holds none yet.
 """
 
 from __future__ import annotations
@@ -14,25 +14,37 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offermart import files
+from offermart.audits.builds import compare_builds
 from offermart.functions.dates import utc_midnight
-from offermart.jobs import bids_load, core_mart, dimensions, marts, nightly, targets
+from offermart.functions.measures import line_value, total
+from offermart.jobs import bids_load, core_mart, dimensions, marts, nightly, publishing, targets
 from offermart.params import DEFAULTS, DayRange, Params
 from offermart.session import scratch_folder
+from offermart.sinks.compaction import compact
 from offermart.sinks.table import Marks, StoredTable, TableSpec
-from offermart.sources.schemas import ARRIVAL
+from offermart.sources.schemas import ARRIVAL, SALE_DAY
 from offermart.sources.warehouse import Warehouse
 
 # Nights as days from the run date; a repeated number is a rerun of that night.
 _TWO_NIGHTS = (-1, 0)
 _THREE_NIGHTS_AND_A_RERUN = (-2, -1, 0, 0)
 
+_ARRIVING_TABLES = ("bids", "purchase_orders", "payments", "order_issues")
+
+
+def _unused_folder(spark: SparkSession, target_dir: str | None) -> str:
+    if target_dir and files.find(spark, str(target_dir), "*/versions"):
+        raise FileExistsError(f"{target_dir} holds stored tables, which a rehearsal would change")
+    return target_dir or scratch_folder(spark)
+
 
 class _Rehearsal:
     def __init__(
         self, spark: SparkSession, source_dir: str, target_dir: str | None, spec: TableSpec
     ):
         self.warehouse = Warehouse(spark, source_dir)
-        self.table = StoredTable(spark, target_dir or scratch_folder(spark), spec)
+        self.table = StoredTable(spark, _unused_folder(spark, target_dir), spec)
 
     def play(self, store: nightly.Store, params: Params, nights: Iterable[int]) -> StoredTable:
         for night in nights:
@@ -140,7 +152,7 @@ def nightly_run(
     spark: SparkSession, source_dir: str, params: Params = DEFAULTS, target_dir: str | None = None
 ) -> DataFrame:
     """Run all jobs of one night and return the control totals of the eight reporting tables."""
-    target_dir = target_dir or scratch_folder(spark)
+    target_dir = _unused_folder(spark, target_dir)
     nightly.run_nightly(Warehouse(spark, source_dir), target_dir, params)
     return nightly.control_totals(spark, target_dir)
 
@@ -153,7 +165,7 @@ def nightly_run_restart(
     The cut comes at the worst moment: the two jobs that would add their rows twice have finished,
     and the core mart has written its files but not published them.
     """
-    warehouse, target_dir = Warehouse(spark, source_dir), target_dir or scratch_folder(spark)
+    warehouse, target_dir = Warehouse(spark, source_dir), _unused_folder(spark, target_dir)
     jobs = {job.name: job for job in nightly.JOBS}
     nightly.run_nightly(warehouse, target_dir, params.shifted(-1))
 
@@ -170,6 +182,30 @@ def nightly_run_restart(
     return nightly.daily_control_totals(spark, target_dir, list(jobs.values()))
 
 
+def marts_sql_dashboard(
+    spark: SparkSession, source_dir: str, params: Params = DEFAULTS, target_dir: str | None = None
+) -> DataFrame:
+    """The dashboard after two nights, through names that were published between them."""
+    warehouse, target_dir = Warehouse(spark, source_dir), _unused_folder(spark, target_dir)
+    nightly.run_nightly(warehouse, target_dir, params.shifted(-1))
+    publishing.publish_targets(spark, target_dir)
+    nightly.run_nightly(warehouse, target_dir, params)
+    return publishing.dashboard(spark, params.yesterday)
+
+
+def mart_build_comparison(
+    spark: SparkSession, source_dir: str, params: Params = DEFAULTS, target_dir: str | None = None
+) -> DataFrame:
+    """What a rerun of the night restates, now that the rows that came after midnight are there."""
+    warehouse, target_dir = Warehouse(spark, source_dir), _unused_folder(spark, target_dir)
+    in_time = F.col(ARRIVAL) < utc_midnight(params.run_date)
+    arrived = {table: warehouse[table].where(in_time) for table in _ARRIVING_TABLES}
+    old, new = (_unused_folder(spark, f"{target_dir}/{build}") for build in ("old", "new"))
+    nightly.run_nightly(Warehouse(spark, source_dir, arrived), old, params)
+    nightly.run_nightly(warehouse, new, params)
+    return compare_builds(spark, old, new, target_dir)
+
+
 def bids_daily_load(
     spark: SparkSession, source_dir: str, params: Params = DEFAULTS, target_dir: str | None = None
 ) -> DataFrame:
@@ -180,6 +216,31 @@ def bids_daily_load(
     return bids_load.slice_totals(bids_load.read_bids(rehearsal.table), params)
 
 
+def landed_bids_compaction(
+    spark: SparkSession, source_dir: str, params: Params = DEFAULTS, target_dir: str | None = None
+) -> DataFrame:
+    """Files and totals per photo and day of the landed bids, after four loads and compactions."""
+    rehearsal = _Rehearsal(spark, source_dir, target_dir, bids_load.LANDED_BIDS)
+    table, bids = rehearsal.table, rehearsal.warehouse["bids"]
+    for days_ago in (15, 7, 0):
+        bids_load.load_bids(table, bids, utc_midnight(params.run_date - timedelta(days_ago)))
+    compact(table)
+    bids_load.load_bids(table, bids)
+    compact(table)
+    compact(table)
+    return (
+        table.read()
+        .withColumn("file", F.input_file_name())
+        .groupBy("photo_id", SALE_DAY)
+        .agg(
+            F.count_distinct("file").alias("file_count"),
+            F.count("*").alias("row_count"),
+            total("bid_quantity_ok").alias("si"),
+            total(line_value("bid_base_current_price")).alias("gmv"),
+        )
+    )
+
+
 def product_status_upsert(
     spark: SparkSession, source_dir: str, params: Params = DEFAULTS, target_dir: str | None = None
 ) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
+from offermart.audits.builds import PAIRED_BY
 from offermart.plans import sql as plans
-from offermart.sources.schemas import SOURCES
+from offermart.sources.schemas import SALE_DAY, SOURCES
 
 
 def _night(offset: int) -> str:
@@ -39,26 +40,53 @@ ORDER_COUNTERS_INCREMENTAL = plans.order_counters(
 )
 
 
-def _control_rows(offsets: tuple[int, ...], core_control: str) -> dict[str, str]:
-    """Per target: the day and control value of each row stored by the nights in `offsets`."""
-    sale_day = "tim_day_winning_date"
-    cancellations = f"""
-        FROM ({plans.cancellations(_night(offsets[0]))}) WHERE {sale_day} < {_night(-90)}
-        UNION ALL ({plans.CANCELLATIONS})"""
-    forced_status = _of_nights(plans.forced_status_counts, offsets)
-    stored = {
-        "core_mart": (_core_mart(offsets), "tim_day", core_control),
-        "product_snapshot": (plans.PRODUCT_SNAPSHOT, "NULL::DATE", "si"),
-        "readiness_history": (_of_nights(plans.product_readiness, offsets), sale_day, "bb_ready"),
-        "orders_mart": (_of_nights(plans.orders_mart, offsets), sale_day, "si_ts"),
-        "sellers_listings": (_of_nights(plans.sellers_listings, offsets), sale_day, "ll"),
-        "cancellations": (cancellations, sale_day, "orders_domains_active"),
-        "forced_status_history": (forced_status, sale_day, "items"),
-        "advisor_targets": (plans.ADVISOR_CANDIDATES, "tim_day", "optineable"),
+def stored_rows(
+    offsets: tuple[int, ...], seen: Callable[[str], str] = lambda _: ""
+) -> dict[str, str]:
+    """Per target, the rows that the nights in `offsets`, the last of them 0, leave in it.
+
+    `seen` gives a WITH clause for a run date that stands in for the sources as that night saw them.
+    """
+
+    def nights(statement: Callable[[str], str], some: Iterable[int] = offsets) -> str:
+        return _of_nights(lambda night: f"{seen(night)} FROM ({statement(night)})", some)
+
+    def last(statement: str) -> str:
+        return nights(lambda _: statement, [0])
+
+    counters = last(plans.ORDER_COUNTERS)
+    return {
+        "core_mart": f"""
+            FROM ({nights(plans.core_day_rows)}) LEFT JOIN ({counters})
+            USING (tim_day, sit_site_id, prd_product_id, dom_domain_id)""",
+        "product_snapshot": last(plans.PRODUCT_SNAPSHOT),
+        "readiness_history": nights(plans.product_readiness),
+        "orders_mart": nights(plans.orders_mart),
+        "sellers_listings": nights(plans.sellers_listings),
+        "cancellations": f"""
+            FROM ({nights(plans.cancellations, offsets[:1])}) WHERE {SALE_DAY} < {_night(-90)}
+            UNION ALL {last(plans.CANCELLATIONS)}""",
+        "forced_status_history": nights(plans.forced_status_counts),
+        "advisor_targets": last(plans.ADVISOR_CANDIDATES),
+    }
+
+
+def control_rows(stored: dict[str, str], core_control: str) -> dict[str, str]:
+    """Per target: the day, site and control value of each of its `stored` rows."""
+    columns = {
+        "core_mart": ("tim_day", core_control),
+        "product_snapshot": ("NULL::DATE", "si"),
+        "readiness_history": (SALE_DAY, "bb_ready"),
+        "orders_mart": (SALE_DAY, "si_ts"),
+        "sellers_listings": (SALE_DAY, "ll"),
+        "cancellations": (SALE_DAY, "orders_domains_active"),
+        "forced_status_history": (SALE_DAY, "items"),
+        "advisor_targets": ("tim_day", "optineable"),
     }
     return {
-        target: f"(SELECT {day} AS stored_day, {control} AS control FROM ({rows}))"
-        for target, (rows, day, control) in stored.items()
+        name: f"""(
+            SELECT {day} AS stored_day, sit_site_id, {control} AS control FROM ({stored[name]}))"""
+        for name, (day, control) in columns.items()
     }
 
 
@@ -67,7 +95,7 @@ NIGHTLY_RUN = " UNION ALL ".join(
     SELECT '{target}' AS target, count(*) AS row_count, min(stored_day) AS first_day,
            max(stored_day) AS last_day, ifnull(sum(control), 0)::BIGINT AS control_total
     FROM {rows}"""
-    for target, rows in _control_rows((0,), "si_site").items()
+    for target, rows in control_rows(stored_rows((0,)), "si_site").items()
 )
 
 NIGHTLY_RUN_RESTART = " UNION ALL ".join(
@@ -75,9 +103,68 @@ NIGHTLY_RUN_RESTART = " UNION ALL ".join(
     SELECT '{target}' AS target, stored_day AS tim_day, count(*) AS row_count,
            ifnull(sum(control), 0)::BIGINT AS control_total
     FROM {rows} GROUP BY stored_day"""
-    for target, rows in _control_rows((-1, 0), "orders_totales").items()
+    for target, rows in control_rows(stored_rows((-1, 0)), "orders_totales").items()
+)
+
+_TWO_NIGHTS = ", ".join(f"{name} AS ({rows})" for name, rows in stored_rows((-1, 0)).items())
+_PLACE = "sit_site_id, dom_domain_id"
+_DATED = f"{SALE_DAY} AS tim_day, {_PLACE}"
+
+MARTS_SQL_DASHBOARD = f"""
+    WITH {_TWO_NIGHTS}
+    SELECT tim_day, {_PLACE}, sum(gmv_site) AS gmv_site,
+           sum(orders_totales)::BIGINT AS orders_totales, sum(gmv_lc) AS gmv_lc,
+           sum(bb_ready)::BIGINT AS bb_ready, sum(bb_with_winner)::BIGINT AS bb_with_winner,
+           sum(gmv_ts) AS gmv_ts, sum(gmv_bb) AS gmv_bb, sum(ll)::BIGINT AS ll,
+           sum(ll_optineables)::BIGINT AS ll_optineables, sum(gmv_bb_cancelled) AS gmv_bb_cancelled,
+           sum(items)::BIGINT AS items, count(optineable) AS advisor_rows
+    FROM (SELECT tim_day, {_PLACE}, gmv_site, orders_totales FROM core_mart
+          UNION ALL BY NAME SELECT {_night(-1)} AS tim_day, {_PLACE}, gmv_lc FROM product_snapshot
+          UNION ALL BY NAME SELECT {_DATED}, bb_ready, bb_with_winner FROM readiness_history
+          UNION ALL BY NAME SELECT {_DATED}, gmv_ts, gmv_bb FROM orders_mart
+          UNION ALL BY NAME SELECT {_DATED}, ll, ll_optineables
+                            FROM (SELECT DISTINCT * FROM sellers_listings)
+          UNION ALL BY NAME SELECT {_DATED}, gmv_bb_cancelled FROM cancellations
+          UNION ALL BY NAME SELECT {_DATED}, items FROM forced_status_history
+          UNION ALL BY NAME SELECT tim_day, {_PLACE}, optineable FROM advisor_targets)
+    GROUP BY ALL"""
+
+
+def _arrived_before(night: str) -> str:
+    return "WITH " + ", ".join(
+        f"{table} AS (FROM {table} WHERE {plans.utc_day('aud_ins_dt')} < {night})"
+        for table in ("bids", "purchase_orders", "payments", "order_issues")
+    )
+
+
+def _compared(target: str, key: list[str], measures: list[str]) -> str:
+    old, new = stored_rows((0,), _arrived_before)[target], stored_rows((0,))[target]
+    same_key = " AND ".join(f"old.{name} IS NOT DISTINCT FROM new.{name}" for name in key)
+    differing = ", ".join(
+        f"count(*) FILTER (in_old AND in_new AND old.{name} IS DISTINCT FROM new.{name})"
+        for name in measures
+    )
+    return f"""
+    SELECT '{target}' AS target, unnest({measures}) AS column_name, paired, only_old, only_new,
+           unnest(counts) AS differing
+    FROM (SELECT count(*) FILTER (in_old AND in_new) AS paired,
+                 count(*) - count(in_new) AS only_old, count(*) - count(in_old) AS only_new,
+                 [{differing}] AS counts
+          FROM (SELECT *, true AS in_old FROM ({old})) old
+          FULL JOIN (SELECT *, true AS in_new FROM ({new})) new ON {same_key})"""
+
+
+MART_BUILD_COMPARISON = " UNION ALL ".join(
+    _compared(spec.name, key, [name for name in spec.columns if name not in key])
+    for spec, key in PAIRED_BY
 )
 
+# On tables whose days are all smaller than half a file.
+LANDED_BIDS_COMPACTION = f"""
+    SELECT photo_id, {SALE_DAY}, 1::BIGINT AS file_count, count(*) AS row_count,
+           ifnull(sum(units), 0)::BIGINT AS si, ifnull(sum(base_amount), 0) AS gmv
+    FROM {plans.LINES} GROUP BY ALL"""
+
 _SLICES = {
     "day": plans.last_days("sale_day", 1),
     "last_31": plans.last_days("sale_day", 31),

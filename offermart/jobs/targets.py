@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from offermart.plans.catalog import CODE
 from offermart.plans.counters import COUNTERS
 from offermart.plans.orders import STANDINGS
 from offermart.sinks.table import TableSpec
-from offermart.sources.schemas import DOMAIN, MONEY, PRICE, SALE_DAY, SELLER, SITE, Columns
+from offermart.sources.schemas import DOMAIN, MONEY, ORDER, PRICE, SALE_DAY, SELLER, SITE, Columns
 
 
 def _counts(*names: str) -> Columns:
@@ -25,6 +26,13 @@ _DAY_AND_FORCED_LISTING = {
     "ite_item_id": "bigint",
 }
 
+CORE_MART_COUNTERS = TableSpec(
+    "core_mart_counters",
+    {**_DAY_AND_PRODUCT, **_counts(*COUNTERS)},
+    partition_by=("tim_day",),
+    key=tuple(_DAY_AND_PRODUCT),
+)
+
 CORE_MART = TableSpec(
     "core_mart",
     {
@@ -41,12 +49,27 @@ CORE_MART = TableSpec(
         **_counts(*COUNTERS, "ll", "ll_bb", "ls", "ls_bb"),
     },
     partition_by=("tim_day",),
+    annex=CORE_MART_COUNTERS,
 )
 
 ORDER_COUNTERS = TableSpec(
     "order_counters", {**_DAY_AND_PRODUCT, **_counts(*COUNTERS)}, partition_by=("tim_day",)
 )
 
+ORDER_FACTS = TableSpec(
+    "order_counter_facts",
+    {
+        ORDER: "bigint",
+        "tim_day": "date",
+        SITE: "string",
+        **dict.fromkeys(COUNTERS[1:], "boolean"),
+        **dict.fromkeys(["bid_site", CODE, DOMAIN], "string"),
+        **_counts("payments", "lines"),
+        "run_date": "date",
+    },
+    partition_by=("run_date",),
+)
+
 PRODUCT_SNAPSHOT = TableSpec(
     "product_snapshot",
     {

@@ -119,7 +119,7 @@ def add_salt(
 
 
 def broadcast_if_few(lookup: DataFrame) -> DataFrame:
-    """A staged `lookup` of a few numbers per row, marked for broadcast if counting shows it fits."""
+    """A staged `lookup` of a few numbers per row, marked for broadcast if its rows are few."""
     return F.broadcast(lookup) if lookup.count() <= _broadcast_limit(lookup) else lookup
 
 
@@ -139,10 +139,8 @@ def keep_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     if count <= 4 * _KEYS_PER_WORD * _MOST_WORDS:
         key_hash, one = _hash_as_in(rows, keys), F.lit(1).cast("bigint")
         word = F.pmod(F.shiftright(key_hash, 12), min(count // _KEYS_PER_WORD + 1, _MOST_WORDS))
-        low, high = (
-            F.call_function("shiftleft", one, F.shiftright(key_hash, shift).bitwiseAND(63).cast("int"))
-            for shift in (0, 6)
-        )
+        places = (F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (0, 6))
+        low, high = (F.call_function("shiftleft", one, place) for place in places)
         bits = low.bitwiseOR(high)
         bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
         is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)

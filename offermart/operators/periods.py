@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offermart.functions.measures import or_zero
-from offermart.operators.joins import skew_join
+from offermart.operators.joins import HotKeys, skew_join
 
 
 def count_covering_periods(
@@ -24,6 +24,7 @@ def count_covering_periods(
     first: str,
     last: str,
     name: str,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add `name` to each fact: how many periods of its key include its `day`, possibly 0.
 
@@ -37,10 +38,31 @@ def count_covering_periods(
     )
     fact_day = F.unix_date(day)
     before_end = F.col("_next_day").isNull() | (fact_day < F.col("_next_day"))
-    joined = skew_join(facts, stretches, keys, residual=(fact_day >= F.col("_day")) & before_end)
+    covers = (fact_day >= F.col("_day")) & before_end
+    joined = skew_join(facts, stretches, keys, residual=covers, hot=hot)
     return joined.select(*facts.columns, or_zero("_depth").alias(name))
 
 
+def as_of_join(
+    facts: DataFrame,
+    states: DataFrame,
+    keys: Sequence[str],
+    *,
+    day: str,
+    since: str,
+    probe: DataFrame | None = None,
+) -> DataFrame:
+    """Add to each fact the state of its key that is in force on its `day`, or nulls.
+
+    `states` has one row per key and day `since` which it is in force, until the key's next one.
+    """
+    ended = states.withColumn(
+        "_until", F.lead(since).over(Window.partitionBy(*keys).orderBy(since))
+    )
+    in_force = F.expr(f"{day} >= {since} AND (_until IS NULL OR {day} < _until)")
+    return skew_join(facts, ended, keys, residual=in_force, probe=probe).drop("_until")
+
+
 def merge_periods(periods: DataFrame, keys: Sequence[str], *, first: str, last: str) -> DataFrame:
     """One row per key and unbroken run of covered days, with `source_rows` merged into it."""
     earlier = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)

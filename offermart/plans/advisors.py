@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offermart.operators.joins import skew_join
+from offermart.operators.joins import HotKeys, keep_keys, key_profile, skew_join
 from offermart.params import Params
 from offermart.plans import catalog
 from offermart.sources.schemas import DOMAIN, LISTING, PRODUCT, SELLER, SITE
@@ -32,13 +32,14 @@ def managed_targets(warehouse: Warehouse, params: Params, accounts: DataFrame) -
     `en_bb` is the share of the listing's target variations that already compete. Repeats in the
     lookups would weigh all of them alike, so it is taken before those are joined.
     """
-    variations = _target_variations(warehouse, params)
+    variations, hot = _target_variations(warehouse, params), _hot_keys(warehouse, params)
+    domains = catalog.product_domains(warehouse)
     listings = (
-        skew_join(variations, catalog.product_domains(warehouse), PRODUCT, "inner")
+        skew_join(variations, domains, PRODUCT, "inner", hot=hot["product"])
         .groupBy("tim_day", *LISTING, SELLER, DOMAIN)
         .agg(F.avg("ite_var_opt_competing").alias("en_bb"))
     )
-    return skew_join(listings, accounts, [SELLER, SITE], "inner", probe=variations)
+    return skew_join(listings, accounts, [SELLER, SITE], "inner", hot=hot["seller"])
 
 
 def advisor_targets(warehouse: Warehouse, params: Params) -> DataFrame:
@@ -48,8 +49,9 @@ def advisor_targets(warehouse: Warehouse, params: Params) -> DataFrame:
     nicknames = by_seller(warehouse["sellers"]).select(SELLER, "cus_nickname")
     accounts = skew_join(nicknames.distinct(), advisors, [SELLER], "inner", probe=nicknames)
     targets = managed_targets(warehouse, params, accounts)
-    titles = warehouse["listings"].select(*LISTING, "ite_item_title").distinct()
-    return skew_join(targets, titles, LISTING, probe=_target_variations(warehouse, params)).select(
+    wanted = _target_variations(warehouse, params).select(*LISTING).distinct()
+    titles = keep_keys(warehouse["listings"].select(*LISTING, "ite_item_title"), wanted).distinct()
+    return skew_join(targets, titles, LISTING, hot=_hot_keys(warehouse, params)["listing"]).select(
         "tim_day",
         SITE,
         SELLER,
@@ -67,3 +69,9 @@ def _target_variations(warehouse: Warehouse, params: Params) -> DataFrame:
     is_target = (F.col("ite_var_opt_ready_for_optin") == 1) | (F.col("ite_var_opt_competing") == 1)
     targets = by_product(optin_yesterday(warehouse, params).where(is_target))
     return targets.select("tim_day", *PRODUCT, "ite_item_id", SELLER, "ite_var_opt_competing")
+
+
+def _hot_keys(warehouse: Warehouse, params: Params) -> dict[str, HotKeys]:
+    variations = _target_variations(warehouse, params)
+    keys = {"product": PRODUCT, "seller": [SELLER, SITE], "listing": LISTING}
+    return warehouse.shared(f"hot targets for {params}", lambda: key_profile(variations, keys))

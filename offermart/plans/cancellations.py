@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offermart.functions.measures import in_catalog, line_value, or_zero, total
-from offermart.operators.joins import skew_join
+from offermart.operators.joins import HotKeys, key_profile, skew_join
 from offermart.operators.periods import count_covering_periods
 from offermart.params import Params
 from offermart.plans import catalog
@@ -40,7 +40,7 @@ def recent_sales(warehouse: Warehouse, params: Params) -> DataFrame:
     return catalog.domain_scope(warehouse).keep(sales, DOMAIN)
 
 
-def with_segment(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
+def with_segment(warehouse: Warehouse, sales: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Add each sale's `segmento` as of its day, and `copies`: how often the marts count it.
 
     A sale counts once per portfolio period that covers it, and once if there is none.
@@ -53,6 +53,7 @@ def with_segment(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
         first="fecha_desde",
         last="fecha_hasta",
         name="periods",
+        hot=hot,
     )
     store, periods = F.col("store"), F.col("periods")
     segment = (
@@ -80,7 +81,9 @@ def cancellations_mart(warehouse: Warehouse, params: Params) -> DataFrame:
     warehouse.check(["bids", "order_issues", "seller_portfolio", *catalog.TABLES])
     sales = recent_sales(warehouse, params)
     issues = issue_counts(warehouse, "cancellation", "case")
-    lines = skew_join(with_segment(warehouse, sales), issues, [ORDER, SITE], probe=sales)
+    hot = key_profile(sales, {"store": [SELLER, or_zero(_STORE)], "order": [ORDER, SITE]})
+    segmented = with_segment(warehouse, sales, hot["store"])
+    lines = skew_join(segmented, issues, [ORDER, SITE], hot=hot["order"])
     once = F.lit(1)
     counted = F.col("copies") * F.greatest("cancellations", once) * F.greatest("cases", once)
     value = line_value("bid_current_price") * counted

@@ -11,7 +11,7 @@ from offermart.functions.dates import utc_date
 from offermart.functions.ids import number_in_code, product_code
 from offermart.functions.measures import times
 from offermart.operators.bags import tally
-from offermart.operators.joins import skew_join
+from offermart.operators.joins import HotKeys, hot_keys, key_profile, skew_join
 from offermart.operators.membership import ValueSet
 from offermart.operators.staging import stage
 from offermart.sources.schemas import ARRIVAL, DOMAIN, PRODUCT, SITE
@@ -34,10 +34,22 @@ def active_keys(warehouse: Warehouse) -> DataFrame:
     return active_status(warehouse).select(*PRODUCT).distinct()
 
 
+def hot_products(warehouse: Warehouse) -> HotKeys:
+    """The products with very many active status rows, looked for once per run."""
+    return warehouse.shared("hot_products", lambda: hot_keys(active_status(warehouse), PRODUCT))
+
+
+def hot_parents(warehouse: Warehouse) -> dict[str, HotKeys]:
+    """The parents with very many children, by 'code' and by site and 'number', once per run."""
+    keys = {"code": ["prd_parent_id"], "number": [SITE, parent_number()]}
+    return warehouse.shared("hot_parents", lambda: key_profile(warehouse["catalog_products"], keys))
+
+
 def active_domains(warehouse: Warehouse) -> DataFrame:
     """The catalog domains of the active products; null if one has no domain or isn't listed."""
     active = active_status(warehouse).select(*PRODUCT)
-    return skew_join(active, product_domains(warehouse), PRODUCT).select(DOMAIN).distinct()
+    listed = skew_join(active, product_domains(warehouse), PRODUCT, hot=hot_products(warehouse))
+    return listed.select(DOMAIN).distinct()
 
 
 def domain_scope(warehouse: Warehouse) -> ValueSet:
@@ -62,7 +74,7 @@ def active_products(warehouse: Warehouse) -> DataFrame:
     details = warehouse["catalog_products"].select(
         *PRODUCT, "prd_name", DOMAIN, parent_number().alias("parent_id")
     )
-    return skew_join(status, details, PRODUCT).select(
+    return skew_join(status, details, PRODUCT, hot=hot_products(warehouse)).select(
         "prd_product_id", SITE, "prd_name", DOMAIN, "parent_id", "last_upd"
     )
 
@@ -100,7 +112,7 @@ def hierarchy(warehouse: Warehouse) -> DataFrame:
     )
     updates = tally(warehouse["product_status"], *PRODUCT, utc_date(ARRIVAL).alias("last_upd"))
     return (
-        skew_join(products, parents, ["prd_parent_id"])
+        skew_join(products, parents, ["prd_parent_id"], hot=hot_parents(warehouse)["code"])
         .join(updates, PRODUCT, "left")
         .select(
             CODE,

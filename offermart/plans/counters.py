@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offermart.functions.dates import utc_midnight, within
-from offermart.functions.measures import sums, times
+from offermart.functions.measures import sums, times, total
 from offermart.operators.bags import multiply, stack, tally
 from offermart.operators.joins import keep_keys, skew_join
 from offermart.params import Params
@@ -29,7 +29,11 @@ COUNTERS = ["orders_totales", "orders_paid", "orders_cancelled", "cancelled_by_s
 # The cancellation cause that the order system records when the seller backs out.
 SELLER_REFUND = "Seller has refunded all the payments"
 
+# Up to this many days' orders are so few that it pays to pick their rows before any shuffle.
+_FEW_DAYS = 31
 _OUTCOMES = COUNTERS[1:]
+_OF_ORDER = ["tim_day", SITE, *_OUTCOMES]
+_OF_LINE = ["bid_site", CODE, DOMAIN]
 _TABLES = ["bids", "purchase_orders", "payments", *catalog.TABLES]
 
 
@@ -38,11 +42,14 @@ def order_counters(
 ) -> DataFrame:
     """The mart's four counters, for all creation days or only those in `created_on`."""
     warehouse.check(_TABLES)
-    orders = _settled_orders(warehouse, params)
+    orders, payments = _orders(warehouse), _payments(warehouse, params)
+    lines = _catalog_lines(warehouse, params).drop(SALE_DAY, ARRIVAL)
     if created_on is not None:
         orders = orders.where(F.col("tim_day").isin(sorted(created_on)))
-    lines = _catalog_lines(warehouse, params).drop(SALE_DAY, ARRIVAL)
-    return _count(warehouse, skew_join(lines, orders, [ORDER], "inner"), F.col("payments"))
+        if len(created_on) <= _FEW_DAYS:
+            payments, lines = (keep_keys(rows, orders.select(ORDER)) for rows in (payments, lines))
+    settled = skew_join(lines, _settled(orders, payments), [ORDER], "inner")
+    return _count(warehouse, settled, F.col("payments"))
 
 
 def distinct_order_counters(warehouse: Warehouse, params: Params) -> DataFrame:
@@ -55,8 +62,9 @@ def distinct_order_counters(warehouse: Warehouse, params: Params) -> DataFrame:
         .groupBy(ORDER, "prd_product_id", DOMAIN)
         .agg(F.sum(times("hierarchy_rows")).alias("lines"))
     )
+    orders = _settled(_orders(warehouse), _payments(warehouse, params))
     return (
-        skew_join(per_order, _settled_orders(warehouse, params), [ORDER], "inner", probe=lines)
+        skew_join(per_order, orders, [ORDER], "inner", probe=lines)
         .groupBy(*KEY)
         .agg(
             F.count("*").alias("orders_totales"),
@@ -66,47 +74,52 @@ def distinct_order_counters(warehouse: Warehouse, params: Params) -> DataFrame:
     )
 
 
-def changed_orders(warehouse: Warehouse, params: Params, previous_run: date) -> DataFrame:
-    """Orders with a bid, payment or order row that counts now and didn't at `previous_run`."""
-    feeds = [
-        (_catalog_lines(warehouse, params), SALE_DAY),
-        (_payments(warehouse, params), "pay_move_date"),
-        (_orders(warehouse), None),
-    ]
-    news = (
-        rows.where(_known_at(params.run_date, day) & ~_known_at(previous_run, day)).select(ORDER)
-        for rows, day in feeds
-    )
-    return stack(news).distinct()
-
+def new_facts(warehouse: Warehouse, params: Params, previous_run: date | None) -> DataFrame:
+    """What counts now and didn't at `previous_run`, or without one all that counts, by order.
 
-def counter_increments(
-    warehouse: Warehouse, params: Params, previous_run: date | None, changed: DataFrame | None
-) -> DataFrame:
-    """What the counters gained between `previous_run` and now, each run seeing what had arrived.
-
-    A line is worth its order's payments of today, less those that it was already counted with.
-    Only the orders in `changed` are looked at. Without a previous run, everything is a gain.
+    An order has one row with its `payments`, and its day, site and outcome if those are new. It has
+    another for each product and domain of its `lines`. The filters reach the scans, so files
+    without new arrivals or newly due days are skipped.
     """
     warehouse.check(_TABLES)
 
-    def current(rows: DataFrame, day: str | None, flag: str) -> DataFrame:
-        was_known = F.lit(False) if previous_run is None else _known_at(previous_run, day)
-        rows = rows.where(_known_at(params.run_date, day)).withColumn(flag, was_known).drop(ARRIVAL)
-        return rows if changed is None else keep_keys(rows, changed)
+    def new(rows: DataFrame, day: str | None) -> DataFrame:
+        rows = rows.where(_known_at(params.run_date, day) & F.col(ORDER).isNotNull())
+        return rows if previous_run is None else rows.where(~_known_at(previous_run, day))
+
+    rows = [new(_orders(warehouse), None), new(_payments(warehouse, params), "pay_move_date")]
+    payments = F.count("pay_move_date").alias("payments")
+    orders = stack(rows).groupBy(ORDER).agg(*_of_order(), payments)
+    lines = tally(new(_catalog_lines(warehouse, params), SALE_DAY), ORDER, *_OF_LINE, name="lines")
+    return stack([orders, lines])
 
-    payments = (
-        current(_payments(warehouse, params), "pay_move_date", "old_payment")
+
+def counter_gains(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
+    """What the counters gain from the `new_facts` of some orders, given all their facts so far.
+
+    The column `is_old` tells the two apart. A line is worth its order's payments of today, less
+    those that it was already counted with.
+    """
+    is_old = F.col("is_old")
+    orders = (
+        facts.where("lines IS NULL")
         .groupBy(ORDER)
-        .agg(F.count("*").alias("payments"), F.count_if("old_payment").alias("old_payments"))
+        .agg(
+            *_of_order(),
+            F.sum("payments").alias("payments"),
+            total("payments", is_old).alias("old_payments"),
+            F.bool_or(is_old & F.col("tim_day").isNotNull()).alias("old_order"),
+        )
+        .where("tim_day IS NOT NULL")
     )
-    orders = current(_orders(warehouse), None, "old_order").join(payments, ORDER)
-    all_lines = _catalog_lines(warehouse, params)
-    own_lines = current(all_lines, SALE_DAY, "old_line")
-    lines = skew_join(own_lines, orders, [ORDER], "inner", probe=all_lines)
-    counted = F.when(F.col("old_line") & F.col("old_order"), F.col("old_payments")).otherwise(0)
-    gain = F.col("payments") - counted
-    return _count(warehouse, lines.where(gain > 0), gain)
+    lines = facts.where("lines > 0").select(ORDER, *_OF_LINE, "lines", "is_old")
+    counted = F.when(is_old & F.col("old_order"), F.col("old_payments")).otherwise(0)
+    gain = F.col("lines") * (F.col("payments") - counted)
+    return _count(warehouse, skew_join(lines, orders, [ORDER], "inner").where(gain > 0), gain)
+
+
+def _of_order() -> list[Column]:
+    return [F.max(name).alias(name) for name in _OF_ORDER]
 
 
 def _count(warehouse: Warehouse, lines: DataFrame, weight: Column) -> DataFrame:
@@ -160,9 +173,8 @@ def _orders(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _settled_orders(warehouse: Warehouse, params: Params) -> DataFrame:
-    payments = tally(_payments(warehouse, params), ORDER, name="payments")
-    return _orders(warehouse).drop(ARRIVAL).join(payments, ORDER)
+def _settled(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    return orders.drop(ARRIVAL).join(tally(payments, ORDER, name="payments"), ORDER)
 
 
 def _pool_domains(warehouse: Warehouse, lines: DataFrame) -> DataFrame:

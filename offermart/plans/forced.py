@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from offermart.functions.measures import line_value, or_zero, times, total
 from offermart.operators.bags import multiply, tally
-from offermart.operators.joins import skew_join
+from offermart.operators.joins import HotKeys, hot_keys, key_profile, skew_join
 from offermart.operators.staging import stage
 from offermart.params import DayRange, Params
 from offermart.sources.schemas import DOMAIN, LISTING, ORDER, SALE_DAY, SITE
@@ -65,17 +65,19 @@ def watched_sales(warehouse: Warehouse, params: Params, days: DayRange | None =
     )
 
 
-def at_outlets(sales: DataFrame, watched: DataFrame) -> DataFrame:
+def at_outlets(sales: DataFrame, watched: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The `sales` of the listings in the outlets `watched`, once under each label they have."""
     labels = watched.select(SITE, "sold_item", "site_bb").distinct()
     variation = F.when(F.col("site_bb") == OWN, 0).otherwise(F.col("sold_variation"))
-    labelled = skew_join(sales, labels, [SITE, "sold_item"], "inner")
+    labelled = skew_join(sales, labels, [SITE, "sold_item"], "inner", hot=hot)
     return labelled.withColumn("sold_variation", variation)
 
 
-def daily_outlet_sales(sales: DataFrame, watched: DataFrame) -> DataFrame:
+def daily_outlet_sales(
+    sales: DataFrame, watched: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """Units `si` and value `gmv` per outlet and day."""
-    by_day = at_outlets(sales.drop(ORDER), watched).groupBy(*OUTLET, SALE_DAY)
+    by_day = at_outlets(sales.drop(ORDER), watched, hot).groupBy(*OUTLET, SALE_DAY)
     return by_day.agg(total("units").alias("si"), total("value").alias("gmv"))
 
 
@@ -87,9 +89,10 @@ def claims(warehouse: Warehouse) -> DataFrame:
 
 def orders_report(warehouse: Warehouse, params: Params) -> DataFrame:
     """Units and value per day, forced listing and outlet."""
-    watched = outlets(warehouse, params)
-    daily = daily_outlet_sales(watched_sales(warehouse, params), watched)
-    paired = multiply(skew_join(watched, daily, OUTLET, "inner"), ["si", "gmv"], by="copies")
+    watched, hot = outlets(warehouse, params), _hot_keys(warehouse, params)
+    daily = daily_outlet_sales(watched_sales(warehouse, params), watched, hot["listing"])
+    paired = skew_join(watched, daily, OUTLET, "inner", hot=hot["outlet"])
+    paired = multiply(paired, ["si", "gmv"], by="copies")
     return paired.select(*_REPORT_KEY, "ite_item_status", "site_bb", "si", "gmv")
 
 
@@ -99,16 +102,16 @@ def claims_report(warehouse: Warehouse, params: Params) -> DataFrame:
     Sales without a claim share the null reason with claims that give none. That row appears only
     if there is such a claim, and its value then includes those sales.
     """
-    watched = outlets(warehouse, params)
+    watched, hot = outlets(warehouse, params), _hot_keys(warehouse, params)
     sales = watched_sales(warehouse, params)
     by_order = (
-        at_outlets(sales, watched)
+        at_outlets(sales, watched, hot["listing"])
         .groupBy(*OUTLET, SALE_DAY, ORDER)
         .agg(F.count("*").alias("lines"), F.sum("value").alias("value"))
     )
     reasons = tally(claims(warehouse), ORDER, SITE, REASON, name="claims")
     daily = (
-        skew_join(by_order, reasons, [ORDER, SITE], probe=sales)
+        skew_join(by_order, reasons, [ORDER, SITE], hot=hot["order"])
         .groupBy(*OUTLET, SALE_DAY, REASON)
         .agg(
             F.sum(F.col("lines") * F.col("claims")).alias("cant_cases"),
@@ -117,7 +120,8 @@ def claims_report(warehouse: Warehouse, params: Params) -> DataFrame:
         .where(F.col("cant_cases").isNotNull())
     )
     measures = ["cant_cases", "gmv_bb"]
-    paired = multiply(skew_join(watched, daily, OUTLET, "inner"), measures, by="copies")
+    paired = skew_join(watched, daily, OUTLET, "inner", hot=hot["outlet"])
+    paired = multiply(paired, measures, by="copies")
     return paired.select(*_REPORT_KEY, "site_bb", REASON, *measures)
 
 
@@ -127,3 +131,14 @@ def status_counts(warehouse: Warehouse, params: Params) -> DataFrame:
     domain = F.col("ite_dom_domain_id").alias(DOMAIN)
     listings = forced_listings(warehouse, params)
     return tally(listings, day, SITE, domain, "ite_item_status", name="items")
+
+
+def _hot_keys(warehouse: Warehouse, params: Params) -> dict[str, HotKeys]:
+    """What both reports have to salt, looked for once per run."""
+
+    def build() -> dict[str, HotKeys]:
+        keys = {"listing": [SITE, "sold_item"], "order": [ORDER, SITE]}
+        in_sales = key_profile(watched_sales(warehouse, params), keys)
+        return in_sales | {"outlet": hot_keys(outlets(warehouse, params), OUTLET)}
+
+    return warehouse.shared(f"hot keys of forced listings for {params}", build)

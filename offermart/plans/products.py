@@ -135,17 +135,19 @@ def _with_offers(warehouse: Warehouse, params: Params, products: DataFrame) -> D
     children = listed.select(*PRODUCT, "prd_name", catalog.parent_number().alias("prd_parent_id"))
     parents = listed.selectExpr(SITE, "prd_product_id AS prd_parent_id", "prd_name AS par_name")
     listings = by_product(current_photo(warehouse["listings"], params))
+    hot = catalog.hot_parents(warehouse)["number"]
+    named = skew_join(children, parents, [SITE, "prd_parent_id"], hot=hot)
     return (
-        products.join(skew_join(children, parents, [SITE, "prd_parent_id"]), PRODUCT, "left")
+        products.join(named, PRODUCT, "left")
         .join(live_supply(_live_yesterday(warehouse, params), PRODUCT), PRODUCT, "left")
         .join(tally(listings, *PRODUCT, name="listing_rows"), PRODUCT, "left")
     )
 
 
 def _per_standing(warehouse: Warehouse, products: DataFrame, *extras: str) -> DataFrame:
-    status = catalog.active_status(warehouse)
+    hot = catalog.hot_products(warehouse)
     inflation = F.col("status_rows") * times("listing_rows")
-    return skew_join(_standings(warehouse), products, PRODUCT, probe=status).select(
+    return skew_join(_standings(warehouse), products, PRODUCT, hot=hot).select(
         SITE,
         DOMAIN,
         "prd_product_id",

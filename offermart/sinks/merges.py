@@ -1,38 +1,26 @@
-"""Keyed changes to a stored table that rewrite only the partitions they touch."""
+"""Keyed changes to a stored table that write only the rows or partitions they touch."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from offermart.functions.measures import sums
-from offermart.operators.joins import without_matches
 from offermart.operators.staging import staged
+from offermart.sinks.compaction import fold_changes
 from offermart.sinks.table import Marks, PartitionFilter, StoredTable, everything, nothing
 
 
-def merge(
-    table: StoredTable,
-    changes: DataFrame,
-    combine: Callable[[DataFrame, DataFrame], DataFrame],
-    marks: Marks | None = None,
-) -> None:
-    """Replace the partitions that `changes` touches by `combine(their stored rows, changes)`."""
-    with staged(changes) as news:
-        touched = partitions_touched(table, news)
-        table.replace(combine(table.read(touched), news), touched, marks)
-
-
-def upsert(
-    table: StoredTable, rows: DataFrame, keys: Sequence[str], marks: Marks | None = None
-) -> None:
-    """Store `rows`, one per key, in place of stored rows with the same keys. Null equals null."""
+def upsert(table: StoredTable, rows: DataFrame, marks: Marks | None = None) -> None:
+    """Store `rows`, one per key of the table, in place of those with that key. Null equals null.
 
-    def combine(stored: DataFrame, news: DataFrame) -> DataFrame:
-        return without_matches(stored, news, keys).unionByName(news)
-
-    merge(table, rows, combine, marks)
+    Only `rows` are written. Readers take each key's newest row, and writes are merged now and then.
+    """
+    if not table.spec.key:
+        raise ValueError(f"{table.spec.name} has no key")
+    table.append(rows, marks)
+    fold_changes(table)
 
 
 def accumulate(
@@ -43,11 +31,10 @@ def accumulate(
     Adding twice counts twice, so callers record in `marks` what they have added.
     """
     measures = [column for column in table.spec.columns if column not in keys]
-
-    def combine(stored: DataFrame, news: DataFrame) -> DataFrame:
-        return stored.unionByName(news).groupBy(*keys).agg(*sums(measures))
-
-    merge(table, deltas, combine, marks)
+    with staged(deltas) as news:
+        touched = partitions_touched(table, news)
+        added = table.read(touched).unionByName(news).groupBy(*keys).agg(*sums(measures))
+        table.replace(added, touched, marks)
 
 
 def partitions_touched(table: StoredTable, rows: DataFrame) -> PartitionFilter:

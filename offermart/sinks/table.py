@@ -7,12 +7,13 @@ one small file then names the folders that make up the table:
     <table>/data/write=<id>/tim_day=2020-02-29/part-....parquet
     <table>/versions/0000000007.json
 
-Nothing is ever deleted here. `superseded` lists what a retention policy may remove.
+No change deletes anything. `superseded` lists what a retention policy may remove.
 """
 
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
 from datetime import date
@@ -21,18 +22,22 @@ from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offermart import files
-from offermart.operators.staging import reads_little
+from offermart.operators.joins import update_from
+from offermart.operators.ranking import top_per_group
 from offermart.session import scoped_settings
 from offermart.sources.schemas import Columns, SchemaError, check_columns, ddl
 
 # Takes one argument per partition column and says whether that partition is meant.
 PartitionFilter = Callable[..., bool]
 Marks = Mapping[str, Any]
+# Deals rows to the tasks that write them.
+Arrange = Callable[[DataFrame], DataFrame]
 
 # The folder name that Spark gives to a null or empty partition value.
-_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 # Left alone, Spark lists every folder in a task of its own, which costs more than the listing.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -40,11 +45,25 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 @dataclass(frozen=True)
 class TableSpec:
-    """Name and columns of a target. Partition columns are dates, or text that is never null."""
+    """Name and columns of a target. Partition columns are dates, or text that is never null.
+
+    Attributes:
+        key: If given, a row replaces those of earlier writes with the same values in these columns,
+            which include the partition columns. A change then writes only the rows that change.
+        annex: A keyed table with the same partitions that holds those of the `columns` that keep
+            changing. They are attached on reading, so updating them rewrites no wide row.
+    """
 
     name: str
     columns: Columns
     partition_by: tuple[str, ...] = ()
+    key: tuple[str, ...] = ()
+    annex: TableSpec | None = None
+
+    @property
+    def stored_columns(self) -> Columns:
+        attached = self.annex.columns.keys() - set(self.annex.key) if self.annex else ()
+        return {name: kind for name, kind in self.columns.items() if name not in attached}
 
 
 def everything(*_: Any) -> bool:
@@ -75,6 +94,7 @@ class StoredTable:
         self.marks: Marks = {}
         self._data = f"{self.path}/data"
         self._folders: list[str] = []
+        self._own_folders: set[str] = set()
         self._stored_spec = spec
         if state := _latest_state(spark, self.path):
             self._adopt(state)
@@ -83,25 +103,36 @@ class StoredTable:
         """Another table in the same folder."""
         return StoredTable(self.spark, self.folder, spec)
 
+    def annex(self) -> StoredTable | None:
+        return self.sibling(self.spec.annex) if self.spec.annex else None
+
     def partitions(self) -> set[tuple]:
         """The values of the partition columns that have rows."""
         return {self._partition_of(folder) for folder in self._matching(everything)}
 
+    def most_writes(self) -> int:
+        """The most folders that any one partition has."""
+        return max(Counter(map(self._partition_of, self._folders)).values(), default=0)
+
+    def file_sizes(self) -> dict[tuple, dict[str, list[int]]]:
+        """Per partition and each of its folders, the oldest first, the bytes of its files."""
+        by_folder: dict[str, list[int]] = {name: [] for name in self._matching(everything)}
+        pattern = f"{self._pattern('write=v*')}/*.parquet"
+        for path, size in files.sizes(self.spark, self._data, pattern).items():
+            by_folder.get(path.rpartition("/")[0], []).append(size)
+        by_partition: dict[tuple, dict[str, list[int]]] = {}
+        for name, sizes in by_folder.items():
+            by_partition.setdefault(self._partition_of(name), {})[name] = sizes
+        return by_partition
+
     def read(self, where: PartitionFilter = everything) -> DataFrame:
         """The rows of the partitions that `where` accepts. The others aren't even listed."""
-        columns = self.spec.columns
-        wanted = self._matching(where)
-        if not wanted:
-            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
-        reader = self.spark.read.schema(ddl(columns)).option("basePath", self._data)
-        paths = [files.literal(f"{self._data}/{name}") for name in wanted]
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        with scoped_settings(self.spark, {_LISTING_TASKS: cores}):
-            rows = reader.parquet(*paths).selectExpr(*columns)
-        # A folder name can't tell empty text from null, and text that names folders is never null.
-        texts = {name: "" for name in self.spec.partition_by if columns[name] == "string"}
-        return rows.fillna(texts) if texts else rows
+        rows = self._read_folders(self._matching(where))
+        if annex := self.annex():
+            missing = (item for item in self.spec.columns.items() if item[0] not in rows.columns)
+            blank = rows.withColumns({name: F.lit(None).cast(kind) for name, kind in missing})
+            return update_from(blank, annex.read(where), annex.spec.key).select(*self.spec.columns)
+        return rows
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add `rows` and leave all stored rows as they are."""
@@ -112,12 +143,17 @@ class StoredTable:
     ) -> None:
         """Drop the partitions that `where` accepts, all by default, and add `rows`, in one step.
 
-        `rows` must have exactly the declared columns and types, and may be read from this table.
+        `rows` must have exactly the stored columns and types, and may be read from this table.
         Replacing everything recreates the table, and is the only way to change its layout.
         """
         kept = [] if where is everything else self._matching(lambda *values: not where(*values))
         self.publish(kept + self._write(rows), marks or {})
 
+    def rewrite(self, folders: list[str], arrange: Arrange | None = None) -> None:
+        """Merge `folders`, which are the newest of their partitions, without changing any row."""
+        merged, replaced = self._write(self._read_folders(folders), arrange), set(folders)
+        self.publish([name for name in self._folders if name not in replaced] + merged, {})
+
     def record(self, marks: Marks) -> None:
         """Store marks without changing any rows."""
         self.publish(self._matching(everything), marks)
@@ -136,25 +172,50 @@ class StoredTable:
 
     def superseded(self) -> list[str]:
         """Data folders that aren't part of this version: replaced, or never published."""
-        found = files.find(self.spark, self._data, self._pattern("write=*"))
-        return [f"{self._data}/{name}" for name in sorted(set(found) - set(self._folders))]
+        found = files.find(self.spark, self._data, self._pattern("write=v*"))
+        unused = [f"{self._data}/{name}" for name in sorted(set(found) - set(self._folders))]
+        return unused + (annex.superseded() if (annex := self.annex()) else [])
+
+    def free_own_superseded(self) -> None:
+        """Remove the folders that this very object has written and replaced, and no others."""
+        for name in sorted(self._own_folders - set(self._folders)):
+            system, location = files.resolve(self.spark, f"{self._data}/{name}")
+            system.delete(location, True)
+            self._own_folders.remove(name)
+
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        columns = self.spec.stored_columns
+        if not folders:
+            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
+            return self.spark.range(0).selectExpr(*nulls).limit(0)
+        reader = self.spark.read.schema(ddl(columns)).option("basePath", self._data)
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with scoped_settings(self.spark, {_LISTING_TASKS: cores}):
+            rows = reader.parquet(*(files.literal(f"{self._data}/{name}") for name in folders))
+        if self.spec.key and len(folders) > len(set(map(self._partition_of, folders))):
+            version = F.regexp_extract("write", "[0-9]+", 0).cast("long")
+            rows = top_per_group(rows, self.spec.key, [version.desc()], 1)
+        # A folder name can't tell empty text from null, and text that names folders is never null.
+        texts = {name: "" for name in self.spec.partition_by if columns[name] == "string"}
+        return (rows.fillna(texts) if texts else rows).selectExpr(*columns)
 
     def _matching(self, where: PartitionFilter) -> list[str]:
         if self._stored_spec != self.spec:
             raise SchemaError(f"{self.path} was stored with other columns or partitioning")
         return [name for name in self._folders if where(*self._partition_of(name))]
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        check_columns(self.spec.name, rows, self.spec.columns, allow_extra=False)
-        rows, partition_by = rows.selectExpr(*self.spec.columns), self.spec.partition_by
-        if partition_by and reads_little(rows):
-            # Rebalancing would hand hundreds of tiny days to one task, to be written one by one.
-            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *partition_by)
+    def _write(self, rows: DataFrame, arrange: Arrange | None = None) -> list[str]:
+        check_columns(self.spec.name, rows, self.spec.stored_columns, allow_extra=False)
+        rows, partition_by = rows.selectExpr(*self.spec.stored_columns), self.spec.partition_by
+        if arrange:
+            rows = arrange(rows)
         elif partition_by:
             rows = rows.hint("rebalance", *partition_by)
         write = f"write=v{self.version + 1}-{uuid4().hex[:12]}"
         rows.write.partitionBy(*partition_by).parquet(f"{self._data}/{write}")
-        return files.find(self.spark, self._data, self._pattern(write))
+        folders = files.find(self.spark, self._data, self._pattern(write))
+        self._own_folders.update(folders)
+        return folders
 
     def _pattern(self, write: str) -> str:
         return "/".join([write, *(f"{column}=*" for column in self.spec.partition_by)])
@@ -166,7 +227,7 @@ class StoredTable:
 
     def _adopt(self, state: Mapping[str, Any]) -> None:
         self.version, self.marks = state["version"], state["marks"]
-        self._folders, self._stored_spec = state["folders"], _spec_in(state)
+        self._folders, self._stored_spec = state["folders"], _spec_of(state["spec"])
 
 
 def open_table(spark: SparkSession, folder: str, name: str) -> StoredTable:
@@ -174,7 +235,7 @@ def open_table(spark: SparkSession, folder: str, name: str) -> StoredTable:
     state = _latest_state(spark, f"{folder}/{name}")
     if state is None:
         raise FileNotFoundError(f"There is no table {name} in {folder}")
-    return StoredTable(spark, folder, _spec_in(state))
+    return StoredTable(spark, folder, _spec_of(state["spec"]))
 
 
 def _latest_state(spark: SparkSession, path: str) -> dict[str, Any] | None:
@@ -182,12 +243,13 @@ def _latest_state(spark: SparkSession, path: str) -> dict[str, Any] | None:
     return json.loads(files.read_text(spark, f"{path}/{versions[-1]}")) if versions else None
 
 
-def _spec_in(state: Mapping[str, Any]) -> TableSpec:
-    stored = state["spec"]
-    return TableSpec(stored["name"], stored["columns"], tuple(stored["partition_by"]))
+def _spec_of(stored: Mapping[str, Any]) -> TableSpec:
+    partition_by, key = tuple(stored["partition_by"]), tuple(stored.get("key", ()))
+    annex = _spec_of(stored["annex"]) if stored.get("annex") else None
+    return TableSpec(stored["name"], stored["columns"], partition_by, key, annex)
 
 
 def _parse(text: str, kind: str) -> date | str | None:
-    if text == _NO_VALUE:
+    if text == NO_VALUE:
         return None if kind == "date" else ""
     return date.fromisoformat(text) if kind == "date" else text

@@ -6,9 +6,10 @@ with quotes doubled. An empty field is null, and empty text is written as two qu
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offermart.sources.schemas import Columns, ddl
@@ -25,6 +26,15 @@ _FORMAT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A cast accepts more than it can keep: it reads '2020' as a day and rounds away a third decimal.
+_DAY = r"\d{4}-\d\d-\d\d"
+_FORMS = {
+    "int": r"[+-]?\d+",
+    "bigint": r"[+-]?\d+",
+    "date": _DAY,
+    "timestamp": rf"{_DAY}[T ]\d\d:\d\d:\d\d(\.\d{{1,6}})?(Z|[+-]\d\d:\d\d)",
+}
+
 
 def write_extract(rows: DataFrame, folder: str, records_per_file: int = 1_000_000) -> None:
     """Write `rows` to a new folder. Text with line breaks can't be split, so files stay short."""
@@ -45,10 +55,19 @@ def read_extract(spark: SparkSession, folder: str, columns: Columns) -> DataFram
         .options(**_FORMAT, multiLine=True, enforceSchema=False, nullValue=no_such_text)
         .csv(folder, columnNameOfCorruptRecord=_WHOLE_RECORD)
     )
-    typed = {name: F.col(name).try_cast(kind) for name, kind in columns.items()}
+    typed = {name: _typed(name, kind) for name, kind in columns.items()}
     rejected = [F.when(value.isNull(), F.col(name)) for name, value in typed.items()]
     by_name = F.map_from_arrays(F.lit([*columns, _WHOLE_RECORD]), F.array(*rejected, _WHOLE_RECORD))
     return text.select(
         *(value.alias(name) for name, value in typed.items()),
         F.map_filter(by_name, lambda _, value: value.isNotNull()).alias(UNREADABLE),
     )
+
+
+def _typed(name: str, kind: str) -> Column:
+    """The value of a text column, or null unless the text states one of that type exactly."""
+    form = _FORMS.get(kind)
+    if scale := re.fullmatch(r"decimal\(\d+,(\d+)\)", kind):
+        form = rf"[+-]?\d*(\.\d{{0,{scale[1]}}}0*)?"
+    value = F.col(name).try_cast(kind)
+    return F.when(F.col(name).rlike(rf"\A *{form} *\z"), value) if form else value

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from threading import Lock
 from typing import Any, TypeVar
 
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offermart import files
 from offermart.session import concurrently
+from offermart.sources.footers import check_files
 from offermart.sources.schemas import SOURCES, SchemaError, check_columns, ddl
 
 T = TypeVar("T")
@@ -20,11 +21,23 @@ class Warehouse:
 
     `warehouse["bids"]` checks the stored columns against the declared ones and returns the table.
     Files are listed once, so all jobs that share a `Warehouse` see the same rows.
+
+    Args:
+        tables: Sources that lie elsewhere, each as the name of a table or view in the session's
+            catalog, or as a DataFrame. With all of them given, no folder is needed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        tables: Mapping[str, str | DataFrame] | None = None,
+    ):
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        self.folder = folder and str(folder).rstrip("/")
+        self._bound = dict(tables or {})
+        if unknown := self._bound.keys() - SOURCES.keys():
+            raise SchemaError(f"There is no source called {', '.join(sorted(unknown))}")
         self._results: dict[str, Any] = {}
         self._locks: dict[str, Lock] = {}
 
@@ -54,9 +67,18 @@ class Warehouse:
             return self._results[name]
 
     def _read(self, table: str) -> DataFrame:
-        path, columns = f"{self.folder}/{table}.parquet", SOURCES[table]
+        columns = SOURCES[table]
+        if table in self._bound:
+            rows = self._bound[table]
+            if isinstance(rows, str) and not self.spark.catalog.tableExists(rows):
+                raise SchemaError(f"{table}: there is no table {rows}")
+            rows = self.spark.table(rows) if isinstance(rows, str) else rows
+            check_columns(table, rows, columns, allow_extra=True)
+            return rows.selectExpr(*columns)
+        if self.folder is None:
+            raise SchemaError(f"{table}: neither a table name nor a folder is given")
+        path = f"{self.folder}/{table}.parquet"
         if not files.exists(self.spark, path):
             raise SchemaError(f"{table}: there is no {path}")
-        # A declared schema alone would turn a missing column into nulls without complaint.
-        check_columns(table, self.spark.read.parquet(path), columns, allow_extra=True)
+        check_files(self.spark, table, path)
         return self.spark.read.schema(ddl(columns)).parquet(path).selectExpr(*columns)

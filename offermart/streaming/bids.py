@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +31,7 @@ SITE_TOTALS = TableSpec(
         "gmv_ts": MONEY,
         "gmv_bb": MONEY,
     },
+    key=(SALE_DAY, SITE),
 )
 ORDERS_DETAIL = TableSpec("live_orders_detail", ORDERS_MART.columns, partition_by=(SALE_DAY,))
 DISTINCT_BIDS = TableSpec(
@@ -40,10 +43,10 @@ def start_site_totals(
     bids: DataFrame, table: StoredTable, params: Params, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
     """Keep lines, units and value per day and site current. The state is one row for each."""
-    key, value = [SALE_DAY, SITE], line_value("bid_current_price")
+    value = line_value("bid_current_price")
     totals = (
         counted_sales(bids, params)
-        .groupBy(*key)
+        .groupBy(*SITE_TOTALS.key)
         .agg(
             F.count("*").alias("line_count"),
             total("bid_quantity_ok").alias("si_ts"),
@@ -51,11 +54,7 @@ def start_site_totals(
             total(value, in_catalog()).alias("gmv_bb"),
         )
     )
-
-    def store(changed: DataFrame, marks: Marks) -> None:
-        upsert(table, changed, key, marks)
-
-    return start_stream(totals, table, store, options, "update")
+    return start_stream(totals, table, partial(upsert, table), options, "update")
 
 
 def start_orders_detail(

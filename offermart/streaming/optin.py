@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from offermart.functions.measures import is_set
 from offermart.sinks.merges import upsert
-from offermart.sinks.table import Marks, StoredTable, TableSpec
+from offermart.sinks.table import StoredTable, TableSpec
 from offermart.sources.schemas import LISTING, SITE
 from offermart.streaming.runner import CATCH_UP, StreamOptions, start_stream
 
@@ -25,6 +27,7 @@ OPTIN_PROGRESS = TableSpec(
         "days_to_compete": "int",
         "competing_now": "boolean",
     },
+    key=tuple(LISTING),
 )
 
 
@@ -47,11 +50,7 @@ def start_optin_progress(
         F.datediff(F.min(competing), first_ready).alias("days_to_compete"),
         F.max(competing).eqNullSafe(F.max("tim_day")).alias("competing_now"),
     )
-
-    def store(changed: DataFrame, marks: Marks) -> None:
-        upsert(table, changed, LISTING, marks)
-
-    return start_stream(progress, table, store, options, "update")
+    return start_stream(progress, table, partial(upsert, table), options, "update")
 
 
 def _day_if(flag: str) -> Column:

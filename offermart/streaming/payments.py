@@ -1,35 +1,59 @@
-"""Orders paired with their settled payments as both arrive, whichever comes first."""
+"""Orders paired with their settled payments as both arrive, whichever comes first, however late.
+
+Spark's own stream join drops what is behind its watermark and keeps an order's rows in one task.
+Here the waiting rows lie in a table with a folder per week of arrival instead. A batch opens only
+the weeks within reach of its own rows, and its joins are salted by what is hot in that batch.
+"""
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from offermart.functions.dates import MICROS_PER_DAY
-from offermart.operators.joins import SALT, add_salt, hot_keys
+from offermart.functions.dates import MICROS_PER_DAY, utc_date
+from offermart.operators.bags import stack
+from offermart.operators.joins import keep_keys, skew_join
+from offermart.operators.staging import staged
+from offermart.sinks.compaction import fold_changes
 from offermart.sinks.table import Marks, StoredTable, TableSpec
 from offermart.sources.schemas import ARRIVAL, ORDER, SITE
 from offermart.sources.slices import is_settled
-from offermart.sources.warehouse import Warehouse
-from offermart.streaming.runner import CATCH_UP, StreamOptions, start_stream
+from offermart.streaming.runner import CATCH_UP, LAST_BATCH, StreamOptions, start_stream
 
 PAIRING_DAYS = 90
 
+_OF_ORDER = {SITE: "string", "odr_created_dt": "date", "odr_status_id": "string"}
+_OF_PAYMENT = {"pay_status_id": "string", "pay_move_date": "date"}
+
 ORDER_PAYMENTS = TableSpec(
     "order_payments",
     {
         "odr_order_id": "bigint",
-        SITE: "string",
-        "odr_created_dt": "date",
-        "odr_status_id": "string",
+        **_OF_ORDER,
         "pay_status_id": "string",
         "days_to_pay": "int",
         "paired_at": "timestamp",
     },
 )
+WAITING_ROWS = TableSpec(
+    "order_payments_waiting",
+    {
+        ORDER: "bigint",
+        ARRIVAL: "timestamp",
+        "is_order": "boolean",
+        **_OF_ORDER,
+        **_OF_PAYMENT,
+        "batch": "bigint",
+        "arrival_week": "date",
+    },
+    partition_by=("arrival_week",),
+)
 
-_HOT_ORDERS = "hot_orders"
+_NEWEST = "newest_arrival_day"
+_COMPLETE_FROM = "complete_from_day"
 
 
 def start_order_payments(
@@ -38,64 +62,76 @@ def start_order_payments(
     table: StoredTable,
     options: StreamOptions = CATCH_UP,
     *,
-    disorder: str = "2 days",
-    warehouse: Warehouse | None = None,
+    max_delay_days: int | None = None,
 ) -> StreamingQuery:
     """Append a row per settled payment whose order arrived within 90 days of it, either way.
 
-    Rows are let go once the other stream has moved 91 days and `disorder` past them.
-
     Args:
-        disorder: How far a row's arrival time may lie behind that of rows delivered before it.
-        warehouse: Past payments, in which to find orders with so many that they must be spread
-            over the state stores. Those found at the first start stay in force, because the held
-            rows are placed accordingly.
+        max_delay_days: A promise that no row's arrival day lies further behind the newest one
+            delivered. Weeks that no such row can reach are then let go, and a row that needs one
+            of them fails the stream. Without a promise, old weeks stay on disk, unopened.
     """
-    if _HOT_ORDERS not in table.marks:
-        found = hot_keys(warehouse["payments"].dropna(subset=[ORDER]), [ORDER]) if warehouse else []
-        table.record({_HOT_ORDERS: found})
+    placed = orders.selectExpr(f"odr_order_id AS {ORDER}", ARRIVAL, "true AS is_order", *_OF_ORDER)
     paid = payments.where(is_settled()).selectExpr(
-        ORDER, "pay_status_id", "pay_move_date", f"{ARRIVAL} AS payment_arrival"
+        ORDER, ARRIVAL, "false AS is_order", *_OF_PAYMENT
     )
-    placed = orders.selectExpr(
-        f"odr_order_id AS {ORDER}",
-        SITE,
-        "odr_created_dt",
-        "odr_status_id",
-        f"{ARRIVAL} AS order_arrival",
+    rows = stack([placed, paid]).dropna(subset=[ORDER, ARRIVAL])
+    waiting = table.sibling(WAITING_ROWS)
+
+    def store(batch: DataFrame, marks: Marks) -> None:
+        number = marks[LAST_BATCH]
+        (days,) = batch.agg(F.collect_set(utc_date(ARRIVAL))).first()
+        if days and number > waiting.marks.get(LAST_BATCH, -1):
+            numbered = batch.withColumn("batch", F.lit(number).cast("long"))
+            _hold(waiting, numbered, days, marks, max_delay_days)
+
+        def in_reach(week: date) -> bool:
+            return any(-PAIRING_DAYS <= (day - week).days <= PAIRING_DAYS + 6 for day in days)
+
+        with (
+            staged(batch.select(ORDER).distinct()) as touched,
+            staged(keep_keys(waiting.read(in_reach), touched)) as related,
+        ):
+            table.append(_new_pairs(related, number), marks)
+
+    weekly = rows.withColumn("arrival_week", F.trunc(utc_date(ARRIVAL), "week"))
+    return start_stream(weekly, table, store, options)
+
+
+def _hold(
+    waiting: StoredTable, rows: DataFrame, days: list[
+        date
+    ], marks: Marks, max_delay_days: int | None
+) -> None:
+    """Add a batch that arrived on `days`, and let go of the weeks that no row will need."""
+    reach = timedelta(PAIRING_DAYS)
+    newest = date.fromisoformat(waiting.marks.get(_NEWEST, min(days).isoformat()))
+    complete_from = date.fromisoformat(waiting.marks.get(_COMPLETE_FROM, date.min.isoformat()))
+    if min(days) - reach < complete_from:
+        raise ValueError(f"A row of {min(days)} is too late: its partners may have been let go")
+    if max_delay_days is not None:
+        complete_from = max(complete_from, min(newest - timedelta(max_delay_days), *days) - reach)
+    progress = {_NEWEST: max(newest, *days).isoformat(), _COMPLETE_FROM: complete_from.isoformat()}
+    waiting.replace(rows, lambda week: (complete_from - week).days > 6, {**marks, **progress})
+    fold_changes(waiting)
+
+
+def _new_pairs(rows: DataFrame, number: int) -> DataFrame:
+    """The pairs among `rows` that batch `number` has completed."""
+    placed = rows.where("is_order").selectExpr(
+        ORDER, *_OF_ORDER, f"{ARRIVAL} AS order_arrival", "batch AS order_batch"
     )
-    keys = [ORDER]
-    if table.marks[_HOT_ORDERS]:
-        paid, placed = add_salt(paid, placed, keys, table.marks[_HOT_ORDERS])
-        keys.append(SALT)
-
-    # Spark derives from these bounds when to let rows go. Their days follow the session's time
-    # zone, so they are a day too wide, and the distance in microseconds has the last word.
-    held = f"INTERVAL {PAIRING_DAYS + 1} DAYS"
-    conditions = [
-        *(f"paid.{key} = placed.{key}" for key in keys),
-        f"payment_arrival >= order_arrival - {held}",
-        f"payment_arrival <= order_arrival + {held}",
-    ]
-    distance = F.abs(F.unix_micros("payment_arrival") - F.unix_micros("order_arrival"))
-    condition = F.expr(" AND ".join(conditions))
-    pairs = (
-        paid.withWatermark("payment_arrival", disorder)
-        .alias("paid")
-        .join(placed.withWatermark("order_arrival", disorder).alias("placed"), condition)
+    paid = rows.where("NOT is_order").select(ORDER, *_OF_PAYMENT, ARRIVAL, "batch")
+    distance = F.abs(F.unix_micros(ARRIVAL) - F.unix_micros("order_arrival"))
+    return (
+        skew_join(paid, placed, [ORDER], "inner")
+        .where(F.greatest("batch", "order_batch") == number)
+        .where(distance <= PAIRING_DAYS * MICROS_PER_DAY)
         .select(
-            F.col(f"placed.{ORDER}").alias("odr_order_id"),
-            SITE,
-            "odr_created_dt",
-            "odr_status_id",
+            F.col(ORDER).alias("odr_order_id"),
+            *_OF_ORDER,
             "pay_status_id",
             F.datediff("pay_move_date", "odr_created_dt").alias("days_to_pay"),
-            F.greatest("order_arrival", "payment_arrival").alias("paired_at"),
-            (distance <= PAIRING_DAYS * MICROS_PER_DAY).alias("in_time"),
+            F.greatest("order_arrival", ARRIVAL).alias("paired_at"),
         )
     )
-
-    def store(batch: DataFrame, marks: Marks) -> None:
-        table.append(batch.where("in_time").drop("in_time"), marks)
-
-    return start_stream(pairs, table, store, options)

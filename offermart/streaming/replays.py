@@ -15,19 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from offermart.functions.measures import line_value, total
-from offermart.operators.staging import input_bytes, reads_little
 from offermart.params import DEFAULTS, Params
 from offermart.session import scratch_folder, temporary_folder
 from offermart.sinks.table import StoredTable, TableSpec
 from offermart.sources.schemas import ARRIVAL, SALE_DAY, SITE
 from offermart.sources.warehouse import Warehouse
 from offermart.streaming import bids, issues, optin, payments, winners
-from offermart.streaming.runner import StreamOptions, read_feed
+from offermart.streaming.runner import CATCH_UP, StreamOptions, read_feed
 
 DELIVERIES = 3
 
-_BYTES_PER_PARTITION = 1 << 20
-
 
 def replay(
     warehouse: Warehouse,
@@ -35,6 +32,7 @@ def replay(
     spec: TableSpec,
     start: Callable[..., StreamingQuery],
     deliveries: int,
+    options: StreamOptions = CATCH_UP,
 ) -> StoredTable:
     """Feed source tables to `start(*streams, table, options=...)` and return the table it filled.
 
@@ -42,7 +40,6 @@ def replay(
     """
     spark = warehouse.spark
     target_dir = scratch_folder(spark)
-    options = _options_for(max((warehouse[feed] for feed in feeds), key=input_bytes))
     with temporary_folder(spark) as landing:
         for delivery in _deliveries(warehouse[feeds[0]], deliveries):
             for feed in feeds:
@@ -93,7 +90,8 @@ def stream_order_payments(
 ) -> DataFrame:
     """The pairs of order and settled payment, after both tables have streamed in side by side."""
     warehouse, feeds = Warehouse(spark, source_dir), ["purchase_orders", "payments"]
-    start = partial(payments.start_order_payments, warehouse=warehouse)
+    # A replay is in order of time, so it can promise that nothing is delayed.
+    start = partial(payments.start_order_payments, max_delay_days=0)
     return replay(warehouse, feeds, payments.ORDER_PAYMENTS, start, deliveries).read()
 
 
@@ -123,15 +121,6 @@ def stream_forced_issue_windows(
     return replay(warehouse, ["order_issues"], issues.ISSUE_WINDOWS, start, deliveries).read()
 
 
-def _options_for(feed: DataFrame) -> StreamOptions:
-    """Spark can't coalesce a stream's state, so a small feed is given few partitions up front."""
-    if not reads_little(feed):
-        return StreamOptions()
-    available = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    needed = 1 + input_bytes(feed) // _BYTES_PER_PARTITION
-    return StreamOptions(partitions=min(needed, available), state_on_disk=False)
-
-
 def _deliveries(rows: DataFrame, count: int) -> list[Column]:
     """Conditions that split all of time into `count` spans, or fewer if `rows` has few times."""
     if ARRIVAL in rows.columns:

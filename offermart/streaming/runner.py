@@ -6,14 +6,17 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from offermart import files
 from offermart.session import scoped_settings
 from offermart.sinks.table import Marks, StoredTable
-from offermart.sources.schemas import SOURCES, check_columns, ddl
+from offermart.sources.footers import check_files
+from offermart.sources.schemas import PRICE, SOURCES, ddl
 
-_LAST_BATCH = "last_stream_batch"
+LAST_BATCH = "last_stream_batch"
 
 _STREAM_SETTINGS = {
     # No job emits rows when only the watermark moves; old state goes with the next real batch.
@@ -25,8 +28,16 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # One store per partition for both sides of a join, instead of four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
+# Per type, a value that no source holds. The reader puts it where a file lacks the column.
+_ABSENT = {
+    "int": "-2147483647",
+    "bigint": "-9223372036854775807L",
+    "string": "'absent 5f1c7d0e-93b4-4a62'",
+    "date": "DATE '1583-01-02'",
+    "timestamp": "TIMESTAMP '1901-01-02 03:04:05.060708Z'",
+    PRICE: "-9999999999999999.97BD",
 }
 
 
@@ -51,14 +62,23 @@ CATCH_UP = StreamOptions()
 
 
 def read_feed(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The Parquet files that arrive in `folder`, as a stream with the source `table`'s schema."""
-    return spark.readStream.schema(ddl(SOURCES[table])).parquet(folder)
+    """The Parquet files that arrive in `folder`, as a stream with the source `table`'s schema.
+
+    A file that lacks a column which the stream uses fails its batch, whenever it arrives.
+    """
+    schema, checked = StructType.fromDDL(ddl(SOURCES[table])), {}
+    for name, kind in SOURCES[table].items():
+        if absent := _ABSENT.get(kind):
+            schema[name].metadata = {"EXISTS_DEFAULT": absent, "CURRENT_DEFAULT": absent}
+            failure = F.raise_error(f"{table}: {name} is missing from a file in {folder}")
+            checked[name] = F.when(F.expr(f"{name} = {absent}"), failure).otherwise(F.col(name))
+    return spark.readStream.schema(schema).parquet(folder).withColumns(checked)
 
 
 def check_feed(spark: SparkSession, folder: str, table: str) -> None:
     """Hold the files that have arrived so far, if any, to the source `table`'s schema."""
     if not spark.read.schema(ddl(SOURCES[table])).parquet(folder).isEmpty():
-        check_columns(table, spark.read.parquet(folder), SOURCES[table], allow_extra=True)
+        check_files(spark, table, folder)
 
 
 def start_stream(
@@ -75,12 +95,12 @@ def start_stream(
     lies inside the table's folder, because the two only make sense together.
     """
     checkpoint = f"{table.path}/stream"
-    if _LAST_BATCH in table.marks and not files.exists(table.spark, checkpoint):
+    if LAST_BATCH in table.marks and not files.exists(table.spark, checkpoint):
         raise FileNotFoundError(f"{checkpoint} is gone, so new batches would pass for stored ones")
 
     def store_once(batch: DataFrame, number: int) -> None:
-        if number > table.marks.get(_LAST_BATCH, -1):
-            store(batch, {_LAST_BATCH: number})
+        if number > table.marks.get(LAST_BATCH, -1):
+            store(batch, {LAST_BATCH: number})
         else:
             # The stream's own state advances only if the batch is computed.
             batch.write.format("noop").mode("append").save()

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from offermart.functions.measures import or_zero
-from offermart.operators.joins import skew_join
-from offermart.sinks.merges import merge
+from offermart.operators.joins import keep_keys, skew_join
+from offermart.operators.staging import staged
+from offermart.sinks.merges import upsert
 from offermart.sinks.table import Marks, StoredTable, TableSpec
 from offermart.sources.schemas import ARRIVAL, PRODUCT, SITE
 from offermart.streaming.runner import CATCH_UP, StreamOptions, start_stream
@@ -40,6 +41,7 @@ WINNERS = TableSpec(
         "open_version": "timestamp",
         "closed": f"struct<{','.join(f'{name}:{kind}' for name, kind in _STRETCH.items())}>",
     },
+    key=tuple(PRODUCT),
 )
 
 _MICROS_PER_HOUR = 3_600_000_000
@@ -52,7 +54,11 @@ def start_winner_changes(
 
     def store(batch: DataFrame, marks: Marks) -> None:
         rows = batch.selectExpr(*PRODUCT, f"{ARRIVAL} AS began", "ite_item_id_winner AS winner")
-        merge(table, _versions(rows), _advance, marks)
+        with (
+            staged(_versions(rows)) as versions,
+            staged(keep_keys(table.read(), versions.select(*PRODUCT).distinct())) as affected,
+        ):
+            upsert(table, _advance(affected, versions), marks)
 
     return start_stream(status, table, store, options)
 
@@ -67,7 +73,7 @@ def _versions(rows: DataFrame) -> DataFrame:
 
 
 def _advance(stored: DataFrame, new_versions: DataFrame) -> DataFrame:
-    """All stored products, with the `new_versions` folded into those that they belong to."""
+    """The new state of the products that have `new_versions`, given their `stored` one."""
     news = new_versions.groupBy(*PRODUCT).agg(
         F.min("began").alias("oldest"), F.max("began").alias("newest")
     )
@@ -96,7 +102,7 @@ def _advance(stored: DataFrame, new_versions: DataFrame) -> DataFrame:
 
     changed = F.col("closed").isNotNull() & ~F.col("closed.last_winner").eqNullSafe(F.col("winner"))
     unchanged_since = F.coalesce("closed.last_change", "closed.began", "began")
-    updated = (
+    return (
         versions.where("began = newest")
         .join(closed, PRODUCT, "left")
         .select(
@@ -109,7 +115,6 @@ def _advance(stored: DataFrame, new_versions: DataFrame) -> DataFrame:
             "closed",
         )
     )
-    return stored.join(news, PRODUCT, "left_anti").unionByName(updated)
 
 
 def _fold(stretches: DataFrame, *within: Column) -> DataFrame:

@@ -14,11 +14,18 @@ from tests.messy import write_messy_sources
 from tests.support import AS_IF_LARGE, write_sources
 
 
+def sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample {name}.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Not UTC, and with daylight saving time, so that any reliance on the time zone shows.
         "spark.sql.session.timeZone": "America/Santiago",
     }
@@ -30,13 +37,13 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample warehouse at a hundredth of the base scale."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
     """The sample warehouse at a tenth of the base scale, enough to measure model quality."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return sample("sf0.1")
 
 
 @pytest.fixture(scope="session")

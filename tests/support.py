@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
 from typing import Any
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from offermart.operators.joins import BROADCAST_KEYS_SETTING, HOT_KEY_SETTING
 from offermart.operators.membership import INLINE_LIMIT_SETTING
@@ -106,6 +108,25 @@ def plan_of(frame: DataFrame) -> str:
     return utilities.explainString(frame._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def rows_read(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Yield a function that counts the rows the block read from files, by Spark's task events."""
+    context, group = spark.sparkContext, uuid4().hex
+
+    def count() -> int:
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = {stage for job in jobs for stage in job.stageIds}
+        return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield count
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def run_sql(statement: str, source_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in SOURCES:

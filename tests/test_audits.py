@@ -5,11 +5,17 @@ from __future__ import annotations
 import json
 from datetime import date
 
+import pytest
+
 from offermart import DEFAULTS, open_table
+from offermart.audits.builds import PAIRED_BY, compare_builds
 from offermart.audits.freshness import source_freshness
 from offermart.audits.keys import source_key_audit
 from offermart.audits.references import source_reference_audit
-from tests.support import YESTERDAY, rows_of
+from offermart.jobs.targets import FORCED_STATUS_HISTORY
+from offermart.sinks.table import StoredTable, TableSpec
+from offermart.sources.schemas import SchemaError, ddl
+from tests.support import YESTERDAY, plan_of, rows_of
 
 
 def test_a_site_that_lacks_yesterday_shows_as_missing_or_thin(spark, sources):
@@ -18,8 +24,15 @@ def test_a_site_that_lacks_yesterday_shows_as_missing_or_thin(spark, sources):
 
     week_before = [row for site in DEFAULTS.sites for row in live(site, date(2020, 2, 22), 16)]
     rows = week_before + live("MLB", YESTERDAY, 1) + live("MLM", YESTERDAY, 2)
-    found = rows_of(source_freshness(spark, sources(live_listings=rows)), "sit_site_id", "verdict")
-    assert found == [("MLA", "missing"), ("MLB", "thin"), ("MLM", "loaded")]
+    audit = source_freshness(
+        spark, sources(live_listings=rows, bids=[{"tim_day_winning_date": date(2020, 1, 20)}])
+    )
+    found = rows_of(audit, "table_name", "sit_site_id", "verdict")
+    assert len(found) == 6 * len(DEFAULTS.sites) + 1
+    assert [row for row in found if row[2] != "missing"] == [
+        ("live_listings", "MLB", "thin"),
+        ("live_listings", "MLM", "loaded"),
+    ]
 
 
 def test_the_audits_store_what_they_find(spark, sources, tmp_path):
@@ -35,3 +48,40 @@ def test_the_audits_store_what_they_find(spark, sources, tmp_path):
     orphans = rows_of(open_table(spark, tmp_path, "orphan_rows").read(), "check_name", "row")
     found = [(check, json.loads(row)["ord_order_id"]) for check, row in orphans]
     assert found == [("payment_order", 9)] * 2
+
+
+@pytest.mark.parametrize("audit", [source_key_audit, source_reference_audit])
+def test_an_audit_reads_whole_bids_once_and_shuffles_none(spark, sample_dir, monkeypatch, audit):
+    plans = []
+    monkeypatch.setattr(StoredTable, "replace", lambda _, rows: plans.append(plan_of(rows)))
+    audit(spark, sample_dir)
+    wide = [step for step in plans[0].split("\n\n") if "bid_sell_rep_level" in step]
+    assert sum(") Scan parquet" in step for step in wide) == 1
+    assert not any(") Exchange" in step for step in wide)
+    assert "bit_or" not in plans[0]
+
+
+def test_builds_are_compared_by_key_with_null_unlike_zero(spark, tmp_path):
+    def build(name, rows):
+        for spec, _ in PAIRED_BY:
+            StoredTable(spark, tmp_path / name, spec).record({})
+        rows = [(YESTERDAY, "MLA", None, *row) for row in rows]
+        table = StoredTable(spark, tmp_path / name, FORCED_STATUS_HISTORY)
+        table.append(spark.createDataFrame(rows, ddl(table.spec.columns)))
+        return tmp_path / name
+
+    old = build("old", [(None, 0), ("twice", 1), ("twice", 2), ("gone", 3)])
+    new = build("new", [(None, None), ("twice", 2), ("twice", 1), ("a", 4), ("b", 5)])
+    summary = rows_of(compare_builds(spark, old, new, tmp_path))
+    assert [row for row in summary if any(row[2:])] == [
+        ("forced_status_history", "items", 3, 1, 2, 1)
+    ]
+    stored = open_table(spark, tmp_path, "build_differences").read()
+    assert rows_of(stored.where("kind != 'only_new'"), "kind", "old_value", "new_value") == [
+        ("differing", "0", None),
+        ("only_old", '{"items":3}', None),
+    ]
+
+    StoredTable(spark, new, TableSpec("orders_mart", {"id": "bigint"})).replace(spark.range(1))
+    with pytest.raises(SchemaError, match="orders_mart in .* is missing"):
+        compare_builds(spark, old, new, tmp_path)

@@ -82,6 +82,24 @@ def test_a_bad_schema_gives_exit_code_one(source_dir, tmp_path, caplog):
     assert "photo_id is missing" in caplog.text
 
 
+def test_a_night_can_refuse_sources_that_lack_yesterday(source_dir, tmp_path, caplog):
+    command = f"nightly --sources {source_dir} --targets {tmp_path} --run-date 2020-03-01"
+    assert run(f"{command} --require-fresh") == 1
+    assert "2020-02-29 is missing from bids MLB" in caplog.text
+    assert not list(tmp_path.iterdir())
+
+
+def test_landed_bids_feed_a_night_that_sql_reads_and_no_rehearsal_touches(source_dir, tmp_path):
+    scope = f"--sources {source_dir} --targets {tmp_path} --run-date 2020-03-01"
+    assert run(f"load-bids {scope}") == run(f"compact --targets {tmp_path} --table bids") == 0
+    pq.write_table(arrow_table("bids", []), f"{source_dir}/bids.parquet")
+    assert run(f"nightly {scope} --jobs orders_mart --landed bids") == 0
+    assert run(f"query orders_mart_job {scope}") == 1
+    statement = "SELECT si_ts FROM orders_mart"
+    assert main(["sql", "--targets", str(tmp_path), "--output", f"{tmp_path}/out", statement]) == 0
+    assert pq.read_table(tmp_path / "out")["si_ts"].to_pylist() == [1, 1]
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["queries"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

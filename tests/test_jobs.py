@@ -11,9 +11,19 @@ import pytest
 
 from offermart import DEFAULTS, DayRange, Warehouse, open_table
 from offermart.jobs import bids_load, core_mart, dimensions, marts, nightly, targets
+from offermart.operators.staging import SMALL_INPUT_SETTING
+from offermart.plans.counters import order_counters
 from offermart.sinks.table import StoredTable
 from offermart.sources.schemas import SchemaError
-from tests.support import FORCING_TOOL, YESTERDAY, arrow_table, assert_matches_sql, at, rows_of
+from tests.support import (
+    FORCING_TOOL,
+    YESTERDAY,
+    arrow_table,
+    assert_matches_sql,
+    at,
+    rows_of,
+    rows_read,
+)
 
 JOBS = {job.name: job for job in nightly.JOBS}
 FEB_27, FEB_28 = date(2020, 2, 27), date(2020, 2, 28)
@@ -117,6 +127,74 @@ def test_a_late_payment_corrects_its_old_day_and_no_other(spark, warehouse, tmp_
     assert files_of(table, FEB_27) == unaffected
 
 
+def test_a_late_payment_rewrites_no_wide_day_of_the_core_mart(spark, warehouse, tmp_path):
+    table, tables = StoredTable(spark, tmp_path, targets.CORE_MART), paid_orders(FEB_27, FEB_28)
+    core_mart.backfill_core_mart(warehouse(**tables), table, DEFAULTS, DayRange(FEB_27, FEB_28))
+    tables["payments"].append({"ord_order_id": 0})
+    core_mart.store_core_mart(warehouse(**tables), table, DEFAULTS)
+    found = rows_of(table.read(), "tim_day", "orders_totales")
+    assert found == [(FEB_27, 2), (FEB_28, 1), (YESTERDAY, None)]
+    assert table.superseded() == []
+
+
+def test_a_step_of_the_counters_reads_fewer_rows_than_a_recount(spark, sources, tmp_path):
+    folder = sources(catalog_products=[{}], product_status=[{}])
+    for name, rows in paid_orders(*sorted(DEFAULTS.last_days(60).days() * 50)).items():
+        pq.write_table(arrow_table(name, rows), f"{folder}/{name}.parquet", row_group_size=50)
+    source, table = Warehouse(spark, folder), StoredTable(spark, tmp_path, targets.ORDER_COUNTERS)
+    core_mart.advance_order_counters(source, table, DEFAULTS.shifted(-1))
+    with rows_read(spark) as by_step:
+        core_mart.advance_order_counters(source, table, DEFAULTS)
+    with rows_read(spark) as by_recount:
+        recounted = rows_of(order_counters(source, DEFAULTS))
+    assert rows_of(table.read()) == recounted
+    assert 0 < by_step() < by_recount() / 5
+
+
+def test_a_step_of_the_counters_that_is_cut_short_counts_nothing_twice(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    def fail(*_):
+        raise OSError("made up for the test")
+
+    table = StoredTable(spark, tmp_path, targets.ORDER_COUNTERS)
+    source = warehouse(**paid_orders(FEB_28, YESTERDAY))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(table, "publish", fail)
+        core_mart.advance_order_counters(source, table, DEFAULTS.shifted(-1))
+    core_mart.advance_order_counters(source, table, DEFAULTS)
+    assert rows_of(table.read(), "tim_day", "orders_totales") == [(FEB_28, 1), (YESTERDAY, 1)]
+
+
+def test_a_night_whose_rows_an_earlier_date_removed_is_run_again(spark, warehouse, tmp_path):
+    source = warehouse(bids=[{"tim_day_winning_date": DEFAULTS.run_date}])
+    for night in (1, 0, 1):
+        nightly.run_nightly(source, tmp_path, DEFAULTS.shifted(night), [JOBS["cancellations"]])
+    assert open_table(spark, tmp_path, "cancellations").partitions() == {(DEFAULTS.run_date,)}
+
+
+def test_a_night_samples_each_slice_of_a_table_once(spark, sample_dir, tmp_path, monkeypatch):
+    frame_class, sampled = type(spark.range(0)), []
+    sample = frame_class.sample
+    monkeypatch.setattr(
+        frame_class, "sample", lambda rows, **how: sampled.append(rows) or sample(rows, **how)
+    )
+    session = spark.newSession()
+    session.conf.set(SMALL_INPUT_SETTING, "0")
+    nightly.run_nightly(Warehouse(session, sample_dir), tmp_path, DEFAULTS)
+    # Five slices of bids, two of the opt-in history, status, catalog, sellers and forced listings.
+    assert len(sampled) == len({rows.semanticHash() for rows in sampled}) == 11
+
+
+def test_a_bid_that_is_no_newer_than_the_loaded_ones_is_loaded_once(spark, warehouse, tmp_path):
+    table = StoredTable(spark, tmp_path, bids_load.LANDED_BIDS)
+    older = {"ord_order_id": 3, "aud_ins_dt": at("2020-02-29 11:59:59")}
+    whole = [{}, {}, {"ord_order_id": 2}, older]
+    for offer in ([{}], [{"ord_order_id": 2}], whole, [{}], whole):
+        bids_load.load_bids(table, warehouse(bids=offer)["bids"])
+    assert rows_of(table.read(), "ord_order_id") == [(1,), (1,), (2,), (3,)]
+
+
 def test_the_snapshot_job_stores_the_malformed_parents(spark, warehouse, tmp_path):
     table = StoredTable(spark, tmp_path, targets.PRODUCT_SNAPSHOT)
     marts.store_product_snapshot(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from offermart.operators.staging import stage, staged
+from offermart.sinks.compaction import compact
 from offermart.sinks.merges import accumulate, upsert
 from offermart.sinks.table import StoredTable, TableSpec, open_table
 from offermart.sources.schemas import SchemaError, ddl
@@ -16,6 +18,7 @@ from tests.support import rows_of
 
 MONDAY, TUESDAY = date(2020, 2, 24), date(2020, 2, 25)
 COUNTS = TableSpec("counts", {"day": "date", "name": "string", "n": "bigint"}, ("day",))
+KEYED = replace(COUNTS, name="keyed", key=("day", "name"))
 START = [(MONDAY, None, 1), (MONDAY, "a", 2), (TUESDAY, "a", 3)]
 
 
@@ -31,6 +34,10 @@ def table(spark, tmp_path, frame):
     return stored
 
 
+def many_rows(spark, count):
+    return spark.range(count).selectExpr(f"DATE '{MONDAY}' AS day", "string(id) AS name", "id AS n")
+
+
 def reopened(table):
     return open_table(table.spark, table.folder, table.spec.name)
 
@@ -117,12 +124,57 @@ def test_replaced_folders_stay_readable_and_are_listed_as_superseded(table, fram
 
 
 def test_upsert_matches_null_keys_and_leaves_other_days_untouched(table, frame):
+    table = table.sibling(KEYED)
+    upsert(table, frame(*START))
     tuesday = table.read(lambda day: day == TUESDAY).inputFiles()
-    upsert(table, frame((MONDAY, None, 7), (MONDAY, "new", None)), ["day", "name"])
+    upsert(table, frame((MONDAY, None, 7), (MONDAY, "new", None)))
     assert rows_of(table.read()) == [(MONDAY, None, 7), START[1], (MONDAY, "new", None), START[2]]
     assert table.read(lambda day: day == TUESDAY).inputFiles() == tuesday
 
 
+def test_an_upsert_writes_only_its_rows_and_small_writes_are_folded_together(
+    spark, tmp_path, frame
+):
+    table = StoredTable(spark, tmp_path, KEYED)
+    upsert(table, many_rows(spark, 20_000))
+    bulk = set(table.read().inputFiles())
+    for n in range(18):
+        upsert(table, frame((MONDAY, str(n % 2), -n)))
+    assert bulk < set(table.read().inputFiles())
+    assert table.most_writes() == 4
+    assert rows_of(table.read().where("n < 2"), "name", "n") == [("0", -16), ("1", -17)]
+    assert table.read().count() == 20_000
+
+
+def test_compaction_merges_and_splits_files_and_leaves_tidy_days_alone(spark, table):
+    table.append(many_rows(spark, 20_000))
+    rows, tuesday = rows_of(table.read()), table.read(lambda day: day == TUESDAY).inputFiles()
+    for file_bytes in (10**7, 30_000):
+        assert (compact(table, file_bytes), compact(table, file_bytes)) == (1, 0)
+        (sizes,) = table.file_sizes()[MONDAY,].values()
+        assert max(sizes) <= 2 * file_bytes
+        assert len(sizes) == 1 or sum(sizes) >= len(sizes) * file_bytes / 2
+    assert rows_of(reopened(table).read()) == rows
+    assert reopened(table).marks == {"loaded": 1}
+    assert table.read(lambda day: day == TUESDAY).inputFiles() == tuesday
+    assert table.superseded() == []
+
+
+def test_compaction_removes_no_folder_of_an_earlier_run_and_none_if_it_stops(
+    table, frame, monkeypatch
+):
+    def fail(*_):
+        raise OSError("made up for the test")
+
+    table.append(frame(START[0]))
+    monkeypatch.setattr(table, "publish", fail)
+    with pytest.raises(OSError):
+        compact(table)
+    earlier = reopened(table).read()
+    assert compact(reopened(table)) == 1
+    assert rows_of(earlier) == rows_of(reopened(table).read()) == [START[0], *START]
+
+
 def test_accumulate_adds_under_null_keys_too(table, frame):
     accumulate(table, frame((MONDAY, None, 7), (MONDAY, "a", None)), ["day", "name"])
     assert rows_of(table.read()) == [(MONDAY, None, 8), *START[1:]]

@@ -14,7 +14,7 @@ from offermart.plans import queries
 from offermart.sources.extracts import read_extract, write_extract
 from offermart.sources.schemas import SchemaError
 from offermart.sources.slices import counted_sales
-from tests.support import arrow_table, plan_of, rows_of
+from tests.support import arrow_table, money, plan_of, rows_of
 
 
 def test_missing_and_mistyped_columns_of_all_tables_are_reported_together(spark, sources):
@@ -30,6 +30,26 @@ def test_missing_and_mistyped_columns_of_all_tables_are_reported_together(spark,
     ]
 
 
+@pytest.mark.parametrize("fault", ["missing", "double"])
+def test_a_fault_in_only_the_newest_partition_is_found(spark, tmp_path, fault):
+    folder, partition_by = tmp_path / "bids.parquet", ["photo_id", "tim_day_winning_date"]
+    older = [{"tim_day_winning_date": date(2020, 2, day)} for day in range(1, 9)]
+    pq.write_to_dataset(arrow_table("bids", older), folder, partition_by)
+    newest = arrow_table("bids", [{}]).drop(["bid_current_price"])
+    if fault == "double":
+        newest = newest.append_column("bid_current_price", pa.array([1.5]))
+    pq.write_to_dataset(newest, folder, partition_by)
+    with pytest.raises(SchemaError, match=f"2020-02-29.*bid_current_price is {fault}"):
+        Warehouse(spark, tmp_path).check(["bids"])
+
+
+def test_titles_are_cut_to_the_target_listings_before_they_are_made_distinct(spark, sample_dir):
+    plan = queries.advisor_candidates(spark, sample_dir)._jdf.queryExecution().optimizedPlan()
+    steps = plan.toString().splitlines()
+    (distinct,) = (n for n, step in enumerate(steps) if "Aggregate" in step and "_title" in step)
+    assert "Join LeftSemi" in next(step for step in steps[distinct + 1 :] if "Project" not in step)
+
+
 def test_extra_columns_other_order_and_upper_case_names_are_accepted(spark, sources):
     folder = sources()
     stored = {"SELLER_SEGMENTO": ["big"], "extra": [1.5], "cus_nickname": ["A"], "cus_cust_id": [7]}
@@ -92,6 +112,16 @@ def test_unreadable_values_and_records_are_kept_as_text(spark, tmp_path):
     ]
 
 
+def test_values_that_a_cast_would_alter_are_unreadable(spark, tmp_path):
+    # Deliberately broken records, made up for the test.
+    (tmp_path / "part.csv").write_text("day,price\n2020,1.239\n2020-02-01 rubbish,1.230\n")
+    found = read_extract(spark, str(tmp_path), {"day": "date", "price": "decimal(18,2)"}).collect()
+    assert [tuple(row) for row in found] == [
+        (None, None, {"day": "2020", "price": "1.239"}),
+        (None, money(1.23), {"day": "2020-02-01 rubbish"}),
+    ]
+
+
 def test_an_extract_with_other_columns_is_refused(spark, tmp_path):
     (tmp_path / "part.csv").write_text("day,id\n2020-02-29,1\n")
     with pytest.raises(Exception, match="header does not conform"):

@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from offermart import DEFAULTS, Warehouse
+from offermart.operators import joins
 from offermart.sinks.table import StoredTable
 from offermart.streaming import bids, issues, optin, payments, sql, winners
 from offermart.streaming.runner import StreamOptions, read_feed
@@ -115,22 +116,55 @@ def test_a_version_split_across_batches_can_undo_its_change(spark, tmp_path):
     assert state() == (5, 2, None, at("2020-01-05"))
 
 
-def test_payments_pair_within_exactly_ninety_days_and_are_then_let_go(spark, tmp_path):
-    def feeds(orders, paid):
-        return {
-            "purchase_orders": [{"odr_order_id": n, "aud_ins_dt": at(time)} for n, time in orders],
-            "payments": [{"ord_order_id": n, "aud_ins_dt": at(time)} for n, time in paid],
-        }
+def feeds(orders, paid):
+    return {
+        "purchase_orders": [{"odr_order_id": n, "aud_ins_dt": at(time)} for n, time in orders],
+        "payments": [{"ord_order_id": n, "aud_ins_dt": at(time)} for n, time in paid],
+    }
+
 
+def test_payments_pair_within_exactly_ninety_days_and_are_then_let_go(spark, tmp_path):
     # The session's time zone changes its clocks between these days.
     start, limit, beyond = "2019-08-01", "2019-10-30", "2019-10-30 00:00:00.000001"
-    options = StreamOptions(partitions=2, state_on_disk=False)
-    rig = Rig(spark, tmp_path, payments.ORDER_PAYMENTS, payments.start_order_payments, options)
+    promised = partial(payments.start_order_payments, max_delay_days=2)
+    rig = Rig(spark, tmp_path, payments.ORDER_PAYMENTS, promised)
     rig.deliver(**feeds([(1, start)], [(2, start), (3, start)]))
     rig.deliver_and_crash(**feeds([(2, limit), (3, beyond)], [(1, limit), (1, limit), (1, beyond)]))
     rig.deliver(**feeds([(4, "2020-06-01")], [(5, "2020-06-01")]))
-    last = rig.deliver(**feeds([(6, "2020-06-02")], []))
+    rig.deliver(**feeds([(6, "2020-06-02")], []))
     assert rows_of(rig.table().read(), "odr_order_id", "paired_at") == [
         (n, at(limit)) for n in (1, 1, 2)
     ]
-    assert last.lastProgress.stateOperators[0].numRowsTotal == 3
+    assert rig.table().sibling(payments.WAITING_ROWS).read().count() == 3
+    with pytest.raises(StreamingQueryException, match="too late"):
+        rig.deliver(**feeds([], [(1, limit)]))
+
+
+def test_without_a_promise_a_row_pairs_however_far_behind_the_stream_it_is(spark, tmp_path):
+    rig = Rig(spark, tmp_path, payments.ORDER_PAYMENTS, payments.start_order_payments)
+    rig.deliver(**feeds([(1, "2019-01-01")], [(2, "2019-01-05")]))
+    rig.deliver(**feeds([(3, "2020-06-01")], [(4, "2020-06-01")]))
+    rig.deliver(**feeds([(2, "2019-01-02")], [(1, "2019-01-07")]))
+    found = rows_of(rig.table().read(), "odr_order_id", "paired_at")
+    assert found == [(1, at("2019-01-07")), (2, at("2019-01-05"))]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_an_order_that_turns_hot_after_the_start_is_salted(spark, tmp_path, monkeypatch):
+    salted, add_salt = [], joins.add_salt
+    monkeypatch.setattr(joins, "add_salt", lambda *given: salted.append(given) or add_salt(*given))
+    rig = Rig(spark, tmp_path, payments.ORDER_PAYMENTS, payments.start_order_payments)
+    rig.deliver(**feeds([(1, "2020-01-01")], []))
+    assert not salted
+    rig.deliver(**feeds([], [(1, "2020-01-02")] * 200))
+    assert salted
+    assert rig.table().read().count() == 200
+
+
+@pytest.mark.parametrize("column", ["bid_current_price", "tim_day_winning_date", "aud_ins_dt"])
+def test_a_later_file_that_lacks_a_column_fails_the_stream(spark, tmp_path, column):
+    rig = Rig(spark, tmp_path, bids.DISTINCT_BIDS, bids.start_distinct_bids)
+    rig.deliver(bids=[{"bid_current_price": None}])
+    with pytest.raises(StreamingQueryException, match=f"{column} is missing"):
+        rig.deliver(bids=arrow_table("bids", [{"ord_order_id": 2}]).drop([column]))
+    assert rig.table().read().count() == 1
