@@ -218,7 +218,8 @@ def _certify(
 def _propose(labelled: DataFrame, rejection_cost: float) -> DataFrame:
     """Per stratum, a map from each rule that gains anything to the level at which it gains most.
 
-    The cutoff lies halfway between the last level that passes and the first that doesn't.
+    The cutoff lies halfway between the last level that passes and the first that doesn't. It has to
+    pass most good texts, since loosening one useless rule would loosen all others with it.
     """
     levels = F.map_from_arrays(F.lit(list(RULES)), F.array(*map(_level, RULES)))
     worth = F.when(F.col("label") == 0, 1.0).otherwise(-rejection_cost)
@@ -226,10 +227,12 @@ def _propose(labelled: DataFrame, rejection_cost: float) -> DataFrame:
     return (
         labelled.select("stratum", "label", F.explode(levels).alias("rule", "level"))
         .groupBy("stratum", "rule", "level")
-        .agg(F.sum(worth).alias("worth"))
+        .agg(F.sum(worth).alias("worth"), F.sum("label").alias("good"))
+        .withColumn("lost", F.sum("good").over(downwards))
+        .withColumn("good", F.sum("good").over(Window.partitionBy("stratum", "rule")))
         .withColumn("gain", F.sum("worth").over(downwards))
         .withColumn("cutoff", F.floor((F.col("level") + F.lead("level").over(downwards)) / 2))
-        .where("gain > 0 AND cutoff IS NOT NULL")
+        .where("gain > 0 AND 2 * lost < good AND cutoff IS NOT NULL")
         .groupBy("stratum", "rule")
         .agg(F.max(F.struct("gain", "cutoff"))["cutoff"].alias("cutoff"))
         .groupBy("stratum")
