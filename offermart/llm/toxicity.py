@@ -26,6 +26,9 @@ from offermart.operators.staging import staged
 _VERDICT = "score double, evidence array<struct<doc_id: long, label: int, similarity: double>>"
 # Added to every distance, so that an identical example doesn't get an infinite vote.
 _LEAST_DISTANCE = 0.25
+# How many times as common in toxic examples a term has to be. In a large sample even stop words
+# lean one way significantly, and their postings would put every block into every search.
+_LEAST_LIFT = 2
 
 
 @dataclass(frozen=True)
@@ -155,9 +158,10 @@ def _telling_terms(
     documents, positives = F.col("documents"), F.col("positives")
     apart = likelihood(positives, documents) + likelihood(toxic - positives, examples - documents)
     association = 2 * (apart - likelihood(F.lit(toxic), F.lit(examples)))
+    leans = positives * (examples - toxic) > _LEAST_LIFT * (documents - positives) * toxic
     best = (
         document_frequencies(sample)
-        .where((positives * examples > documents * toxic) & (association >= min_association))
+        .where(leans & (association >= min_association))
         .orderBy(association.desc(), "term")
         .take(max_terms)
     )
