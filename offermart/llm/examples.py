@@ -30,7 +30,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: i
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
     present = usable_labels(labels, column).join(texts.select("doc_id").distinct(), "doc_id")
-    drawn = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    # Thinning first keeps every partition from sending `max_rows` to the task that picks the least.
+    share = (2 * max_rows + 100) / max(present.count(), 1)
+    thinned = present.where(F.xxhash64("doc_id") <= (share - 0.5) * 2.0**64)
+    drawn = thinned.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     return (
         texts.join(F.broadcast(drawn), "doc_id")
         .groupBy("doc_id", "label")
