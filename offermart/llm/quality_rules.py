@@ -10,6 +10,7 @@ correction; the strata share the allowed risk by Bonferroni's.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -158,27 +159,37 @@ def _measure(docs: DataFrame, stratum: str, policy: QualityPolicy) -> DataFrame:
 
 
 def _repeated_words(words: Column) -> Column:
-    """The words in windows that occur twice. Sorting brings those together, in n log n steps."""
+    """The words in windows that occur twice. Sorting brings those together, in n log n steps.
 
-    def window(first: Column) -> Column:
-        content = F.concat_ws(" ", *(words[first + n] for n in range(_REPEAT_WORDS)))
-        return F.struct(content.alias("content"), first.alias("first"))
+    Numbers sort much faster than text, so only windows that share a hash are sorted by their text.
+    """
 
-    def covered(ordered: Column) -> Column:
-        twins = F.filter(
-            indexes(F.size(ordered) - 1),
-            lambda n: ordered[n]["content"] == ordered[n + 1]["content"],
-        )
-        places = F.transform(
-            twins,
-            lambda n: F.array(
-                *(ordered[n + twin]["first"] + k for twin in (0, 1) for k in range(_REPEAT_WORDS))
-            ),
-        )
-        return F.size(F.array_distinct(F.flatten(places)))
+    def window(first: Column) -> list[Column]:
+        return [words[first + n] for n in range(_REPEAT_WORDS)]
+
+    def by_hash(first: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(first)), 32).bitwiseOR(first)
+
+    def by_text(first: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *window(first)).alias("content"), first.alias("first"))
+
+    hashed = F.transform(indexes(F.size(words) - _REPEAT_WORDS + 1), by_hash)
+    suspects = _with_twins(hashed, lambda packed: F.shiftright(packed, 32))
+    firsts = F.array_distinct(F.transform(suspects, lambda packed: packed.bitwiseAND(2**32 - 1)))
+    repeated = _with_twins(F.transform(firsts, by_text), lambda entry: entry["content"])["first"]
+    covered = F.transform(repeated, lambda first: F.sequence(first, first + _REPEAT_WORDS - 1))
+    return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The `entries` that share their leading `key` with another, each once or twice."""
+
+    def neighbours(ordered: Column) -> Column:
+        places = indexes(F.size(ordered) - 1)
+        equal = F.filter(places, lambda n: key(ordered[n]) == key(ordered[n + 1]))
+        return F.flatten(F.transform(equal, lambda n: F.array(ordered[n], ordered[n + 1])))
 
-    windows = F.transform(indexes(F.size(words) - _REPEAT_WORDS + 1), window)
-    return let(F.sort_array(windows), covered)
+    return let(F.sort_array(entries), neighbours)
 
 
 def _certify(
