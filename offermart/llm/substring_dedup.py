@@ -5,9 +5,8 @@ corpus. Only the *fragments* of text in which they repeat go on to the next leve
 windows twice as long, until the full length is reached or no fragment survives.
 
 A row for each window would make the shuffle many times larger than the corpus. So fragments are
-hashed into *blocks*, and a block sends its distinct windows as one packed parcel to each *bucket*
-of hashes. The bucket answers with one bit per window. A window that is everywhere therefore
-reaches its bucket once per block.
+hashed into *blocks*, and a block sends its distinct windows in packed `parcels`. A window that is
+everywhere therefore reaches its bucket once per block.
 """
 
 from __future__ import annotations
@@ -33,12 +32,11 @@ from offermart.llm.arrays import (
 from offermart.llm.cluster import ship_library, workspace
 from offermart.llm.documents import DOCUMENT, annotate, distinct_texts, keyed, text_or_empty
 from offermart.llm.expressions import merged_spans, spans_or_none
+from offermart.llm.parcels import PARCELS, Post
 from offermart.operators.staging import stage
 
 _FRAGMENTS = "doc long, version long, start long, text binary"
 _SPANS = "doc long, version long, start long, end long"
-_PARCELS = "block long, bucket long, entries binary"
-_REPLIES = "block long, bucket long, flags binary"
 
 # Shorter windows repeat by chance, so counting them would rule out little.
 _SHORTEST_LEVEL = 4
@@ -130,49 +128,32 @@ def _exchange(
     schema: str,
 ) -> DataFrame:
     """Send all windows to their buckets, and `conclude` on each block from the buckets' flags."""
+    post = Post(blocks, entry)
 
     def send(rows: pa.Table) -> pa.Table:
         block = _Block(rows, length)
-        buckets, sizes = block.parcels(blocks)
-        entries = block.entries(entry).view(np.uint8)
-        return pa.table(
-            {
-                "block": pa.repeat(rows["block"][0], len(buckets)),
-                "bucket": buckets,
-                "entries": from_bytes(entries, offsets_of(sizes) * entry.itemsize).cast("binary"),
-            }
-        )
+        return post.pack(rows["block"][0].as_py(), block.routes, block.entries(entry))
 
     def receive(rows: pa.Table, replies: pa.Table) -> pa.Table:
         block = _Block(rows, length)
-        packed, offsets = as_bytes(replies.sort_by("bucket")["flags"])
-        flags = np.unpackbits(packed)[ranges(8 * offsets[:-1], block.parcels(blocks)[1])]
-        return conclude(block, flags.view(bool))
+        return conclude(block, post.unpack(block.routes, replies))
 
     number = F.pmod(F.xxhash64(*DOCUMENT, "start"), F.lit(blocks))
     by_block = fragments.withColumn("block", number).groupBy("block")
-    by_bucket = by_block.applyInArrow(send, _PARCELS).groupBy("bucket")
-    replies = by_bucket.applyInArrow(lambda parcels: _reply(parcels, entry), _REPLIES)
+    replies = post.deliver(by_block.applyInArrow(send, PARCELS), _found_elsewhere)
     return by_block.cogroup(replies.groupBy("block")).applyInArrow(receive, schema)
 
 
-def _reply(parcels: pa.Table, entry: np.dtype) -> pa.Table:
+def _found_elsewhere(entries: np.ndarray) -> np.ndarray:
     """Flag each window that another block has too or, for full entries, has at an earlier place."""
-    data, offsets = as_bytes(parcels["entries"])
-    entries, sizes = data.view(entry), np.diff(offsets) // entry.itemsize
     order = np.argsort(entries["name"])
     firsts, copies = runs(entries["name"][order])
     flags = np.empty(len(entries), bool)
-    if entry == _FULL_ENTRY:
+    if entries.dtype == _FULL_ENTRY:
         flags[order] = _after_first(entries["doc"][order], entries["start"][order], firsts, copies)
     else:
         flags[order] = np.repeat(copies > 1, copies)
-
-    offsets = offsets_of((sizes + 7) // 8)
-    bits = np.zeros(8 * offsets[-1], bool)
-    bits[ranges(8 * offsets[:-1], sizes)] = flags
-    packed = from_bytes(np.packbits(bits), offsets).cast("binary")
-    return parcels.select(["block", "bucket"]).append_column("flags", packed)
+    return flags
 
 
 class _Block:
@@ -181,6 +162,7 @@ class _Block:
     Attributes:
         firsts: Where each distinct window begins among the sorted ones.
         copies: How often the block has it.
+        routes: Its hash.
     """
 
     def __init__(self, fragments: pa.Table, length: int):
@@ -196,13 +178,7 @@ class _Block:
         self._windows = windows[np.argsort(route[windows])]
         route = route[self._windows]
         self.firsts, self.copies = runs(route)
-        self._routes, self._names = route[self.firsts], name[self._windows[self.firsts]]
-
-    def parcels(self, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-        """The buckets of the distinct windows, which are in order, and how many go to each."""
-        targets = ((self._routes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-        firsts, sizes = runs(targets)
-        return targets[firsts].astype(np.int64), sizes
+        self.routes, self._names = route[self.firsts], name[self._windows[self.firsts]]
 
     def entries(self, entry: np.dtype) -> np.ndarray:
         """What the buckets are told about the distinct windows."""

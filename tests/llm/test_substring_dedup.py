@@ -53,8 +53,11 @@ def test_later_copies_of_twenty_words_go_and_nothing_shorter(spark):
     assert [found[n][0] for n in (-1, 1, 3, 6, 7, 8)] == [[], [], [], [], [(1, 21)], []]
 
 
-@pytest.mark.parametrize("window", [1, 9, 15])
-def test_many_blocks_and_windows_that_are_everywhere_change_nothing(spark, window):
+@pytest.mark.parametrize(("window", "direct_blocks"), [(1, 100), (9, 100), (15, 100), (9, 2)])
+def test_many_blocks_relays_and_windows_that_are_everywhere_change_nothing(
+    spark, monkeypatch, window, direct_blocks
+):
+    monkeypatch.setattr("offermart.llm.parcels._MOST_DIRECT_BLOCKS", direct_blocks)
     noise = random.Random(window)
     texts = {n * 7 % 81: " ".join(noise.choices("ab", k=noise.randint(0, 60))) for n in range(80)}
     check(spark, texts, window, block_bytes=300)
