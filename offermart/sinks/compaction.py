@@ -43,7 +43,7 @@ def compact(table: StoredTable, file_bytes: int = FILE_BYTES) -> int:
 
 
 def fold_changes(table: StoredTable) -> None:
-    """Merge the newest writes of a keyed table wherever a partition has too many.
+    """Merge a table's newest writes wherever a partition has too many.
 
     A write takes part only if it is no larger than all later ones together. So a row is rewritten
     a logarithmic number of times, and the bulk of the table only once the changes have outgrown it.

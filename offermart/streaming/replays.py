@@ -51,29 +51,42 @@ def replay(
 
 
 def stream_site_totals(
-    spark: SparkSession, source_dir: str, params: Params = DEFAULTS, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    source_dir: str,
+    params: Params = DEFAULTS,
+    deliveries: int = DELIVERIES,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """The daily site totals of units and value, after all bids have streamed in."""
     warehouse = Warehouse(spark, source_dir)
     start = partial(bids.start_site_totals, params=params)
-    return replay(warehouse, ["bids"], bids.SITE_TOTALS, start, deliveries).read()
+    return replay(warehouse, ["bids"], bids.SITE_TOTALS, start, deliveries, options).read()
 
 
 def stream_orders_mart(
-    spark: SparkSession, source_dir: str, params: Params = DEFAULTS, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    source_dir: str,
+    params: Params = DEFAULTS,
+    deliveries: int = DELIVERIES,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """The orders mart's detail for every day, after all bids have streamed in."""
     warehouse = Warehouse(spark, source_dir)
     start = partial(bids.start_orders_detail, warehouse=warehouse, params=params)
-    return replay(warehouse, ["bids"], bids.ORDERS_DETAIL, start, deliveries).read()
+    return replay(warehouse, ["bids"], bids.ORDERS_DETAIL, start, deliveries, options).read()
 
 
 def stream_bids_dedup(
-    spark: SparkSession, source_dir: str, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    source_dir: str,
+    deliveries: int = DELIVERIES,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Rows, units and value per photo, day and site of the bids landed without their repeats."""
     warehouse = Warehouse(spark, source_dir)
-    table = replay(warehouse, ["bids"], bids.DISTINCT_BIDS, bids.start_distinct_bids, deliveries)
+    table = replay(
+        warehouse, ["bids"], bids.DISTINCT_BIDS, bids.start_distinct_bids, deliveries, options
+    )
     return (
         table.read()
         .groupBy("photo_id", SALE_DAY, SITE)
@@ -86,39 +99,56 @@ def stream_bids_dedup(
 
 
 def stream_order_payments(
-    spark: SparkSession, source_dir: str, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    source_dir: str,
+    deliveries: int = DELIVERIES,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """The pairs of order and settled payment, after both tables have streamed in side by side."""
     warehouse, feeds = Warehouse(spark, source_dir), ["purchase_orders", "payments"]
     # A replay is in order of time, so it can promise that nothing is delayed.
     start = partial(payments.start_order_payments, max_delay_days=0)
-    return replay(warehouse, feeds, payments.ORDER_PAYMENTS, start, deliveries).read()
+    return replay(warehouse, feeds, payments.ORDER_PAYMENTS, start, deliveries, options).read()
 
 
 def stream_winner_changes(
-    spark: SparkSession, source_dir: str, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    source_dir: str,
+    deliveries: int = DELIVERIES,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Each product's winner and number of changes, after all status rows have streamed in."""
     warehouse, start = Warehouse(spark, source_dir), winners.start_winner_changes
-    table = replay(warehouse, ["product_status"], winners.WINNERS, start, deliveries)
+    table = replay(warehouse, ["product_status"], winners.WINNERS, start, deliveries, options)
     return winners.read_winners(table)
 
 
 def stream_optin_progress(
-    spark: SparkSession, source_dir: str, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    source_dir: str,
+    deliveries: int = DELIVERIES,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Each listing's milestones on its way into the catalog, after all days have streamed in."""
     warehouse, start = Warehouse(spark, source_dir), optin.start_optin_progress
-    return replay(warehouse, ["optin_history"], optin.OPTIN_PROGRESS, start, deliveries).read()
+    return replay(
+        warehouse, ["optin_history"], optin.OPTIN_PROGRESS, start, deliveries, options
+    ).read()
 
 
 def stream_forced_issue_windows(
-    spark: SparkSession, source_dir: str, params: Params = DEFAULTS, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    source_dir: str,
+    params: Params = DEFAULTS,
+    deliveries: int = DELIVERIES,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Issues on forced listings' orders per seven-day window, after all have streamed in."""
     warehouse = Warehouse(spark, source_dir)
     start = partial(issues.start_forced_issue_windows, warehouse=warehouse, params=params)
-    return replay(warehouse, ["order_issues"], issues.ISSUE_WINDOWS, start, deliveries).read()
+    return replay(
+        warehouse, ["order_issues"], issues.ISSUE_WINDOWS, start, deliveries, options
+    ).read()
 
 
 def _deliveries(rows: DataFrame, count: int) -> list[Column]:
