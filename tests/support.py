@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -109,22 +110,31 @@ def plan_of(frame: DataFrame) -> str:
 
 
 @contextmanager
-def rows_read(spark: SparkSession) -> Iterator[Callable[[], int]]:
-    """Yield a function that counts the rows the block read from files, by Spark's task events."""
-    context, group = spark.sparkContext, uuid4().hex
+def rows_read(spark: SparkSession, folder: Path) -> Iterator[Callable[[], int]]:
+    """Log the block's events in `folder`, and yield a function that then counts the rows read."""
+    context, jvm, log = spark._jsc.sc(), spark._jvm, folder / uuid4().hex
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        log.name,
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(folder.as_uri()),
+        plain.set("spark.eventLog.rolling.enabled", "false"),
+    )
 
     def count() -> int:
-        context._jsc.sc().listenerBus().waitUntilEmpty()
-        tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-        stages = {stage for job in jobs for stage in job.stageIds}
-        return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+        events = map(json.loads, log.read_text().splitlines())
+        tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+        return sum(task["Input Metrics"]["Records Read"] for task in tasks)
 
-    context.setLocalProperty("spark.jobGroup.id", group)
+    context.listenerBus().waitUntilEmpty()
+    listener.start()
+    context.addSparkListener(listener)
     try:
         yield count
     finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
 
 
 def run_sql(statement: str, source_dir: str) -> pa.Table:

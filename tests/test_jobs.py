@@ -143,9 +143,9 @@ def test_a_step_of_the_counters_reads_fewer_rows_than_a_recount(spark, sources,
         pq.write_table(arrow_table(name, rows), f"{folder}/{name}.parquet", row_group_size=50)
     source, table = Warehouse(spark, folder), StoredTable(spark, tmp_path, targets.ORDER_COUNTERS)
     core_mart.advance_order_counters(source, table, DEFAULTS.shifted(-1))
-    with rows_read(spark) as by_step:
+    with rows_read(spark, tmp_path) as by_step:
         core_mart.advance_order_counters(source, table, DEFAULTS)
-    with rows_read(spark) as by_recount:
+    with rows_read(spark, tmp_path) as by_recount:
         recounted = rows_of(order_counters(source, DEFAULTS))
     assert rows_of(table.read()) == recounted
     assert 0 < by_step() < by_recount() / 5

@@ -59,7 +59,7 @@ def test_the_orders_mart_reads_one_day_of_the_landed_bids(spark, sources, tmp_pa
     landed = StoredTable(spark, tmp_path, bids_load.LANDED_BIDS)
     bids_load.load_bids(landed, Warehouse(spark, folder)["bids"])
     by_name = Warehouse(spark, folder, {"bids": publish_view(landed, "landed_in_a_test")})
-    with rows_read(spark) as read:
+    with rows_read(spark, tmp_path) as read:
         found = rows_of(orders_mart(by_name, DEFAULTS))
     assert found == rows_of(orders_mart(Warehouse(spark, folder), DEFAULTS))
     assert 0 < read() < 100
