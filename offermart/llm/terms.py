@@ -1,7 +1,7 @@
 """The terms of texts, their counts over a table, and TF-IDF vectors.
 
 A word is a run of letters, marks and digits, in lower case. Its terms are the word itself and its
-stem, the first few characters, which lets an unseen form of a word match in any language.
+stems, its beginnings of several lengths, which let an unseen form of a word match in any language.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from offermart.llm.arrays import as_bytes, offsets_of, portions, ranges, runs
 
 SLAB_BYTES = 4 << 20
-STEM_CHARS = 5
+STEM_CHARS = range(3, 9)
 
 _NOT_WORD = r"[^\pL\pM\pN]+"
 
@@ -88,7 +88,9 @@ def _terms_of(tokens: pa.Array) -> tuple[np.ndarray, pa.Array]:
     split = pc.split_pattern_regex(pc.utf8_lower(tokens), _NOT_WORD)
     words, sources = split.flatten(), pc.list_parent_indices(split).to_numpy()
     lengths = pc.utf8_length(words).to_numpy()
-    whole, stemmed = lengths > 0, lengths >= STEM_CHARS
-    stems = pc.utf8_slice_codeunits(words.filter(stemmed), 0, STEM_CHARS)
-    terms = [words.filter(whole), pc.binary_join_element_wise(stems, "*", "")]
-    return np.concatenate((sources[whole], sources[stemmed])), pa.concat_arrays(terms)
+    terms, owners = [words.filter(lengths > 0)], [sources[lengths > 0]]
+    for chars in STEM_CHARS:
+        stems = pc.utf8_slice_codeunits(words.filter(lengths >= chars), 0, chars)
+        terms.append(pc.binary_join_element_wise(stems, "*", ""))
+        owners.append(sources[lengths >= chars])
+    return np.concatenate(owners), pa.concat_arrays(terms)

@@ -21,7 +21,7 @@ INSULTS = ["grok", "snarfle", "blorpish", "vexnit"]
 
 def terms_of(text):
     words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
-    return Counter(words + [f"{word[:STEM_CHARS]}*" for word in words if len(word) >= STEM_CHARS])
+    return Counter(words + [f"{w[:n]}*" for w in words for n in STEM_CHARS if len(w) >= n])
 
 
 def sparse_unit_vectors(noise, count, terms):
