@@ -52,13 +52,16 @@ def annotate(
     struct, null if there is none. Stage the findings, so that Spark can split a skewed join.
     """
     name = "_found"
-    while name in map(str.lower, docs.columns):
+    while any(column.lower().startswith(name) for column in docs.columns):
         name += "_"
     found = F.col(name)
-    same = [column == found[key] for key, column in _key().items()]
+    # With the keys as columns of their own, texts are shuffled only if the caller uses them.
+    keys = {f"{name}_{key}": column for key, column in _key().items()}
+    same = [F.col(f"{name}_{key}") == found[key] for key in DOCUMENT]
     same += [column.eqNullSafe(found[key]) for key, column in more_keys.items()]
-    joined = docs.join(findings.select(F.struct("*").alias(name)), reduce(and_, same), "left")
-    return joined.withColumns(dict(results(found))).drop(name)
+    packed = findings.select(F.struct("*").alias(name))
+    joined = docs.withColumns(keys).join(packed, reduce(and_, same), "left")
+    return joined.withColumns(dict(results(found))).drop(name, *keys)
 
 
 def _key() -> dict[str, Column]:
