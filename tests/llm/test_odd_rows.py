@@ -74,7 +74,7 @@ def test_every_row_comes_back_with_its_own_columns(spark, name):
     assert first == repeat
 
 
-@pytest.mark.parametrize(("number", "rows"), enumerate([2, 7, 4, 6, 7]))
+@pytest.mark.parametrize(("number", "rows"), list(enumerate([2, 7, 4, 6, 7])))
 def test_every_stage_takes_odd_rows_and_keeps_their_columns(spark, tmp_path, number, rows):
     clashes = ("kept", "removed_lines", "contaminated", "component_id", "others", "length")
     docs, staying = odd_documents(spark, *clashes)
