@@ -34,9 +34,10 @@ def remove_duplicate_lines(
     with workspace(docs.sparkSession) as hold:
         signed = hold(sign_lines(lines.where(F.col("line").rlike(NOT_SPACE)), similarity))
         members = hold(shared_buckets(signed, hold))
-        doubtful = signed.where("copies > 1").select("line_id").union(members.select("line_id"))
+        compared = hold(members.select("line_id").distinct())
+        doubtful = signed.where("copies > 1").select("line_id").union(compared)
         suspects = hold(keep_keys(lines, hold(doubtful.distinct())))
-        texts = hold(suspects.select("line_id", "line").distinct())
+        texts = hold(keep_keys(suspects.select("line_id", "line"), compared).distinct())
         components = line_components(members, texts, similarity, hold)
         removed = stage(_all_but_the_first(suspects.drop("line"), components, hold))
 

@@ -5,7 +5,7 @@ exact Jaccard similarity reaches the threshold end up in one component, yet larg
 yield all their pairs:
 
 1. The lines of a small bucket are compared with each other. A line in large buckets is compared
-   with their most central line, which settles a group of near copies in linear time.
+   with their most central lines, which settles a group of near copies in linear time.
 2. Where a large bucket still spans several components, as lines from one template do, an exact
    prefix filter on rare shingles names the few pairs across components that can still be similar.
 """
@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 from offermart.llm.cluster import Hold
 from offermart.llm.expressions import at_least, let
 from offermart.operators.graphs import connected_components
-from offermart.operators.joins import keep_keys
+from offermart.operators.joins import broadcast_if_few, keep_keys
 
 _SMALL_BUCKET = 4
-# Shingles that one row brings to the aggregation, which costs more per row than per shingle.
-_SHINGLES_PER_ROW = 4
-# In a sort key, the bits of a shingle's hash below the six that tell how common it is.
+# The aggregation costs more per row than per shingle, so a row brings it several. Beyond this many
+# shingles times permutations, the generated code gets too long for the JVM to compile.
+_VALUES_PER_ROW = 72
+# In a sort key, the bits of a hash below the six that tell how common a shingle is.
 _KEY_HASH_BITS = 57
 
 
@@ -60,26 +61,26 @@ class LineSimilarity:
 def sign_lines(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Per `line_id` of `lines`, its `copies` and the `buckets` of its `line`, one for each band.
 
-    Each shingle is hashed once. A permutation flips bits of that hash, and the permutations differ
-    in their top bits, so that they pick their minima from different parts of the shingles.
+    Each shingle is hashed once. Flipping bits of that hash permutes the shingles, and the least and
+    the greatest under one such mask are two MinHashes. The masks differ in their top bits, so that
+    they pick from different parts of the shingles.
     """
     data, at, last, chars = F.col("data"), F.col("at"), F.col("last"), similarity.shingle_chars
-    hashes = {
-        f"hash_{n}": F.shiftright(_shingle_hash(data, F.least(at + 2 * n, last), chars), 32)
-        for n in range(_SHINGLES_PER_ROW)
-    }
     count, noise = similarity.bands * similarity.band_rows, random.Random(0)
-    masks = [(n * 2**32 + noise.getrandbits(32)) // count - 2**31 for n in range(count)]
-    minima = [F.min(_least([F.col(name).bitwiseXOR(mask) for name in hashes])) for mask in masks]
-    bands = (F.xxhash64(*minima[band :: similarity.bands]) for band in range(similarity.bands))
-    return (
+    masks = [(n * 2**32 + noise.getrandbits(32)) // count - 2**31 for n in range((count + 1) // 2)]
+    per_row = next((n for n in (4, 2) if n * count <= _VALUES_PER_ROW), 1)
+    hashes = (_shingle_hash(data, F.least(at + 2 * n, last), chars) for n in range(per_row))
+    halves = {f"hash_{n}": F.shiftright(whole, 32).cast("int") for n, whole in enumerate(hashes)}
+    rows = (
         lines.select("line_id", _fixed_width(F.col("line")).alias("data"))
         .withColumn("last", _last_shingle(data, chars))
-        .withColumn("at", F.explode(F.sequence(F.lit(1), last, F.lit(2 * _SHINGLES_PER_ROW))))
-        .withColumns({name: value.cast("int") for name, value in hashes.items()})
-        .groupBy("line_id")
-        .agg(F.count_if(at == 1).alias("copies"), F.array(*bands).alias("buckets"))
+        .withColumn("at", F.explode(F.sequence(F.lit(1), last, F.lit(2 * per_row))))
+        .withColumns(halves)
     )
+    rows, extremes = _extremes(rows, [[f"{name} ^ {mask}" for name in halves] for mask in masks])
+    bands = (F.xxhash64(*extremes[n : count : similarity.bands]) for n in range(similarity.bands))
+    copies = F.count_if(at == 1).alias("copies")
+    return rows.groupBy("line_id").agg(copies, F.array(*bands).alias("buckets"))
 
 
 def shared_buckets(signed: DataFrame, hold: Hold) -> DataFrame:
@@ -119,15 +120,19 @@ def _few_pairs(members: DataFrame) -> DataFrame:
 
 
 def _stars(members: DataFrame, hold: Hold) -> DataFrame:
-    """Each line with the most central line that it shares a bucket with.
+    """Each line with the two most central lines that it shares a bucket with, often the same.
 
-    The original of a group has the most exact copies, and shares buckets with the most lines.
+    The original of near copies tends to have the most exact `copies`, and a bare template the
+    widest `reach`, the lines in its buckets.
     """
     reach = members.groupBy("line_id").agg(F.sum("lines").alias("reach"))
-    best = F.max(F.struct("copies", "reach", "line_id")).alias("centre")
-    centres = hold(members.join(reach, "line_id").groupBy("bucket").agg(best))
-    rays = members.join(centres, "bucket").groupBy("line_id").agg(F.max("centre").alias("centre"))
-    return _as_pairs(rays.where("line_id != centre.line_id"), "line_id", "centre.line_id")
+    centres = members.join(reach, "line_id").groupBy("bucket").agg(
+        F.max(F.struct("copies", "reach", "line_id")).alias("original"),
+        F.max(F.struct("reach", "copies", "line_id")).alias("template"),
+    )
+    both = F.explode(F.array(F.max("original")["line_id"], F.max("template")["line_id"]))
+    rays = members.join(hold(centres), "bucket").groupBy("line_id").agg(both.alias("centre"))
+    return _as_pairs(rays.where("line_id != centre"), "line_id", "centre")
 
 
 def _unsettled(members: DataFrame, components: DataFrame, hold: Hold) -> DataFrame:
@@ -151,36 +156,43 @@ def _prefix_pairs(lines: DataFrame, similarity: LineSimilarity, hold: Hold) -> D
     smaller = prefixes.where(left >= similarity.overlap(size, size)).selectExpr(
         "shingle", "component AS partner", "struct(line_id, size, left) AS smaller"
     )
-    partners = hold(smaller.groupBy("shingle", "partner").agg(F.min("smaller.size").alias("least")))
+    best_case = F.min("smaller.size").alias("least_size"), F.max("smaller.left").alias("most_left")
+    partners = hold(smaller.groupBy("shingle", "partner").agg(*best_case))
 
-    def fits(other_size: Column, overlap: Column) -> Column:
-        return (other_size <= size) & (overlap >= similarity.overlap(size, other_size))
+    def fits(other_size: str, other_left: str) -> Column:
+        needed = similarity.overlap(size, F.col(other_size))
+        return (F.col(other_size) <= size) & (F.least(left, other_left) >= needed)
 
     matches = (
         # Components meet before their lines do, so no pairs within a component are formed.
         prefixes.join(partners, "shingle")
-        .where(F.expr("component != partner") & fits(F.col("least"), left))
+        .where(F.expr("component != partner") & fits("least_size", "most_left"))
         .join(smaller, ["shingle", "partner"])
-        .where(fits(F.col("smaller.size"), F.least("left", "smaller.left")))
+        .where(fits("smaller.size", "smaller.left"))
     )
     return _as_pairs(matches, "line_id", "smaller.line_id").distinct()
 
 
 def _prefixes(lines: DataFrame, similarity: LineSimilarity, hold: Hold) -> DataFrame:
-    """Each line's rarest shared shingles, as far as enough are `left` to reach the threshold."""
+    """Each line's rarest shared shingles, as far as enough are `left` to reach the threshold.
+
+    Shingles that occur in just the same lines, as those of one phrase do, would name the same
+    pairs. They get one key, and only the first of them is listed.
+    """
     sets = hold(lines.select("line_id", "component", _shingle_set("line", similarity).alias("set")))
     uses = sets.select("line_id", F.explode("set").alias("shingle"))
-    commonness = F.shiftleft(F.floor(F.log2("count")), _KEY_HASH_BITS)
-    key = commonness + F.shiftrightunsigned("shingle", 64 - _KEY_HASH_BITS)
-    shared = hold(uses.groupBy("shingle").count().where("count > 1").select("shingle", key.alias("key")))
+    commonness = F.shiftleft(F.floor(F.log2(F.count("*"))), _KEY_HASH_BITS)
+    key = commonness + F.shiftrightunsigned(F.bit_xor(F.xxhash64("line_id")), 64 - _KEY_HASH_BITS)
+    shared = hold(uses.groupBy("shingle").agg(F.when(F.count("*") > 1, key).alias("key")).dropna())
     spare = F.size("keys") - at_least(similarity.threshold, F.col("size"))
     prefix = F.slice("keys", 1, F.greatest(spare + 1, F.lit(0)).cast("int"))
     return (
-        uses.join(shared, "shingle")
+        uses.join(broadcast_if_few(shared), "shingle")
         .groupBy("line_id")
         .agg(F.sort_array(F.collect_list("key")).alias("keys"))
         .join(sets.selectExpr("line_id", "component", "size(set) AS size"), "line_id")
         .select("*", F.posexplode(prefix).alias("place", "shingle"))
+        .where("NOT get(keys, place - 1) <=> shingle")
         .selectExpr("line_id", "component", "size", "shingle", "size(keys) - place AS left")
     )
 
@@ -193,7 +205,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) ->
     # As a generator's output, the sets are built once and not again for each use in the filter.
     compared = pairs.select("one", "other", F.inline(F.array(sets)).alias("ours", "theirs"))
     needed = similarity.overlap(F.size("ours"), F.size("theirs"))
-    return compared.where(F.size(F.array_intersect("ours", "theirs")) >= needed).select("one", "other")
+    shared = F.size(F.array_intersect("ours", "theirs"))
+    return compared.where(shared >= needed).select("one", "other")
 
 
 def _as_pairs(rows: DataFrame, *ends: str) -> DataFrame:
@@ -214,7 +227,7 @@ def _shingle_set(line: str, similarity: LineSimilarity) -> Column:
 
 def _fixed_width(line: Column) -> Column:
     """Two bytes a character. Cutting a string takes time in proportion to the place of the cut."""
-    return F.encode(F.make_valid_utf8(line), "UTF-16LE")
+    return F.coalesce(F.encode(F.make_valid_utf8(line), "UTF-16LE"), F.lit(b""))
 
 
 def _last_shingle(data: Column, chars: int) -> Column:
@@ -225,9 +238,23 @@ def _shingle_hash(data: Column, at: Column, chars: int) -> Column:
     return F.xxhash64(F.substring(data, at, F.lit(2 * chars)))
 
 
-def _least(values: list[Column]) -> Column:
-    """The least of never-null values by a tournament, which compiles to less than `least` does."""
-    if len(values) == 1:
-        return values[0]
-    one, other = _least(values[::2]), _least(values[1::2])
-    return F.call_function("if", one < other, one, other)
+def _extremes(rows: DataFrame, groups: list[list[str]]) -> tuple[DataFrame, list[Column]]:
+    """Aggregates for the least and the greatest of each group of expressions, and their input.
+
+    A group's values play a tournament, with a projection for each level. That compiles to local
+    variables, and is much faster than `least` and `greatest` or than nested conditions.
+    """
+    values = {f"v{g}_{n}": value for g, group in enumerate(groups) for n, value in enumerate(group)}
+    rows = rows.withColumns({name: F.expr(value) for name, value in values.items()})
+    size = len(groups[0])
+    fields = [
+        (sign, [f"v{g}_{n}" for n in range(size)]) for g in range(len(groups)) for sign in "<>"
+    ]
+    while size := size // 2:
+        winners = {}
+        for number, (sign, names) in enumerate(fields):
+            for n, (one, other) in enumerate(zip(names[:size], names[size:])):
+                names[n] = f"w{size}_{number}_{n}"
+                winners[names[n]] = F.expr(f"IF({one} {sign} {other}, {one}, {other})")
+        rows = rows.withColumns(winners)
+    return rows, [(F.min if sign == "<" else F.max)(names[0]) for sign, names in fields]
