@@ -1,23 +1,33 @@
-"""Exact nearest neighbours among sparse unit vectors, by a block-max inverted index.
+"""Exact nearest neighbours among sparse vectors, by a block-max inverted index.
 
 The vectors are numbered and cut into blocks. The postings of one term in one block form a *cell*,
 which knows its largest weight. Those maxima bound what any vector of a block can score, so a search
-reads the blocks in order of that bound and stops at the first that can't reach the results (Ding
-and Suel, 2011).
+reads the blocks in order of that bound and skips those that can't reach the results (Ding and Suel,
+2011). Many queries read a block together, which shares the work on their common terms.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
-from offermart.llm.arrays import ranges, runs
+from offermart.llm.arrays import offsets_of, portions, ranges, runs
 
 # Similarities are rounded, so that equal ones tie whatever the order of their sums.
 _DIGITS = 12
+_QUERIES_AT_ONCE = 1024
+# A matrix product does about so many multiplications in the time that one posting takes.
+_MATRIX_SPEEDUP = 400
+# Bounds the matrices' memory. The terms that find no room are summed posting by posting.
+_MATRIX_WIDTH = 2048
 
 
 class BlockMaxIndex:
-    """Built from the positive `weights` that the vectors numbered `owners` have for `terms`."""
+    """Built from the positive `weights` that the vectors numbered `owners` have for `terms`.
+
+    Similarity is the dot product, which for unit vectors is their cosine.
+    """
 
     def __init__(
         self,
@@ -29,59 +39,138 @@ class BlockMaxIndex:
     ):
         # Vectors with the same heaviest term share blocks, which keeps other blocks' bounds low.
         by_weight = np.lexsort((terms, -weights, owners))
-        heaviest = by_weight[runs(owners[by_weight])[0]]
-        layout = np.argsort(terms[heaviest], kind="stable")
-        self._owners = owners[heaviest][layout]
-        slots = np.argsort(layout)[np.searchsorted(owners[heaviest], owners)]
-
-        order = np.lexsort((slots, terms))
-        terms, (blocks, self._places) = terms[order], np.divmod(slots[order], block_size)
-        self._weights, self._block_size = weights[order], block_size
-        self._cell_starts, self._cell_sizes = runs(terms, blocks)
-        self._cell_blocks = blocks[self._cell_starts]
-        self._cell_maxima = np.maximum.reduceat(self._weights, self._cell_starts)
-        self._term_cells = np.searchsorted(terms[self._cell_starts], np.arange(vocabulary_size + 1))
+        starts, sizes = runs(owners[by_weight])
+        layout = np.argsort(terms[by_weight[starts]], kind="stable")
+        self._blocks = []
+        for first in range(0, len(layout), block_size):
+            members = layout[first : first + block_size]
+            entries = by_weight[ranges(starts[members], sizes[members])]
+            self._blocks.append(_Block(owners[entries], terms[entries], weights[entries]))
+        self._vocabulary_size = vocabulary_size
         self.blocks_read = 0
 
+    def extend(self, other: BlockMaxIndex) -> None:
+        """Add the vectors of `other`, which have the same vocabulary and numbers of their own."""
+        self._blocks += other._blocks
+
     def nearest(
         self, terms: np.ndarray, weights: np.ndarray, count: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers and cosines of up to `count` vectors that share a term with the query.
+        """The numbers and similarities of up to `count` vectors that share a term with the query.
 
         The most similar comes first, and of equally similar ones that with the smaller number.
         """
-        cell_counts = self._term_cells[terms + 1] - self._term_cells[terms]
-        cells, factors = ranges(self._term_cells[terms], cell_counts), weights.repeat(cell_counts)
-        bounds = np.bincount(self._cell_blocks[cells], factors * self._cell_maxima[cells])
-        waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
-
-        owners, cosines, at_once = np.empty(0, np.int64), np.empty(0), 4
-        while len(waiting):
-            blocks, waiting, at_once = waiting[:at_once], waiting[at_once:], 4 * at_once
-            found = self._score(blocks, len(bounds), cells, factors)
-            owners, cosines = np.append(owners, found[0]), np.append(cosines, found[1])
-            if len(cosines) >= count:
-                floor = np.partition(cosines, -count)[-count]
-                owners, cosines = owners[cosines >= floor], cosines[cosines >= floor]
-                waiting = waiting[bounds[waiting] >= floor - 10.0**-_DIGITS]
-        best = np.lexsort((owners, -cosines))[:count]
-        return owners[best], cosines[best]
-
-    def _score(
-        self, blocks: np.ndarray, block_count: int, cells: np.ndarray, factors: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The vectors of `blocks` that have one of the query's `cells`, with their cosines."""
-        self.blocks_read += len(blocks)
-        turns = np.full(block_count, -1)
-        turns[blocks] = np.arange(len(blocks))
-        turns = turns[self._cell_blocks[cells]]
-        wanted = np.flatnonzero(turns >= 0)
-        sizes = self._cell_sizes[cells[wanted]]
-        postings = ranges(self._cell_starts[cells[wanted]], sizes)
-        cosines = np.bincount(
-            (turns[wanted] * self._block_size).repeat(sizes) + self._places[postings],
-            factors[wanted].repeat(sizes) * self._weights[postings],
-        )
-        hits = cosines.nonzero()[0]
-        turns, places = np.divmod(hits, self._block_size)
-        return self._owners[blocks[turns] * self._block_size + places], cosines[hits].round(_DIGITS)
+        return next(self.search(np.zeros(len(terms), np.int64), terms, weights, 1, count))
+
+    def search(
+        self, queries: np.ndarray, terms: np.ndarray, weights: np.ndarray, total: int, count: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """What `nearest` gives for each of `total` queries, whose entries are sorted by query."""
+        for first in range(0, total, _QUERIES_AT_ONCE):
+            size = min(_QUERIES_AT_ONCE, total - first)
+            part = slice(*np.searchsorted(queries, [first, first + size]))
+            yield from self._search(queries[part] - first, terms[part], weights[part], size, count)
+
+    def _search(
+        self, queries: np.ndarray, terms: np.ndarray, weights: np.ndarray, total: int, count: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        used = np.zeros(self._vocabulary_size, bool)
+        used[terms] = True
+        distinct, terms = np.flatnonzero(used), np.cumsum(used)[terms] - 1
+        cells = [block.cells_of(distinct) for block in self._blocks]
+        bounds = np.zeros((len(cells), total))
+        for n, block in enumerate(self._blocks):
+            bounds[n] = np.bincount(queries, weights * block.maxima[cells[n]][terms], total)
+
+        best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        floors = np.zeros(total)
+        for n in np.argsort(-bounds.sum(axis=1)):
+            block, reading = self._blocks[n], bounds[n] > _just_under(floors)
+            readers = np.flatnonzero(reading)
+            if not len(readers):
+                continue
+            self.blocks_read += len(readers)
+            wanted = np.flatnonzero(reading[queries] & (cells[n] > 0)[terms])
+            rows = (np.cumsum(reading) - 1)[queries[wanted]]
+            scores = block.scores(rows, cells[n][terms[wanted]], weights[wanted], len(readers))
+            least = floors[readers]
+            if scores.shape[1] > count:
+                least[least == 0] = np.partition(scores[least == 0], -count)[:, -count]
+            rows, places = np.nonzero(scores > _just_under(least)[:, None])
+            found = readers[rows], block.owners[places], scores[rows, places].round(_DIGITS)
+
+            askers, owners, similarities = map(np.concatenate, zip(best, found))
+            order = np.lexsort((owners, -similarities, askers))
+            starts, sizes = runs(askers[order])
+            lasts = order[starts[sizes >= count] + count - 1]
+            floors[askers[lasts]] = similarities[lasts]
+            kept = order[ranges(starts, np.minimum(sizes, count))]
+            best = askers[kept], owners[kept], similarities[kept]
+        cuts = np.searchsorted(best[0], np.arange(1, total))
+        return zip(np.split(best[1], cuts), np.split(best[2], cuts))
+
+
+class _Block:
+    """The postings of some vectors by term, each a code for a vector and one of its weights.
+
+    Cell 0 is empty, and stands for all terms that the block doesn't have.
+    """
+
+    def __init__(self, owners: np.ndarray, terms: np.ndarray, weights: np.ndarray):
+        order = np.argsort(terms, kind="stable")
+        starts, sizes = runs(terms[order])
+        self.owners, places = np.unique(owners, return_inverse=True)
+        self.maxima = np.append(0, np.maximum.reduceat(weights[order], starts))
+        levels, ranks = np.unique(weights, return_inverse=True)
+        pairs, codes = np.unique(places * len(levels) + ranks, return_inverse=True)
+        self._places, self._weights = _narrow(pairs // len(levels)), levels[pairs % len(levels)]
+        self._codes = _narrow(codes)[order]
+        self._terms = _narrow(terms[order[starts]])
+        self._offsets = _narrow(offsets_of(np.append(0, sizes)))
+
+    def cells_of(self, terms: np.ndarray) -> np.ndarray:
+        cells = np.searchsorted(self._terms, terms, "right")
+        return np.where(self._terms[cells - 1] == terms, cells, 0)
+
+    def scores(
+        self, rows: np.ndarray, cells: np.ndarray, factors: np.ndarray, total: int
+    ) -> np.ndarray:
+        """The similarity of each of `total` queries, as rows, to each vector of the block."""
+        offsets, width = self._offsets.astype(np.int64), len(self.owners)
+        # An unpickled array has its own copy of the type, which takes `add.at` off its fast path.
+        sizes, levels = np.diff(offsets), self._weights.view(np.float64)
+
+        def postings(some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            codes = self._codes.take(ranges(offsets[some], sizes[some])).astype(np.intp)
+            return self._places.take(codes), levels.take(codes)
+
+        savings = (np.bincount(cells, minlength=len(sizes)) - 1) * sizes
+        common = np.flatnonzero(savings * _MATRIX_SPEEDUP > total * width)
+        common = common[np.argsort(-savings[common])[:_MATRIX_WIDTH]]
+        columns = np.full(len(sizes), -1, np.int16)
+        columns[common] = np.arange(len(common))
+        columns = columns[cells]
+        dense, sparse = np.flatnonzero(columns >= 0), np.flatnonzero(columns < 0)
+
+        asked, stored = np.zeros((total, len(common))), np.zeros((len(common), width))
+        asked.ravel()[rows[dense] * len(common) + columns[dense]] = factors[dense]
+        places, weights = postings(common)
+        stored.ravel()[(np.arange(len(common)) * width).repeat(sizes[common]) + places] = weights
+        scores = asked @ stored
+
+        firsts, cells, factors = rows[sparse] * width, cells[sparse], factors[sparse]
+        repeats = sizes[cells]
+        # Portions of this size stay in the processor's cache.
+        for part in portions(repeats, 1 << 15):
+            places, weights = postings(cells[part])
+            weights *= factors[part].repeat(repeats[part])
+            np.add.at(scores.ravel(), firsts[part].repeat(repeats[part]) + places, weights)
+        return scores
+
+
+def _just_under(similarities: np.ndarray) -> np.ndarray:
+    return np.maximum(similarities - 10.0**-_DIGITS, 0)
+
+
+def _narrow(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype(np.min_scalar_type(numbers.max()))

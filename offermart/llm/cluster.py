@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import io
+import pickle
 import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from pathlib import Path
+from typing import Any
+from weakref import WeakKeyDictionary
 
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from offermart import files
@@ -18,6 +23,31 @@ Hold = Callable[[DataFrame], DataFrame]
 
 _FREE_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _shipped_to: set[str] = set()
+_broadcasts: WeakKeyDictionary[Any, dict[str, Broadcast]] = WeakKeyDictionary()
+
+
+class Packed:
+    """A value in compressed form. Pickled and loaded again, it turns back into the value itself."""
+
+    def __init__(self, value: Any):
+        sink = pa.BufferOutputStream()
+        with pa.CompressedOutputStream(sink, "zstd") as stream:
+            pickle.dump(value, stream)
+        self._content = sink.getvalue().to_pybytes()
+
+    def __reduce__(self) -> tuple:
+        return _unpacked, (self._content,)
+
+
+def share(spark: SparkSession, value: Any) -> Broadcast:
+    """Broadcast an object that no longer changes, compressed and only once per application.
+
+    Every broadcast leaves a copy on each executor's disk.
+    """
+    context, sent = spark.sparkContext, _broadcasts.setdefault(value, {})
+    if context.applicationId not in sent:
+        sent[context.applicationId] = context.broadcast(Packed(value))
+    return sent[context.applicationId]
 
 
 @contextmanager
@@ -49,3 +79,8 @@ def ship_library(spark: SparkSession) -> None:
         stream.close()
     context.addPyFile(system.makeQualified(location).toUri().toString())
     _shipped_to.add(context.applicationId)
+
+
+def _unpacked(content: bytes) -> Any:
+    with pa.CompressedInputStream(pa.BufferReader(content), "zstd") as stream:
+        return pickle.load(stream)

@@ -7,7 +7,7 @@ stems, its beginnings of several lengths, which let an unseen form of a word mat
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offermart.llm.arrays import as_bytes, offsets_of, portions, ranges, runs
+from offermart.llm.arrays import as_bytes, offsets_of, portions, ranges, runs, slabs
+from offermart.llm.cluster import Packed
 
 SLAB_BYTES = 4 << 20
 STEM_CHARS = range(3, 9)
@@ -23,17 +24,37 @@ STEM_CHARS = range(3, 9)
 _NOT_WORD = r"[^\pL\pM\pN]+"
 
 
-class Vocabulary(NamedTuple):
-    """The terms that span a vector space, and their inverse document frequencies."""
+@dataclass(frozen=True, eq=False)
+class Vocabulary:
+    """The terms that span a vector space, and the weights by which their frequencies count.
+
+    Attributes:
+        stressed: Which terms a long text must not drown. Where a text has both kinds, their part of
+            its vector is `stress` times as long as the part of the others.
+    """
 
     terms: pa.Array
-    idf: np.ndarray
+    weights: np.ndarray
+    stressed: np.ndarray
+    stress: float
+
+    def frequencies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text numbers, terms and logarithmic frequencies, which `weights` make unit vectors.
 
-    def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Unit vectors with logarithmic term frequency, as text numbers, terms and weights."""
+        A text has few distinct frequencies, so they take less room than its vector.
+        """
         owners, terms, counts, _ = count_terms(texts, self.terms)
-        weights = (1 + np.log(counts)) * self.idf[terms]
-        return owners, terms, weights / np.sqrt(np.bincount(owners, weights**2))[owners]
+        values, stressed = 1 + np.log(counts), self.stressed[terms]
+        parts = 2 * owners + stressed
+        squares = np.bincount(parts, (values * self.weights[terms]) ** 2, 2 * len(texts))
+        shares = (squares > 0).reshape(-1, 2) * [1, self.stress**2]
+        shares = shares / np.maximum(shares.sum(axis=1, keepdims=True), np.finfo(float).tiny)
+        return owners, terms, values * np.sqrt(shares.ravel()[parts] / squares[parts])
+
+    def queries(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Vectors whose dot product with another text's `frequencies` is the cosine of the two."""
+        owners, terms, values = self.frequencies(texts)
+        return owners, terms, values * self.weights[terms] ** 2
 
 
 def count_terms(
@@ -47,8 +68,9 @@ def count_terms(
     split = pc.ascii_split_whitespace(texts.cast(pa.string()))
     tokens = split.flatten().dictionary_encode()
     sources, found = _terms_of(tokens.dictionary)
-    known = found.unique() if known is None else known
-    numbers = pc.index_in(found, known).fill_null(-1).to_numpy()
+    found = found.dictionary_encode()
+    known = found.dictionary if known is None else known
+    numbers = _places_in(known, found.dictionary)[found.indices.to_numpy()]
     sources, numbers = sources[numbers >= 0], numbers[numbers >= 0]
     numbers = numbers[np.argsort(sources, kind="stable")]
     yields = np.bincount(sources, minlength=len(tokens.dictionary))
@@ -62,13 +84,13 @@ def count_terms(
     return pairs[firsts] >> 32, pairs[firsts] & 0xFFFFFFFF, counts, known
 
 
-def document_frequencies(rows: DataFrame, known: pa.Array | None = None) -> DataFrame:
+def document_frequencies(rows: DataFrame) -> DataFrame:
     """Per `term`, the rows whose `text` has it, as `documents`, and the sum of their `label`."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in portions(np.diff(as_bytes(batch["text"])[1]), SLAB_BYTES):
-                owners, numbers, _, terms = count_terms(batch["text"][part], known)
+                owners, numbers, _, terms = count_terms(batch["text"][part])
                 positive = batch["label"][part].to_numpy()[owners] == 1
                 documents = np.bincount(numbers, minlength=len(terms))
                 positives = np.bincount(numbers[positive], minlength=len(terms))
@@ -83,6 +105,33 @@ def document_frequencies(rows: DataFrame, known: pa.Array | None = None) -> Data
     )
 
 
+def inverse_frequencies(rows: DataFrame, terms: pa.Array) -> np.ndarray:
+    """The smoothed inverse document frequency of each of `terms` in the `text` of `rows`."""
+    known = rows.sparkSession.sparkContext.broadcast(Packed(terms))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        documents = np.zeros(len(known.value), np.int64)
+        for batch in batches:
+            for slab in slabs(batch["text"], SLAB_BYTES):
+                np.add.at(documents, count_terms(slab, known.value)[1], 1)
+        numbers = np.flatnonzero(documents)
+        yield pa.record_batch({"number": numbers, "documents": documents[numbers]})
+
+    partial_counts = rows.select("text").mapInArrow(count, "number long, documents long")
+    counts = partial_counts.groupBy("number").agg(F.sum("documents").alias("documents")).toArrow()
+    documents = np.zeros(len(terms))
+    documents[counts["number"].to_numpy()] = counts["documents"].to_numpy()
+    return 1 + np.log((1 + rows.count()) / (1 + documents))
+
+
+def _places_in(known: pa.Array, distinct: pa.Array) -> np.ndarray:
+    """Where each of `distinct` is in `known`, or -1. Spares a hash table of all `known`."""
+    matches = pc.index_in(known, distinct).fill_null(-1).to_numpy()
+    places = np.full(len(distinct), -1, np.int32)
+    places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+    return places
+
+
 def _terms_of(tokens: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """All terms of the tokens, each with the number of its token."""
     split = pc.split_pattern_regex(pc.utf8_lower(tokens), _NOT_WORD)

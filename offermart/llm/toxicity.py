@@ -1,34 +1,41 @@
 """Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine.
 
-A few words make a text toxic, and on the full vocabulary its topic would decide who its neighbours
-are. So the vector space has only the terms that the examples show to go with the label, as is usual
-for nearest-neighbour text classifiers (Yang and Pedersen, 1997).
+Every term of the examples is indexed. A few words make a text toxic, though, and with plain weights
+its topic would decide who its neighbours are. So a term that the examples show to go with the label
+weighs more, by the strength of that association (Debole and Sebastiani, 2003). Such terms get a
+fixed share of a text's vector, so that one insult still shows among any number of other words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from offermart.llm.arrays import as_bytes, offsets_of, portions, slabs
+from offermart.llm.arrays import offsets_of, portions, slabs
 from offermart.llm.block_max import BlockMaxIndex
-from offermart.llm.cluster import ship_library
+from offermart.llm.cluster import Packed, share, ship_library, workspace
 from offermart.llm.documents import text_or_empty
 from offermart.llm.examples import labelled_sample
-from offermart.llm.terms import SLAB_BYTES, Vocabulary, document_frequencies
-from offermart.operators.staging import staged
+from offermart.llm.terms import SLAB_BYTES, Vocabulary, document_frequencies, inverse_frequencies
 
 _VERDICT = "score double, evidence array<struct<doc_id: long, label: int, similarity: double>>"
 # Added to every distance, so that an identical example doesn't get an infinite vote.
 _LEAST_DISTANCE = 0.25
-# How many times as common in toxic examples a term has to be. In a large sample even stop words
-# lean one way significantly, and their postings would put every block into every search.
+# How many times as common in toxic examples a term has to be to weigh more. In a large sample even
+# stop words lean one way significantly.
 _LEAST_LIFT = 2
+# Between texts that have both kinds, such terms make nine tenths of a cosine and the others a tenth.
+_STRESS = 3
+_BLOCK_EXAMPLES = 2048
+# A task that searches also holds the index, which leaves less room for its texts.
+_QUERY_BYTES = SLAB_BYTES // 2
 
 
 @dataclass(frozen=True)
@@ -52,8 +59,7 @@ class ToxicityModel:
 
     def judge(self, texts: pa.Array) -> pa.Array:
         """The score and the evidence of each text."""
-        vectors = _rows(*self.vocabulary.vectors(texts), len(texts))
-        found = [self.index.nearest(*vector, self.neighbours) for vector in vectors]
+        found = list(self._search(texts, self.neighbours))
         scores = np.interp([self.vote(*nearest) for nearest in found], *self.curve)
         examples, cosines = map(np.concatenate, zip(*found))
         evidence = pa.StructArray.from_arrays(
@@ -64,6 +70,19 @@ class ToxicityModel:
         columns = [pa.array(scores), pa.ListArray.from_arrays(offsets, evidence)]
         return pa.StructArray.from_arrays(columns, ["score", "evidence"])
 
+    def votes_of_others(self, doc_ids: np.ndarray, texts: pa.Array) -> Iterator[float]:
+        """The vote on each of the given examples, with that example left out."""
+        count, parts = self.neighbours, slabs(texts, _QUERY_BYTES)
+        found = (one for slab in parts for one in self._search(slab, count + 1))
+        for doc_id, (nearest, cosines) in zip(doc_ids, found, strict=True):
+            others = np.flatnonzero(self.doc_ids[nearest] != doc_id)[:count]
+            yield self.vote(nearest[others], cosines[others])
+
+    def _search(self, texts: pa.Array, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        queries = self.vocabulary.queries(texts)
+        pa.default_memory_pool().release_unused()
+        return self.index.search(*queries, len(texts), count)
+
 
 def fit_toxicity(
     docs: DataFrame,
@@ -71,7 +90,6 @@ def fit_toxicity(
     label_column: str = "toxic",
     neighbours: int = 15,
     max_examples: int = 20_000,
-    max_terms: int = 2048,
     min_association: float = 20.0,
 ) -> ToxicityModel:
     """Index a sample of the documents that `labels` marks 0 or 1, and calibrate their votes.
@@ -81,49 +99,41 @@ def fit_toxicity(
     no document are ignored. Without any, the model gives every text 0.5.
 
     Args:
-        max_examples: The most documents in the sample.
-        max_terms: The most terms in the vocabulary. With `max_examples` it bounds the model, which
-            every executor holds.
-        min_association: The least likelihood ratio statistic (G) between a term and label 1. The
-            default is reached by chance about once in 100,000 terms.
+        max_examples: The most documents in the sample. The model, which every executor holds, grows
+            with the distinct words of each.
+        min_association: The likelihood ratio statistic (G) between a term and label 1 from which
+            the term's weight is multiplied by G. The default is reached by chance about once in
+            100,000 terms. All other terms keep their TF-IDF weight.
     """
-    if min(neighbours, max_examples, max_terms) < 1:
-        raise ValueError("neighbours, max_examples and max_terms must be positive")
+    if min(neighbours, max_examples) < 1:
+        raise ValueError("neighbours and max_examples must be positive")
     ship_library(docs.sparkSession)
     sample = labelled_sample(docs, labels, label_column, max_examples).withColumn("text", _text())
-    with staged(sample) as sample:
-        examples = sample.select("doc_id", "label").toArrow().sort_by("doc_id")
+    with workspace(docs.sparkSession) as hold:
+        sample = hold(sample)
+        examples = _described(sample).toArrow().sort_by("doc_id")
         doc_ids, marks = examples["doc_id"].to_numpy(), examples["label"].to_numpy()
-        terms = _telling_terms(sample, len(marks), int(marks.sum()), max_terms, min_association)
-        vocabulary = Vocabulary(terms, _inverse_frequencies(docs, terms))
-        postings = _postings(sample, vocabulary).toArrow()
-    postings = postings.sort_by([("doc_id", "ascending"), ("term", "ascending")])
-    ids, *entries = (column.to_numpy() for column in postings.columns)
-    vectors = np.searchsorted(doc_ids, ids), *entries
-    index = BlockMaxIndex(*vectors, len(terms))
-    model = ToxicityModel(vocabulary, index, doc_ids, marks, neighbours)
-
-    votes = []
-    for itself, vector in enumerate(_rows(*vectors, len(marks))):
-        nearest, cosines = index.nearest(*vector, neighbours + 1)
-        others = np.flatnonzero(nearest != itself)[:neighbours]
-        votes.append(model.vote(nearest[others], cosines[others]))
-    return replace(model, curve=isotonic_curve(np.array(votes), marks)) if votes else model
+        terms, emphasis = _emphasis(sample, len(marks), int(marks.sum()), min_association)
+        idf = inverse_frequencies(docs.select(_text().alias("text")), terms)
+        vocabulary = Vocabulary(terms, idf * emphasis, emphasis > 1, _STRESS)
+        blocks = _in_blocks(sample, examples)
+        model = ToxicityModel(vocabulary, _index(blocks, vocabulary), doc_ids, marks, neighbours)
+        return _calibrated(model, blocks) if len(marks) else model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """`docs` with `score`, the chance that the whole text is toxic, and `evidence` for it.
 
     The evidence is the nearest examples' `doc_id`, `label` and `similarity`, the nearest first and
-    ties by id. A text without any term of the vocabulary, such as a null or empty one, has none,
-    and scores as the examples without a toxic neighbour do. Rows are scored without a shuffle.
+    ties by id. Only a text that shares no term with any example, such as a null or empty one, has
+    none, and scores as the examples without a toxic neighbour do. Scoring needs no shuffle.
     """
     ship_library(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = _for_tasks(docs.sparkSession, model)
 
     @F.arrow_udf(_VERDICT)
     def judge(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([shared.value.judge(slab) for slab in slabs(texts, SLAB_BYTES)])
+        return pa.concat_arrays([shared().judge(slab) for slab in slabs(texts, _QUERY_BYTES)])
 
     verdict = judge(_text())
     return docs.withColumns({"score": verdict["score"], "evidence": verdict["evidence"]})
@@ -146,10 +156,10 @@ def _text() -> Column:
     return F.make_valid_utf8(text_or_empty())
 
 
-def _telling_terms(
-    sample: DataFrame, examples: int, toxic: int, max_terms: int, min_association: float
-) -> pa.Array:
-    """The terms that are most clearly more frequent in toxic examples than in the others."""
+def _emphasis(
+    sample: DataFrame, examples: int, toxic: int, min_association: float
+) -> tuple[pa.Array, np.ndarray]:
+    """All terms of the examples, with G for those that clearly lean toxic and 1 for the others."""
 
     def likelihood(hits: Column, trials: Column) -> Column:
         parts = (F.when(n > 0, n * F.log(n / trials)).otherwise(0) for n in (hits, trials - hits))
@@ -159,36 +169,71 @@ def _telling_terms(
     apart = likelihood(positives, documents) + likelihood(toxic - positives, examples - documents)
     association = 2 * (apart - likelihood(F.lit(toxic), F.lit(examples)))
     leans = positives * (examples - toxic) > _LEAST_LIFT * (documents - positives) * toxic
-    best = (
-        document_frequencies(sample)
-        .where(leans & (association >= min_association))
-        .orderBy(association.desc(), "term")
-        .take(max_terms)
-    )
-    return pa.array(sorted(row.term for row in best), pa.string())
-
-
-def _inverse_frequencies(docs: DataFrame, terms: pa.Array) -> np.ndarray:
-    texts = docs.select(_text().alias("text"), F.lit(0).alias("label"))
-    counts = dict(document_frequencies(texts, terms).select("term", "documents").collect())
-    documents = np.array([counts[term] for term in terms.to_pylist()])
-    return 1 + np.log((1 + docs.count()) / (1 + documents))
-
-
-def _postings(sample: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in portions(np.diff(as_bytes(batch["text"])[1]), SLAB_BYTES):
-                owners, terms, weights = vocabulary.vectors(batch["text"][part])
-                doc_ids = batch["doc_id"][part].take(owners)
-                yield pa.record_batch({"doc_id": doc_ids, "term": terms, "weight": weights})
-
-    return sample.mapInArrow(weigh, "doc_id long, term long, weight double")
-
-
-def _rows(
-    owners: np.ndarray, terms: np.ndarray, weights: np.ndarray, count: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The terms and weights of each of `count` vectors, whose entries are sorted by owner."""
-    bounds = np.searchsorted(owners, np.arange(count + 1)).tolist()
-    return ((terms[start:end], weights[start:end]) for start, end in zip(bounds, bounds[1:]))
+    telling = F.when(leans & (association >= min_association), association)
+    emphasis = F.greatest(telling, F.lit(1.0)).alias("emphasis")
+    found = document_frequencies(sample).select("term", emphasis).toArrow().sort_by("term")
+    return found["term"].combine_chunks().cast(pa.string()), found["emphasis"].to_numpy()
+
+
+def _described(sample: DataFrame) -> DataFrame:
+    """Each example's `doc_id`, `label`, `size` in bytes and most frequent `word`."""
+
+    @F.arrow_udf("string")
+    def commonest(texts: pa.Array) -> pa.Array:
+        counts = (Counter(text.as_py().split()) for text in texts)
+        return pa.array([max(own, key=own.get, default="") for own in counts], pa.string())
+
+    size, word = F.octet_length("text").alias("size"), commonest("text").alias("word")
+    return sample.select("doc_id", "label", size, word)
+
+
+def _in_blocks(sample: DataFrame, examples: pa.Table) -> GroupedData:
+    """The sample in groups of about a slab, with each row's `number` in `examples`.
+
+    Texts with the same most frequent word tend to be in one language. A block of them has fewer
+    distinct terms, and is searched faster.
+    """
+    words = examples["word"].combine_chunks().dictionary_encode().indices.to_numpy()
+    numbers = np.lexsort((words, -np.bincount(words)[words]))
+    sizes = np.maximum(examples["size"].to_numpy()[numbers], SLAB_BYTES // _BLOCK_EXAMPLES)
+    blocks = np.zeros(len(numbers), np.int32)
+    for block, part in enumerate(portions(sizes, SLAB_BYTES)):
+        blocks[part] = block
+    layout = {"doc_id": examples["doc_id"].take(numbers), "number": numbers, "block": blocks}
+    layout = sample.sparkSession.createDataFrame(pa.table(layout))
+    placed = sample.join(F.broadcast(layout), "doc_id")
+    return placed.repartitionById(int(blocks.max(initial=0)) + 1, "block").groupBy("block")
+
+
+def _index(blocks: GroupedData, vocabulary: Vocabulary) -> BlockMaxIndex:
+    """The index of all examples. Tasks build its blocks, so the postings arrive already packed."""
+    shared, size = share(blocks.session, vocabulary), len(vocabulary.terms)
+
+    def build(rows: pa.Table) -> pa.Table:
+        owners, *entries = shared.value.frequencies(rows["text"].combine_chunks())
+        part = BlockMaxIndex(rows["number"].to_numpy()[owners], *entries, size, _BLOCK_EXAMPLES)
+        return pa.table({"part": [pickle.dumps(Packed(part))]})
+
+    index = BlockMaxIndex(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), size)
+    for part in blocks.applyInArrow(build, "part binary").toArrow()["part"]:
+        index.extend(pickle.loads(part.as_py()))
+    return index
+
+
+def _for_tasks(spark: SparkSession, model: ToxicityModel) -> Callable[[], ToxicityModel]:
+    """A small function that gives tasks the model. Calibration and scoring share its index."""
+    vocabulary, index = share(spark, model.vocabulary), share(spark, model.index)
+    rest = model.doc_ids, model.labels, model.neighbours, model.curve
+    return lambda: ToxicityModel(vocabulary.value, index.value, *rest)
+
+
+def _calibrated(model: ToxicityModel, blocks: GroupedData) -> ToxicityModel:
+    shared = _for_tasks(blocks.session, model)
+
+    def vote(rows: pa.Table) -> pa.Table:
+        doc_ids, texts = rows["doc_id"].to_numpy(), rows["text"].combine_chunks()
+        votes = np.fromiter(shared().votes_of_others(doc_ids, texts), float)
+        return pa.table({"vote": votes, "label": rows["label"]})
+
+    votes = blocks.applyInArrow(vote, "vote double, label int").toArrow()
+    return replace(model, curve=isotonic_curve(*(column.to_numpy() for column in votes.columns)))

@@ -24,11 +24,21 @@ def terms_of(text):
     return Counter(words + [f"{w[:n]}*" for w in words for n in STEM_CHARS if len(w) >= n])
 
 
+def emphasis_of(toxic_with, clean_with, toxic, clean):
+    table = np.array([[toxic_with, clean_with], [toxic - toxic_with, clean - clean_with]])
+    expected = np.outer(table.sum(axis=1), table.sum(axis=0)) / table.sum()
+    g = 2 * sum(n * math.log(n / mean) for n, mean in zip(table.flat, expected.flat) if n)
+    return g if g >= 20 and toxic_with / toxic > 2 * clean_with / clean else 1
+
+
+def unit(vectors):
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+
+
 def sparse_unit_vectors(noise, count, terms):
     shares = 0.3 / (1 + np.arange(terms)) ** 0.7
     vectors = noise.integers(1, 4, (count, terms)) * (noise.random((count, terms)) < shares)
-    vectors = vectors * -np.log(shares)
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    return unit(vectors * -np.log(shares))
 
 
 def test_the_index_finds_the_exact_neighbours_and_skips_blocks():
@@ -45,6 +55,19 @@ def test_the_index_finds_the_exact_neighbours_and_skips_blocks():
     assert index.blocks_read < 0.25 * len(queries) * len(stored) / 16
 
 
+@pytest.mark.parametrize("block_size", [5, 300])
+def test_queries_searched_together_find_the_exact_neighbours(block_size):
+    noise = np.random.default_rng(2)
+    stored, queries = sparse_unit_vectors(noise, 700, 900), sparse_unit_vectors(noise, 1100, 900)
+    queries[[0, -1]] = 0
+    index = BlockMaxIndex(*stored.nonzero(), stored[stored > 0], 900, block_size)
+    results = index.search(*queries.nonzero(), queries[queries > 0], len(queries), 7)
+    for cosines, (found, similarities) in zip((queries @ stored.T).round(12), results, strict=True):
+        expected = [n for n in np.argsort(-cosines, kind="stable")[:7] if cosines[n] > 0]
+        assert found.tolist() == expected
+        assert similarities == pytest.approx(cosines[expected])
+
+
 def test_terms_are_words_and_stems_in_lower_case():
     texts = ["  One, TWO-two; “Étoile”étoiles 42 ", "", "?!", "one"]
     owners, numbers, counts, terms = count_terms(pa.array(texts))
@@ -79,18 +102,31 @@ def test_scores_and_evidence_come_from_the_nearest_examples(spark):
     assert all(0 < score < 1 for score, _ in found.values())
 
     counts = {n: terms_of(text) for n, text in texts.items()}
-    idf = {
-        term: 1 + math.log((1 + len(texts)) / (1 + sum(term in own for own in counts.values())))
-        for term in model.vocabulary.terms.to_pylist()
-    }
+    anywhere = Counter(term for own in counts.values() for term in own)
+    clean, toxic = (Counter(t for n, m in marks if m == mark for t in counts[n]) for mark in (0, 1))
+    assert model.vocabulary.terms.to_pylist() == sorted(clean | toxic)
+    idf = {t: 1 + math.log((1 + len(texts)) / (1 + anywhere[t])) for t in clean | toxic}
     weights = [[own[t] and (1 + math.log(own[t])) * idf[t] for t in idf] for own in counts.values()]
-    vectors = weights / np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1e-9)
+    emphasis = np.array([emphasis_of(toxic[t], clean[t], 40, 160) for t in idf])
+    weights = weights * emphasis
+    vectors = unit(3 * unit(weights * (emphasis > 1)) + unit(weights * (emphasis == 1)))
     for n, (_, evidence) in found.items():
         cosines = (vectors[:200] @ vectors[n]).round(12)
         nearest = [m for m in np.argsort(-cosines, kind="stable")[:5] if cosines[m] > 0]
         assert evidence == [(*marks[m], pytest.approx(cosines[m])) for m in nearest]
 
 
+def test_a_copy_of_an_example_finds_it_without_any_telling_word(spark):
+    texts = {n: f"{prose(n, 40)} {INSULTS[0] if n and n % 5 == 0 else ''}" for n in range(100)}
+    docs = documents(spark, texts | {100: texts[0], 101: texts[1]})
+    model = fit_toxicity(docs, labels(spark, [(n, int(n % 5 == 0)) for n in texts], "toxic"))
+    found = by_id(score_toxicity(docs, model), "score", "evidence")
+    assert found[100][1][:1] == [(0, 1, pytest.approx(1))]
+    assert found[101][1][:1] == [(1, 0, pytest.approx(1))]
+    assert found[101][0] < 0.3 <= found[100][0]
+    assert all(found[n][1][0][0] == n for n in texts)
+
+
 def test_the_sample_is_bounded_and_one_label_alone_gives_its_share(spark):
     docs = documents(spark, {n: prose(n, 5) for n in range(30)})
     model = fit_toxicity(docs, labels(spark, [(n, 0) for n in range(30)], "toxic"), max_examples=9)
