@@ -36,18 +36,20 @@ class LineSimilarity:
     """When two lines are duplicates, and how hard to look for them.
 
     Two lines of similarity s share a bucket with chance 1 - (1 - s^band_rows)^bands. By default
-    that is 98.6% at the threshold and 99.96% at 0.9. The more lines there are, the more band rows
+    that is 98.7% at the threshold and 99.99% at 0.9. The more lines there are, the more band rows
     it takes to keep chance meetings rare, and then more bands to keep that recall.
 
     Attributes:
-        shingle_chars: The UTF-16 characters of a shingle. A shorter line is one shingle.
+        shingle_chars: The UTF-16 characters of a shingle. A shorter line is one shingle. At the
+            default threshold, a line stays similar after one changed character in its middle from
+            ten times this length on.
         threshold: The least Jaccard similarity of two lines' sets of shingles.
     """
 
-    shingle_chars: int = 10
+    shingle_chars: int = 5
     threshold: float = 0.8
-    bands: int = 6
-    band_rows: int = 3
+    bands: int = 11
+    band_rows: int = 5
 
     def __post_init__(self):
         if min(self.shingle_chars, self.bands, self.band_rows) < 1 or not 0 < self.threshold <= 1:

@@ -106,12 +106,12 @@ def containments(texts: Texts, items: Texts, threshold: str = "0.8") -> dict[tup
     return found
 
 
-def line_similarity(one: str, other: str, size: int = 10) -> Fraction:
+def line_similarity(one: str, other: str, size: int = 5) -> Fraction:
     ours, theirs = (set(windows(line, size) or [line]) for line in (one, other))
     return Fraction(len(ours & theirs), len(ours | theirs))
 
 
-def duplicate_lines(texts: Texts, size: int = 10) -> dict[int, list[int]]:
+def duplicate_lines(texts: Texts, size: int = 5) -> dict[int, list[int]]:
     lines = {doc: (texts[doc] or "").split("\n") for doc in sorted(texts)}
     shingles = {
         line: set(

@@ -41,10 +41,18 @@ def test_the_first_line_of_each_component_stays(spark):
     assert all(removed or text == texts[doc] for doc, (removed, text) in found.items())
 
 
+def test_short_lines_that_differ_in_one_character_or_word_are_near_copies(spark):
+    short, sentence = [letters(size, size) for size in (55, 70, 90)], prose("sentence", 18)
+    copies = [f"{line[:25]}#{line[26:]}" for line in short] + [edited(sentence, 9)]
+    texts = {0: "\n".join([*short, sentence]), 1: "\n".join(copies)}
+    found = by_id(remove_duplicate_lines(documents(spark, texts)), "removed_lines")
+    assert found == {0: ([],), 1: ([0, 1, 2, 3],)}
+
+
 def test_lines_at_the_threshold_nearly_always_share_a_bucket(spark):
-    runs = [letters(n, 109) for n in range(1500)]
-    assert brute_force.line_similarity(runs[0][:99], runs[0][10:]) * 5 == 4
-    lines = list(enumerate(run[cut : cut + 99] for run in runs for cut in (0, 10)))
+    runs = [letters(n, 104) for n in range(1500)]
+    assert brute_force.line_similarity(runs[0][:94], runs[0][10:]) * 5 == 4
+    lines = list(enumerate(run[cut : cut + 94] for run in runs for cut in (0, 10)))
     signed = sign_lines(spark.createDataFrame(lines, ["line_id", "line"]), LineSimilarity())
     buckets = [set(row[2]) for row in rows_of(signed)]
     met = sum(bool(one & other) for one, other in zip(buckets[::2], buckets[1::2]))
@@ -59,9 +67,9 @@ def test_one_crowded_bucket_loses_no_link(spark):
         letters((n % 25, 0), noise.randint(0, 60)) + template + letters(n, n % 40)
         for n in range(120)
     }
-    run = letters("limit", 110)
+    run = letters("limit", 105)
     # Exactly at the threshold, just under it, and a central line that is like no other.
-    lines |= {run[:99], run[10:109], letters("under", 110)[:99], letters("under", 110)[11:], "tiny"}
+    lines |= {run[:94], run[10:104], letters("under", 105)[:94], letters("under", 105)[11:], "tiny"}
     lines = sorted(lines)
     texts = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
     members = texts.selectExpr(
