@@ -6,8 +6,10 @@ yield all their pairs:
 
 1. The lines of a small bucket are compared with each other. A line in large buckets is compared
    with their most central lines, which settles a group of near copies in linear time.
-2. Where a large bucket still spans several components, as lines from one template do, an exact
-   prefix filter on rare shingles names the few pairs across components that can still be similar.
+2. Unrelated lines meet in buckets too, by their common words. A small bitmap of each line's
+   shingles proves nearly all of them dissimilar, without any pair being written.
+3. For the lines that are left, such as those from one template, an exact prefix filter on rare
+   shingles names the few pairs of a bucket, across components, that can still be similar.
 """
 
 from __future__ import annotations
@@ -19,14 +21,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offermart.llm.cluster import Hold
-from offermart.llm.expressions import at_least, let
+from offermart.llm.expressions import at_least, indexes, let
+from offermart.operators.bags import tally
 from offermart.operators.graphs import connected_components
 from offermart.operators.joins import broadcast_if_few, keep_keys
 
 _SMALL_BUCKET = 4
-# The aggregation costs more per row than per shingle, so a row brings it several. Beyond this many
-# shingles times permutations, the generated code gets too long for the JVM to compile.
-_VALUES_PER_ROW = 72
+# The aggregation costs more per row than per shingle, so a row brings it several. With many more,
+# the generated code gets too long for the JVM to compile.
+_SHINGLES_PER_ROW = 16
+# Comparing a line's bitmap with more others than this costs more than the prefix filter does.
+_MOST_COMPARISONS = 4096
+_BITS_PER_SHINGLE = 2
+# So many words of two bitmaps are compared in compiled code, and the rest in a slower loop.
+_COMPILED_WORDS = 32
 # In a sort key, the bits of a hash below the six that tell how common a shingle is.
 _KEY_HASH_BITS = 57
 
@@ -70,16 +78,23 @@ def sign_lines(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     data, at, last, chars = F.col("data"), F.col("at"), F.col("last"), similarity.shingle_chars
     count, noise = similarity.bands * similarity.band_rows, random.Random(0)
     masks = [(n * 2**32 + noise.getrandbits(32)) // count - 2**31 for n in range((count + 1) // 2)]
-    per_row = next((n for n in (4, 2) if n * count <= _VALUES_PER_ROW), 1)
-    hashes = (_shingle_hash(data, F.least(at + 2 * n, last), chars) for n in range(per_row))
-    halves = {f"hash_{n}": F.shiftright(whole, 32).cast("int") for n, whole in enumerate(hashes)}
+    starts = (F.least(at + 2 * n, last) for n in range(_SHINGLES_PER_ROW))
+    hashes = (_shingle_hash(data, start, chars) for start in starts)
+    halves = {f"hash_{n}": F.shiftright(whole, 32) for n, whole in enumerate(hashes)}
     rows = (
         lines.select("line_id", _fixed_width(F.col("line")).alias("data"))
         .withColumn("last", _last_shingle(data, chars))
-        .withColumn("at", F.explode(F.sequence(F.lit(1), last, F.lit(2 * per_row))))
+        .withColumn("at", F.explode(F.sequence(F.lit(1), last, F.lit(2 * _SHINGLES_PER_ROW))))
         .withColumns(halves)
     )
-    rows, extremes = _extremes(rows, [[f"{name} ^ {mask}" for name in halves] for mask in masks])
+
+    def least(mask: int) -> str:
+        flipped = ", ".join(f"{name} ^ {mask}L" for name in halves)
+        return f"min(int(least({flipped})))"
+
+    # The greatest is taken as the least of the complement. Spark would move every expression that
+    # two aggregates share into a method of its own, which costs more than it saves.
+    extremes = [F.expr(end) for mask in masks for end in (least(mask), f"~{least(~mask)}")]
     bands = (F.xxhash64(*extremes[n : count : similarity.bands]) for n in range(similarity.bands))
     copies = F.count_if(at == 1).alias("copies")
     return rows.groupBy("line_id").agg(copies, F.array(*bands).alias("buckets"))
@@ -101,15 +116,22 @@ def line_components(
         members: The staged result of `shared_buckets`.
         texts: One staged row with the `line` of each of their ids.
     """
+    bitmaps = hold(_bitmaps(texts, similarity))
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        pairs = _plausible(_at_both_ends(hold(pairs), bitmaps, "bitmap"), similarity)
+        pairs = hold(pairs.select("one", "other"))
+        ends = hold(pairs.select(F.explode(F.array("one", "other")).alias("line_id")).distinct())
+        return hold(_verified(pairs, keep_keys(texts, ends), similarity))
+
     large = members.where(F.col("lines") > _SMALL_BUCKET)
     pairs = _few_pairs(members.where(F.col("lines") <= _SMALL_BUCKET)).union(_stars(large, hold))
-    components = hold(_components(hold(_verified(hold(pairs.distinct()), texts, similarity))))
+    components = hold(_components(similar(pairs.distinct())))
 
-    unsettled = hold(_unsettled(large, components, hold))
+    unsettled = hold(_unsettled(large, components, bitmaps, similarity, hold))
     if unsettled.isEmpty():
         return components
-    pairs = _prefix_pairs(unsettled.join(texts, "line_id"), similarity, hold)
-    links = hold(_verified(hold(pairs), texts, similarity))
+    links = similar(_prefix_pairs(unsettled, texts, similarity, hold))
     if links.isEmpty():
         return components
     return hold(_components(links.union(components.select("line_id", "component"))))
@@ -137,29 +159,120 @@ def _stars(members: DataFrame, hold: Hold) -> DataFrame:
     return _as_pairs(rays.where("line_id != centre"), "line_id", "centre")
 
 
-def _unsettled(members: DataFrame, components: DataFrame, hold: Hold) -> DataFrame:
-    """The `line_id` and `component` of the lines in buckets that span several components."""
-    labelled = members.join(components, "line_id", "left").selectExpr(
-        "bucket", "line_id", "coalesce(component, line_id) AS component"
+def _unsettled(
+    members: DataFrame,
+    components: DataFrame,
+    bitmaps: DataFrame,
+    similarity: LineSimilarity,
+    hold: Hold,
+) -> DataFrame:
+    """Each `line_id` and its `component`, per `bucket` where it may be like a line of another.
+
+    Of any such two, one is a *stray*, outside the bucket's largest component. So bitmaps are
+    compared with those of the strays only. A bucket with too many of them stays unsettled whole.
+    """
+    labelled = hold(
+        members.join(components, "line_id", "left").selectExpr(
+            "bucket", "line_id", "coalesce(component, line_id) AS component"
+        )
+    )
+    mixed = hold(
+        tally(labelled, "bucket", "component", name="lines")
+        .groupBy("bucket")
+        .agg(
+            (F.sum("lines") - F.max("lines")).alias("strays"),
+            F.max(F.struct("lines", "component"))["component"].alias("largest"),
+            F.ceil(F.sum("lines") / _MOST_COMPARISONS).alias("slices"),
+        )
+        .where("strays > 0")
+    )
+    crowded = F.col("strays") > _MOST_COMPARISONS
+    screened = hold(labelled.join(mixed.where(~crowded), "bucket")).join(bitmaps, "line_id")
+    slices, ends = F.col("slices"), F.inline(F.array("one", "other"))
+
+    def side(rows: DataFrame, end: str, part: Column) -> DataFrame:
+        line, bitmap = F.struct("line_id", "component").alias(end), F.col("bitmap")
+        return rows.select("bucket", "largest", part, line, bitmap.alias(f"{end}_bitmap"))
+
+    strays = screened.where("component != largest")
+    pairs = side(screened, "one", F.pmod("line_id", slices).alias("slice")).join(
+        side(strays, "other", F.explode(indexes(slices)).alias("slice")).drop("largest"),
+        ["bucket", "slice"],
+    )
+    pairs = pairs.where("one.component = largest OR one.component < other.component")
+    close = _plausible(pairs, similarity).select("bucket", ends)
+    return close.union(labelled.join(mixed.where(crowded), "bucket", "left_semi")).distinct()
+
+
+def _bitmaps(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Per `line_id` a `bitmap`: its `words`, the `bits` set in them, and the line's `shingles`.
+
+    Each shingle sets one bit. The words are a power of two in number, and grow with the line.
+    """
+    data, at, width, shingles = F.col("data"), F.col("at"), F.col("width"), F.col("shingles")
+    chars = similarity.shingle_chars
+    power = F.greatest(F.ceil(F.log2(shingles / 64 * _BITS_PER_SHINGLE)), F.lit(0))
+    # A negative place stands for a word, so that the empty ones are there too.
+    word = F.when(at < 0, at).otherwise(F.shiftright("hash", 6)).bitwiseAND(width - 1)
+    return (
+        texts.repartition("line_id")
+        .select("line_id", _fixed_width(F.col("line")).alias("data"))
+        .withColumn("shingles", F.shiftright(_last_shingle(data, chars) + 1, 1))
+        .withColumn("width", F.pow(2, power).cast("int"))
+        .withColumn("at", F.explode(F.sequence(-width, shingles - 1)))
+        .withColumn("hash", _shingle_hash(data, 2 * at + 1, chars))
+        .groupBy("line_id", "shingles", word.alias("word"))
+        .agg(F.expr("bit_or(IF(at < 0, 0L, shiftleft(1L, int(hash & 63))))").alias("value"))
+        .groupBy("line_id", "shingles")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("word", "value")))["value"].alias("words"),
+            F.sum(F.bit_count("value")).alias("bits"),
+        )
+        .select("line_id", F.struct("words", "bits", "shingles").alias("bitmap"))
     )
-    spans = labelled.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed"))
-    mixed = hold(spans.where("mixed").select("bucket"))
-    return labelled.join(mixed, "bucket", "left_semi").drop("bucket").distinct()
 
 
-def _prefix_pairs(lines: DataFrame, similarity: LineSimilarity, hold: Hold) -> DataFrame:
-    """All pairs from different components that may be similar (Xiao and others, 2008).
+def _plausible(pairs: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """`pairs` without those that `one_bitmap` and `other_bitmap` prove to be below the threshold.
+
+    With the shorter bitmap repeated along the longer, every bit that has no counterpart stands for
+    at least one shingle that only its own line has (Sandes and others, 2020).
+    """
+    ends = "one_bitmap", "other_bitmap"
+    width = "greatest(size(one_bitmap.words), size(other_bitmap.words))"
+
+    def both(n: int | str) -> str:
+        ours, theirs = (f"get({end}.words, {n} & (size({end}.words) - 1))" for end in ends)
+        return f"bit_count({ours} & {theirs})"
+
+    head = " + ".join(f"IF({n} < {width}, {both(n)}, 0)" for n in range(_COMPILED_WORDS))
+    tail = f"aggregate(sequence({_COMPILED_WORDS}, {width} - 1), 0, (sum, n) -> sum + {both('n')})"
+    common = F.expr(f"{head} + IF({width} > {_COMPILED_WORDS}, {tail}, 0)")
+    # As a generator's output, the bits are counted once and not again for each use in the filter.
+    pairs = pairs.withColumn("common", common).withColumn("common", F.explode(F.array("common")))
+    own = [F.greatest(F.col(f"{end}.bits") - F.col("common"), F.lit(0)) for end in ends]
+    shared = F.least(*(F.col(f"{end}.shingles") - alone for end, alone in zip(ends, own)))
+    needed = similarity.overlap(*(shared + alone for alone in own))
+    return pairs.where(shared >= needed)
+
+
+def _prefix_pairs(
+    members: DataFrame, texts: DataFrame, similarity: LineSimilarity, hold: Hold
+) -> DataFrame:
+    """All pairs of a bucket, across components, that may be similar (Xiao and others, 2008).
 
     With shingles in order from rare to common, two lines can only overlap in what is `left` of each
     from their first shared shingle on. So that one must come early, most of all in the smaller.
     """
     size, left = F.col("size"), F.col("left")
-    prefixes = hold(_prefixes(lines, similarity, hold))
+    lines = hold(members.select("line_id", "component").distinct())
+    lines = keep_keys(texts, lines.select("line_id")).join(lines, "line_id")
+    prefixes = hold(_prefixes(lines, similarity, hold)).join(members.drop("component"), "line_id")
     smaller = prefixes.where(left >= similarity.overlap(size, size)).selectExpr(
-        "shingle", "component AS partner", "struct(line_id, size, left) AS smaller"
+        "bucket", "shingle", "component AS partner", "struct(line_id, size, left) AS smaller"
     )
     best_case = F.min("smaller.size").alias("least_size"), F.max("smaller.left").alias("most_left")
-    partners = hold(smaller.groupBy("shingle", "partner").agg(*best_case))
+    partners = hold(smaller.groupBy("bucket", "shingle", "partner").agg(*best_case))
 
     def fits(other_size: str, other_left: str) -> Column:
         needed = similarity.overlap(size, F.col(other_size))
@@ -167,9 +280,9 @@ def _prefix_pairs(lines: DataFrame, similarity: LineSimilarity, hold: Hold) -> D
 
     matches = (
         # Components meet before their lines do, so no pairs within a component are formed.
-        prefixes.join(partners, "shingle")
+        prefixes.join(partners, ["bucket", "shingle"])
         .where(F.expr("component != partner") & fits("least_size", "most_left"))
-        .join(smaller, ["shingle", "partner"])
+        .join(smaller, ["bucket", "shingle", "partner"])
         .where(fits("smaller.size", "smaller.left"))
     )
     return _as_pairs(matches, "line_id", "smaller.line_id").distinct()
@@ -201,8 +314,7 @@ def _prefixes(lines: DataFrame, similarity: LineSimilarity, hold: Hold) -> DataF
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The `pairs` whose exact Jaccard similarity reaches the threshold."""
-    for end in ("one", "other"):
-        pairs = pairs.join(texts.selectExpr(f"line_id AS {end}", f"line AS {end}_line"), end)
+    pairs = _at_both_ends(pairs, texts, "line")
     sets = F.struct(_shingle_set("one_line", similarity), _shingle_set("other_line", similarity))
     # As a generator's output, the sets are built once and not again for each use in the filter.
     compared = pairs.select("one", "other", F.inline(F.array(sets)).alias("ours", "theirs"))
@@ -211,6 +323,12 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) ->
     return compared.where(shared >= needed).select("one", "other")
 
 
+def _at_both_ends(pairs: DataFrame, lines: DataFrame, name: str) -> DataFrame:
+    for end in ("one", "other"):
+        pairs = pairs.join(lines.selectExpr(f"line_id AS {end}", f"{name} AS {end}_{name}"), end)
+    return pairs
+
+
 def _as_pairs(rows: DataFrame, *ends: str) -> DataFrame:
     return rows.select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other"))
 
@@ -238,25 +356,3 @@ def _last_shingle(data: Column, chars: int) -> Column:
 
 def _shingle_hash(data: Column, at: Column, chars: int) -> Column:
     return F.xxhash64(F.substring(data, at, F.lit(2 * chars)))
-
-
-def _extremes(rows: DataFrame, groups: list[list[str]]) -> tuple[DataFrame, list[Column]]:
-    """Aggregates for the least and the greatest of each group of expressions, and their input.
-
-    A group's values play a tournament, with a projection for each level. That compiles to local
-    variables, and is much faster than `least` and `greatest` or than nested conditions.
-    """
-    values = {f"v{g}_{n}": value for g, group in enumerate(groups) for n, value in enumerate(group)}
-    rows = rows.withColumns({name: F.expr(value) for name, value in values.items()})
-    size = len(groups[0])
-    fields = [
-        (sign, [f"v{g}_{n}" for n in range(size)]) for g in range(len(groups)) for sign in "<>"
-    ]
-    while size := size // 2:
-        winners = {}
-        for number, (sign, names) in enumerate(fields):
-            for n, (one, other) in enumerate(zip(names[:size], names[size:])):
-                names[n] = f"w{size}_{number}_{n}"
-                winners[names[n]] = F.expr(f"IF({one} {sign} {other}, {one}, {other})")
-        rows = rows.withColumns(winners)
-    return rows, [(F.min if sign == "<" else F.max)(names[0]) for sign, names in fields]

@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from offermart.llm import similar_lines
 from offermart.llm.cluster import workspace
 from offermart.llm.line_dedup import remove_duplicate_lines
 from offermart.llm.similar_lines import LineSimilarity, line_components, sign_lines
@@ -84,6 +85,43 @@ def test_one_crowded_bucket_loses_no_link(spark):
     assert 10 < len(set(expected.values())) < len(lines) - 10
 
 
+def components_and_staged_rows(spark, lines, buckets):
+    texts = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    members = [(n, 1, bucket, buckets.count(bucket)) for n, bucket in enumerate(buckets)]
+    members = spark.createDataFrame(members, ["line_id", "copies", "bucket", "lines"])
+    sizes = []
+    with workspace(spark) as hold:
+
+        def counting_hold(rows):
+            rows = hold(rows)
+            sizes.append(rows.count())
+            return rows
+
+        found = line_components(hold(members), hold(texts), LineSimilarity(), counting_hold)
+        return dict(rows_of(found)), max(sizes)
+
+
+def test_lines_that_share_only_common_words_stage_few_rows(spark):
+    words, noise = [letters(n, 6) for n in range(150)], random.Random(2)
+    lines = [" ".join(noise.choices(words, k=60)) for _ in range(300)]
+    found, most_rows = components_and_staged_rows(spark, lines, [n % 3 for n in range(300)])
+    assert not found
+    assert most_rows <= 2 * len(lines)
+
+
+@pytest.mark.parametrize("most_comparisons", [2, 16])
+def test_bitmaps_of_any_widths_lose_no_link(spark, monkeypatch, most_comparisons):
+    # The bucket's 17 lines are too many to be screened, or else are screened in two slices.
+    monkeypatch.setattr(similar_lines, "_MOST_COMPARISONS", most_comparisons)
+    lines = []
+    for shingles in (5, 35, 135, 280, 1100, 1500, 4200, 9000):
+        run = "".join(chr(0x4E00 + n) for n in random.Random(shingles).sample(range(20_000), 9004))
+        lines += [run[: shingles + 4], run[: shingles * 4 // 5 + 4]]
+        assert brute_force.line_similarity(*lines[-2:]) * 5 == 4
+    found, _ = components_and_staged_rows(spark, [*lines, "tiny"], [0] * 17)
+    assert found == {n: n - n % 2 for n in range(16)}
+
+
 def test_a_large_group_of_near_copies_keeps_one_line(spark):
     line = prose("group", 200)
     texts = {n: f"{prose(n, 12)}\n{edited(line, n % 200, seed=n)}" for n in range(600)}
