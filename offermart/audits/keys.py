@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from offermart.functions.measures import or_zero, total
 from offermart.operators.bags import stack, tally
+from offermart.operators.joins import hot_keys
 from offermart.session import scratch_folder
 from offermart.sinks.table import StoredTable, TableSpec
 from offermart.sources.schemas import LISTING, ORDER, PRODUCT, SITE
@@ -35,6 +36,10 @@ REPEATED_KEYS = TableSpec(
     },
 )
 
+_DIGEST = ["digest_0", "digest_1"]
+# Nearly every row has a key of its own, so a task that counts keys holds all of its rows at once.
+_ROWS_PER_TASK = 400_000
+
 
 def source_key_audit(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
@@ -44,6 +49,7 @@ def source_key_audit(
     The repeated keys themselves are stored, as JSON with their row counts, in the table
     `repeated_keys` of `target_dir`. The summary needs only that table and a count of each source.
     No whole row is shuffled: each travels as its key and a 128-bit digest of its contents.
+    A longer table is counted by more tasks, not by larger ones.
     """
     warehouse = Warehouse(spark, source_dir)
     warehouse.check(AUDITED_KEYS)
@@ -75,14 +81,24 @@ def source_key_audit(
 
 
 def _repeated_keys(name: str, rows: DataFrame) -> DataFrame:
-    # Copies are folded before the shuffle, and a hot key's other rows spread by their contents.
     keys = AUDITED_KEYS[name]
     # A hash passes over nulls, so their places are hashed as well.
     values = [F.to_json(n) if kind.startswith("array") else F.col(n) for n, kind in rows.dtypes]
     contents = [*values, *(value.isNull() for value in values)]
-    digest = (F.xxhash64(F.lit(half), *contents).alias(f"digest_{half}") for half in (0, 1))
+    digest = (F.xxhash64(F.lit(n), *contents).alias(half) for n, half in enumerate(_DIGEST))
+    digests = rows.select(*keys, *digest)
+
+    hot = [key_hash for key_hash, _ in hot_keys(rows, keys)]
+    is_hot, tasks = F.xxhash64(*keys).isin(hot), rows.count() // _ROWS_PER_TASK + 1
+    ordinary = _repeats(name, digests.where(~is_hot).repartition(tasks, *keys))
+    # A hot key's copies are folded before the shuffle, and its other rows spread by their contents.
+    return ordinary.union(_repeats(name, digests.where(is_hot))) if hot else ordinary
+
+
+def _repeats(name: str, digests: DataFrame) -> DataFrame:
+    keys = AUDITED_KEYS[name]
     return (
-        tally(rows, *keys, *digest)
+        tally(digests, *keys, *_DIGEST)
         .groupBy(*keys)
         .agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
         .where("row_count > 1")

@@ -6,6 +6,7 @@ import json
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from offermart import DEFAULTS, open_table
 from offermart.audits.builds import PAIRED_BY, compare_builds
@@ -61,6 +62,27 @@ def test_an_audit_reads_whole_bids_once_and_shuffles_none(spark, sample_dir, mon
     assert "bit_or" not in plans[0]
 
 
+def test_a_longer_table_is_audited_by_more_tasks(spark, sources, monkeypatch):
+    keys_per_task = []
+
+    def count_by_task(_, rows):
+        keys_per_task.extend(rows_of(rows.groupBy(F.spark_partition_id()).count(), "count"))
+
+    monkeypatch.setattr("offermart.audits.keys._ROWS_PER_TASK", 100, raising=False)
+    monkeypatch.setattr(StoredTable, "replace", count_by_task)
+    source_key_audit(spark, sources(payments=[{"ord_order_id": n // 2} for n in range(2000)]))
+    assert sum(keys for (keys,) in keys_per_task) == 1000
+    assert max(keys for (keys,) in keys_per_task) <= 100
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_hot_and_ordinary_keys_are_each_counted_once(spark, sources):
+    orders = [1] * 30 + [None] * 20 + [2, 2, 3]
+    rows = [{"ord_order_id": order, "pay_status_id": str(n % 3)} for n, order in enumerate(orders)]
+    audit = source_key_audit(spark, sources(payments=rows))
+    assert rows_of(audit.where("row_count > 0")) == [("payments", 53, 44, 20, 3, 2, 30)]
+
+
 def test_builds_are_compared_by_key_with_null_unlike_zero(spark, tmp_path):
     def build(name, rows):
         for spec, _ in PAIRED_BY:
