@@ -32,14 +32,16 @@ def remove_duplicate_lines(
         .withColumn("line_id", F.xxhash64("line"))
     )
     with workspace(docs.sparkSession) as hold:
-        signed = hold(sign_lines(lines.where(F.col("line").rlike(NOT_SPACE)), similarity))
-        members = hold(shared_buckets(signed, hold))
-        compared = hold(members.select("line_id").distinct())
-        doubtful = signed.where("copies > 1").select("line_id").union(compared)
-        suspects = hold(keep_keys(lines, hold(doubtful.distinct())))
-        texts = hold(keep_keys(suspects.select("line_id", "line"), compared).distinct())
+        with workspace(docs.sparkSession) as briefly:
+            signed = briefly(sign_lines(lines.where(F.col("line").rlike(NOT_SPACE)), similarity))
+            members = hold(shared_buckets(signed, briefly))
+            compared = briefly(members.select("line_id").distinct())
+            doubtful = signed.where("copies > 1").select("line_id").union(compared)
+            suspects = briefly(keep_keys(lines, briefly(doubtful.distinct())))
+            texts = hold(keep_keys(suspects.select("line_id", "line"), compared).distinct())
+            places = hold(suspects.drop("line"))
         components = line_components(members, texts, similarity, hold)
-        removed = stage(_all_but_the_first(suspects.drop("line"), components, hold))
+        removed = stage(_all_but_the_first(places, components, hold))
 
     def results(found: Column) -> dict[str, Column]:
         numbers = found["numbers"]

@@ -119,7 +119,7 @@ def line_components(
     bitmaps = hold(_bitmaps(texts, similarity))
 
     def similar(pairs: DataFrame) -> DataFrame:
-        pairs = _plausible(_at_both_ends(hold(pairs), bitmaps, "bitmap"), similarity)
+        pairs = _at_both_ends(hold(pairs), bitmaps, "bitmap").where(_plausible(similarity))
         pairs = hold(pairs.select("one", "other"))
         ends = hold(pairs.select(F.explode(F.array("one", "other")).alias("line_id")).distinct())
         return hold(_verified(pairs, keep_keys(texts, ends), similarity))
@@ -187,20 +187,20 @@ def _unsettled(
         .where("strays > 0")
     )
     crowded = F.col("strays") > _MOST_COMPARISONS
-    screened = hold(labelled.join(mixed.where(~crowded), "bucket")).join(bitmaps, "line_id")
-    slices, ends = F.col("slices"), F.inline(F.array("one", "other"))
-
-    def side(rows: DataFrame, end: str, part: Column) -> DataFrame:
-        line, bitmap = F.struct("line_id", "component").alias(end), F.col("bitmap")
-        return rows.select("bucket", "largest", part, line, bitmap.alias(f"{end}_bitmap"))
-
-    strays = screened.where("component != largest")
-    pairs = side(screened, "one", F.pmod("line_id", slices).alias("slice")).join(
-        side(strays, "other", F.explode(indexes(slices)).alias("slice")).drop("largest"),
-        ["bucket", "slice"],
-    )
-    pairs = pairs.where("one.component = largest OR one.component < other.component")
-    close = _plausible(pairs, similarity).select("bucket", ends)
+    screened = hold(labelled.join(mixed.where(~crowded), "bucket").join(bitmaps, "line_id"))
+    own_slice, every_slice = F.pmod("line_id", "slices"), F.explode(indexes(F.col("slices")))
+
+    def with_match(ones: DataFrame, others: DataFrame) -> DataFrame:
+        names = ["bucket", "slice", "component", "bitmap"]
+        others = others.selectExpr(*(f"{name} AS other_{name}" for name in names))
+        meet = "bucket = other_bucket AND slice = other_slice AND component != other_component"
+        ones = ones.withColumnRenamed("bitmap", "one_bitmap")
+        matched = ones.join(others, F.expr(meet) & _plausible(similarity), "left_semi")
+        return matched.select(*labelled.columns)
+
+    stray, sliced = F.expr("component != largest"), screened.withColumn("slice", own_slice)
+    strays = screened.where(stray).withColumn("slice", every_slice)
+    close = with_match(strays, sliced).union(with_match(sliced.where(~stray), strays))
     return close.union(labelled.join(mixed.where(crowded), "bucket", "left_semi")).distinct()
 
 
@@ -232,8 +232,8 @@ def _bitmaps(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     )
 
 
-def _plausible(pairs: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """`pairs` without those that `one_bitmap` and `other_bitmap` prove to be below the threshold.
+def _plausible(similarity: LineSimilarity) -> Column:
+    """False only if `one_bitmap` and `other_bitmap` prove their lines to be below the threshold.
 
     With the shorter bitmap repeated along the longer, every bit that has no counterpart stands for
     at least one shingle that only its own line has (Sandes and others, 2020).
@@ -248,12 +248,14 @@ def _plausible(pairs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     head = " + ".join(f"IF({n} < {width}, {both(n)}, 0)" for n in range(_COMPILED_WORDS))
     tail = f"aggregate(sequence({_COMPILED_WORDS}, {width} - 1), 0, (sum, n) -> sum + {both('n')})"
     common = F.expr(f"{head} + IF({width} > {_COMPILED_WORDS}, {tail}, 0)")
-    # As a generator's output, the bits are counted once and not again for each use in the filter.
-    pairs = pairs.withColumn("common", common).withColumn("common", F.explode(F.array("common")))
-    own = [F.greatest(F.col(f"{end}.bits") - F.col("common"), F.lit(0)) for end in ends]
-    shared = F.least(*(F.col(f"{end}.shingles") - alone for end, alone in zip(ends, own)))
-    needed = similarity.overlap(*(shared + alone for alone in own))
-    return pairs.where(shared >= needed)
+
+    # A line's own shingles and `share` times the other's, neither negative, must fit its spare.
+    share, needed = similarity.threshold, []
+    for ours, theirs in (ends, ends[::-1]):
+        spare = (1 - share) * F.col(f"{ours}.shingles")
+        own, others = F.col(f"{ours}.bits"), share * F.col(f"{theirs}.bits")
+        needed += [own - spare, (others - spare) / share, (own + others - spare) / (1 + share)]
+    return common >= F.floor(F.greatest(*needed))
 
 
 def _prefix_pairs(
@@ -267,7 +269,7 @@ def _prefix_pairs(
     size, left = F.col("size"), F.col("left")
     lines = hold(members.select("line_id", "component").distinct())
     lines = keep_keys(texts, lines.select("line_id")).join(lines, "line_id")
-    prefixes = hold(_prefixes(lines, similarity, hold)).join(members.drop("component"), "line_id")
+    prefixes = hold(_prefixes(lines, similarity, hold).join(members.drop("component"), "line_id"))
     smaller = prefixes.where(left >= similarity.overlap(size, size)).selectExpr(
         "bucket", "shingle", "component AS partner", "struct(line_id, size, left) AS smaller"
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +11,7 @@ from offermart.llm import similar_lines
 from offermart.llm.cluster import workspace
 from offermart.llm.line_dedup import remove_duplicate_lines
 from offermart.llm.similar_lines import LineSimilarity, line_components, sign_lines
+from offermart.operators import staging
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose
 from tests.support import rows_of
@@ -122,6 +124,25 @@ def test_bitmaps_of_any_widths_lose_no_link(spark, monkeypatch, most_comparisons
     assert found == {n: n - n % 2 for n in range(16)}
 
 
+def test_signatures_and_repeated_texts_are_freed_before_lines_are_compared(spark, monkeypatch):
+    columns, on_disk, write = {}, [], staging._write_and_read
+
+    def noting_write(rows, path):
+        columns[Path(path)] = rows.columns
+        return write(rows, path)
+
+    def noting_components(*given):
+        on_disk.extend(name for path in columns if path.exists() for name in columns[path])
+        return line_components(*given)
+
+    monkeypatch.setattr(staging, "_write_and_read", noting_write)
+    monkeypatch.setattr("offermart.llm.line_dedup.line_components", noting_components)
+    cleaned = remove_duplicate_lines(documents(spark, {0: "one\ntwo", 1: "two\nthree"}))
+    assert rows_of(cleaned, "text") == [("one\ntwo",), ("three",)]
+    assert "buckets" not in on_disk
+    assert on_disk.count("line") == 1
+
+
 def test_a_large_group_of_near_copies_keeps_one_line(spark):
     line = prose("group", 200)
     texts = {n: f"{prose(n, 12)}\n{edited(line, n % 200, seed=n)}" for n in range(600)}
