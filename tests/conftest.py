@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from offermart.session import build_session, scoped_settings
+from offermart.session import build_session
 from tests.messy import write_messy_sources
 from tests.support import AS_IF_LARGE, write_sources
 
@@ -64,5 +64,13 @@ def sources(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    with scoped_settings(spark, AS_IF_LARGE):
-        yield
+    # `scoped_settings` would hold its lock for the whole test, and a stream's thread needs it too.
+    before = {key: spark.conf.get(key, None) for key in AS_IF_LARGE}
+    for key, value in AS_IF_LARGE.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
