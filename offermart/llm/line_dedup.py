@@ -35,10 +35,12 @@ def remove_duplicate_lines(
         with workspace(docs.sparkSession) as briefly:
             signed = briefly(sign_lines(lines.where(F.col("line").rlike(NOT_SPACE)), similarity))
             members = hold(shared_buckets(signed, briefly))
-            compared = briefly(members.select("line_id").distinct())
-            doubtful = signed.where("copies > 1").select("line_id").union(compared)
-            suspects = briefly(keep_keys(lines, briefly(doubtful.distinct())))
-            texts = hold(keep_keys(suspects.select("line_id", "line"), compared).distinct())
+            compared = hold(members.select("line_id", "copies").distinct())
+            repeated = signed.where("copies > 1").select("line_id")
+            doubtful = hold(repeated.union(compared.where("copies = 1").select("line_id")))
+        with workspace(docs.sparkSession) as briefly:
+            suspects = briefly(keep_keys(lines, doubtful))
+            texts = hold(_texts(suspects, compared))
             places = hold(suspects.drop("line"))
         components = line_components(members, texts, similarity, hold)
         removed = stage(_all_but_the_first(places, components, hold))
@@ -54,6 +56,15 @@ def remove_duplicate_lines(
     return annotate(docs, removed, results)
 
 
+def _texts(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The `line` of each `wanted` id, once. Only lines with several `copies` are shuffled."""
+    single, repeated = (
+        keep_keys(lines.select("line_id", "line"), wanted.where(kind).select("line_id"))
+        for kind in ("copies = 1", "copies > 1")
+    )
+    return single.union(repeated.distinct())
+
+
 def _all_but_the_first(lines: DataFrame, components: DataFrame, hold: Hold) -> DataFrame:
     """Per document, the `numbers` of its lines that aren't the first of their component."""
     place = F.struct(*DOCUMENT, "number")

@@ -8,8 +8,10 @@ yield all their pairs:
    with their most central lines, which settles a group of near copies in linear time.
 2. Unrelated lines meet in buckets too, by their common words. A small bitmap of each line's
    shingles proves nearly all of them dissimilar, without any pair being written.
-3. For the lines that are left, such as those from one template, an exact prefix filter on rare
-   shingles names the few pairs of a bucket, across components, that can still be similar.
+3. The lines that are left, such as heavily edited copies, share most of their shingles. Those
+   cancel out between parity bitmaps, which pass only pairs very near the threshold or above it.
+4. Both kinds of bitmap are compared with a bounded number of others. In a bucket that would take
+   more, an exact prefix filter on rare shingles names the pairs that can still be similar.
 """
 
 from __future__ import annotations
@@ -22,19 +24,24 @@ from pyspark.sql import functions as F
 
 from offermart.llm.cluster import Hold
 from offermart.llm.expressions import at_least, indexes, let
-from offermart.operators.bags import tally
+from offermart.operators.bags import stack, tally
 from offermart.operators.graphs import connected_components
 from offermart.operators.joins import broadcast_if_few, keep_keys
 
 _SMALL_BUCKET = 4
 # The aggregation costs more per row than per shingle, so a row brings it several. With many more,
 # the generated code gets too long for the JVM to compile.
-_SHINGLES_PER_ROW = 16
+_SHINGLES_PER_ROW = 32
 # Comparing a line's bitmap with more others than this costs more than the prefix filter does.
 _MOST_COMPARISONS = 4096
 _BITS_PER_SHINGLE = 2
+# These are columns of their own, because a join would unpack a struct anew for each word it reads.
+_BITMAP = ["words", "width", "bits", "shingles"]
 # So many words of two bitmaps are compared in compiled code, and the rest in a slower loop.
 _COMPILED_WORDS = 32
+_PARITY_BITS_PER_SHINGLE = 6
+# A parity bitmap is also folded into these columns, which a join reads far faster than an array.
+_FOLDS = [f"fold_{n}" for n in range(32)]
 # In a sort key, the bits of a hash below the six that tell how common a shingle is.
 _KEY_HASH_BITS = 57
 
@@ -71,32 +78,34 @@ class LineSimilarity:
 def sign_lines(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Per `line_id` of `lines`, its `copies` and the `buckets` of its `line`, one for each band.
 
-    Each shingle is hashed once. Flipping bits of that hash permutes the shingles, and the least and
-    the greatest under one such mask are two MinHashes. The masks differ in their top bits, so that
-    they pick from different parts of the shingles.
+    Each shingle of a distinct line is hashed once. Flipping bits of that hash permutes the
+    shingles, and the least and the greatest under one such mask are two MinHashes. The masks differ
+    in their top bits, so that they pick from different parts of the shingles.
     """
     data, at, last, chars = F.col("data"), F.col("at"), F.col("last"), similarity.shingle_chars
     count, noise = similarity.bands * similarity.band_rows, random.Random(0)
     masks = [(n * 2**32 + noise.getrandbits(32)) // count - 2**31 for n in range((count + 1) // 2)]
     starts = (F.least(at + 2 * n, last) for n in range(_SHINGLES_PER_ROW))
     hashes = (_shingle_hash(data, start, chars) for start in starts)
-    halves = {f"hash_{n}": F.shiftright(whole, 32) for n, whole in enumerate(hashes)}
+    halves = {f"hash_{n}": F.shiftright(whole, 32).cast("int") for n, whole in enumerate(hashes)}
     rows = (
-        lines.select("line_id", _fixed_width(F.col("line")).alias("data"))
+        lines.groupBy("line_id")
+        .agg(F.count("*").alias("copies"), F.min("line").alias("line"))
+        .select("line_id", "copies", _fixed_width(F.col("line")).alias("data"))
         .withColumn("last", _last_shingle(data, chars))
         .withColumn("at", F.explode(F.sequence(F.lit(1), last, F.lit(2 * _SHINGLES_PER_ROW))))
         .withColumns(halves)
     )
 
     def least(mask: int) -> str:
-        flipped = ", ".join(f"{name} ^ {mask}L" for name in halves)
-        return f"min(int(least({flipped})))"
+        flipped = ", ".join(f"{name} ^ {mask}" for name in halves)
+        return f"min(least({flipped}))"
 
     # The greatest is taken as the least of the complement. Spark would move every expression that
     # two aggregates share into a method of its own, which costs more than it saves.
     extremes = [F.expr(end) for mask in masks for end in (least(mask), f"~{least(~mask)}")]
     bands = (F.xxhash64(*extremes[n : count : similarity.bands]) for n in range(similarity.bands))
-    copies = F.count_if(at == 1).alias("copies")
+    copies = F.max("copies").alias("copies")
     return rows.groupBy("line_id").agg(copies, F.array(*bands).alias("buckets"))
 
 
@@ -118,21 +127,26 @@ def line_components(
     """
     bitmaps = hold(_bitmaps(texts, similarity))
 
+    def plausible(pairs: DataFrame) -> DataFrame:
+        pairs = _at_both_ends(hold(pairs), bitmaps, *_BITMAP).where(_plausible(similarity))
+        return pairs.select("one", "other")
+
     def similar(pairs: DataFrame) -> DataFrame:
-        pairs = _at_both_ends(hold(pairs), bitmaps, "bitmap").where(_plausible(similarity))
-        pairs = hold(pairs.select("one", "other"))
+        pairs = hold(pairs)
         ends = hold(pairs.select(F.explode(F.array("one", "other")).alias("line_id")).distinct())
         return hold(_verified(pairs, keep_keys(texts, ends), similarity))
 
     large = members.where(F.col("lines") > _SMALL_BUCKET)
     pairs = _few_pairs(members.where(F.col("lines") <= _SMALL_BUCKET)).union(_stars(large, hold))
-    components = hold(_components(similar(pairs.distinct())))
-
-    unsettled = hold(_unsettled(large, components, bitmaps, similarity, hold))
-    if unsettled.isEmpty():
-        return components
-    links = similar(_prefix_pairs(unsettled, texts, similarity, hold))
-    if links.isEmpty():
+    components = hold(_components(similar(plausible(pairs.distinct()))))
+
+    close, crowded = map(hold, _unsettled(large, components, bitmaps, similarity, hold))
+    doubtful = []
+    if not close.isEmpty():
+        doubtful.append(_parity_pairs(close, texts, similarity, hold))
+    if not crowded.isEmpty():
+        doubtful.append(plausible(_prefix_pairs(crowded, texts, similarity, hold)))
+    if not doubtful or (links := similar(stack(doubtful))).isEmpty():
         return components
     return hold(_components(links.union(components.select("line_id", "component"))))
 
@@ -165,11 +179,15 @@ def _unsettled(
     bitmaps: DataFrame,
     similarity: LineSimilarity,
     hold: Hold,
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
     """Each `line_id` and its `component`, per `bucket` where it may be like a line of another.
 
     Of any such two, one is a *stray*, outside the bucket's largest component. So bitmaps are
     compared with those of the strays only. A bucket with too many of them stays unsettled whole.
+
+    Returns:
+        The lines that the bitmaps leave in doubt, with the `largest` component and the number of
+        `slices` of their bucket, and all lines of the buckets with too many strays.
     """
     labelled = hold(
         members.join(components, "line_id", "left").selectExpr(
@@ -188,26 +206,32 @@ def _unsettled(
     )
     crowded = F.col("strays") > _MOST_COMPARISONS
     screened = hold(labelled.join(mixed.where(~crowded), "bucket").join(bitmaps, "line_id"))
-    own_slice, every_slice = F.pmod("line_id", "slices"), F.explode(indexes(F.col("slices")))
 
     def with_match(ones: DataFrame, others: DataFrame) -> DataFrame:
-        names = ["bucket", "slice", "component", "bitmap"]
+        names = ["bucket", "slice", "component", *_BITMAP]
         others = others.selectExpr(*(f"{name} AS other_{name}" for name in names))
         meet = "bucket = other_bucket AND slice = other_slice AND component != other_component"
-        ones = ones.withColumnRenamed("bitmap", "one_bitmap")
+        ones = ones.withColumnsRenamed({name: f"one_{name}" for name in _BITMAP})
         matched = ones.join(others, F.expr(meet) & _plausible(similarity), "left_semi")
-        return matched.select(*labelled.columns)
+        return matched.select(*labelled.columns, "largest", "slices")
 
-    stray, sliced = F.expr("component != largest"), screened.withColumn("slice", own_slice)
-    strays = screened.where(stray).withColumn("slice", every_slice)
-    close = with_match(strays, sliced).union(with_match(sliced.where(~stray), strays))
-    return close.union(labelled.join(mixed.where(crowded), "bucket", "left_semi")).distinct()
+    strays, sliced = _in_slices(screened)
+    settled = sliced.where("component = largest")
+    close = with_match(strays, sliced).union(with_match(settled, strays))
+    return close.distinct(), labelled.join(mixed.where(crowded), "bucket", "left_semi")
+
+
+def _in_slices(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The strays in every `slice` of their bucket, and all lines in one, so tasks can share it."""
+    own_slice, every_slice = F.pmod("line_id", "slices"), F.explode(indexes(F.col("slices")))
+    strays = members.where("component != largest")
+    return strays.withColumn("slice", every_slice), members.withColumn("slice", own_slice)
 
 
 def _bitmaps(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Per `line_id` a `bitmap`: its `words`, the `bits` set in them, and the line's `shingles`.
+    """Per `line_id` a bitmap: its `words`, the `bits` set in them, and the line's `shingles`.
 
-    Each shingle sets one bit. The words are a power of two in number, and grow with the line.
+    Each shingle sets one bit. The `width` in words is a power of two, and grows with the line.
     """
     data, at, width, shingles = F.col("data"), F.col("at"), F.col("width"), F.col("shingles")
     chars = similarity.shingle_chars
@@ -228,21 +252,20 @@ def _bitmaps(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
             F.sort_array(F.collect_list(F.struct("word", "value")))["value"].alias("words"),
             F.sum(F.bit_count("value")).alias("bits"),
         )
-        .select("line_id", F.struct("words", "bits", "shingles").alias("bitmap"))
+        .withColumn("width", F.size("words"))
     )
 
 
 def _plausible(similarity: LineSimilarity) -> Column:
-    """False only if `one_bitmap` and `other_bitmap` prove their lines to be below the threshold.
+    """False only if the bitmaps of `one` and `other` prove these lines to be below the threshold.
 
     With the shorter bitmap repeated along the longer, every bit that has no counterpart stands for
     at least one shingle that only its own line has (Sandes and others, 2020).
     """
-    ends = "one_bitmap", "other_bitmap"
-    width = "greatest(size(one_bitmap.words), size(other_bitmap.words))"
+    ends, width = ("one", "other"), "greatest(one_width, other_width)"
 
     def both(n: int | str) -> str:
-        ours, theirs = (f"get({end}.words, {n} & (size({end}.words) - 1))" for end in ends)
+        ours, theirs = (f"get({end}_words, {n} & ({end}_width - 1))" for end in ends)
         return f"bit_count({ours} & {theirs})"
 
     head = " + ".join(f"IF({n} < {width}, {both(n)}, 0)" for n in range(_COMPILED_WORDS))
@@ -252,12 +275,74 @@ def _plausible(similarity: LineSimilarity) -> Column:
     # A line's own shingles and `share` times the other's, neither negative, must fit its spare.
     share, needed = similarity.threshold, []
     for ours, theirs in (ends, ends[::-1]):
-        spare = (1 - share) * F.col(f"{ours}.shingles")
-        own, others = F.col(f"{ours}.bits"), share * F.col(f"{theirs}.bits")
+        spare = (1 - share) * F.col(f"{ours}_shingles")
+        own, others = F.col(f"{ours}_bits"), share * F.col(f"{theirs}_bits")
         needed += [own - spare, (others - spare) / share, (own + others - spare) / (1 + share)]
     return common >= F.floor(F.greatest(*needed))
 
 
+def _parity_pairs(
+    members: DataFrame, texts: DataFrame, similarity: LineSimilarity, hold: Hold
+) -> DataFrame:
+    """All pairs of a bucket, across components, that parity bitmaps can't rule out, each once.
+
+    Every bit in which two bitmaps differ stands for at least one shingle that only one line has.
+    """
+    buckets = hold(members.groupBy("line_id").agg(F.collect_list("bucket").alias("buckets")))
+    parities = hold(_parities(keep_keys(texts, buckets.select("line_id")), similarity))
+    strays, lines = _in_slices(members.join(parities.join(buckets, "line_id"), "line_id"))
+
+    ours, theirs = F.col("one.size"), F.col("other.size")
+    spare = ours + theirs - 2 * similarity.overlap(ours, theirs)
+    folded = " + ".join(f"bit_count(one.{name} ^ other.{name})" for name in _FOLDS)
+    differing = F.zip_with("one.words", "other.words", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    meet = [
+        *(F.expr(f"one.{name} = other.{name}") for name in ("bucket", "slice", "width")),
+        F.expr("other.component = other.largest OR one.component < other.component"),
+        F.expr("one.widest OR other.widest"),
+        F.expr(folded) <= spare,
+        F.expr("one.bucket = array_min(array_intersect(one.buckets, other.buckets))"),
+        F.aggregate(differing, F.lit(0), lambda total, bits: total + bits) <= spare,
+    ]
+    matches = strays.alias("one").join(lines.alias("other"), meet)
+    return _as_pairs(matches, "one.line_id", "other.line_id")
+
+
+def _parities(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Per `line_id`, the `size` of its set of shingles, and `words` in which each flips one bit.
+
+    Their number, the `width`, is a power of two and grows with the set. Besides that `widest`
+    bitmap, a line has one in each width that a smaller but similar line can have.
+    """
+
+    def power(shingles: Column) -> Column:
+        return F.greatest(F.ceil(F.log2(shingles / 64 * _PARITY_BITS_PER_SHINGLE)), F.lit(0))
+
+    size, at, width = F.col("size"), F.col("at"), F.col("width")
+    powers = F.sequence(power(at_least(similarity.threshold, size)), power(size))
+    # A negative place stands for a word, so that the empty ones are there too.
+    word = F.when(at < 0, at).otherwise(F.shiftright("hash", 6)).bitwiseAND(width - 1)
+    words = F.sort_array(F.collect_list(F.struct("word", "value")))["value"].alias("words")
+    folds = (
+        F.expr(f"bit_xor(IF(word % {len(_FOLDS)} = {n}, value, 0L))").alias(name)
+        for n, name in enumerate(_FOLDS)
+    )
+    return (
+        texts.repartition("line_id")
+        .select("line_id", F.explode(F.array(_shingle_set("line", similarity))).alias("set"))
+        .withColumn("size", F.size("set"))
+        .withColumn("power", F.explode(powers))
+        .withColumn("width", F.pow(2, "power").cast("int"))
+        .withColumn("at", F.explode(F.sequence(-width, size - 1)))
+        .withColumn("hash", F.get("set", at))
+        .groupBy("line_id", "size", "width", word.alias("word"))
+        .agg(F.expr("bit_xor(IF(at < 0, 0L, shiftleft(1L, int(hash & 63))))").alias("value"))
+        .groupBy("line_id", "size", "width")
+        .agg(words, *folds)
+        .withColumn("widest", width == F.pow(2, power(size)))
+    )
+
+
 def _prefix_pairs(
     members: DataFrame, texts: DataFrame, similarity: LineSimilarity, hold: Hold
 ) -> DataFrame:
@@ -325,9 +410,10 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) ->
     return compared.where(shared >= needed).select("one", "other")
 
 
-def _at_both_ends(pairs: DataFrame, lines: DataFrame, name: str) -> DataFrame:
+def _at_both_ends(pairs: DataFrame, lines: DataFrame, *names: str) -> DataFrame:
     for end in ("one", "other"):
-        pairs = pairs.join(lines.selectExpr(f"line_id AS {end}", f"{name} AS {end}_{name}"), end)
+        renamed = (f"{name} AS {end}_{name}" for name in names)
+        pairs = pairs.join(lines.selectExpr(f"line_id AS {end}", *renamed), end)
     return pairs
 
 

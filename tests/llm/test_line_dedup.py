@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 from pathlib import Path
 
 import pytest
@@ -111,6 +112,28 @@ def test_lines_that_share_only_common_words_stage_few_rows(spark):
     assert most_rows <= 2 * len(lines)
 
 
+def edited_copies(count):
+    words, others, noise = prose("page", 60).split(), prose("edits", 30).split(), random.Random(3)
+    return [
+        " ".join(noise.choice(others) if noise.random() < 0.09 else word for word in words)
+        for _ in range(count)
+    ]
+
+
+def test_heavily_edited_copies_stage_few_rows_and_lose_no_link(spark):
+    lines = edited_copies(150)
+    found, most_rows = components_and_staged_rows(spark, lines, [0] * len(lines))
+    links = {
+        (a, b)
+        for a, b in combinations(range(len(lines)), 2)
+        if brute_force.line_similarity(lines[a], lines[b]) * 5 >= 4
+    }
+    expected = brute_force.components(range(len(lines)), lambda *ends: tuple(sorted(ends)) in links)
+    assert {n: found.get(n, n) for n in expected} == expected
+    assert 10 < len(set(expected.values())) < len(lines) - 10
+    assert most_rows <= 2 * max(len(lines), len(links))
+
+
 @pytest.mark.parametrize("most_comparisons", [2, 16])
 def test_bitmaps_of_any_widths_lose_no_link(spark, monkeypatch, most_comparisons):
     # The bucket's 17 lines are too many to be screened, or else are screened in two slices.
@@ -143,6 +166,23 @@ def test_signatures_and_repeated_texts_are_freed_before_lines_are_compared(spark
     assert on_disk.count("line") == 1
 
 
+def test_signatures_are_freed_before_any_text_is_staged(spark, monkeypatch):
+    columns, beside_texts, write = {}, set(), staging._write_and_read
+
+    def noting_write(rows, path):
+        if "line" in rows.columns:
+            beside_texts.update(name for path in columns if path.exists() for name in columns[path])
+        columns[Path(path)] = rows.columns
+        return write(rows, path)
+
+    monkeypatch.setattr(staging, "_write_and_read", noting_write)
+    line = prose("repeated", 40)
+    cleaned = remove_duplicate_lines(documents(spark, {0: edited(line, 9), 1: f"{line}\n{line}"}))
+    assert by_id(cleaned, "removed_lines") == {0: ([],), 1: ([0, 1],)}
+    assert "bucket" in beside_texts
+    assert "buckets" not in beside_texts
+
+
 def test_a_large_group_of_near_copies_keeps_one_line(spark):
     line = prose("group", 200)
     texts = {n: f"{prose(n, 12)}\n{edited(line, n % 200, seed=n)}" for n in range(600)}
