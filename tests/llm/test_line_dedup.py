@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+import corpus_pipeline
 from offermart.llm import similar_lines
 from offermart.llm.cluster import workspace
 from offermart.llm.line_dedup import remove_duplicate_lines
@@ -198,3 +199,25 @@ def test_repeated_rows_keep_the_same_lines_and_a_null_id_is_last(spark):
         (None, "three"),
         *[(4, "one\ntwo")] * 2,
     ]
+
+
+def test_the_pipeline_drops_edited_copies_without_staging_their_pairs(spark, monkeypatch):
+    sizes, write = [], staging._write_and_read
+
+    def counting_write(rows, path):
+        rows = write(rows, path)
+        sizes.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(staging, "_write_and_read", counting_write)
+    texts = dict(enumerate(edited_copies(200)))
+    kept = corpus_pipeline.drop_duplicate_lines(spark, documents(spark, texts), "")
+    lines = spark.createDataFrame(list(texts.items()), ["line_id", "line"])
+    buckets = [set(row[2]) for row in rows_of(sign_lines(lines, LineSimilarity()))]
+
+    def linked(a, b):
+        return buckets[a] & buckets[b] and brute_force.line_similarity(texts[a], texts[b]) * 5 >= 4
+
+    expected = brute_force.components(range(len(texts)), linked).values()
+    assert by_id(kept, "text") == {doc: (texts[doc],) for doc in expected}
+    assert max(sizes) <= LineSimilarity().bands * len(texts)
