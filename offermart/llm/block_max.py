@@ -4,11 +4,15 @@ The vectors are numbered and cut into blocks. The postings of one term in one bl
 which knows its largest weight. Those maxima bound what any vector of a block can score, so a search
 reads the blocks in order of that bound and skips those that can't reach the results (Ding and Suel,
 2011). Many queries read a block together, which shares the work on their common terms.
+
+Over the many terms of a long query the maxima add up to a loose bound. Where a few terms lead,
+their exact scores give a tighter one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -18,9 +22,24 @@ from offermart.llm.arrays import offsets_of, portions, ranges, runs
 _DIGITS = 12
 _QUERIES_AT_ONCE = 1024
 # A matrix product does about so many multiplications in the time that one posting takes.
-_MATRIX_SPEEDUP = 400
+_MATRIX_SPEEDUP = 200
 # Bounds the matrices' memory. The terms that find no room are summed posting by posting.
 _MATRIX_WIDTH = 2048
+# Portions of this size stay in the processor's cache.
+_POSTINGS_AT_ONCE = 1 << 15
+
+
+@dataclass(frozen=True)
+class Lead:
+    """Marks the few `terms` that make most of a similarity wherever they occur.
+
+    Attributes:
+        ceiling: The most that a query with such terms can score with a vector, as a rising function
+            of what it scores by them alone.
+    """
+
+    terms: np.ndarray
+    ceiling: Callable[[np.ndarray], np.ndarray]
 
 
 class BlockMaxIndex:
@@ -63,47 +82,91 @@ class BlockMaxIndex:
         return next(self.search(np.zeros(len(terms), np.int64), terms, weights, 1, count))
 
     def search(
-        self, queries: np.ndarray, terms: np.ndarray, weights: np.ndarray, total: int, count: int
+        self,
+        queries: np.ndarray,
+        terms: np.ndarray,
+        weights: np.ndarray,
+        total: int,
+        count: int,
+        lead: Lead | None = None,
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """What `nearest` gives for each of `total` queries, whose entries are sorted by query."""
         for first in range(0, total, _QUERIES_AT_ONCE):
             size = min(_QUERIES_AT_ONCE, total - first)
             part = slice(*np.searchsorted(queries, [first, first + size]))
-            yield from self._search(queries[part] - first, terms[part], weights[part], size, count)
+            entries = queries[part] - first, terms[part], weights[part]
+            yield from self._search(*entries, *self._limits(*entries, size, count, lead), count)
+
+    def _limits(
+        self,
+        queries: np.ndarray,
+        terms: np.ndarray,
+        weights: np.ndarray,
+        total: int,
+        count: int,
+        lead: Lead | None,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Per query, what `count` vectors score at least, and what each block's can at most."""
+        floors, bounds = np.zeros(total), np.full((len(self._blocks), total), np.inf)
+        if lead is None or not (leading := lead.terms[terms]).any():
+            return floors, bounds
+        led, rows = np.unique(queries[leading], return_inverse=True)
+        terms, weights, best = terms[leading], weights[leading], np.zeros((len(led), count))
+        for n, block in enumerate(self._blocks):
+            scores = block.scores_by_few(rows, block.cells_of(terms), weights, len(led))
+            bounds[n, led] = lead.ceiling(scores.max(axis=1))
+            best = np.sort(np.hstack((best, scores)))[:, -count:]
+        floors[led] = best[:, 0].round(_DIGITS)
+        return floors, bounds
 
     def _search(
-        self, queries: np.ndarray, terms: np.ndarray, weights: np.ndarray, total: int, count: int
+        self,
+        queries: np.ndarray,
+        terms: np.ndarray,
+        weights: np.ndarray,
+        floors: np.ndarray,
+        bounds: np.ndarray,
+        count: int,
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        total = len(floors)
         used = np.zeros(self._vocabulary_size, bool)
         used[terms] = True
-        distinct, terms = np.flatnonzero(used), np.cumsum(used)[terms] - 1
-        cells = [block.cells_of(distinct) for block in self._blocks]
-        bounds = np.zeros((len(cells), total))
+        # Number 0 takes the terms of a block that no query has.
+        numbers = np.cumsum(used, dtype=np.int32) * used
+        terms = numbers[terms].astype(np.intp)
+        lengths = np.bincount(queries, minlength=total)
+        firsts, asking = offsets_of(lengths)[:-1], lengths > 0
+        bounds[:, ~asking] = 0
+        cells = np.zeros((len(self._blocks), used.sum() + 1), np.int32)
         for n, block in enumerate(self._blocks):
-            bounds[n] = np.bincount(queries, weights * block.maxima[cells[n]][terms], total)
+            cells[n, numbers.take(block.terms)] = np.arange(1, len(block.terms) + 1)
+            most = weights * block.maxima.take(cells[n]).take(terms)
+            bounds[n, asking] = np.minimum(bounds[n, asking], np.add.reduceat(most, firsts[asking]))
 
         best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-        floors = np.zeros(total)
         for n in np.argsort(-bounds.sum(axis=1)):
-            block, reading = self._blocks[n], bounds[n] > _just_under(floors)
-            readers = np.flatnonzero(reading)
+            block, readers = self._blocks[n], np.flatnonzero(bounds[n] > _just_under(floors))
             if not len(readers):
                 continue
             self.blocks_read += len(readers)
-            wanted = np.flatnonzero(reading[queries] & (cells[n] > 0)[terms])
-            rows = (np.cumsum(reading) - 1)[queries[wanted]]
-            scores = block.scores(rows, cells[n][terms[wanted]], weights[wanted], len(readers))
+            entries = ranges(firsts[readers], lengths[readers])
+            asked = cells[n].take(terms.take(entries))
+            wanted = np.flatnonzero(asked > 0)
+            hits = np.diff(np.searchsorted(wanted, offsets_of(lengths[readers])))
+            scores = block.scores(hits, asked[wanted].astype(np.intp), weights[entries[wanted]])
             least = floors[readers]
             if scores.shape[1] > count:
-                least[least == 0] = np.partition(scores[least == 0], -count)[:, -count]
-            rows, places = np.nonzero(scores > _just_under(least)[:, None])
+                many = np.count_nonzero(scores > least[:, None], axis=1) > count
+                least[many] = np.partition(scores[many], -count)[:, -count]
+            passing = np.flatnonzero(scores > _just_under(least)[:, None])
+            rows, places = np.divmod(passing, scores.shape[1])
             found = readers[rows], block.owners[places], scores[rows, places].round(_DIGITS)
 
             askers, owners, similarities = map(np.concatenate, zip(best, found))
             order = np.lexsort((owners, -similarities, askers))
             starts, sizes = runs(askers[order])
             lasts = order[starts[sizes >= count] + count - 1]
-            floors[askers[lasts]] = similarities[lasts]
+            floors[askers[lasts]] = np.maximum(floors[askers[lasts]], similarities[lasts])
             kept = order[ranges(starts, np.minimum(sizes, count))]
             best = askers[kept], owners[kept], similarities[kept]
         cuts = np.searchsorted(best[0], np.arange(1, total))
@@ -125,48 +188,77 @@ class _Block:
         pairs, codes = np.unique(places * len(levels) + ranks, return_inverse=True)
         self._places, self._weights = _narrow(pairs // len(levels)), levels[pairs % len(levels)]
         self._codes = _narrow(codes)[order]
-        self._terms = _narrow(terms[order[starts]])
+        self.terms = _narrow(terms[order[starts]])
         self._offsets = _narrow(offsets_of(np.append(0, sizes)))
 
     def cells_of(self, terms: np.ndarray) -> np.ndarray:
-        cells = np.searchsorted(self._terms, terms, "right")
-        return np.where(self._terms[cells - 1] == terms, cells, 0)
+        cells = np.searchsorted(self.terms, terms, "right")
+        return np.where(self.terms[cells - 1] == terms, cells, 0)
 
-    def scores(
+    def scores_by_few(
         self, rows: np.ndarray, cells: np.ndarray, factors: np.ndarray, total: int
     ) -> np.ndarray:
-        """The similarity of each of `total` queries, as rows, to each vector of the block."""
-        offsets, width = self._offsets.astype(np.int64), len(self.owners)
-        # An unpickled array has its own copy of the type, which takes `add.at` off its fast path.
-        sizes, levels = np.diff(offsets), self._weights.view(np.float64)
+        """Like `scores`, for so few entries that it doesn't pay to decode the whole block."""
+        starts = self._offsets[cells].astype(np.int64)
+        sizes, scores = self._offsets[cells + 1] - starts, np.zeros((total, len(self.owners)))
+        for part in portions(sizes, _POSTINGS_AT_ONCE):
+            places, weights = self._decoded(self._codes[ranges(starts[part], sizes[part])])
+            firsts = (rows[part] * len(self.owners)).repeat(sizes[part])
+            np.add.at(scores.ravel(), firsts + places, weights * factors[part].repeat(sizes[part]))
+        return scores
 
-        def postings(some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            codes = self._codes.take(ranges(offsets[some], sizes[some])).astype(np.intp)
-            return self._places.take(codes), levels.take(codes)
+    def scores(self, lengths: np.ndarray, cells: np.ndarray, factors: np.ndarray) -> np.ndarray:
+        """The similarity of each query, a row with so many entries, to each vector of the block."""
+        total, width, offsets = len(lengths), len(self.owners), self._offsets.astype(np.int64)
+        rows, sizes = np.arange(total).repeat(lengths), np.diff(offsets)
+        places, weights = self._decoded(self._codes)
 
         savings = (np.bincount(cells, minlength=len(sizes)) - 1) * sizes
         common = np.flatnonzero(savings * _MATRIX_SPEEDUP > total * width)
-        common = common[np.argsort(-savings[common])[:_MATRIX_WIDTH]]
-        columns = np.full(len(sizes), -1, np.int16)
+        common = np.sort(common[np.argsort(-savings[common])[:_MATRIX_WIDTH]])
+        # One more column takes the entries of all other terms.
+        columns = np.full(len(sizes), len(common), np.int16)
         columns[common] = np.arange(len(common))
-        columns = columns[cells]
-        dense, sparse = np.flatnonzero(columns >= 0), np.flatnonzero(columns < 0)
-
-        asked, stored = np.zeros((total, len(common))), np.zeros((len(common), width))
-        asked.ravel()[rows[dense] * len(common) + columns[dense]] = factors[dense]
-        places, weights = postings(common)
-        stored.ravel()[(np.arange(len(common)) * width).repeat(sizes[common]) + places] = weights
-        scores = asked @ stored
-
-        firsts, cells, factors = rows[sparse] * width, cells[sparse], factors[sparse]
-        repeats = sizes[cells]
-        # Portions of this size stay in the processor's cache.
-        for part in portions(repeats, 1 << 15):
-            places, weights = postings(cells[part])
-            weights *= factors[part].repeat(repeats[part])
-            np.add.at(scores.ravel(), firsts[part].repeat(repeats[part]) + places, weights)
+        columns = columns.take(cells)
+        asked, stored = np.zeros((total, len(common) + 1)), np.zeros((len(common), width))
+        asked.ravel()[rows * (len(common) + 1) + columns] = factors
+        postings = ranges(offsets[common], sizes[common])
+        firsts = (np.arange(len(common)) * width).repeat(sizes[common])
+        stored.ravel()[firsts + places.take(postings)] = weights.take(postings)
+
+        # A query with few of the common terms, as in another language, isn't worth a matrix row.
+        repeats, sparse = _narrow(sizes).take(cells), columns == len(common)
+        dense = np.bincount(rows, repeats * ~sparse, total) * _MATRIX_SPEEDUP > stored.size
+        scores = np.zeros((total, width))
+        scores[dense] = asked[dense, :-1] @ stored
+
+        # Cells of one size are copied out whole, which spares an index for each of their postings.
+        sparse = np.flatnonzero(sparse | ~dense.repeat(lengths))
+        sparse = sparse[np.argsort(repeats[sparse], kind="stable")]
+        starts, repeats = offsets[cells[sparse]], repeats[sparse]
+        firsts, factors = rows[sparse, None] * width, factors[sparse, None]
+        for first, entries in zip(*(numbers.tolist() for numbers in runs(repeats))):
+            size, end = int(repeats[first]), first + entries
+            step = _POSTINGS_AT_ONCE // size + 1
+            for part in (slice(at, min(at + step, end)) for at in range(first, end, step)):
+                targets = _stretches(places, starts[part], size) + firsts[part]
+                products = _stretches(weights, starts[part], size)
+                products *= factors[part]
+                np.add.at(scores.ravel(), targets.ravel(), products.ravel())
         return scores
 
+    def _decoded(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        codes = codes.astype(np.intp)
+        # An unpickled array has its own copy of the type, which takes `add.at` off its fast path.
+        return self._places.take(codes), self._weights.view(np.float64).take(codes)
+
+
+def _stretches(values: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """As rows, the `size` values from each of `starts` on."""
+    stretch = f"V{size * values.itemsize}"
+    overlapping = np.ndarray(len(values) - size + 1, stretch, values, strides=values.strides)
+    return overlapping[starts].view(values.dtype).reshape(-1, size)
+
 
 def _just_under(similarities: np.ndarray) -> np.ndarray:
     return np.maximum(similarities - 10.0**-_DIGITS, 0)

@@ -56,6 +56,14 @@ class Vocabulary:
         owners, terms, values = self.frequencies(texts)
         return owners, terms, values * self.weights[terms] ** 2
 
+    def ceiling(self, by_stressed: np.ndarray) -> np.ndarray:
+        """The greatest cosine of a text that has stressed terms, given their part of that cosine.
+
+        If that part isn't 0, the other text has them too, and its other terms are as faint.
+        """
+        others = 1 / (1 + self.stress**2)
+        return np.maximum(by_stressed + others, others**0.5)
+
 
 def count_terms(
     texts: pa.Array, known: pa.Array | None = None

@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from offermart.llm.arrays import offsets_of, portions, slabs
-from offermart.llm.block_max import BlockMaxIndex
+from offermart.llm.arrays import offsets_of, portions, runs, slabs
+from offermart.llm.block_max import BlockMaxIndex, Lead
 from offermart.llm.cluster import Packed, share, ship_library, workspace
 from offermart.llm.documents import text_or_empty
 from offermart.llm.examples import labelled_sample
@@ -81,7 +81,8 @@ class ToxicityModel:
     def _search(self, texts: pa.Array, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         queries = self.vocabulary.queries(texts)
         pa.default_memory_pool().release_unused()
-        return self.index.search(*queries, len(texts), count)
+        lead = Lead(self.vocabulary.stressed, self.vocabulary.ceiling)
+        return self.index.search(*queries, len(texts), count, lead)
 
 
 def fit_toxicity(
@@ -111,11 +112,12 @@ def fit_toxicity(
     sample = labelled_sample(docs, labels, label_column, max_examples).withColumn("text", _text())
     with workspace(docs.sparkSession) as hold:
         sample = hold(sample)
-        examples = _described(sample).toArrow().sort_by("doc_id")
-        doc_ids, marks = examples["doc_id"].to_numpy(), examples["label"].to_numpy()
-        terms, emphasis = _emphasis(sample, len(marks), int(marks.sum()), min_association)
+        total, toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+        terms, emphasis = _emphasis(sample, total, toxic, min_association)
         idf = inverse_frequencies(docs.select(_text().alias("text")), terms)
         vocabulary = Vocabulary(terms, idf * emphasis, emphasis > 1, _STRESS)
+        examples = _described(sample, vocabulary).toArrow().sort_by("doc_id")
+        doc_ids, marks = examples["doc_id"].to_numpy(), examples["label"].to_numpy()
         blocks = _in_blocks(sample, examples)
         model = ToxicityModel(vocabulary, _index(blocks, vocabulary), doc_ids, marks, neighbours)
         return _calibrated(model, blocks) if len(marks) else model
@@ -175,8 +177,26 @@ def _emphasis(
     return found["term"].combine_chunks().cast(pa.string()), found["emphasis"].to_numpy()
 
 
-def _described(sample: DataFrame) -> DataFrame:
-    """Each example's `doc_id`, `label`, `size` in bytes and most frequent `word`."""
+def _described(sample: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Each example's `doc_id`, `label`, `size` in bytes, most frequent `word` and `lead`.
+
+    The lead is the number of its heaviest stressed term, or -1.
+    """
+    shared = share(sample.sparkSession, vocabulary)
+
+    def leads(texts: pa.Array) -> np.ndarray:
+        known = shared.value
+        owners, terms, values = known.frequencies(texts)
+        entries = np.flatnonzero(known.stressed[terms])
+        weights = values[entries] * known.weights[terms[entries]]
+        entries = entries[np.lexsort((-weights, owners[entries]))]
+        heaviest, found = entries[runs(owners[entries])[0]], np.full(len(texts), -1)
+        found[owners[heaviest]] = terms[heaviest]
+        return found
+
+    @F.arrow_udf("long")
+    def lead(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([leads(slab) for slab in slabs(texts, _QUERY_BYTES)]))
 
     @F.arrow_udf("string")
     def commonest(texts: pa.Array) -> pa.Array:
@@ -184,17 +204,18 @@ def _described(sample: DataFrame) -> DataFrame:
         return pa.array([max(own, key=own.get, default="") for own in counts], pa.string())
 
     size, word = F.octet_length("text").alias("size"), commonest("text").alias("word")
-    return sample.select("doc_id", "label", size, word)
+    return sample.select("doc_id", "label", size, word, lead("text").alias("lead"))
 
 
 def _in_blocks(sample: DataFrame, examples: pa.Table) -> GroupedData:
     """The sample in groups of about a slab, with each row's `number` in `examples`.
 
     Texts with the same most frequent word tend to be in one language. A block of them has fewer
-    distinct terms, and is searched faster.
+    distinct terms, and is searched faster. Texts with the same lead tend to be each other's
+    neighbours, so a search can skip the blocks of other leads.
     """
     words = examples["word"].combine_chunks().dictionary_encode().indices.to_numpy()
-    numbers = np.lexsort((words, -np.bincount(words)[words]))
+    numbers = np.lexsort((examples["lead"].to_numpy(), words, -np.bincount(words)[words]))
     sizes = np.maximum(examples["size"].to_numpy()[numbers], SLAB_BYTES // _BLOCK_EXAMPLES)
     blocks = np.zeros(len(numbers), np.int32)
     for block, part in enumerate(portions(sizes, SLAB_BYTES)):
