@@ -39,14 +39,15 @@ class Packed:
         return _unpacked, (self._content,)
 
 
-def share(spark: SparkSession, value: Any) -> Broadcast:
+def share(spark: SparkSession, value: Any, compress: bool = True) -> Broadcast:
     """Broadcast an object that no longer changes, compressed and only once per application.
 
-    Every broadcast leaves a copy on each executor's disk.
+    Every broadcast leaves a copy on each executor's disk. Turn `compress` off for an object that is
+    compressed already, which is then sent without a copy in memory.
     """
     context, sent = spark.sparkContext, _broadcasts.setdefault(value, {})
     if context.applicationId not in sent:
-        sent[context.applicationId] = context.broadcast(Packed(value))
+        sent[context.applicationId] = context.broadcast(Packed(value) if compress else value)
     return sent[context.applicationId]
 
 
