@@ -80,17 +80,21 @@ def _both(spark: SparkSession, spec: TableSpec, *folders: str) -> list[DataFrame
     return builds
 
 
+def _pairs(key: list[str], measures: list[str], **builds: DataFrame) -> DataFrame:
+    """Per `key` and turn, a struct of the measures from each build, null where it has no row."""
+    parts = F.struct(*key).alias("key"), F.struct(*measures).alias("measures")
+    both = stack(rows.select(*parts, F.lit(name).alias("build")) for name, rows in builds.items())
+    turn = F.row_number().over(Window.partitionBy("key", "build").orderBy("measures"))
+    sides = (F.expr(f"max(IF(build = '{name}', measures, NULL))").alias(name) for name in builds)
+    # One shuffle by key serves both the window and the grouping.
+    return both.repartition("key").withColumn("turn", turn).groupBy("key", "turn").agg(*sides)
+
+
 def _differences(
     target: str, key: list[str], measures: list[str], old_rows: DataFrame, new_rows: DataFrame
 ) -> DataFrame:
-    def numbered(rows: DataFrame, side: str) -> DataFrame:
-        parts = rows.select(F.struct(*key).alias("key"), F.struct(*measures).alias(side))
-        return parts.withColumn(
-            "turn", F.row_number().over(Window.partitionBy("key").orderBy(side))
-        )
-
     old, new = F.col("old"), F.col("new")
-    pairs = numbered(old_rows, "old").join(numbered(new_rows, "new"), ["key", "turn"], "full")
+    pairs = _pairs(key, measures, old=old_rows, new=new_rows)
     kind = F.when(new.isNull(), "only_old").when(old.isNull(), "only_new").otherwise("differing")
     values = (
         F.when(

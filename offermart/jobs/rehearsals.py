@@ -198,10 +198,11 @@ def mart_build_comparison(
 ) -> DataFrame:
     """What a rerun of the night restates, now that the rows that came after midnight are there."""
     warehouse, target_dir = Warehouse(spark, source_dir), _unused_folder(spark, target_dir)
+    warehouse.check()
     in_time = F.col(ARRIVAL) < utc_midnight(params.run_date)
     arrived = {table: warehouse[table].where(in_time) for table in _ARRIVING_TABLES}
     old, new = (_unused_folder(spark, f"{target_dir}/{build}") for build in ("old", "new"))
-    nightly.run_nightly(Warehouse(spark, source_dir, arrived), old, params)
+    nightly.run_nightly(warehouse.with_tables(arrived), old, params)
     nightly.run_nightly(warehouse, new, params)
     return compare_builds(spark, old, new, target_dir)
 

@@ -74,4 +74,5 @@ def _target_variations(warehouse: Warehouse, params: Params) -> DataFrame:
 def _hot_keys(warehouse: Warehouse, params: Params) -> dict[str, HotKeys]:
     variations = _target_variations(warehouse, params)
     keys = {"product": PRODUCT, "seller": [SELLER, SITE], "listing": LISTING}
-    return warehouse.shared(f"hot targets for {params}", lambda: key_profile(variations, keys))
+    name = f"hot targets for {params}"
+    return warehouse.shared(name, lambda: key_profile(variations, keys), ["optin_history"])

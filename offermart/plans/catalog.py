@@ -36,13 +36,15 @@ def active_keys(warehouse: Warehouse) -> DataFrame:
 
 def hot_products(warehouse: Warehouse) -> HotKeys:
     """The products with very many active status rows, looked for once per run."""
-    return warehouse.shared("hot_products", lambda: hot_keys(active_status(warehouse), PRODUCT))
+    active = active_status(warehouse)
+    return warehouse.shared("hot_products", lambda: hot_keys(active, PRODUCT), TABLES)
 
 
 def hot_parents(warehouse: Warehouse) -> dict[str, HotKeys]:
     """The parents with very many children, by 'code' and by site and 'number', once per run."""
     keys = {"code": ["prd_parent_id"], "number": [SITE, parent_number()]}
-    return warehouse.shared("hot_parents", lambda: key_profile(warehouse["catalog_products"], keys))
+    products = warehouse["catalog_products"]
+    return warehouse.shared("hot_parents", lambda: key_profile(products, keys), TABLES)
 
 
 def active_domains(warehouse: Warehouse) -> DataFrame:
@@ -54,7 +56,7 @@ def active_domains(warehouse: Warehouse) -> DataFrame:
 
 def domain_scope(warehouse: Warehouse) -> ValueSet:
     """The active domains as a membership test, worked out once for all jobs of a run."""
-    return warehouse.shared("domain_scope", lambda: ValueSet(active_domains(warehouse)))
+    return warehouse.shared("domain_scope", lambda: ValueSet(active_domains(warehouse)), TABLES)
 
 
 def product_domains(warehouse: Warehouse) -> DataFrame:
@@ -144,7 +146,7 @@ def product_dimension(warehouse: Warehouse) -> DataFrame:
         }
         return stage(rows.withColumns(per_product))
 
-    return warehouse.shared("product_dimension", build)
+    return warehouse.shared("product_dimension", build, TABLES)
 
 
 def product_codes(warehouse: Warehouse) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from offermart.functions.measures import line_value, or_zero, times, total
 from offermart.operators.bags import multiply, tally
-from offermart.operators.joins import HotKeys, hot_keys, key_profile, skew_join
+from offermart.operators.joins import HotKeys, hot_keys, keep_keys, key_profile, skew_join
 from offermart.operators.staging import stage
 from offermart.params import DayRange, Params
 from offermart.sources.schemas import DOMAIN, LISTING, ORDER, SALE_DAY, SITE
@@ -49,7 +49,8 @@ def outlets(warehouse: Warehouse, params: Params) -> DataFrame:
         F.col("parent_var_id").alias("sold_variation"),
     )
     both = forced_listings(warehouse, params).select("*", F.inline(F.array(own, original)))
-    return warehouse.shared(f"outlets for {params}", lambda: stage(both.dropna(subset=OUTLET)))
+    known = both.dropna(subset=OUTLET)
+    return warehouse.shared(f"outlets for {params}", lambda: stage(known), ["listings"])
 
 
 def watched_sales(warehouse: Warehouse, params: Params, days: DayRange | None = None) -> DataFrame:
@@ -77,8 +78,7 @@ def daily_outlet_sales(
     sales: DataFrame, watched: DataFrame, hot: HotKeys | None = None
 ) -> DataFrame:
     """Units `si` and value `gmv` per outlet and day."""
-    by_day = at_outlets(sales.drop(ORDER), watched, hot).groupBy(*OUTLET, SALE_DAY)
-    return by_day.agg(total("units").alias("si"), total("value").alias("gmv"))
+    return _by_day(at_outlets(sales.drop(ORDER), watched, hot))
 
 
 def claims(warehouse: Warehouse) -> DataFrame:
@@ -90,7 +90,7 @@ def claims(warehouse: Warehouse) -> DataFrame:
 def orders_report(warehouse: Warehouse, params: Params) -> DataFrame:
     """Units and value per day, forced listing and outlet."""
     watched, hot = outlets(warehouse, params), _hot_keys(warehouse, params)
-    daily = daily_outlet_sales(watched_sales(warehouse, params), watched, hot["listing"])
+    daily = _by_day(_reported_sales(warehouse, params))
     paired = skew_join(watched, daily, OUTLET, "inner", hot=hot["outlet"])
     paired = multiply(paired, ["si", "gmv"], by="copies")
     return paired.select(*_REPORT_KEY, "ite_item_status", "site_bb", "si", "gmv")
@@ -103,9 +103,8 @@ def claims_report(warehouse: Warehouse, params: Params) -> DataFrame:
     if there is such a claim, and its value then includes those sales.
     """
     watched, hot = outlets(warehouse, params), _hot_keys(warehouse, params)
-    sales = watched_sales(warehouse, params)
     by_order = (
-        at_outlets(sales, watched, hot["listing"])
+        _reported_sales(warehouse, params)
         .groupBy(*OUTLET, SALE_DAY, ORDER)
         .agg(F.count("*").alias("lines"), F.sum("value").alias("value"))
     )
@@ -133,6 +132,23 @@ def status_counts(warehouse: Warehouse, params: Params) -> DataFrame:
     return tally(listings, day, SITE, domain, "ite_item_status", name="items")
 
 
+def _by_day(sales: DataFrame) -> DataFrame:
+    by_day = sales.groupBy(*OUTLET, SALE_DAY)
+    return by_day.agg(total("units").alias("si"), total("value").alias("gmv"))
+
+
+def _reported_sales(warehouse: Warehouse, params: Params) -> DataFrame:
+    """The sales at the outlets since forcing began, picked from the bids once for both reports."""
+
+    def build() -> DataFrame:
+        watched, hot = outlets(warehouse, params), _hot_keys(warehouse, params)
+        listings = watched.select(SITE, "sold_item").distinct()
+        sales = keep_keys(watched_sales(warehouse, params), listings)
+        return stage(at_outlets(sales, watched, hot["listing"]))
+
+    return warehouse.shared(f"sales at outlets for {params}", build)
+
+
 def _hot_keys(warehouse: Warehouse, params: Params) -> dict[str, HotKeys]:
     """What both reports have to salt, looked for once per run."""
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from threading import Lock
 from typing import Any, TypeVar
 
@@ -40,9 +40,16 @@ class Warehouse:
             raise SchemaError(f"There is no source called {', '.join(sorted(unknown))}")
         self._results: dict[str, Any] = {}
         self._locks: dict[str, Lock] = {}
+        self._base: Warehouse | None = None
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self.shared(table, lambda: self._read(table))
+        return self.shared(table, lambda: self._read(table), [table])
+
+    def with_tables(self, tables: Mapping[str, str | DataFrame]) -> Warehouse:
+        """This warehouse with some `tables` replaced. The two share what reads none of those."""
+        changed = Warehouse(self.spark, self.folder, tables)
+        changed._base = self
+        return changed
 
     def check(self, tables: Iterable[str] = SOURCES) -> None:
         """Open several tables side by side, and report all of their schema problems together."""
@@ -59,8 +66,10 @@ class Warehouse:
         if problems:
             raise SchemaError("\n".join(problems))
 
-    def shared(self, name: str, build: Callable[[], T]) -> T:
-        """Build a result of these tables once, however many concurrent jobs ask for it."""
+    def shared(self, name: str, build: Callable[[], T], reads: Collection[str] = SOURCES) -> T:
+        """Build a result of the tables that it `reads` once, however many jobs ask for it."""
+        if self._base is not None and self._bound.keys().isdisjoint(reads):
+            return self._base.shared(name, build, reads)
         with self._locks.setdefault(name, Lock()):
             if name not in self._results:
                 self._results[name] = build()

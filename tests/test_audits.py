@@ -83,6 +83,25 @@ def test_hot_and_ordinary_keys_are_each_counted_once(spark, sources):
     assert rows_of(audit.where("row_count > 0")) == [("payments", 53, 44, 20, 3, 2, 30)]
 
 
+def test_the_rows_of_two_builds_are_paired_in_one_shuffle(spark, tmp_path, monkeypatch):
+    one_target = [(spec, key) for spec, key in PAIRED_BY if spec == FORCED_STATUS_HISTORY]
+    monkeypatch.setattr("offermart.audits.builds.PAIRED_BY", one_target)
+    for name, items in [("old", 1), ("new", 2)]:
+        table = StoredTable(spark, tmp_path / name, FORCED_STATUS_HISTORY)
+        rows = [(YESTERDAY, "MLA", None, "active", items)]
+        table.append(spark.createDataFrame(rows, ddl(table.spec.columns)))
+    plans, replace = [], StoredTable.replace
+
+    def noting_replace(table, rows):
+        plans.append(plan_of(rows))
+        replace(table, rows)
+
+    monkeypatch.setattr(StoredTable, "replace", noting_replace)
+    summary = rows_of(compare_builds(spark, tmp_path / "old", tmp_path / "new", tmp_path))
+    assert [row[1:] for row in summary if any(row[2:])] == [("items", 1, 0, 0, 1)]
+    assert [plan.count(") Exchange") for plan in plans] == [1]
+
+
 def test_builds_are_compared_by_key_with_null_unlike_zero(spark, tmp_path):
     def build(name, rows):
         for spec, _ in PAIRED_BY:

@@ -12,6 +12,7 @@ import pytest
 from offermart import DEFAULTS, DayRange, Warehouse, open_table
 from offermart.jobs import bids_load, core_mart, dimensions, marts, nightly, targets
 from offermart.operators.staging import SMALL_INPUT_SETTING
+from offermart.plans import catalog, forced
 from offermart.plans.counters import order_counters
 from offermart.sinks.table import StoredTable
 from offermart.sources.schemas import SchemaError
@@ -27,6 +28,7 @@ from tests.support import (
 
 JOBS = {job.name: job for job in nightly.JOBS}
 FEB_27, FEB_28 = date(2020, 2, 27), date(2020, 2, 28)
+FORCED_LISTING = {"ite_item_id": 10, "ite_referrer_id": FORCING_TOOL, "ite_auction_start": FEB_27}
 
 
 @pytest.fixture
@@ -186,6 +188,28 @@ def test_a_night_samples_each_slice_of_a_table_once(spark, sample_dir, tmp_path,
     assert len(sampled) == len({rows.semanticHash() for rows in sampled}) == 11
 
 
+def test_both_forced_reports_come_from_one_scan_of_the_bids(spark, warehouse, tmp_path):
+    sales = [{"ite_item_id": item} for item in range(2000)]
+    tables = warehouse(listings=[FORCED_LISTING], bids=sales)
+    with rows_read(spark, tmp_path) as count:
+        assert rows_of(forced.orders_report(tables, DEFAULTS), "ite_item_id", "si") == [(10, 1)]
+        forced.claims_report(tables, DEFAULTS).collect()
+    assert len(sales) <= count() < 1.1 * len(sales)
+
+
+def test_replacing_a_table_rebuilds_only_what_reads_it(warehouse):
+    whole = warehouse(listings=[FORCED_LISTING], bids=[{"ite_item_id": 10}] * 2)
+    fewer_bids, no_status, no_listings = (
+        whole.with_tables({table: whole[table].limit(rows)})
+        for table, rows in [("bids", 1), ("product_status", 0), ("listings", 0)]
+    )
+    assert catalog.product_dimension(fewer_bids) is catalog.product_dimension(whole)
+    assert forced.outlets(fewer_bids, DEFAULTS) is forced.outlets(whole, DEFAULTS)
+    assert [catalog.product_dimension(one).count() for one in (whole, no_status)] == [1, 0]
+    reports = (forced.orders_report(one, DEFAULTS) for one in (fewer_bids, whole, no_listings))
+    assert [rows_of(report, "si") for report in reports] == [[(1,)], [(2,)], []]
+
+
 def test_a_bid_that_is_no_newer_than_the_loaded_ones_is_loaded_once(spark, warehouse, tmp_path):
     table = StoredTable(spark, tmp_path, bids_load.LANDED_BIDS)
     older = {"ord_order_id": 3, "aud_ins_dt": at("2020-02-29 11:59:59")}
