@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +50,15 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
 
 
+def stretches(values: np.ndarray, offsets: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that picks stretches of `values`, which `offsets` part, and lays them end to end.
+
+    Each is copied whole, which spares an index for each of its values.
+    """
+    parts = from_bytes(values, np.multiply(offsets, values.itemsize, dtype=np.int64))
+    return lambda numbers: as_bytes(parts.take(numbers))[0].view(values.dtype)
+
+
 def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and sizes of the stretches in which none of the `columns` changes."""
     changes = np.zeros(len(columns[0]) + 1, bool)

@@ -15,16 +15,18 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
-from offermart.llm.arrays import offsets_of, portions, ranges, runs
+from offermart.llm.arrays import offsets_of, portions, ranges, runs, stretches
 
 # Similarities are rounded, so that equal ones tie whatever the order of their sums.
 _DIGITS = 12
 _QUERIES_AT_ONCE = 1024
 # A matrix product does about so many multiplications in the time that one posting takes.
-_MATRIX_SPEEDUP = 200
-# Bounds the matrices' memory. The terms that find no room are summed posting by posting.
-_MATRIX_WIDTH = 2048
+_MATRIX_SPEEDUP = 50
+# A block's commonest terms form stripes, each a small matrix. All others are read as postings.
+_STRIPE_TERMS = 256
+_STRIPES = 8
 # Portions of this size stay in the processor's cache.
 _POSTINGS_AT_ONCE = 1 << 15
 
@@ -95,65 +97,65 @@ class BlockMaxIndex:
             size = min(_QUERIES_AT_ONCE, total - first)
             part = slice(*np.searchsorted(queries, [first, first + size]))
             entries = queries[part] - first, terms[part], weights[part]
-            yield from self._search(*entries, *self._limits(*entries, size, count, lead), count)
+            yield from self._search(*entries, size, count, lead)
 
     def _limits(
-        self,
-        queries: np.ndarray,
-        terms: np.ndarray,
-        weights: np.ndarray,
-        total: int,
-        count: int,
-        lead: Lead | None,
+        self, lengths: np.ndarray, cells: np.ndarray, weights: np.ndarray, count: int, lead: Lead
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Per query, what `count` vectors score at least, and what each block's can at most."""
-        floors, bounds = np.zeros(total), np.full((len(self._blocks), total), np.inf)
-        if lead is None or not (leading := lead.terms[terms]).any():
-            return floors, bounds
-        led, rows = np.unique(queries[leading], return_inverse=True)
-        terms, weights, best = terms[leading], weights[leading], np.zeros((len(led), count))
+        """Per query, what `count` vectors score at least, and what each block's can at most.
+
+        Each query has so many entries of leading terms, given with their `cells` in every block.
+        """
+        best, bounds = np.zeros((len(lengths), count)), np.empty((len(self._blocks), len(lengths)))
         for n, block in enumerate(self._blocks):
-            scores = block.scores_by_few(rows, block.cells_of(terms), weights, len(led))
-            bounds[n, led] = lead.ceiling(scores.max(axis=1))
-            best = np.sort(np.hstack((best, scores)))[:, -count:]
-        floors[led] = best[:, 0].round(_DIGITS)
-        return floors, bounds
+            scores = block.scores_by_postings(lengths, cells[n], weights)
+            bounds[n] = lead.ceiling(most := scores.max(axis=1))
+            better = most > best[:, 0]
+            best[better] = np.sort(np.hstack((best[better], scores[better])))[:, -count:]
+        return best[:, 0].round(_DIGITS), bounds
 
     def _search(
         self,
         queries: np.ndarray,
         terms: np.ndarray,
         weights: np.ndarray,
-        floors: np.ndarray,
-        bounds: np.ndarray,
+        total: int,
         count: int,
+        lead: Lead | None,
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        total = len(floors)
+        leading = np.flatnonzero(lead.terms[terms] if lead else [])
         used = np.zeros(self._vocabulary_size, bool)
         used[terms] = True
         # Number 0 takes the terms of a block that no query has.
         numbers = np.cumsum(used, dtype=np.int32) * used
         terms = numbers[terms].astype(np.intp)
         lengths = np.bincount(queries, minlength=total)
-        firsts, asking = offsets_of(lengths)[:-1], lengths > 0
-        bounds[:, ~asking] = 0
         cells = np.zeros((len(self._blocks), used.sum() + 1), np.int32)
         for n, block in enumerate(self._blocks):
             cells[n, numbers.take(block.terms)] = np.arange(1, len(block.terms) + 1)
-            most = weights * block.maxima.take(cells[n]).take(terms)
-            bounds[n, asking] = np.minimum(bounds[n, asking], np.add.reduceat(most, firsts[asking]))
+
+        floors, bounds = np.zeros(total), np.full((len(self._blocks), total), np.inf)
+        if len(leading):
+            led, sizes = np.unique(queries[leading], return_counts=True)
+            entries = sizes, cells[:, terms[leading]], weights[leading]
+            floors[led], bounds[:, led] = self._limits(*entries, count, lead)
+        firsts, demand = offsets_of(lengths), np.bincount(terms, weights, cells.shape[1])
+        promise = [block.maxima.take(own) @ demand for block, own in zip(self._blocks, cells)]
 
         best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-        for n in np.argsort(-bounds.sum(axis=1)):
+        for n in np.argsort(promise)[::-1]:
             block, readers = self._blocks[n], np.flatnonzero(bounds[n] > _just_under(floors))
-            if not len(readers):
+            asked = cells[n].take(stretches(terms, firsts)(readers))
+            wanted, own = np.flatnonzero(asked > 0), offsets_of(lengths[readers])
+            hits, asked = np.diff(np.searchsorted(wanted, own)), asked.take(wanted).astype(np.intp)
+            factors = weights.take(wanted + (firsts[readers] - own[:-1]).repeat(hits))
+            readers, hits = readers[hits > 0], hits[hits > 0]
+            most = np.add.reduceat(block.maxima.take(asked) * factors, offsets_of(hits)[:-1])
+            if not (reaching := most > _just_under(floors[readers])).any():
                 continue
+            wanted, readers = reaching.repeat(hits), readers[reaching]
             self.blocks_read += len(readers)
-            entries = ranges(firsts[readers], lengths[readers])
-            asked = cells[n].take(terms.take(entries))
-            wanted = np.flatnonzero(asked > 0)
-            hits = np.diff(np.searchsorted(wanted, offsets_of(lengths[readers])))
-            scores = block.scores(hits, asked[wanted].astype(np.intp), weights[entries[wanted]])
+            scores = block.scores(hits[reaching], asked[wanted], factors[wanted])
             least = floors[readers]
             if scores.shape[1] > count:
                 many = np.count_nonzero(scores > least[:, None], axis=1) > count
@@ -176,88 +178,96 @@ class BlockMaxIndex:
 class _Block:
     """The postings of some vectors by term, each a code for a vector and one of its weights.
 
-    Cell 0 is empty, and stands for all terms that the block doesn't have.
+    Cell 0 is empty, and stands for all terms that the block doesn't have. The other cells, and the
+    codes, are numbered from the commonest down.
     """
 
     def __init__(self, owners: np.ndarray, terms: np.ndarray, weights: np.ndarray):
         order = np.argsort(terms, kind="stable")
         starts, sizes = runs(terms[order])
-        self.owners, places = np.unique(owners, return_inverse=True)
-        self.maxima = np.append(0, np.maximum.reduceat(weights[order], starts))
-        levels, ranks = np.unique(weights, return_inverse=True)
-        pairs, codes = np.unique(places * len(levels) + ranks, return_inverse=True)
-        self._places, self._weights = _narrow(pairs // len(levels)), levels[pairs % len(levels)]
-        self._codes = _narrow(codes)[order]
+        by_size = np.argsort(-sizes, kind="stable")
+        self.maxima = np.append(0, np.maximum.reduceat(weights[order], starts)[by_size])
+        starts, sizes = starts[by_size], sizes[by_size]
         self.terms = _narrow(terms[order[starts]])
         self._offsets = _narrow(offsets_of(np.append(0, sizes)))
 
-    def cells_of(self, terms: np.ndarray) -> np.ndarray:
-        cells = np.searchsorted(self.terms, terms, "right")
-        return np.where(self.terms[cells - 1] == terms, cells, 0)
-
-    def scores_by_few(
-        self, rows: np.ndarray, cells: np.ndarray, factors: np.ndarray, total: int
-    ) -> np.ndarray:
-        """Like `scores`, for so few entries that it doesn't pay to decode the whole block."""
-        starts = self._offsets[cells].astype(np.int64)
-        sizes, scores = self._offsets[cells + 1] - starts, np.zeros((total, len(self.owners)))
-        for part in portions(sizes, _POSTINGS_AT_ONCE):
-            places, weights = self._decoded(self._codes[ranges(starts[part], sizes[part])])
-            firsts = (rows[part] * len(self.owners)).repeat(sizes[part])
-            np.add.at(scores.ravel(), firsts + places, weights * factors[part].repeat(sizes[part]))
-        return scores
+        (self.owners, places), (levels, ranks) = _encoded(owners), _encoded(weights)
+        pairs, uses = _encoded(places.astype(np.int64) * len(levels) + ranks)
+        by_use = np.argsort(-np.bincount(uses), kind="stable")
+        self._places, ranks = np.divmod(pairs[by_use], len(levels))
+        self._weights = levels[ranks]
+        self._codes = _narrow(np.argsort(by_use))[uses[order[ranges(starts, sizes)]]]
 
     def scores(self, lengths: np.ndarray, cells: np.ndarray, factors: np.ndarray) -> np.ndarray:
         """The similarity of each query, a row with so many entries, to each vector of the block."""
-        total, width, offsets = len(lengths), len(self.owners), self._offsets.astype(np.int64)
-        rows, sizes = np.arange(total).repeat(lengths), np.diff(offsets)
-        places, weights = self._decoded(self._codes)
-
-        savings = (np.bincount(cells, minlength=len(sizes)) - 1) * sizes
-        common = np.flatnonzero(savings * _MATRIX_SPEEDUP > total * width)
-        common = np.sort(common[np.argsort(-savings[common])[:_MATRIX_WIDTH]])
-        # One more column takes the entries of all other terms.
-        columns = np.full(len(sizes), len(common), np.int16)
-        columns[common] = np.arange(len(common))
-        columns = columns.take(cells)
-        asked, stored = np.zeros((total, len(common) + 1)), np.zeros((len(common), width))
-        asked.ravel()[rows * (len(common) + 1) + columns] = factors
-        postings = ranges(offsets[common], sizes[common])
-        firsts = (np.arange(len(common)) * width).repeat(sizes[common])
-        stored.ravel()[firsts + places.take(postings)] = weights.take(postings)
-
-        # A query with few of the common terms, as in another language, isn't worth a matrix row.
-        repeats, sparse = _narrow(sizes).take(cells), columns == len(common)
-        dense = np.bincount(rows, repeats * ~sparse, total) * _MATRIX_SPEEDUP > stored.size
-        scores = np.zeros((total, width))
-        scores[dense] = asked[dense, :-1] @ stored
-
-        # Cells of one size are copied out whole, which spares an index for each of their postings.
-        sparse = np.flatnonzero(sparse | ~dense.repeat(lengths))
-        sparse = sparse[np.argsort(repeats[sparse], kind="stable")]
-        starts, repeats = offsets[cells[sparse]], repeats[sparse]
-        firsts, factors = rows[sparse, None] * width, factors[sparse, None]
-        for first, entries in zip(*(numbers.tolist() for numbers in runs(repeats))):
-            size, end = int(repeats[first]), first + entries
-            step = _POSTINGS_AT_ONCE // size + 1
-            for part in (slice(at, min(at + step, end)) for at in range(first, end, step)):
-                targets = _stretches(places, starts[part], size) + firsts[part]
-                products = _stretches(weights, starts[part], size)
-                products *= factors[part]
-                np.add.at(scores.ravel(), targets.ravel(), products.ravel())
+        total, stripe_size = len(lengths), _STRIPE_TERMS * len(self.owners)
+        slots = np.minimum(cells // _STRIPE_TERMS, _STRIPES) * total
+        slots += np.arange(total).repeat(lengths)
+        postings = np.bincount(slots, np.diff(self._offsets).take(cells), (_STRIPES + 1) * total)
+
+        # A query with few terms of a stripe, as a short or foreign one, isn't worth a matrix row.
+        savings = postings.reshape(-1, total) - stripe_size / _MATRIX_SPEEDUP
+        dense = savings > 0
+        dense[savings.sum(axis=1, where=dense) < stripe_size] = False
+        dense[_STRIPES] = False
+        in_matrix = dense.take(slots)
+        sparse = np.flatnonzero(~in_matrix)
+        left = np.diff(np.searchsorted(sparse, offsets_of(lengths)))
+        scores = self.scores_by_postings(left, cells.take(sparse), factors.take(sparse))
+
+        entries, asked = np.flatnonzero(in_matrix), np.zeros((dense.sum(), _STRIPE_TERMS))
+        rows = (np.cumsum(dense) - 1).take(slots.take(entries))
+        asked.put(rows * _STRIPE_TERMS + cells.take(entries) % _STRIPE_TERMS, factors.take(entries))
+        for stripe, own in enumerate(np.split(asked, np.cumsum(dense.sum(axis=1)))):
+            if len(own):
+                scores[dense[stripe]] += own @ self._matrix(stripe)
         return scores
 
+    def scores_by_postings(
+        self, lengths: np.ndarray, cells: np.ndarray, factors: np.ndarray
+    ) -> np.ndarray:
+        """Like `scores`, without matrices. Reads no postings but those of the given cells."""
+        width, firsts = len(self.owners), offsets_of(lengths)
+        sizes = np.diff(self._offsets).take(cells).astype(np.intp)
+        postings, read = np.diff(offsets_of(sizes)[firsts]), stretches(self._codes, self._offsets)
+        many, few = np.flatnonzero(postings > 4 * width), np.flatnonzero(postings <= 4 * width)
+        scores = np.empty((len(lengths), width))
+
+        # With several postings for each vector, it pays to sum them by code and decode the sums.
+        for rows in (many[part] for part in portions(postings[many], 8 * _POSTINGS_AT_ONCE)):
+            codes = read(cells.take(ranges(firsts[rows], lengths[rows])))
+            for row, end in zip(rows.tolist(), np.cumsum(postings[rows]).tolist()):
+                own = slice(firsts[row], firsts[row + 1])
+                repeated = factors[own].repeat(sizes[own])
+                sums = np.bincount(codes[end - len(repeated) : end], repeated)
+                sums *= self._weights[: len(sums)]
+                scores[row] = np.bincount(self._places[: len(sums)], sums, width)
+        for rows in (few[part] for part in portions(postings[few] + width, _POSTINGS_AT_ONCE)):
+            own = ranges(firsts[rows], lengths[rows])
+            targets, products = self._decoded(read(cells.take(own)))
+            targets += (np.arange(len(rows)) * width).repeat(postings[rows])
+            products *= factors.take(own).repeat(sizes.take(own))
+            scores[rows] = np.bincount(targets, products, len(rows) * width).reshape(-1, width)
+        return scores
+
+    def _matrix(self, stripe: int) -> np.ndarray:
+        """The weights of a stripe, with a row for each cell and a column for each vector."""
+        offsets = self._offsets[stripe * _STRIPE_TERMS :][: _STRIPE_TERMS + 1].astype(np.intp)
+        places, weights = self._decoded(self._codes[offsets[0] : offsets[-1]])
+        places += (np.arange(len(offsets) - 1) * len(self.owners)).repeat(np.diff(offsets))
+        stored = np.zeros((_STRIPE_TERMS, len(self.owners)))
+        stored.ravel()[places] = weights
+        return stored
+
     def _decoded(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         codes = codes.astype(np.intp)
-        # An unpickled array has its own copy of the type, which takes `add.at` off its fast path.
-        return self._places.take(codes), self._weights.view(np.float64).take(codes)
+        return self._places.take(codes), self._weights.take(codes)
 
 
-def _stretches(values: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """As rows, the `size` values from each of `starts` on."""
-    stretch = f"V{size * values.itemsize}"
-    overlapping = np.ndarray(len(values) - size + 1, stretch, values, strides=values.strides)
-    return overlapping[starts].view(values.dtype).reshape(-1, size)
+def _encoded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct `values`, and each value's place among them. Needs no sort."""
+    encoded = pa.array(values).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
 
 
 def _just_under(similarities: np.ndarray) -> np.ndarray:

@@ -6,8 +6,10 @@ stems, its beginnings of several lengths, which let an unseen form of a word mat
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +17,76 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offermart.llm.arrays import as_bytes, offsets_of, portions, ranges, runs, slabs
+from offermart.llm.arrays import as_bytes, offsets_of, portions, ranges, runs, slabs, stretches
 from offermart.llm.cluster import Packed
 
 SLAB_BYTES = 4 << 20
 STEM_CHARS = range(3, 9)
 
 _NOT_WORD = r"[^\pL\pM\pN]+"
+# A term's hash is the sum of its bytes, each times the factor of its place.
+_HASH_FACTORS = np.random.default_rng(0).integers(2**64, size=256, dtype=np.uint64)
+
+
+class Lexicon:
+    """Finds the terms of words among the distinct `terms`, without a pass over all of those.
+
+    Each term points to its longest stem, so one match gives all terms of a word. A process builds
+    these tables when it first needs them.
+    """
+
+    def __init__(self, terms: pa.Array):
+        self.terms = terms
+
+    def __reduce__(self) -> tuple:
+        return Lexicon, (self.terms,)
+
+    def terms_of(self, words: pa.Array) -> np.ndarray:
+        """A row for each word with the numbers of its known terms, filled up with -1."""
+        found = self._numbers(words)
+        found[found < 0] = self._longest_stems(words.filter(found < 0))
+        columns = [found]
+        for _ in STEM_CHARS:
+            columns.append(self._stems.take(columns[-1]))
+        return np.column_stack(columns)
+
+    @cached_property
+    def _by_hash(self) -> tuple[np.ndarray, np.ndarray]:
+        hashes = np.concatenate([np.empty(0, np.uint64), *map(_hashes, self._in_parts())])
+        order = np.argsort(hashes)
+        return hashes[order], order.astype(np.int32)
+
+    @cached_property
+    def _stems(self) -> np.ndarray:
+        """The number of each term's longest stem other than itself, and a last -1 for no term."""
+        parts = []
+        for terms in self._in_parts():
+            shorter = pc.utf8_slice_codeunits(terms, 0, -2)
+            parts.append(self._longest_stems(pc.if_else(pc.ends_with(terms, "*"), shorter, terms)))
+        return np.concatenate([*parts, [-1]], dtype=np.int32)
+
+    def _in_parts(self) -> Iterator[pa.Array]:
+        return slabs(self.terms, SLAB_BYTES // 4)
+
+    def _longest_stems(self, words: pa.Array) -> np.ndarray:
+        found, lengths = np.full(len(words), -1, np.int32), pc.utf8_length(words).to_numpy()
+        for chars in reversed(STEM_CHARS):
+            wanted = (found < 0) & (lengths >= chars)
+            found[wanted] = self._numbers(_stems_of(words.filter(wanted), chars))
+        return found
+
+    def _numbers(self, terms: pa.Array) -> np.ndarray:
+        """The number of each term, or -1. It is compared with all known terms of its hash."""
+        (known, numbers), hashes = self._by_hash, _hashes(terms)
+        found, left = np.full(len(terms), -1, np.int32), np.argsort(hashes)
+        places = np.searchsorted(known, hashes[left])
+        while len(left) and len(known):
+            alike = (places < len(known)) & (known.take(places, mode="clip") == hashes[left])
+            left, places = left[alike], places[alike]
+            equal = np.asarray(pc.equal(self.terms.take(numbers[places]), terms.take(left)))
+            found[left[equal]] = numbers[places[equal]]
+            left, places = left[~equal], places[~equal] + 1
+        return found
 
 
 @dataclass(frozen=True, eq=False)
@@ -38,12 +103,16 @@ class Vocabulary:
     stressed: np.ndarray
     stress: float
 
+    @cached_property
+    def lexicon(self) -> Lexicon:
+        return Lexicon(self.terms)
+
     def frequencies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text numbers, terms and logarithmic frequencies, which `weights` make unit vectors.
 
         A text has few distinct frequencies, so they take less room than its vector.
         """
-        owners, terms, counts, _ = count_terms(texts, self.terms)
+        owners, terms, counts, _ = count_terms(texts, self.lexicon)
         values, stressed = 1 + np.log(counts), self.stressed[terms]
         parts = 2 * owners + stressed
         squares = np.bincount(parts, (values * self.weights[terms]) ** 2, 2 * len(texts))
@@ -66,30 +135,37 @@ class Vocabulary:
 
 
 def count_terms(
-    texts: pa.Array, known: pa.Array | None = None
+    texts: pa.Array, known: Lexicon | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
     """How often each text has each term, or each of the `known` terms.
 
     Returns text numbers, term numbers and counts, sorted in that order, and the numbered terms.
     """
-    # The costly steps see each distinct token once.
+    # The costly steps see each distinct token or word once.
     split = pc.ascii_split_whitespace(texts.cast(pa.string()))
     tokens = split.flatten().dictionary_encode()
-    sources, found = _terms_of(tokens.dictionary)
-    found = found.dictionary_encode()
-    known = found.dictionary if known is None else known
-    numbers = _places_in(known, found.dictionary)[found.indices.to_numpy()]
-    sources, numbers = sources[numbers >= 0], numbers[numbers >= 0]
-    numbers = numbers[np.argsort(sources, kind="stable")]
-    yields = np.bincount(sources, minlength=len(tokens.dictionary))
-
-    uses = tokens.indices.to_numpy()
-    useful = np.flatnonzero((yields > 0)[uses])
-    uses, owners = uses[useful], pc.list_parent_indices(split).to_numpy()[useful]
-    terms = numbers[ranges(offsets_of(yields)[uses], yields[uses])]
-    pairs = np.sort(owners.astype(np.int64).repeat(yields[uses]) << 32 | terms)
+    sources, words = _words_of(tokens.dictionary)
+    words = words.dictionary_encode()
+    if known is None:
+        numbers, terms = _all_terms_of(words.dictionary)
+    else:
+        numbers, terms = known.terms_of(words.dictionary), known.terms
+    order = np.argsort(sources, kind="stable")
+    numbers = numbers.take(words.indices.to_numpy()[order], axis=0)
+    yields = np.bincount(sources[order], (numbers >= 0).sum(axis=1), len(tokens.dictionary))
+    yields, uses = yields.astype(np.int64), tokens.indices.to_numpy()
+
+    # A text's number goes above a term's, in 32 bits where both fit, which are sorted faster.
+    bits = len(terms).bit_length()
+    kind = np.uint32 if len(texts) << bits <= 2**32 else np.int64
+    lengths = pc.list_value_length(split).fill_null(0).to_numpy()
+    ends = offsets_of(yields.take(uses))[offsets_of(lengths)]
+    pairs = (np.arange(len(texts), dtype=kind) << bits).repeat(np.diff(ends))
+    pairs |= stretches(numbers[numbers >= 0].astype(kind), offsets_of(yields))(uses)
+    pairs.sort()
     firsts, counts = runs(pairs)
-    return pairs[firsts] >> 32, pairs[firsts] & 0xFFFFFFFF, counts, known
+    pairs = pairs.take(firsts).astype(np.int64)
+    return pairs >> bits, pairs & (1 << bits) - 1, counts, terms
 
 
 def document_frequencies(rows: DataFrame) -> DataFrame:
@@ -115,10 +191,10 @@ def document_frequencies(rows: DataFrame) -> DataFrame:
 
 def inverse_frequencies(rows: DataFrame, terms: pa.Array) -> np.ndarray:
     """The smoothed inverse document frequency of each of `terms` in the `text` of `rows`."""
-    known = rows.sparkSession.sparkContext.broadcast(Packed(terms))
+    known = rows.sparkSession.sparkContext.broadcast(Packed(Lexicon(terms)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        documents = np.zeros(len(known.value), np.int64)
+        documents = np.zeros(len(known.value.terms), np.int64)
         for batch in batches:
             for slab in slabs(batch["text"], SLAB_BYTES):
                 np.add.at(documents, count_terms(slab, known.value)[1], 1)
@@ -132,22 +208,32 @@ def inverse_frequencies(rows: DataFrame, terms: pa.Array) -> np.ndarray:
     return 1 + np.log((1 + rows.count()) / (1 + documents))
 
 
-def _places_in(known: pa.Array, distinct: pa.Array) -> np.ndarray:
-    """Where each of `distinct` is in `known`, or -1. Spares a hash table of all `known`."""
-    matches = pc.index_in(known, distinct).fill_null(-1).to_numpy()
-    places = np.full(len(distinct), -1, np.int32)
-    places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
-    return places
-
-
-def _terms_of(tokens: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """All terms of the tokens, each with the number of its token."""
-    split = pc.split_pattern_regex(pc.utf8_lower(tokens), _NOT_WORD)
-    words, sources = split.flatten(), pc.list_parent_indices(split).to_numpy()
-    lengths = pc.utf8_length(words).to_numpy()
-    terms, owners = [words.filter(lengths > 0)], [sources[lengths > 0]]
-    for chars in STEM_CHARS:
-        stems = pc.utf8_slice_codeunits(words.filter(lengths >= chars), 0, chars)
-        terms.append(pc.binary_join_element_wise(stems, "*", ""))
-        owners.append(sources[lengths >= chars])
-    return np.concatenate(owners), pa.concat_arrays(terms)
+def _words_of(tokens: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """All words of the tokens, each with the number of its token."""
+    tokens = pc.ascii_trim(pc.utf8_lower(tokens), string.punctuation)
+    # Most tokens are one word now, and need no regular expression.
+    plain = np.asarray(pc.ascii_is_alnum(tokens))
+    split = pc.split_pattern_regex(tokens.filter(~plain), _NOT_WORD)
+    others = np.flatnonzero(~plain)[pc.list_parent_indices(split).to_numpy()]
+    words = pa.concat_arrays([tokens.filter(plain), split.flatten()])
+    filled = pc.binary_length(words).to_numpy() > 0
+    return np.append(np.flatnonzero(plain), others)[filled], words.filter(filled)
+
+
+def _all_terms_of(words: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """A row for each word with the numbers of its terms, filled up with -1, and those terms."""
+    has = pc.utf8_length(words).to_numpy() >= np.array([0, *STEM_CHARS])[:, None]
+    stems = (_stems_of(words.filter(long), chars) for long, chars in zip(has[1:], STEM_CHARS))
+    terms, numbers = pa.concat_arrays([words, *stems]).dictionary_encode(), np.full(has.shape, -1)
+    numbers[has] = terms.indices.to_numpy()
+    return numbers.T.astype(np.int32, order="C"), terms.dictionary
+
+
+def _stems_of(words: pa.Array, chars: int) -> pa.Array:
+    return pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, chars), "*", "")
+
+
+def _hashes(terms: pa.Array) -> np.ndarray:
+    data, offsets = as_bytes(terms)
+    places = ranges(np.zeros(len(terms), np.int64), np.diff(offsets))
+    return np.add.reduceat(_HASH_FACTORS.take(places & 0xFF) * data, offsets[:-1])

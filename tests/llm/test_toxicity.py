@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,7 @@ import regex
 
 from offermart.llm import toxicity
 from offermart.llm.block_max import BlockMaxIndex
-from offermart.llm.terms import STEM_CHARS, count_terms
+from offermart.llm.terms import STEM_CHARS, Vocabulary, count_terms
 from offermart.llm.toxicity import fit_toxicity, isotonic_curve, score_toxicity
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, labels, prose
 
@@ -69,6 +70,48 @@ def test_queries_searched_together_find_the_exact_neighbours(block_size):
         assert similarities == pytest.approx(cosines[expected])
 
 
+def peak_bytes(work):
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_query_decodes_only_the_postings_of_its_own_terms():
+    stored = np.ones((1000, 1000))
+    stored[[7, 400], 3] = 2, 3
+    index = BlockMaxIndex(*stored.nonzero(), stored.ravel(), 1000, block_size=1000)
+    query = np.array([3]), np.ones(1), 2
+    assert index.nearest(*query)[0].tolist() == [400, 7]
+    assert peak_bytes(lambda: index.nearest(*query)) < stored.size
+
+
+def vocabulary_of(terms):
+    weights, stressed = np.ones(len(terms)), np.zeros(len(terms), bool)
+    return Vocabulary(pa.array(terms, pa.string()), weights, stressed, 1)
+
+
+def test_a_text_finds_its_terms_without_a_pass_over_the_vocabulary():
+    vocabulary, texts = vocabulary_of([f"w{n}" for n in range(200_000)]), pa.array(["w7 W12, x"])
+    assert vocabulary.frequencies(texts)[1].tolist() == [7, 12]
+    assert peak_bytes(lambda: vocabulary.frequencies(texts)) < len(vocabulary.terms)
+
+
+@pytest.mark.parametrize("colliding", [False, True])
+@pytest.mark.parametrize("chosen", [slice(None), slice(None, None, 3), slice(0)])
+def test_any_known_terms_are_counted_exactly(monkeypatch, chosen, colliding):
+    if colliding:
+        monkeypatch.setattr("offermart.llm.terms._HASH_FACTORS", np.zeros(256, np.uint64))
+    texts = ["“Étoile”étoiles one_two (ONE) a* wonderful", "", "?!", "wonders wonderfully étoilé"]
+    known = sorted(terms_of(texts[0]))[chosen]
+    owners, numbers, counts, _ = count_terms(pa.array(texts), vocabulary_of(known).lexicon)
+    found = {(o, known[n]): c for o, n, c in zip(owners, numbers, counts)}
+    every = {(n, t): c for n, text in enumerate(texts) for t, c in terms_of(text).items()}
+    assert found == {key: count for key, count in every.items() if key[1] in known}
+
+
 def test_terms_are_words_and_stems_in_lower_case():
     texts = ["  One, TWO-two; “Étoile”étoiles 42 ", "", "?!", "one"]
     owners, numbers, counts, terms = count_terms(pa.array(texts))
