@@ -17,6 +17,7 @@ yield all their pairs:
 from __future__ import annotations
 
 import random
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,7 @@ from offermart.llm.expressions import at_least, indexes, let
 from offermart.operators.bags import stack, tally
 from offermart.operators.graphs import connected_components
 from offermart.operators.joins import broadcast_if_few, keep_keys
+from offermart.session import scoped_settings
 
 _SMALL_BUCKET = 4
 # The aggregation costs more per row than per shingle, so a row brings it several. With many more,
@@ -36,12 +38,14 @@ _SHINGLES_PER_ROW = 32
 _MOST_COMPARISONS = 4096
 _BITS_PER_SHINGLE = 2
 # These are columns of their own, because a join would unpack a struct anew for each word it reads.
-_BITMAP = ["words", "width", "bits", "shingles"]
+_BITMAP = ["words", "last_word", "bits", "shingles"]
 # So many words of two bitmaps are compared in compiled code, and the rest in a slower loop.
 _COMPILED_WORDS = 32
 _PARITY_BITS_PER_SHINGLE = 6
 # A parity bitmap is also folded into these columns, which a join reads far faster than an array.
 _FOLDS = [f"fold_{n}" for n in range(32)]
+# The words of a task's bitmaps are more groups than Spark's fast hash map holds by default.
+_ROOM_FOR_WORDS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19"}
 # In a sort key, the bits of a hash below the six that tell how common a shingle is.
 _KEY_HASH_BITS = 57
 
@@ -125,7 +129,8 @@ def line_components(
         members: The staged result of `shared_buckets`.
         texts: One staged row with the `line` of each of their ids.
     """
-    bitmaps = hold(_bitmaps(texts, similarity))
+    with scoped_settings(texts.sparkSession, _ROOM_FOR_WORDS):
+        bitmaps = hold(_bitmaps(texts, similarity))
 
     def plausible(pairs: DataFrame) -> DataFrame:
         pairs = _at_both_ends(hold(pairs), bitmaps, *_BITMAP).where(_plausible(similarity))
@@ -231,20 +236,21 @@ def _in_slices(members: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _bitmaps(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Per `line_id` a bitmap: its `words`, the `bits` set in them, and the line's `shingles`.
 
-    Each shingle sets one bit. The `width` in words is a power of two, and grows with the line.
+    Each shingle sets one bit. The number of words, `last_word` plus one, is a power of two and
+    grows with the line.
     """
-    data, at, width, shingles = F.col("data"), F.col("at"), F.col("width"), F.col("shingles")
+    data, at, last_word, shingles = map(F.col, ("data", "at", "last_word", "shingles"))
     chars = similarity.shingle_chars
     power = F.greatest(F.ceil(F.log2(shingles / 64 * _BITS_PER_SHINGLE)), F.lit(0))
     # A negative place stands for a word, so that the empty ones are there too.
-    word = F.when(at < 0, at).otherwise(F.shiftright("hash", 6)).bitwiseAND(width - 1)
+    word = F.expr("IF(at < 0, shiftright(at, 1), shiftright(hash, 6)) & last_word")
     return (
         texts.repartition("line_id")
         .select("line_id", _fixed_width(F.col("line")).alias("data"))
         .withColumn("shingles", F.shiftright(_last_shingle(data, chars) + 1, 1))
-        .withColumn("width", F.pow(2, power).cast("int"))
-        .withColumn("at", F.explode(F.sequence(-width, shingles - 1)))
-        .withColumn("hash", _shingle_hash(data, 2 * at + 1, chars))
+        .withColumn("last_word", F.pow(2, power).cast("int") - 1)
+        .withColumn("at", F.explode(F.sequence(-2 * last_word - 1, 2 * shingles - 1, F.lit(2))))
+        .withColumn("hash", _shingle_hash(data, at, chars))
         .groupBy("line_id", "shingles", word.alias("word"))
         .agg(F.expr("bit_or(IF(at < 0, 0L, shiftleft(1L, int(hash & 63))))").alias("value"))
         .groupBy("line_id", "shingles")
@@ -252,7 +258,7 @@ def _bitmaps(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
             F.sort_array(F.collect_list(F.struct("word", "value")))["value"].alias("words"),
             F.sum(F.bit_count("value")).alias("bits"),
         )
-        .withColumn("width", F.size("words"))
+        .withColumn("last_word", F.size("words") - 1)
     )
 
 
@@ -262,15 +268,15 @@ def _plausible(similarity: LineSimilarity) -> Column:
     With the shorter bitmap repeated along the longer, every bit that has no counterpart stands for
     at least one shingle that only its own line has (Sandes and others, 2020).
     """
-    ends, width = ("one", "other"), "greatest(one_width, other_width)"
+    ends, last = ("one", "other"), "(one_last_word | other_last_word)"
 
     def both(n: int | str) -> str:
-        ours, theirs = (f"get({end}_words, {n} & ({end}_width - 1))" for end in ends)
+        ours, theirs = (f"get({end}_words, {n} & {end}_last_word)" for end in ends)
         return f"bit_count({ours} & {theirs})"
 
-    head = " + ".join(f"IF({n} < {width}, {both(n)}, 0)" for n in range(_COMPILED_WORDS))
-    tail = f"aggregate(sequence({_COMPILED_WORDS}, {width} - 1), 0, (sum, n) -> sum + {both('n')})"
-    common = F.expr(f"{head} + IF({width} > {_COMPILED_WORDS}, {tail}, 0)")
+    head = _total(f"IF({n} <= {last}, {both(n)}, 0)" for n in range(_COMPILED_WORDS))
+    tail = f"aggregate(sequence({_COMPILED_WORDS}, {last}), 0, (sum, n) -> sum + {both('n')})"
+    common = F.expr(f"{head} + IF({last} >= {_COMPILED_WORDS}, {tail}, 0)")
 
     # A line's own shingles and `share` times the other's, neither negative, must fit its spare.
     share, needed = similarity.threshold, []
@@ -278,7 +284,10 @@ def _plausible(similarity: LineSimilarity) -> Column:
         spare = (1 - share) * F.col(f"{ours}_shingles")
         own, others = F.col(f"{ours}_bits"), share * F.col(f"{theirs}_bits")
         needed += [own - spare, (others - spare) / share, (own + others - spare) / (1 + share)]
-    return common >= F.floor(F.greatest(*needed))
+    # A line has at least as many distinct shingles as bits. Unequal sizes need no word to be read.
+    fewest = F.least("one_shingles", "other_shingles")
+    alike = fewest >= at_least(share, F.greatest("one_bits", "other_bits"))
+    return alike & (common >= F.floor(F.greatest(*needed)))
 
 
 def _parity_pairs(
@@ -289,12 +298,13 @@ def _parity_pairs(
     Every bit in which two bitmaps differ stands for at least one shingle that only one line has.
     """
     buckets = hold(members.groupBy("line_id").agg(F.collect_list("bucket").alias("buckets")))
-    parities = hold(_parities(keep_keys(texts, buckets.select("line_id")), similarity))
+    with scoped_settings(texts.sparkSession, _ROOM_FOR_WORDS):
+        parities = hold(_parities(keep_keys(texts, buckets.select("line_id")), similarity))
     strays, lines = _in_slices(members.join(parities.join(buckets, "line_id"), "line_id"))
 
     ours, theirs = F.col("one.size"), F.col("other.size")
     spare = ours + theirs - 2 * similarity.overlap(ours, theirs)
-    folded = " + ".join(f"bit_count(one.{name} ^ other.{name})" for name in _FOLDS)
+    folded = _total(f"bit_count(one.{name} ^ other.{name})" for name in _FOLDS)
     differing = F.zip_with("one.words", "other.words", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
     meet = [
         *(F.expr(f"one.{name} = other.{name}") for name in ("bucket", "slice", "width")),
@@ -402,12 +412,24 @@ def _prefixes(lines: DataFrame, similarity: LineSimilarity, hold: Hold) -> DataF
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The `pairs` whose exact Jaccard similarity reaches the threshold."""
     pairs = _at_both_ends(pairs, texts, "line")
-    sets = F.struct(_shingle_set("one_line", similarity), _shingle_set("other_line", similarity))
-    # As a generator's output, the sets are built once and not again for each use in the filter.
-    compared = pairs.select("one", "other", F.inline(F.array(sets)).alias("ours", "theirs"))
-    needed = similarity.overlap(F.size("ours"), F.size("theirs"))
-    shared = F.size(F.array_intersect("ours", "theirs"))
-    return compared.where(shared >= needed).select("one", "other")
+    both = F.struct(_shingles("one_line", similarity), _shingles("other_line", similarity))
+    # As a generator's output, a value is built once and not again for each use in the filter. The
+    # sets are counted in a step of their own, which Spark compiles because it has no lambda.
+    sizes = (
+        "struct(size(array_distinct(ours)), size(array_except(ours, theirs)),"
+        " size(array_distinct(theirs)))"
+    )
+    return (
+        pairs.select("one", "other", F.inline(F.array(both)).alias("ours", "theirs"))
+        .selectExpr("one", "other", f"inline(array({sizes})) AS (ours, only_ours, theirs)")
+        .where(F.expr("ours - only_ours") >= similarity.overlap(F.col("ours"), F.col("theirs")))
+        .select("one", "other")
+    )
+
+
+def _total(counts: Iterable[str]) -> str:
+    """The sum of small counts, as doubles. That is exact, and spares costly overflow checks."""
+    return " + ".join(f"double({count})" for count in counts)
 
 
 def _at_both_ends(pairs: DataFrame, lines: DataFrame, *names: str) -> DataFrame:
@@ -426,11 +448,15 @@ def _components(links: DataFrame) -> DataFrame:
 
 
 def _shingle_set(line: str, similarity: LineSimilarity) -> Column:
+    return F.array_distinct(_shingles(line, similarity))
+
+
+def _shingles(line: str, similarity: LineSimilarity) -> Column:
     def hashes(data: Column) -> Column:
         starts = F.sequence(F.lit(1), _last_shingle(data, similarity.shingle_chars), F.lit(2))
         return F.transform(starts, lambda at: _shingle_hash(data, at, similarity.shingle_chars))
 
-    return F.array_distinct(let(_fixed_width(F.col(line)), hashes))
+    return let(_fixed_width(F.col(line)), hashes)
 
 
 def _fixed_width(line: Column) -> Column:

@@ -148,6 +148,27 @@ def test_bitmaps_of_any_widths_lose_no_link(spark, monkeypatch, most_comparisons
     assert found == {n: n - n % 2 for n in range(16)}
 
 
+def test_lines_are_compared_in_compiled_code_without_a_check_per_word(spark, capsys):
+    run, similarity = letters("limit", 105), LineSimilarity()
+    # Exactly at the threshold, just under it, and one set of shingles in lines of unequal length.
+    lines = [run[:94], run[10:104], run[11:], "abcdef" * 2, "abcdef" * 200]
+    texts = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    pairs = spark.createDataFrame([(0, 1), (0, 2), (0, 3), (3, 4)], "one long, other long")
+
+    verified = similar_lines._verified(pairs, texts, similarity)
+    assert sorted(verified.collect()) == [(0, 1), (3, 4)]
+    verified.explain()
+    steps = capsys.readouterr().out.splitlines()
+    assert "*(" in next(step for step in steps if "array_distinct" in step)
+
+    bitmaps = similar_lines._bitmaps(texts, similarity)
+    pairs = similar_lines._at_both_ends(pairs, bitmaps, *similar_lines._BITMAP)
+    plausible = pairs.where(similar_lines._plausible(similarity)).select("one", "other")
+    assert sorted(plausible.collect()) == [(0, 1), (0, 2), (3, 4)]
+    plausible.explain("codegen")
+    assert 0 < capsys.readouterr().out.count("Exact(") < similar_lines._COMPILED_WORDS
+
+
 def test_signatures_and_repeated_texts_are_freed_before_lines_are_compared(spark, monkeypatch):
     columns, on_disk, write = {}, [], staging._write_and_read
 
